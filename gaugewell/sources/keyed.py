@@ -1,0 +1,81 @@
+"""Upserts into a table that has one current row per key."""
+
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from gaugewell.functions.values import last_by
+from gaugewell.sources.table import Stamp, ensure_table, partition_values
+
+_REVISION = "_revision"
+
+
+class KeyedTable:
+    """An upsert appends the changed rows under a higher revision, and reading keeps each key's highest.
+
+    A micro-batch therefore writes only what it changes instead of a whole day. Once a partition has
+    gathered ``fold_after`` writes, they are folded into one. Keys must not be null, a key must always fall
+    in the same partition, and there must be one writer at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        fold_after: int = 20,
+    ):
+        self.table = ensure_table(spark, path, StructType([*schema, StructField(_REVISION, LongType())]), partition_by)
+        self.key = list(key)
+        self.columns = schema.names
+        self._fold_after = fold_after
+
+    def _writes_per_partition(self) -> Counter:
+        return Counter(self.table.snapshot().folders.values())
+
+    def _current(self, revisions: DataFrame) -> DataFrame:
+        others = [name for name in self.columns if name not in self.key]
+        return revisions.groupBy(self.key).agg(last_by([_REVISION], others).alias("row")).select(*self.key, "row.*")
+
+    def read(self) -> DataFrame:
+        """The current rows. Only partitions with several writes need a shuffle."""
+        writes = self._writes_per_partition()
+        revised = {partition for partition, count in writes.items() if count > 1}
+        rows = self.table.read(writes.keys() - revised)
+        if revised:
+            rows = rows.unionByName(self._current(self.table.read(revised)))
+        return rows.select(self.columns)
+
+    def upsert(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
+        """Insert ``rows``, which have one row per key, in place of any stored rows with their keys."""
+        self.table.append(rows.withColumn(_REVISION, F.lit(self.table.snapshot().version + 1)), stamp)
+        crowded = {partition for partition, count in self._writes_per_partition().items() if count >= self._fold_after}
+        if crowded:
+            self.table.replace(self._current(self.table.read(crowded)), crowded)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], stamp: Stamp) -> None:
+        """Upsert ``combine(stored, changes)``, where ``stored`` holds the current rows of the changed keys.
+
+        ``changes`` has one row per key. Merging under the same ``stamp`` again does nothing.
+        """
+        snapshot = self.table.snapshot()
+        if snapshot.has(stamp):
+            return
+        if not snapshot.folders:
+            self.upsert(combine(self.read(), changes), stamp)
+            return
+        changes.persist()
+        try:
+            touched = partition_values(changes, snapshot.partition_by) if snapshot.partition_by else None
+            self.upsert(combine(self._stored_like(changes, touched), changes), stamp)
+        finally:
+            changes.unpersist()
+
+    def _stored_like(self, changes: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+        revisions = self.table.read(partitions).join(changes.select(self.key), self.key, "left_semi")
+        return self._current(revisions).select(self.columns)
