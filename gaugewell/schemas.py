@@ -6,6 +6,7 @@ Every time is a ``timestamp_ntz`` holding UTC, and ``day`` is a UTC date as ``yy
 from datetime import timedelta
 
 READINGS_TOPIC = "sensor-readings"
+DEAD_LETTER_TOPIC = "sensor_readings_dlq"
 
 COMMIT_INTERVAL = timedelta(seconds=30)
 ALLOWED_DISORDER = timedelta(seconds=30)

@@ -106,8 +106,11 @@ class Table:
             if changed == current or self._publish(replace(changed, version=current.version + 1)):
                 return
 
+    def exists(self) -> bool:
+        return bool(self._versions())
+
     def create_if_absent(self, schema: StructType | str, partition_by: str | None, file_format: str) -> None:
-        if not self._versions():
+        if not self.exists():
             self._publish(Snapshot(0, StructType(_plain_fields(schema)).json(), partition_by, file_format))
 
     def snapshot(self, version: int | None = None) -> Snapshot:

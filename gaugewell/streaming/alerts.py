@@ -75,17 +75,25 @@ def _range_alerts(marks: DataFrame, open_alerts: DataFrame, streak: int) -> Data
     """The alerts that a series' good and ``bad`` timestamps open, continue or close.
 
     A timestamp is ``decisive`` if it completes a streak. Between two decisive good ones lies at most one
-    alert, opened by the first decisive bad one. ``weight`` is what a row adds to an alert's count.
+    alert, opened by the first decisive bad one. An alert that is already open stands in as a single decisive
+    row, whose ``weight`` brings its count so far along.
     """
     order = Order(SERIES)
     recent = order.in_slice().rowsBetween(1 - streak, 0)
     decisive = (F.count("*").over(recent) == streak) & (F.min("bad").over(recent) == F.max("bad").over(recent))
-    judged = with_lead_in(marks, order, streak - 1).withColumn("decisive", decisive).where(OWN)
+    weight = (F.col("bad") & ~F.col("counted")).cast("bigint")
+    judged = (
+        with_lead_in(marks, order, streak - 1)
+        .withColumn("decisive", decisive)
+        .where(OWN)
+        .select(*SERIES, TIME, "bad", "decisive", weight.alias("weight"))
+        .union(open_alerts.select(*SERIES, TIME, F.lit(True), F.lit(True), F.col("bad_count") - (streak - 1)))
+    )
     opens, closes = F.col("decisive") & F.col("bad"), F.col("decisive") & ~F.col("bad")
     totals = {"last_closed": (F.max, F.when(closes, F.col(TIME))), "bad_before": (F.sum, F.col("weight"))}
     bad_before = F.coalesce("bad_before", F.lit(0))
     return (
-        with_running(judged.select(open_alerts.columns).union(open_alerts), order, totals, strict=True)
+        with_running(judged, order, totals, strict=True)
         .groupBy(*SERIES, "last_closed")
         .agg(
             F.min(F.when(opens, F.col(TIME))).alias("opened"),
@@ -97,15 +105,12 @@ def _range_alerts(marks: DataFrame, open_alerts: DataFrame, streak: int) -> Data
 
 
 def _range_state(waiting: DataFrame, judged: DataFrame, alerts: DataFrame, streak: int) -> DataFrame:
-    """What the next batch needs. An open alert stands in as one decisive row that weighs its count so far."""
+    """What the next batch needs; the rows with a ``bad_count`` are open alerts."""
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc(TIME))
     streaks = judged.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") < streak)
-    still_open = alerts.where(F.col("closed").isNull())
-    return (
-        waiting.select(*SERIES, TIME, "bad", "weight", F.lit(False).alias("decisive"))
-        .union(streaks.select(*SERIES, TIME, "bad", F.lit(0), F.lit(False)))
-        .union(still_open.select(*SERIES, "opened", F.lit(True), F.col("bad_count") - (streak - 1), F.lit(True)))
-    )
+    still_open = alerts.where(F.col("closed").isNull()).select(*SERIES, F.col("opened").alias(TIME), "bad_count")
+    marks = waiting.unionByName(streaks.drop("age").withColumn("counted", F.lit(True)))
+    return marks.unionByName(still_open, allowMissingColumns=True)
 
 
 def start_range_alerts(
@@ -125,19 +130,20 @@ def start_range_alerts(
         raise ValueError("a streak needs at least two timestamps")
     spark = readings.sparkSession
     alerts = KeyedTable(spark, path, StructType.fromDDL(RANGE_ALERT), [*SERIES, "opened_at"])
-    state = state_table(spark, settings, f"{_SERIES}, {TIME} bigint, bad boolean, weight bigint, decisive boolean")
+    state = state_table(spark, settings, f"{_SERIES}, {TIME} bigint, bad boolean, counted boolean, bad_count bigint")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        carried = state.read()
-        both = batch.unionByName(carried.where(~F.col("decisive")).drop("decisive"))
-        with cached(both.groupBy(*SERIES, TIME).agg(F.max("bad").alias("bad"), F.min("weight").alias("weight"))) as marks:
-            ready = F.col(TIME) < F.lit(marks.agg(F.max(TIME)).first()[0]) - micros(disorder)
-            with cached(_range_alerts(marks.where(ready), carried.where("decisive"), streak)) as changed:
+        carried, is_alert = state.read(), F.col("bad_count").isNotNull()
+        timestamps = batch.unionByName(carried.where(~is_alert).drop("bad_count")).groupBy(*SERIES, TIME)
+        with cached(timestamps.agg(F.some("bad").alias("bad"), F.some("counted").alias("counted"))) as marks:
+            ready = F.col(TIME) + micros(disorder) < F.lit(marks.agg(F.max(TIME)).first()[0])
+            with cached(_range_alerts(marks.where(ready), carried.where(is_alert), streak)) as changed:
                 times = [from_epoch_micros(name).alias(f"{name}_at") for name in ("opened", "closed")]
                 alerts.upsert(changed.select(*SERIES, *times, "bad_count"), stamp)
                 save_state(state, _range_state(marks.where(~ready), marks.where(ready), changed, streak), stamp)
 
-    judged = with_metric_specs(readings.where(arrived_within(disorder) & is_finite("value")), specs)
-    marks = with_time(judged.where(has_known_metric()), "timestamp").withColumn("bad", ~F.col("in_range"))
-    marks = marks.select(*SERIES, TIME, "bad", F.col("bad").cast("bigint").alias("weight"))
-    return checkpointed_write(marks, write_batch, [alerts.table, state], settings), alerts
+    usable = with_metric_specs(readings.where(arrived_within(disorder) & is_finite("value")), specs)
+    new_marks = with_time(usable.where(has_known_metric()), "timestamp").select(
+        *SERIES, TIME, (~F.col("in_range")).alias("bad"), F.lit(False).alias("counted")
+    )
+    return checkpointed_write(new_marks, write_batch, [alerts.table, state], settings), alerts

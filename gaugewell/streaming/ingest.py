@@ -10,7 +10,7 @@ from gaugewell.functions.values import is_finite
 from gaugewell.operators.messages import decode_messages, is_decoded, undecodable_messages
 from gaugewell.operators.readings import first_deliveries, raw_readings
 from gaugewell.operators.validation import split_by_verdict, with_verdict
-from gaugewell.schemas import ACCEPTED_READING, DEAD_LETTER, POSITION, READING_COLUMNS, UNDECODABLE
+from gaugewell.schemas import ACCEPTED_READING, DEAD_LETTER, DELIVERY_ORDER, POSITION, READING_COLUMNS, UNDECODABLE
 from gaugewell.sources.catalog import raw_table_ddl, spread_days, table_location
 from gaugewell.sources.storage import Storage, cached
 from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table
@@ -55,18 +55,46 @@ def append_to_lake(readings: DataFrame, lake_path: str, settings: StreamSettings
     return append_stream(raw_readings(readings), lake_path, settings, "day")
 
 
-def start_ingest(messages: DataFrame, lake_path: str, undecodable_path: str, settings: StreamSettings) -> StreamingQuery:
-    """Decode a message stream once; append every reading to the lake and set the undecodable messages aside."""
+def _missing_readings(readings: DataFrame, lake: Table) -> DataFrame:
+    """The first delivery of each reading id that the lake does not hold."""
+    deliveries = first_deliveries(readings.select(*READING_COLUMNS, *DELIVERY_ORDER))
+    return deliveries.join(lake.read().select("reading_id").distinct(), "reading_id", "left_anti")
+
+
+def start_replay(readings: DataFrame, lake_path: str, settings: StreamSettings) -> StreamingQuery:
+    """Recover from a lost checkpoint: read typed readings from the start and add only the ids the lake lacks.
+
+    Once the replay has caught up, ``append_to_lake`` can carry on from the replay's checkpoint.
+    """
+    lake = ensure_lake(readings.sparkSession, lake_path)
+
+    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
+        lake.append(raw_readings(_missing_readings(batch, lake)), stamp)
+
+    return checkpointed_write(readings, write_batch, [lake], settings, replaying=True)
+
+
+def start_ingest(
+    messages: DataFrame, lake_path: str, undecodable_path: str, settings: StreamSettings, replaying: bool = False
+) -> StreamingQuery:
+    """Decode a message stream once; append every reading to the lake and set the undecodable messages aside.
+
+    When ``replaying`` after a lost checkpoint, only what the two tables lack is added.
+    """
     spark = messages.sparkSession
     lake, aside = ensure_lake(spark, lake_path), ensure_table(spark, undecodable_path, UNDECODABLE)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         with cached(batch):
-            lake.append(raw_readings(batch.where(is_decoded())), stamp)
-            aside.append(undecodable_messages(batch), stamp)
+            readings, broken = batch.where(is_decoded()), undecodable_messages(batch)
+            if replaying:
+                readings = _missing_readings(readings, lake)
+                broken = broken.join(aside.read(), ["topic", *POSITION], "left_anti")
+            lake.append(raw_readings(readings), stamp)
+            aside.append(broken, stamp)
 
     decoded = _keeping_payload(decode_messages(messages), "decode_error")
-    return checkpointed_write(decoded, write_batch, [lake, aside], settings)
+    return checkpointed_write(decoded, write_batch, [lake, aside], settings, replaying=replaying)
 
 
 def start_catalog_ingest(
@@ -163,17 +191,3 @@ def sink_totals(spark: SparkSession, sinks: Sinks) -> DataFrame:
         .union(tally("minute_aggregates", sinks.minute_aggregates, "day", "max_value", "reading_count"))
         .union(tally("dead_letters", sinks.dead_letters, "reason", "value"))
     )
-
-
-def start_replay(readings: DataFrame, lake_path: str, settings: StreamSettings) -> StreamingQuery:
-    """Recover from a lost checkpoint: read the stream from its start and add only the ids the lake lacks.
-
-    Once the replay has caught up, ``append_to_lake`` can carry on from the replay's checkpoint.
-    """
-    lake = ensure_lake(readings.sparkSession, lake_path)
-
-    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        stored_ids = lake.read().select("reading_id").distinct()
-        lake.append(raw_readings(first_deliveries(batch).join(stored_ids, "reading_id", "left_anti")), stamp)
-
-    return checkpointed_write(readings, write_batch, [lake], settings, replaying=True)

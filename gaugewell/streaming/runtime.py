@@ -1,5 +1,6 @@
 """Starting streams so that each micro-batch reaches its tables exactly once."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ EVENT_INSTANT = "event_instant"
 
 _STREAM_WRITER = "stream:"
 _POLL_SECONDS = 0.2
+_STARTING = threading.Lock()
 
 
 class LostProgress(RuntimeError):
@@ -84,7 +86,7 @@ def start_query(
     """Start a configured writer with the checkpoint and trigger of ``settings``."""
     trigger = {"processingTime": duration_text(settings.commit_interval)} if settings.live else {"availableNow": True}
     writer = writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger)
-    with _stream_defaults(spark, settings):
+    with _STARTING, _stream_defaults(spark, settings):
         return writer.toTable(catalog_table) if catalog_table else writer.start()
 
 

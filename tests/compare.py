@@ -1,26 +1,21 @@
 """Comparing query results with plain SQL run by DuckDB."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "sensor_messages",
-    "sensor_readings",
-    "sensor_readings_raw",
-    "metric_specs",
-    "offset_commits",
-    "device_roster",
-    "fault_labels",
-)
+from gaugewell.plans.sql import expected_result_sql
+from tests.builders import LAYOUTS
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in LAYOUTS:
             path = Path(folder) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
@@ -49,3 +44,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def assert_matches_sql(query: Callable, folder: str | Path, result: pa.Table) -> None:
+    free_text = [name for name in result.column_names if name == "decode_error"]
+    assert_same_rows(result.drop_columns(free_text), run_sql(folder, expected_result_sql(query)))
+
+
+def side_by_side(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run small Spark workloads at the same time, since each alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}

@@ -2,7 +2,12 @@ import os
 
 import pytest
 
+from gaugewell import schemas
 from gaugewell.session import build_session
+from gaugewell.sources.storage import small_frame
+from tests.builders import SPECS, awkward_tables, write_dataset
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +30,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def specs(spark):
+    return small_frame(spark, SPECS, schemas.METRIC_SPEC)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
