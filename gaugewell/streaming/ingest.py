@@ -29,7 +29,7 @@ from gaugewell.streaming.windows import start_minute_aggregates
 def _keeping_payload(rows: DataFrame, marker: str) -> DataFrame:
     """Slim a batch before it is cached: only rows with a non-null ``marker`` still need their bytes."""
     payload = F.when(F.col(marker).isNotNull(), F.col("payload"))
-    return rows.withColumn("payload", payload).drop("msg_key", "arrival_time")
+    return rows.withColumn("payload", payload).drop("msg_key")
 
 
 class DeadLetters:

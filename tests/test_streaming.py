@@ -196,4 +196,5 @@ def test_iceberg_settings_and_table_statement(spark):
     settings = catalog.iceberg_catalog_settings("lake", "jdbc:postgresql://db/catalog", "s3://warehouse", {"jdbc.user": "etl"})
     assert settings["spark.sql.catalog.lake.jdbc.user"] == "etl"
     statement = catalog.raw_table_ddl("lake.default.raw", "iceberg")
-    assert "format-version=2" in spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).toString().replace(" -> ", "=")
+    table = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).tableSpec()
+    assert (table.provider().get(), table.properties().apply("format-version")) == ("iceberg", "2")
