@@ -25,5 +25,6 @@ def publish_faulty_readings(
     faults = F.array_compact(F.array("fault", F.when(is_redelivered(model), DUPLICATE)))
     with cached(spoilt.withColumnRenamed("event_time", "timestamp")) as readings:
         write_messages(encode_messages(inject_duplicates(readings, model)), topic)
-        logged = readings.select("reading_id", "device_id", "metric", F.explode(faults).alias("fault"))
+        faulty = readings.where(F.col("fault").isNotNull() | is_redelivered(model))
+        logged = faulty.select("reading_id", "device_id", "metric", F.explode(faults).alias("fault"))
         fault_log.append(logged.withColumn("seed", F.lit(model.seed)))

@@ -15,77 +15,87 @@ from gaugewell.functions.values import is_finite, share_of_range
 from gaugewell.operators.ordering import OWN, TIME, Order, with_overlap, with_time
 from gaugewell.operators.readings import first_deliveries
 from gaugewell.operators.validation import with_metric_specs
-from gaugewell.schemas import SERIES
+from gaugewell.schemas import POSITION, SERIES
 from gaugewell.sources.storage import Storage, cached
 
 NORMAL = "normal"
 
-_NEIGHBOURS = 6
+# The neighbours that a reading is compared with, by how many readings later they come.
+_STEPS = [step for step in range(-6, 7) if step]
+_NEAR_STEPS = [-2, -1, 1, 2]
 _NEIGHBOURHOOD = timedelta(seconds=30)
+_HELD_OUT_ENDINGS = ["0", "1", "2", "3"]
 _ABSENT = -1.0
 
 
-def _count_true(conditions: list[Column]) -> Column:
-    return sum(F.when(condition, 1).otherwise(0) for condition in conditions)
-
-
-def fault_features(readings: DataFrame, specs: DataFrame) -> DataFrame:
-    """``reading_id`` and an array of ``features`` for each reading's first delivery.
-
-    Stuck values and glitches show only against the neighbours in a series. Neighbours are taken in order of
-    arrival, which back-dating leaves intact, and per topic partition, which tells apart units that share an id.
-    """
+def _own_evidence(readings: DataFrame, specs: DataFrame) -> DataFrame:
+    """What each reading's first delivery says by itself, on a scale that all metrics share."""
     first = with_metric_specs(first_deliveries(readings.drop("unit")), specs)
-    rows = with_time(first, "arrival_time").select(
+    return with_time(first, "arrival_time").select(
         "reading_id",
         *SERIES,
-        "partition_id",
-        "msg_offset",
+        *POSITION,
         TIME,
         F.col("value").isNull().alias("missing"),
         F.when(is_finite("value"), F.try_divide("value", "hi")).alias("size"),
         F.when(F.col("in_range"), share_of_range()).alias("level"),
         seconds_between("timestamp", "arrival_time").alias("delay"),
     )
+
+
+def _with_neighbours(rows: DataFrame) -> DataFrame:
+    """Add ``level<step>`` and ``delay<step>``: the reading's own figure minus that of a close enough neighbour.
+
+    Neighbours are taken in order of arrival, which back-dating leaves intact, and per topic partition, which
+    tells apart units that share a device id.
+    """
     order, reach = Order([*SERIES, "partition_id"], ties=["msg_offset"]), micros(_NEIGHBOURHOOD)
-    offsets = [offset for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if offset]
-    neighbours = {f"_at{offset}": F.lead("_reading", offset).over(order.in_slice()) for offset in offsets}
+    in_slice = order.in_slice()
+
+    def difference(name: str, step: int) -> Column:
+        close = F.abs(F.lead(TIME, step).over(in_slice) - F.col(TIME)) <= reach
+        return F.when(close, F.col(name) - F.lead(name, step).over(in_slice))
+
+    levels = {f"level{step}": difference("level", step) for step in _STEPS}
+    delays = {f"delay{step}": difference("delay", step) for step in _NEAR_STEPS}
+    return with_overlap(rows, order, reach, reach).withColumns(levels | delays).where(OWN)
 
-    def difference(offset: int, name: str) -> Column:
-        neighbour = F.col(f"_at{offset}")
-        return F.when(F.abs(neighbour[TIME] - F.col(TIME)) <= reach, F.col(name) - neighbour[name])
 
-    distance = {offset: F.abs(difference(offset, "level")) for offset in offsets}
-    before, after = F.coalesce(distance[-1], distance[-2], distance[-3]), F.coalesce(distance[1], distance[2], distance[3])
-    ranked = F.array_sort(F.array(*distance.values()))
+def fault_features(readings: DataFrame, specs: DataFrame) -> DataFrame:
+    """``reading_id`` and an array of ``features`` for each reading's first delivery.
+
+    Stuck values and glitches show only against the neighbours in a series: the first equal several of them,
+    and the second lie far from all of them.
+    """
+    distance = {step: F.abs(f"level{step}") for step in _STEPS}
+    repeats = {step: distance[step].eqNullSafe(0).cast("int") for step in _STEPS}
+    from_previous = F.coalesce(distance[-1], distance[-2], distance[-3])
+    to_next = F.coalesce(distance[1], distance[2], distance[3])
+    # Sorting in descending order is what puts the nulls last.
+    negated_nearest_first = F.sort_array(F.array(*(-each for each in distance.values())), asc=False)
     features = [
         F.col("missing"),
         F.col("size"),
         F.col("delay"),
-        F.greatest(*(difference(offset, "delay") for offset in (-2, -1, 1, 2))),
-        before,
-        after,
-        F.least(before, after),
-        F.get(ranked, 0),
-        F.get(ranked, 2),
-        _count_true([distance[offset] == 0 for offset in offsets if offset < 0]),
-        _count_true([distance[offset] == 0 for offset in offsets]),
+        F.greatest(*(f"delay{step}" for step in _NEAR_STEPS)),
+        from_previous,
+        to_next,
+        F.least(from_previous, to_next),
+        F.least(*distance.values()),
+        -F.get(negated_nearest_first, 2),
+        sum(repeats[step] for step in _STEPS if step < 0),
+        sum(repeats.values()),
         F.col("metric") == "BATTERY",
     ]
     numbers = (F.coalesce(feature.cast("double"), F.lit(_ABSENT)) for feature in features)
-    return (
-        with_overlap(rows, order, reach, reach)
-        .withColumn("_reading", F.struct(TIME, "level", "delay"))
-        .withColumns(neighbours)
-        .where(OWN)
-        .select("reading_id", F.array(*numbers).alias("features"))
-    )
+    return _with_neighbours(_own_evidence(readings, specs)).select("reading_id", F.array(*numbers).alias("features"))
 
 
 def with_known_faults(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``known_fault`` where the labels agree on one verdict, and ``held_out`` for about a quarter of the ids."""
-    verdicts = labels.groupBy("reading_id").agg(F.when(F.min("fault") == F.max("fault"), F.min("fault")).alias("known_fault"))
-    held_out = F.substring("reading_id", -1, 1).isin("0", "1", "2", "3")
+    agreed = F.when(F.min("fault") == F.max("fault"), F.min("fault"))
+    verdicts = labels.groupBy("reading_id").agg(agreed.alias("known_fault"))
+    held_out = F.substring("reading_id", -1, 1).isin(_HELD_OUT_ENDINGS)
     return features.join(verdicts, "reading_id", "left").withColumn("held_out", held_out)
 
 
@@ -107,8 +117,11 @@ class FaultClassifier:
             if len(verdicts) < 2:
                 return cls(verdicts or [NORMAL], None)
             label = F.array_position(F.lit(verdicts), F.col("known_fault")) - 1
-            learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.5", seed=seed)
-            return cls(verdicts, learner.fit(training.select(label.alias("label"), array_to_vector("features").alias("features"))))
+            labelled = training.select(label.alias("label"), array_to_vector("features").alias("features"))
+            learner = RandomForestClassifier(
+                numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.5", seed=seed
+            )
+            return cls(verdicts, learner.fit(labelled))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the forest under a new name, then point ``model.json`` at it."""

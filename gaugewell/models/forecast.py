@@ -50,34 +50,42 @@ def minute_examples(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_forecast(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``forecast``, kept within the metric's range. A metric without a model repeats its previous mean."""
+def _forecast() -> Column:
+    """For examples that have their metric's ``weights``; without any, the previous mean is repeated."""
     change = sum(F.col("features")[index] * F.col("weights")[index] for index in _FEATURES)
-    forecast = F.least("hi", F.greatest("lo", F.col("previous_avg") + F.coalesce(change, F.lit(0.0))))
-    return lookup_join(examples, model, ["metric"], "left").select(*examples.columns, forecast.alias("forecast"))
+    return F.least("hi", F.greatest("lo", F.col("previous_avg") + F.coalesce(change, F.lit(0.0))))
+
+
+def with_forecast(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``forecast`` from a stored model, kept within the metric's range."""
+    return lookup_join(examples, model, ["metric"], "left").select(*examples.columns, _forecast().alias("forecast"))
+
+
+def _error(estimate: Column) -> Column:
+    return F.try_divide(F.abs(estimate - F.col("actual")), F.col("hi") - F.col("lo"))
 
 
-def _error(estimate: str) -> Column:
-    return F.try_divide(F.abs(F.col(estimate) - F.col("actual")), F.col("hi") - F.col("lo"))
+def _solve(sums: list[float]) -> list[float]:
+    """The weights for one metric's normal equations, given row by row with the right-hand side last."""
+    system = np.reshape(sums, (len(_FEATURES), -1))
+    return np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), system[:, -1]).tolist()
 
 
 def fit_forecast(examples: DataFrame, passes: int = 4) -> DataFrame:
     """Fit the weights for least absolute error, by iteratively reweighted least squares.
 
-    Each pass reduces all examples to one small system of equations per metric.
+    Each pass reduces all examples to one small system of equations per specified metric.
     """
     spark, feature = examples.sparkSession, F.col("features")
-    importance = F.try_divide(1 / F.greatest(_error("forecast"), F.lit(_NEGLIGIBLE_ERROR)), (F.col("hi") - F.col("lo")) ** 2)
+    error = F.greatest(_error(_forecast()), F.lit(_NEGLIGIBLE_ERROR))
+    importance = 1 / (error * (F.col("hi") - F.col("lo")) ** 2)
     targets = [*(feature[index] for index in _FEATURES), F.col("actual") - F.col("previous_avg")]
-    sums = [F.sum(F.col("importance") * feature[index] * target) for index in _FEATURES for target in targets]
-    model = small_frame(spark, [], FORECAST_MODEL)
+    sums = F.array(*(F.sum(F.col("importance") * feature[index] * target) for index in _FEATURES for target in targets))
+    examples, model = examples.where(F.col("hi") > F.col("lo")), small_frame(spark, [], FORECAST_MODEL)
     for _ in range(passes):
-        weighted = with_forecast(examples, model).withColumn("importance", importance).dropna(subset="importance")
-        fitted = []
-        for metric, flat in weighted.groupBy("metric").agg(F.array(*sums)).collect():
-            system = np.reshape(flat, (len(_FEATURES), -1))
-            weights = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), system[:, -1])
-            fitted.append({"metric": metric, "weights": weights.tolist()})
+        weighted = lookup_join(examples, model, ["metric"], "left").withColumn("importance", importance)
+        systems = weighted.groupBy("metric").agg(sums.alias("sums")).collect()
+        fitted = [{"metric": system.metric, "weights": _solve(system.sums)} for system in systems]
         model = small_frame(spark, fitted, FORECAST_MODEL)
     return model
 
@@ -86,6 +94,6 @@ def backtest_errors(forecasts: DataFrame) -> DataFrame:
     """Per metric, the mean error of the forecast and of repeating the last minute, as shares of the range."""
     return forecasts.groupBy("metric").agg(
         F.count("*").alias("minutes"),
-        F.avg(_error("forecast")).alias("forecast_error"),
-        F.avg(_error("previous_avg")).alias("repeat_error"),
+        F.avg(_error(F.col("forecast"))).alias("forecast_error"),
+        F.avg(_error(F.col("previous_avg"))).alias("repeat_error"),
     )

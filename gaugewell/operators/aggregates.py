@@ -73,9 +73,10 @@ def hourly_summaries(lake_rows: DataFrame, specs: DataFrame) -> DataFrame:
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Per series and hour: the statistics, sample standard deviation and first and last value of good readings."""
     order = ["event_time", "reading_id"]
+    all_equal = (F.count("value") > 1) & (F.min("value") == F.max("value"))
     return readings.groupBy(*SERIES, window_start("event_time", HOUR).alias("period_start")).agg(
         *value_statistics(),
-        F.stddev_samp("value").alias("stddev_value"),
+        F.when(all_equal, 0.0).otherwise(F.stddev_samp("value")).alias("stddev_value"),
         first_by(order, ["value"])["value"].alias("open_value"),
         last_by(order, ["value"])["value"].alias("close_value"),
     )

@@ -6,23 +6,25 @@ Unless noted, ``readings`` are the output of ``good_readings``.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import HOUR, MINUTE, from_epoch_micros, micros, window_start
 from gaugewell.functions.values import MIN_SPAN, hundredths, is_finite, share_of_range
 from gaugewell.operators.aggregates import at_known_sites
+from gaugewell.operators.group_sizes import SMALL_GROUP_ROWS, by_group_size
 from gaugewell.operators.joins import lookup_join, salted_join
 from gaugewell.operators.medians import exact_medians
 from gaugewell.operators.ordering import TIME, Order, find_runs, with_running, with_time, with_trailing_parts
 from gaugewell.operators.readings import deduplicate
-from gaugewell.operators.recurrence import Rule, walk_series
+from gaugewell.operators.recurrence import Rule, Splitting, walk_series
 from gaugewell.schemas import MAX_PAUSE, SERIES
 from gaugewell.sources.storage import materialize
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745
 _SLICES_PER_RANGE = 1024
+_DAILY_SERIES = (*SERIES, "day")
 
 
 def rolling_zscore_anomalies(
@@ -59,23 +61,48 @@ def rolling_zscore_anomalies(
     )
 
 
+def _deviation() -> Column:
+    return F.col("value") - F.col("median_value")
+
+
+def _with_spread_in_one_task(rows: DataFrame) -> DataFrame:
+    """Each reading once, with its group's ``median_value`` and ``mad``; all from one shuffle."""
+    group = Window.partitionBy(*_DAILY_SERIES)
+    return (
+        deduplicate(rows.repartition(*_DAILY_SERIES))
+        .withColumns({"size": F.count("*").over(group), "median_value": F.median("value").over(group)})
+        .withColumn("mad", F.median(F.abs(_deviation())).over(group))
+    )
+
+
+def _with_spread_from_many_tasks(rows: DataFrame) -> DataFrame:
+    """The same for groups of any size."""
+    readings = materialize(deduplicate(rows))
+    medians = exact_medians(readings, _DAILY_SERIES, "value").withColumnRenamed("median", "median_value")
+    centred = lookup_join(readings, materialize(medians.drop("lower_median")), _DAILY_SERIES)
+    spreads = exact_medians(centred.withColumn("distance", F.abs(_deviation())), _DAILY_SERIES, "distance")
+    spreads = spreads.select(*_DAILY_SERIES, F.col("median").alias("mad"))
+    return lookup_join(centred, materialize(spreads), _DAILY_SERIES)
+
+
 def robust_outliers(
-    lake_rows: DataFrame, threshold: float = 3.5, min_readings: int = 10, min_mad: float = 0.001
+    lake_rows: DataFrame,
+    threshold: float = 3.5,
+    min_readings: int = 10,
+    min_mad: float = 0.001,
+    small_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """Finite values far from their series' daily median, measured in median absolute deviations."""
-    group = [*SERIES, "day"]
-    readings = materialize(deduplicate(lake_rows.where(is_finite("value")).select("reading_id", *group, "value")))
-    medians = exact_medians(readings, group, "value").where(F.col("size") >= min_readings)
-    medians = materialize(medians.select(*group, F.col("median").alias("median_value")))
-    deviation = F.col("value") - F.col("median_value")
-    distances = lookup_join(readings.drop("reading_id"), medians, group).withColumn("distance", F.abs(deviation))
-    spreads = exact_medians(distances, group, "distance").where(F.col("median") >= min_mad)
-    spreads = materialize(spreads.select(*group, F.col("median").alias("mad")).join(medians, group))
+    """Finite values far from their series' daily median, measured in median absolute deviations.
+
+    A series' day of over ``small_rows`` rows is spread over many tasks; its medians are still exact.
+    """
+    finite = lake_rows.where(is_finite("value")).select("reading_id", *_DAILY_SERIES, "value")
     return (
-        lookup_join(readings, spreads, group)
-        .withColumn("score", F.try_divide(_NORMAL_MAD * deviation, "mad"))
+        by_group_size(finite, _DAILY_SERIES, _with_spread_in_one_task, _with_spread_from_many_tasks, small_rows)
+        .where((F.col("size") >= min_readings) & (F.col("mad") >= min_mad))
+        .withColumn("score", F.try_divide(_NORMAL_MAD * _deviation(), "mad"))
         .where(F.abs("score") > threshold)
-        .select("reading_id", *group, "value", "median_value", "mad", "score")
+        .select(*finite.columns, "median_value", "mad", "score")
     )
 
 
@@ -126,12 +153,13 @@ def cusum_level_shifts(
     slack_percent: int = 5,
     limit_percent: int = 50,
     max_pause: timedelta = MINUTE,
-    partitions: int | None = None,
+    splitting: Splitting = Splitting(),
 ) -> DataFrame:
     """The readings at which a two-sided cumulative sum shows that the level has shifted.
 
     The first ``warmup`` readings of a segment set its baseline. Deviations beyond ``slack_percent`` of the
     metric's range then add up until they pass ``limit_percent`` of it. An alarm or a pause starts a new segment.
+    Repeated rows count once, so ``readings`` can come straight from ``in_range_readings``.
     """
     levels = with_time(readings).select(
         "reading_id",
@@ -143,7 +171,7 @@ def cusum_level_shifts(
     )
     rule = _cusum_rule(warmup, micros(max_pause), slack_percent, limit_percent)
     return (
-        walk_series(levels, SERIES, [TIME, "reading_id"], rule, partitions)
+        walk_series(levels, SERIES, [TIME, "reading_id"], rule, splitting)
         .where(F.col("direction").isNotNull())
         .select(
             "reading_id",

@@ -31,8 +31,10 @@ class FaultModel:
 
     def __post_init__(self):
         exclusive = (self.null_rate, self.spike_rate, self.late_rate)
-        if min(*exclusive, self.duplicate_rate) < 0 or max(sum(exclusive), self.duplicate_rate) > 1:
-            raise ValueError("rates must lie between 0 and 1, and null, spike and late rates must not exceed 1 together")
+        if not all(0 <= rate <= 1 for rate in (*exclusive, self.duplicate_rate)):
+            raise ValueError("rates must lie between 0 and 1")
+        if sum(exclusive) > 1:
+            raise ValueError("the null, spike and late rates must not exceed 1 together")
 
 
 def inject_faults(readings: DataFrame, model: FaultModel = FaultModel()) -> DataFrame:

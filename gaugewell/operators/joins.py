@@ -1,17 +1,31 @@
 """Joins of many rows to a table with one row per key, where one key may own much of the input."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugewell.sources.storage import Storage
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 32
+# Rows with distinct keys do not compress anywhere near this well.
+_MAX_COMPRESSION = 1000
+_MAX_TINY_FILES = 8
+
+
+def _has_tiny_files(stored: DataFrame, limit: int) -> bool:
+    """Whether a table's files are so far below ``limit`` that no job is needed to measure its rows."""
+    files = [unquote(uri) for uri in stored.inputFiles()]
+    if not 0 < len(files) <= _MAX_TINY_FILES:
+        return False
+    return sum(Storage(stored.sparkSession, path).size(path) for path in files) * _MAX_COMPRESSION <= limit
 
 
-def measured_bytes(rows: DataFrame) -> int:
+def _measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, on the high side, from one pass over them."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
@@ -37,6 +51,6 @@ def lookup_join(
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join a table or stream to a stored table: by broadcast if that measures small enough, else salted."""
-    if measured_bytes(per_key) <= broadcast_limit:
+    if _has_tiny_files(per_key, broadcast_limit) or _measured_bytes(per_key) <= broadcast_limit:
         return rows.join(F.broadcast(per_key), list(keys), how)
     return salted_join(rows, per_key, keys, how)

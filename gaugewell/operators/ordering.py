@@ -22,6 +22,8 @@ SLICE_WIDTH = timedelta(minutes=10)
 
 # New columns by name, each as an aggregate function and the value it is applied to.
 Figures = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
+# Whether a run ends between two consecutive rows, each given as a struct.
+Breaks = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -99,58 +101,76 @@ def with_overlap(rows: DataFrame, order: Order, behind: int = 0, ahead: int = 0)
 
 def with_lead_in(rows: DataFrame, order: Order, depth: int) -> DataFrame:
     """Slice ``rows`` so that each slice also sees the ``depth`` rows before it, however far back they lie."""
-    rows = order.sliced(rows)
     sort_key = [order.position, *order.ties]
     from_end = Window.partitionBy(*order.keys, SLICE).orderBy(*map(F.desc, sort_key))
-    along = Window.partitionBy(*order.keys).orderBy(*sort_key)
-    row = F.struct(*(name for name in rows.columns if name != SLICE))
+    along_tails = Window.partitionBy(*order.keys).orderBy(*sort_key)
+    preceding = F.collect_list(F.struct(*rows.columns)).over(along_tails.rowsBetween(-depth, -1))
+    rows = order.sliced(rows)
+    tails = rows.withColumn("_from_end", F.row_number().over(from_end)).where(F.col("_from_end") <= depth)
     lead_in = (
-        rows.withColumn("_from_end", F.row_number().over(from_end))
-        .where(F.col("_from_end") <= depth)
-        .select(SLICE, F.lag(SLICE).over(along).alias("_before"), F.collect_list(row).over(along.rowsBetween(-depth, -1)).alias("_rows"))
-        .where(F.col("_before") < F.col(SLICE))
+        tails.select(SLICE, F.lag(SLICE).over(along_tails).alias("_slice_before"), preceding.alias("_rows"))
+        .where(F.col("_slice_before") < F.col(SLICE))
         .select(SLICE, F.inline("_rows"))
     )
     return rows.withColumn(OWN, F.lit(True)).unionByName(lead_in.withColumn(OWN, F.lit(False)))
 
 
-def find_runs(
-    rows: DataFrame,
-    order: Order,
-    columns: Sequence[str],
-    breaks: Callable[[Column, Column], Column],
-    min_length: int = 1,
-) -> DataFrame:
-    """Cut each sequence wherever ``breaks(previous, current)`` holds; both are structs with ``columns``.
+def _run_pieces(rows: DataFrame, order: Order, columns: Sequence[str], breaks: Breaks, min_length: int) -> DataFrame:
+    """The runs as each slice sees them, less those that are too short and cannot go on in another slice.
 
-    Returns the keys, ``run_number`` (from 1), the ``first`` and ``last`` struct and the ``length`` of each
-    run with at least ``min_length`` rows.
+    ``_starts`` and ``_ends`` are true where the piece meets a break, and null where it meets the slice's edge.
     """
-    keys, in_slice, across = list(order.keys), order.in_slice(), order.across_slices()
-    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
-    pieces = (
+    in_slice, row = order.in_slice(), F.col("_row")
+    opens, closes = F.coalesce("_starts", F.lit(True)), F.coalesce("_ends", F.lit(True))
+    touches_edge = F.col("_starts").isNull() | F.col("_ends").isNull()
+    ends = (
         order.sliced(rows)
         .withColumn("_row", F.struct(order.position, *order.ties, *columns))
-        .withColumn("_break", breaks(F.lag("_row").over(in_slice), F.col("_row")))
-        .withColumn("_piece", F.count_if("_break").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, SLICE, "_piece")
-        .agg(F.min("_row").alias("first"), F.max("_row").alias("last"), F.count("*").alias("length"))
+        .withColumns(
+            {
+                "_starts": breaks(F.lag(row).over(in_slice), row),
+                "_ends": breaks(row, F.lead(row).over(in_slice)),
+                "_number": F.row_number().over(in_slice),
+            }
+        )
+        .where((opens | closes) if min_length == 1 else (opens != closes) | touches_edge)
     )
-    opens_run = F.coalesce(breaks(F.lag("last").over(across), F.col("first")), F.lit(True))
-    slices = (
-        pieces.groupBy(*keys, SLICE)
-        .agg(*ends, F.max("_piece").alias("_last_piece"))
-        .withColumn("_started", opens_run.cast("bigint") + F.col("_last_piece"))
-        .withColumn("_first_run", F.sum("_started").over(across) - F.col("_last_piece"))
-        .select(*keys, SLICE, "_first_run", "_last_piece")
+    end = F.struct("_row", "_number", "_starts")
+    return (
+        ends.withColumn("_head", F.when(opens, end).otherwise(F.lag(end).over(in_slice)))
+        .where(closes)
+        .select(
+            *order.keys,
+            SLICE,
+            "_head._starts",
+            "_ends",
+            F.col("_head._row").alias("first"),
+            row.alias("last"),
+            (F.col("_number") - F.col("_head._number") + 1).alias("length"),
+        )
+        .where(touches_edge | (F.col("length") >= min_length))
     )
-    may_continue = (F.col("_piece") == 0) | (F.col("_piece") == F.col("_last_piece"))
+
+
+def find_runs(rows: DataFrame, order: Order, columns: Sequence[str], breaks: Breaks, min_length: int = 1) -> DataFrame:
+    """Cut each sequence wherever ``breaks(previous, current)`` holds; both are structs with ``columns``.
+
+    Returns the keys, the ``first`` and ``last`` struct and the ``length`` of each run with at least
+    ``min_length`` rows. Only the pieces at the edges of slices, two per slice, meet in one task to be joined up.
+    """
+    # Complete runs stay with their slice; the others share the null lane of their sequence.
+    lane = F.when(F.col("_starts") & F.col("_ends"), F.col(SLICE))
+    in_lane = Window.partitionBy(*order.keys, "_lane").orderBy("first")
+    starts_run = F.coalesce("_starts", breaks(F.lag("last").over(in_lane), F.col("first")), F.lit(True))
     return (
-        pieces.join(slices, [*keys, SLICE])
-        .where(may_continue | (F.col("length") >= min_length))
-        .groupBy(*keys, (F.col("_first_run") + F.col("_piece")).alias("run_number"))
-        .agg(*ends, F.sum("length").alias("length"))
+        _run_pieces(rows, order, columns, breaks, min_length)
+        .withColumn("_lane", lane)
+        .withColumn("_starts", starts_run)
+        .withColumn("_run", F.count_if("_starts").over(in_lane.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*order.keys, "_lane", "_run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length"))
         .where(F.col("length") >= min_length)
+        .drop("_lane", "_run")
     )
 
 

@@ -7,13 +7,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugewell.functions.clock import MICROS_PER_SECOND, from_epoch_micros, seconds_between, time_literal
+from gaugewell.functions.clock import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    from_epoch_micros,
+    micros,
+    seconds_between,
+    time_literal,
+)
 from gaugewell.operators.joins import lookup_join
-from gaugewell.operators.ordering import TIME, Order, with_previous, with_time
+from gaugewell.operators.ordering import SLICE, TIME, Order, with_time
 from gaugewell.operators.presence import silences
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
 from gaugewell.schemas import MAX_PAUSE, SERIES
 
+_FAULT_COUNTS = ("rows", "surplus", "nulls", "judged", "violations")
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -146,9 +155,6 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-_FAULT_COUNTS = ("rows", "surplus", "nulls", "judged", "violations")
-
-
 def daily_verdicts(rows: DataFrame, specs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Whether each stored day passes the null-rate, range and duplicate-key checks."""
     days = _fault_counts(with_metric_specs(rows, specs), ["day"]).groupBy("day").agg(*_sums(*_FAULT_COUNTS))
@@ -160,28 +166,47 @@ def daily_verdicts(rows: DataFrame, specs: DataFrame, thresholds: Thresholds = T
     )
 
 
-def quality_report(
-    rows: DataFrame, specs: DataFrame, as_of: datetime, thresholds: Thresholds = Thresholds()
-) -> DataFrame:
-    """Null rate, range, duplicate keys, freshness and gaps for each specified metric, as one pass/fail table.
+def _series_findings(judged: DataFrame, as_of: datetime, max_gap: timedelta) -> DataFrame:
+    """Per series: the fault counts, the pauses between distinct times, and the ``age`` of its newest reading.
 
-    All five checks share one chain of aggregations: per reading, then per series, then per metric.
+    Pauses are found inside each time slice first and then between the slices.
     """
-    known = with_time(with_metric_specs(rows, specs).where(has_known_metric()))
-    pause = (F.col(TIME) - F.col("previous")[TIME]) / MICROS_PER_SECOND
-    event_time = from_epoch_micros(TIME)
-    series = (
-        with_previous(_fault_counts(known, [*SERIES, TIME]), Order(SERIES))
+    order, time, pause = Order(SERIES), F.col(TIME), F.col("pause")
+    slices = (
+        order.sliced(_fault_counts(with_time(judged), [*SERIES, TIME]))
+        .withColumn("pause", F.nullif(time - F.lag(time).over(order.in_slice()), F.lit(0)))
+        .groupBy(*SERIES, SLICE)
+        .agg(
+            *_sums(*_FAULT_COUNTS),
+            F.count(pause).alias("pauses"),
+            F.count_if(pause > micros(max_gap)).alias("gaps"),
+            F.max(pause).alias("longest_pause"),
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.max(F.when(time <= epoch_micros(time_literal(as_of)), time)).alias("newest"),
+        )
+    )
+    return (
+        slices.withColumn("pause", F.col("first") - F.lag("last").over(order.across_slices()))
         .groupBy(*SERIES)
         .agg(
             *_sums(*_FAULT_COUNTS),
-            F.count_if(pause > 0).alias("pauses"),
-            F.count_if(pause > thresholds.max_gap.total_seconds()).alias("gaps"),
-            F.max(F.when(pause > 0, pause)).alias("longest_pause"),
-            F.max(F.when(event_time <= time_literal(as_of), event_time)).alias("newest"),
+            (F.sum("pauses") + F.count(pause)).alias("pauses"),
+            (F.sum("gaps") + F.count_if(pause > micros(max_gap))).alias("gaps"),
+            (F.max(F.greatest("longest_pause", pause)) / MICROS_PER_SECOND).alias("longest_pause"),
+            seconds_between(from_epoch_micros(F.max("newest")), time_literal(as_of)).alias("age"),
         )
-        .withColumn("age", seconds_between("newest", time_literal(as_of)))
     )
+
+
+def quality_report(
+    rows: DataFrame, specs: DataFrame, as_of: datetime, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Null rate, range, duplicate keys, freshness and gaps for each specified metric, as one pass/fail table.
+
+    All five checks share one scan and one chain of aggregations: per reading, per series, then per metric.
+    """
+    series = _series_findings(with_metric_specs(rows, specs).where(has_known_metric()), as_of, thresholds.max_gap)
     metrics = series.groupBy("metric").agg(
         *_sums(*_FAULT_COUNTS, "pauses", "gaps"),
         F.max("longest_pause").alias("longest_pause"),

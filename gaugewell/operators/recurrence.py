@@ -1,11 +1,11 @@
 """Rules that walk a series row by row, where each decision depends on the ones before it.
 
-Such a rule cannot be written as a window, yet one series may be far too long for one task. The rows are
-range-partitioned by series and order, which balances the tasks whatever the skew, and only the series
-that straddles a partition boundary needs a state handed over. Each partition first guesses that it starts
-afresh; guesses are then corrected from the partition before until none changes. Rules that forget their
-past, as they do at every alarm or stored sample, settle after one or two corrections. A rule that never
-forgets needs one per partition of its longest series. The result is that of one sequential walk.
+Such a rule cannot be written as a window. An ordinary series is sorted and walked inside one task, but one
+series may be far too long for that. Long series are range-partitioned by their order, which balances the
+tasks whatever the skew, and a state is handed over at each partition boundary. Each partition first guesses
+that it starts afresh; guesses are then corrected from the partition before until none changes. Rules that
+forget their past, as they do at every alarm or stored sample, settle after one or two corrections. A rule
+that never forgets needs one per partition of its longest series. The result is that of one sequential walk.
 """
 
 import json
@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugewell.operators.group_sizes import SMALL_GROUP_ROWS, by_group_size
 from gaugewell.sources.storage import freeze_partitions
 
 _PARTITION = "_partition"
 _EDGE = "partition int, first_key string, last_key string, state string"
 
+# For a partition that continues a series: the ``_EDGE`` row of the partition before it.
+_Handovers = Mapping[int, Row]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,6 +43,14 @@ class Rule:
     outputs: str
 
 
+@dataclass(frozen=True)
+class Splitting:
+    """Series of over ``above_rows`` rows are spread over ``partitions`` tasks; by default, as many as Spark picks."""
+
+    above_rows: int = SMALL_GROUP_ROWS
+    partitions: int | None = None
+
+
 def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut a sorted batch into the stretches that belong to one series each."""
     changes = np.zeros(batch.num_rows - 1, bool)
@@ -51,14 +63,14 @@ def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[str
 class _Walk:
     """Applies a rule to the stretches of one partition, starting from the state handed over to it."""
 
-    def __init__(self, rule: Rule, handed_over: Mapping[int, Row]):
-        self._rule, self._handed_over = rule, handed_over
+    def __init__(self, rule: Rule, handovers: _Handovers):
+        self._rule, self._handovers = rule, handovers
         self.partition = self.first_key = self.key = self.state = None
 
     def enter(self, key: str, stretch: pa.RecordBatch) -> None:
         if self.partition is None:
             self.partition, self.first_key = stretch[_PARTITION][0].as_py(), key
-            if edge := self._handed_over.get(self.partition):
+            if edge := self._handovers.get(self.partition):
                 self.key, self.state = edge.last_key, json.loads(edge.state)
         if key != self.key:
             self.key, self.state = key, None
@@ -69,14 +81,15 @@ class _Walk:
         return outputs
 
 
-def _final_states(parts: DataFrame, keys: Sequence[str], rule: Rule, handed_over: Mapping[int, Row]) -> dict[int, Row]:
+def _final_states(parts: DataFrame, keys: Sequence[str], rule: Rule, handovers: _Handovers) -> dict[int, Row]:
     """One row per partition: its first and last series and the state that the last one ends in."""
 
     def walk_to_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _Walk(rule, handed_over)
+        walk = _Walk(rule, handovers)
         for batch in batches:
             for key, stretch in _stretches(batch, keys):
                 walk.enter(key, stretch)
+            # Only a batch's last series can reach the end of the partition.
             walk.step(stretch)
         if walk.partition is not None:
             texts = [[walk.first_key], [walk.key], [json.dumps(walk.state)]]
@@ -87,37 +100,30 @@ def _final_states(parts: DataFrame, keys: Sequence[str], rule: Rule, handed_over
     return {edge.partition: edge for edge in needed.mapInArrow(walk_to_end, _EDGE).collect()}
 
 
-def _settle_handovers(parts: DataFrame, keys: Sequence[str], rule: Rule) -> dict[int, Row]:
+def _settle_handovers(parts: DataFrame, keys: Sequence[str], rule: Rule) -> _Handovers:
     """For each partition that continues a series, the true final state of the partition before it."""
-    handed_over: dict[int, Row] = {}
-    edges = _final_states(parts, keys, rule, handed_over)
+    handovers: _Handovers = {}
+    edges = _final_states(parts, keys, rule, handovers)
     while True:
-        guessed = handed_over
+        guessed = handovers
         neighbours = pairwise(edges[number] for number in sorted(edges))
-        handed_over = {after.partition: before for before, after in neighbours if before.last_key == after.first_key}
+        handovers = {after.partition: before for before, after in neighbours if before.last_key == after.first_key}
         stale = [
             number
-            for number, before in handed_over.items()
+            for number, before in handovers.items()
             if before != guessed.get(number) and edges[number].first_key == edges[number].last_key
         ]
         if not stale:
-            return handed_over
-        edges |= _final_states(parts.where(F.col(_PARTITION).isin(stale)), keys, rule, handed_over)
+            return handovers
+        edges |= _final_states(parts.where(F.col(_PARTITION).isin(stale)), keys, rule, handovers)
 
 
-def walk_series(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Rule, partitions: int | None = None
-) -> DataFrame:
-    """Add the rule's output columns to ``rows``. Keys must not be null and ``order`` must have no ties."""
-    sort_key = [*keys, *order]
-    ranges = rows.repartitionByRange(partitions, *sort_key) if partitions else rows.repartitionByRange(*sort_key)
-    parts = freeze_partitions(ranges.sortWithinPartitions(*sort_key).withColumn(_PARTITION, F.spark_partition_id()))
-    handed_over = _settle_handovers(parts, keys, rule)
+def _apply_rule(parts: DataFrame, keys: Sequence[str], rule: Rule, handovers: _Handovers) -> DataFrame:
     added = StructType.fromDDL(rule.outputs)
     arrow_fields = to_arrow_schema(added)
 
-    def apply_rule(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _Walk(rule, handed_over)
+    def add_outputs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walk = _Walk(rule, handovers)
         for batch in batches:
             columns = [[] for _ in arrow_fields]
             for key, stretch in _stretches(batch, keys):
@@ -128,4 +134,27 @@ def walk_series(
                 batch = batch.append_column(field, pa.array(values, field.type))
             yield batch.drop_columns(_PARTITION)
 
-    return parts.mapInArrow(apply_rule, StructType([*rows.schema, *added]))
+    return parts.mapInArrow(add_outputs, StructType([*parts.drop(_PARTITION).schema, *added]))
+
+
+def walk_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Rule, splitting: Splitting = Splitting()
+) -> DataFrame:
+    """Add the rule's output columns to ``rows``, whose keys must not be null.
+
+    Rows that are equal in ``keys`` and ``order`` are taken to be copies, and only one of them is kept.
+    """
+    sort_key = [*keys, *order]
+
+    def in_order(placed: DataFrame) -> DataFrame:
+        return placed.sortWithinPartitions(sort_key).withColumn(_PARTITION, F.spark_partition_id())
+
+    def walk_whole(series: DataFrame) -> DataFrame:
+        return _apply_rule(in_order(series.repartition(*keys).dropDuplicates(sort_key)), keys, rule, {})
+
+    def walk_in_ranges(series: DataFrame) -> DataFrame:
+        count = [splitting.partitions] if splitting.partitions else []
+        parts = freeze_partitions(in_order(series.dropDuplicates(sort_key).repartitionByRange(*count, *sort_key)))
+        return _apply_rule(parts, keys, rule, _settle_handovers(parts, keys, rule))
+
+    return by_group_size(rows, keys, walk_whole, walk_in_ranges, splitting.above_rows)

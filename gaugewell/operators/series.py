@@ -18,17 +18,19 @@ from gaugewell.functions.clock import (
     round_down,
     window_start,
 )
-from gaugewell.functions.values import first_by, hundredths, last_by
-from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, find_runs, with_overlap, with_time
+from gaugewell.functions.values import hundredths
+from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, find_runs, with_overlap, with_running, with_time
 from gaugewell.operators.presence import split_spans
 from gaugewell.operators.readings import deduplicate
-from gaugewell.operators.recurrence import Rule, walk_series
+from gaugewell.operators.recurrence import Rule, Splitting, walk_series
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
 from gaugewell.schemas import MAX_PAUSE, METRICS, SERIES
+from gaugewell.sources.storage import materialize
 
 # A weight that has halved this often is exactly zero as a double.
 _HALVINGS_TO_ZERO = 1075
 _HALVINGS_PER_SLICE = 20
+_STORE_REASONS = ("first", "change", "heartbeat")
 
 
 def series_points(readings: DataFrame) -> DataFrame:
@@ -172,24 +174,20 @@ def chart_downsample(readings: DataFrame, width: timedelta = MINUTE) -> DataFram
     )
 
 
-def smooth_series(
-    readings: DataFrame, half_life: timedelta = timedelta(seconds=30), restart_after: timedelta = timedelta(minutes=10)
-) -> DataFrame:
-    """An exponential average whose weights halve every ``half_life``, restarting after a long pause.
+def _decay(elapsed: Column, half_life: timedelta) -> Column:
+    return F.pow(0.5, elapsed / micros(half_life))
 
-    The recurrence is linear, so it needs no walk. Each time slice is smoothed as if the series began there,
-    which is a running sum. What earlier slices add is one number per slice that then simply decays.
-    """
-    time, value = F.col(TIME), F.col("value")
-    order = Order(SERIES, slice_width=min(micros(restart_after), _HALVINGS_PER_SLICE * micros(half_life)))
 
-    def decay(elapsed: Column) -> Column:
-        return F.pow(0.5, elapsed / micros(half_life))
+def _smooth_slices(points: DataFrame, order: Order, half_life: timedelta) -> DataFrame:
+    """Add ``_alone``: the average as if the series began at ``_opened``, the first point of its slice.
 
+    Unrolled, the recurrence is that point's value, ``_opening``, plus the decayed pull of each later point.
+    """
+    time, value = F.col(TIME), F.col("value")
     so_far = order.in_slice().rowsBetween(Window.unboundedPreceding, 0)
-    pull = (1 - decay(time - F.col("_previous"))) * (value - F.col("_opening")) / F.col("_decay")
-    alone = (
-        order.sliced(series_points(readings).drop("event_time"))
+    pull = (1 - _decay(time - F.col("_previous"), half_life)) * (value - F.col("_opening")) / F.col("_decay")
+    return (
+        order.sliced(points)
         .withColumns(
             {
                 "_previous": F.lag(time).over(order.in_slice()),
@@ -197,56 +195,81 @@ def smooth_series(
                 "_opening": F.first(value).over(so_far),
             }
         )
-        .withColumn("_decay", decay(time - F.col("_opened")))
+        .withColumn("_decay", _decay(time - F.col("_opened"), half_life))
         .withColumn("_alone", F.col("_opening") + F.col("_decay") * F.coalesce(F.sum(pull).over(so_far), F.lit(0.0)))
     )
 
+
+def _carried_into_slices(alone: DataFrame, order: Order, half_life: timedelta, restart_after: timedelta) -> DataFrame:
+    """Per slice, ``_carry``: how far the true average lies from ``_alone`` at the slice's first point.
+
+    Each slice keeps a share of the carry before it and adds its own part, which is null after a restart.
+    """
     across = order.across_slices()
     before = F.lag("_end").over(across)
     pause = F.col("_opened") - before[TIME]
-    inherited = F.when(pause <= micros(restart_after), decay(pause) * (before["_alone"] - F.col("_opening")))
-    handover = F.struct(inherited.alias("added"), decay(F.col("_opened") - F.lag("_opened").over(across)).alias("kept"))
+    added = F.when(pause <= micros(restart_after), _decay(pause, half_life) * (before["_alone"] - F.col("_opening")))
+    kept = _decay(F.col("_opened") - F.lag("_opened").over(across), half_life)
     memory = across.rangeBetween(-(_HALVINGS_TO_ZERO * micros(half_life) + order.slice_width), 0)
-    carry = F.aggregate("_handovers", F.lit(0.0), lambda total, step: F.nvl(total * step.kept + step.added, F.lit(0.0)))
-    carried = (
+
+    def hand_over(carry: Column, step: Column) -> Column:
+        return F.coalesce(carry * step["kept"] + step["added"], F.lit(0.0))
+
+    return (
         alone.groupBy(*SERIES, SLICE, "_opened", "_opening")
-        .agg(last_by([TIME], ["_alone"]).alias("_end"))
-        .withColumn("_handover", handover)
-        .withColumn("_handovers", F.collect_list("_handover").over(memory))
-        .select(*SERIES, SLICE, carry.alias("_carry"))
+        .agg(F.struct(F.max(TIME).alias(TIME), F.max_by("_alone", TIME).alias("_alone")).alias("_end"))
+        .withColumn("_step", F.struct(kept.alias("kept"), added.alias("added")))
+        .withColumn("_steps", F.collect_list("_step").over(memory))
+        .select(*SERIES, SLICE, F.aggregate("_steps", F.lit(0.0), hand_over).alias("_carry"))
     )
+
+
+def smooth_series(
+    readings: DataFrame, half_life: timedelta = timedelta(seconds=30), restart_after: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """An exponential average whose weights halve every ``half_life``, restarting after a long pause.
+
+    The recurrence is linear, so it needs no walk. Each time slice is smoothed as if the series began there,
+    which is a running sum. What earlier slices add is one number per slice that then simply decays.
+    """
+    order = Order(SERIES, slice_width=min(micros(restart_after), _HALVINGS_PER_SLICE * micros(half_life)))
+    alone = _smooth_slices(series_points(readings).drop("event_time"), order, half_life)
     smoothed = F.col("_alone") + F.col("_decay") * F.col("_carry")
-    return alone.join(carried, [*SERIES, SLICE]).select(
-        *SERIES, from_epoch_micros(time).alias("event_time"), "value", smoothed.alias("smoothed")
+    return alone.join(_carried_into_slices(alone, order, half_life, restart_after), [*SERIES, SLICE]).select(
+        *SERIES, from_epoch_micros(TIME).alias("event_time"), "value", smoothed.alias("smoothed")
     )
 
 
 def _deadband_rule(heartbeat: int) -> Rule:
+    """Gives each reading the id of the stored one that stands for it, and a stored one its ``_STORE_REASONS`` index."""
+    first, change, overdue = range(len(_STORE_REASONS))
+
     def step(stored, reading_ids, times, levels, bands):
         stored_id, stored_time, stored_level = stored or (None, None, None)
         reasons, stand_ins = [], []
         for reading_id, time, level, band in zip(reading_ids, times, levels, bands):
             if stored_id is None:
-                reason = "first"
+                reason = first
             elif abs(level - stored_level) > band:
-                reason = "change"
+                reason = change
             else:
-                reason = "heartbeat" if time - stored_time >= heartbeat else None
-            if reason:
+                reason = overdue if time - stored_time >= heartbeat else None
+            if reason is not None:
                 stored_id, stored_time, stored_level = reading_id, time, level
             reasons.append(reason)
             stand_ins.append(stored_id)
         return [stored_id, stored_time, stored_level], (reasons, stand_ins)
 
-    return Rule(step, ["reading_id", TIME, "level", "band"], "reason string, stored_id string")
+    return Rule(step, ["reading_id", TIME, "level", "band"], "reason int, stored_id string")
 
 
 def deadband_compress(
-    readings: DataFrame, band_percent: float = 1.0, heartbeat: timedelta = MINUTE, partitions: int | None = None
+    readings: DataFrame, band_percent: float = 1.0, heartbeat: timedelta = MINUTE, splitting: Splitting = Splitting()
 ) -> DataFrame:
     """Keep a reading only if it left the band around the last kept one, or ``heartbeat`` has passed since.
 
     The band is ``band_percent`` of the metric's range. ``represented_count`` includes the skipped readings.
+    Repeated rows count once, so ``readings`` can come straight from ``in_range_readings``.
     """
     levels = with_time(readings).select(
         "reading_id",
@@ -256,40 +279,42 @@ def deadband_compress(
         hundredths(F.col("value")).alias("level"),
         ((F.col("hi") - F.col("lo")) * band_percent).alias("band"),
     )
-    walked = walk_series(levels, SERIES, [TIME, "reading_id"], _deadband_rule(micros(heartbeat)), partitions)
-    kept = F.when(F.col("reason").isNotNull(), F.struct(TIME, "value", "reason"))
     return (
-        walked.groupBy(F.col("stored_id").alias("reading_id"), *SERIES)
-        .agg(F.max(kept).alias("kept"), F.count("*").alias("represented_count"))
-        .select(
-            "reading_id",
-            *SERIES,
-            from_epoch_micros(F.col("kept")[TIME]).alias("event_time"),
-            "kept.value",
-            "kept.reason",
-            "represented_count",
+        walk_series(levels, SERIES, [TIME, "reading_id"], _deadband_rule(micros(heartbeat)), splitting)
+        .groupBy(F.col("stored_id").alias("reading_id"), *SERIES)
+        .agg(
+            from_epoch_micros(F.min(TIME)).alias("event_time"),
+            F.max(F.when(F.col("reason").isNotNull(), F.col("value"))).alias("value"),
+            F.lit(list(_STORE_REASONS))[F.max("reason")].alias("reason"),
+            F.count("*").alias("represented_count"),
         )
     )
 
 
 def battery_discharge_cycles(lake_rows: DataFrame, recharge_jump: float = 10.0) -> DataFrame:
     """Cut each device's battery history wherever the level rises by over ``recharge_jump`` points."""
+
+    def recharged(previous: Column, current: Column) -> Column:
+        return current["value"] - previous["value"] > recharge_jump
+
     plausible = lake_rows.where((F.col("metric") == "BATTERY") & F.col("value").between(0, 100))
     levels = with_time(deduplicate(plausible.select("reading_id", "device_id", "event_time", "value")))
-    cycles = find_runs(
-        levels,
-        Order(["device_id"], ties=["reading_id"]),
-        ["value"],
-        lambda previous, current: current["value"] - previous["value"] > recharge_jump,
-    )
-    first, last = F.col("first"), F.col("last")
-    return cycles.select(
+    order = Order(["device_id"], ties=["reading_id"])
+    cycles = find_runs(levels, order, ["value"], recharged).select(
         "device_id",
-        F.col("run_number").alias("cycle_number"),
-        from_epoch_micros(first[TIME]).alias("start_time"),
-        from_epoch_micros(last[TIME]).alias("end_time"),
-        first["value"].alias("start_value"),
-        last["value"].alias("end_value"),
+        "first.*",
+        F.col("last")[TIME].alias("end"),
+        F.col("last.value").alias("end_value"),
         F.col("length").alias("reading_count"),
-        F.try_divide(first["value"] - last["value"], (last[TIME] - first[TIME]) / micros(HOUR)).alias("drain_per_hour"),
+    )
+    hours = (F.col("end") - F.col(TIME)) / micros(HOUR)
+    return with_running(materialize(cycles), order, {"cycle_number": (F.sum, F.lit(1))}).select(
+        "device_id",
+        "cycle_number",
+        from_epoch_micros(TIME).alias("start_time"),
+        from_epoch_micros("end").alias("end_time"),
+        F.col("value").alias("start_value"),
+        "end_value",
+        "reading_count",
+        F.try_divide(F.col("value") - F.col("end_value"), hours).alias("drain_per_hour"),
     )

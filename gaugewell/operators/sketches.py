@@ -57,10 +57,11 @@ def update_frequent_keys(summary: DataFrame, rows: DataFrame, key: str, capacity
     At most ``capacity`` counters survive. No key's counter is short by more than ``undercount``, which in
     turn is at most ``total / (capacity + 1)``, in whatever order and batches the rows came.
     """
-    counted = rows.select(F.lit(1).alias("count"), F.col(key).alias("key")).union(summary.select(F.inline("counters")))
-    leaders = counted.groupBy("key").agg(F.sum("count").alias("count")).orderBy(F.desc("count")).limit(capacity + 1)
-    parts = leaders.select(F.struct("count", "key").alias("counter"))
-    for totals in (summary.drop("counters"), rows.agg(F.count("*").alias("total"))):
+    arrivals = rows.select(F.lit(1).alias("count"), F.col(key).alias("key"))
+    counts = arrivals.union(summary.select(F.inline("counters"))).groupBy("key").agg(F.sum("count").alias("count"))
+    parts = counts.orderBy(F.desc("count")).limit(capacity + 1).select(F.struct("count", "key").alias("counter"))
+    forgotten = F.aggregate("counters", "total", lambda rest, counter: rest - counter["count"]).alias("total")
+    for totals in (summary.select(forgotten, "undercount"), counts.agg(F.sum("count").alias("total"))):
         parts = parts.unionByName(totals, allowMissingColumns=True)
     cut = F.when(F.count("counter") > capacity, F.min("counter.count")).otherwise(0)
     lowered = F.transform("counters", lambda counter: counter.withField("count", counter["count"] - F.col("cut")))

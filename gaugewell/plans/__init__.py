@@ -4,26 +4,3 @@ Each takes a session and the dataset's folder and returns a DataFrame. Those tha
 ``output`` folder. Given the same one again they resume or change nothing; without one they use a fresh
 folder under ``spark.checkpoint.dir``. Beside most lies a ``.sql`` file that states the result in plain SQL.
 """
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from gaugewell.sources.storage import new_workspace
-from gaugewell.sources.table import Stamp, Table, ensure_lake
-
-LAKE_WRITER_GROUP = "lake-writer"
-# The default as-of time: when the dataset's lake table was last committed to.
-LAST_LAKE_COMMIT = datetime(2024, 3, 6, 12, 0, 30)
-INITIAL_LOAD = Stamp("initial-load", 0)
-
-
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    return output or new_workspace(spark, "run")
-
-
-def load_lake(lake_rows: DataFrame, folder: str) -> Table:
-    """The job's own lake table in ``folder``, filled with ``lake_rows`` the first time."""
-    lake = ensure_lake(lake_rows.sparkSession, f"{folder}/lake")
-    lake.append(lake_rows, INITIAL_LOAD)
-    return lake

@@ -1,60 +1 @@
-"""Finding sensors that misbehave within their allowed range."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from gaugewell.operators import anomalies, correlation, presence
-from gaugewell.operators.validation import good_readings
-from gaugewell.sources.datasets import Dataset
-
-
-def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Glitches: readings far from their series' previous minute."""
-    data = Dataset(spark, data_dir)
-    return anomalies.rolling_zscore_anomalies(good_readings(data.lake, data.specs))
-
-
-def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings far from their series' daily median; needs no configured range."""
-    return anomalies.robust_outliers(Dataset(spark, data_dir).lake)
-
-
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a sensor kept repeating one plausible value."""
-    data = Dataset(spark, data_dir)
-    return anomalies.stuck_sensor_runs(good_readings(data.lake, data.specs))
-
-
-def cusum_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small lasting level shifts, found by cumulative sums."""
-    data = Dataset(spark, data_dir)
-    return anomalies.cusum_level_shifts(good_readings(data.lake, data.specs))
-
-
-def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each metric's fleet-wide distribution moved from one day to the next."""
-    data = Dataset(spark, data_dir)
-    return anomalies.daily_distribution_drift(good_readings(data.lake, data.specs))
-
-
-def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each temperature and humidity sensor against the others at its site, hour by hour."""
-    data = Dataset(spark, data_dir)
-    return anomalies.peer_deviation(good_readings(data.lake, data.specs), data.roster)
-
-
-def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each device's metrics move together."""
-    data = Dataset(spark, data_dir)
-    return correlation.metric_correlations(good_readings(data.lake, data.specs))
-
-
-def correlated_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of devices at a site whose temperatures move together."""
-    data = Dataset(spark, data_dir)
-    return correlation.correlated_device_groups(good_readings(data.lake, data.specs), data.roster)
-
-
-def site_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences that several devices of one site had at the same time, merged into incidents."""
-    data = Dataset(spark, data_dir)
-    return presence.site_outage_incidents(data.readings, data.roster)
+"""Queries that find misbehaving sensors, with the SQL that states their results."""

@@ -1,171 +1 @@
-"""Getting readings into and out of topics, and from topics into the lake."""
-
-import uuid
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugewell.functions.clock import time_literal
-from gaugewell.jobs import producer
-from gaugewell.jobs.evolution import load_evolving_messages
-from gaugewell.jobs.recovery import BacklogReader
-from gaugewell.operators import faults, messages, validation
-from gaugewell.plans import LAST_LAKE_COMMIT, load_lake, output_folder
-from gaugewell.schemas import DELIVERED_READING, POSITION, READING_COLUMNS, UNDECODABLE
-from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.storage import new_workspace
-from gaugewell.sources.table import Table, ensure_lake, ensure_table
-from gaugewell.sources.topics import FolderTopic, stream_parquet
-from gaugewell.streaming import ingest
-from gaugewell.streaming.publish import start_publishing
-from gaugewell.streaming.runtime import StreamSettings, await_all
-
-
-def stream_to_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job: stream the topic into the day-partitioned raw lake, and return the lake."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    settings = StreamSettings(f"{folder}/checkpoint")
-    await_all(ingest.start_ingest(data.topic_stream, f"{folder}/lake", f"{folder}/undecodable", settings))
-    return Table(spark, f"{folder}/lake").read()
-
-
-def stream_to_catalog_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job with a named catalog table as its sink, so that SQL users can query the lake by name."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    name, location = f"sensor_readings_raw_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}", f"{folder}/lake"
-    settings = StreamSettings(f"{folder}/checkpoint")
-    await_all(ingest.start_catalog_ingest(data.topic_stream, name, settings, location=location))
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def stream_to_three_sinks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The full job: feed the raw lake, minute aggregates and dead letters, and return what each holds."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    sinks = ingest.Sinks.under(folder)
-    queries = ingest.start_all_sinks(data.topic_stream, data.specs, sinks, StreamSettings(f"{folder}/checkpoint"))
-    await_all(*queries.values())
-    return ingest.sink_totals(spark, sinks)
-
-
-def route_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the topic into accepted readings and dead letters, and return the dead letters."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    dead_letters, settings = ingest.DeadLetters(spark, f"{folder}/dead_letters"), StreamSettings(f"{folder}/checkpoint")
-    await_all(ingest.start_routing(data.topic_stream, data.specs, f"{folder}/accepted", dead_letters, settings))
-    return dead_letters.table.read()
-
-
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of every topic as a typed reading, or with the status that says what is wrong with it."""
-    decoded = messages.decode_messages(Dataset(spark, data_dir).messages)
-    return decoded.select("topic", *POSITION, "schema_id", "status", *READING_COLUMNS)
-
-
-def preview_messages(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """A smoke test of the topic: its first decoded readings with their keys."""
-    return messages.preview_messages(Dataset(spark, data_dir).topic_messages, count)
-
-
-def strict_decode_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a consumer that fails on a bad message would stop in each partition."""
-    return messages.strict_decode_stops(Dataset(spark, data_dir).messages)
-
-
-def with_metric_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered reading with its metric's expected unit and range."""
-    data = Dataset(spark, data_dir)
-    specified = validation.with_metric_specs(data.readings, data.specs)
-    return specified.select(*POSITION, *READING_COLUMNS, "expected_unit", "lo", "hi", "in_range")
-
-
-def publish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Encode the reading stream, publish it to a topic folder, and return the published messages."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    topic = FolderTopic(f"{folder}/topic")
-    await_all(start_publishing(data.reading_stream, topic, StreamSettings(f"{folder}/checkpoint")))
-    return topic.read_retained(spark).select("topic", "msg_key", "payload")
-
-
-def publish_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the lake's good readings to a new topic with faults added, and return the topic decoded again."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, None)
-    topic = FolderTopic(f"{folder}/topic")
-    producer.publish_faulty_readings(data.lake, data.specs, topic, f"{folder}/fault_log")
-    published = messages.decode_messages(topic.read_retained(spark), strict=True)
-    return published.select(messages.key_text(), *READING_COLUMNS)
-
-
-def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's good readings, a few of them spoilt and labelled with their fault."""
-    data = Dataset(spark, data_dir)
-    lake = data.lake
-    return faults.inject_faults(validation.good_readings(lake, data.specs, "unit")).select(*lake.columns, "fault")
-
-
-def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's rows with one in a hundred repeated."""
-    return faults.inject_duplicates(Dataset(spark, data_dir).lake)
-
-
-def restart_from_checkpoint(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    since: datetime = LAST_LAKE_COMMIT,
-    stop_at: datetime = datetime(2024, 3, 7),
-) -> DataFrame:
-    """Append what arrived ``since`` to the existing lake in three runs, and count the rows per day and device.
-
-    The first run ends with the arrivals before ``stop_at``, the second takes the rest, the third finds nothing.
-    """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    lake, settings = load_lake(data.lake, folder), StreamSettings(f"{folder}/checkpoint")
-    arrivals = data.readings.where(F.col("arrival_time") >= time_literal(since))
-    before_stop = F.col("arrival_time") < time_literal(stop_at)
-
-    def run_until_caught_up() -> None:
-        inbox = stream_parquet(spark, f"{folder}/inbox/*", DELIVERED_READING)
-        await_all(ingest.append_to_lake(inbox, lake.path, settings))
-
-    for name, arrived in (("before_stop", before_stop), ("after_stop", ~before_stop)):
-        arrivals.where(arrived).write.parquet(f"{folder}/inbox/{name}", mode="ignore")
-        run_until_caught_up()
-    run_until_caught_up()
-    return (
-        lake.read()
-        .groupBy("day", "device_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("reading_id").alias("distinct_ids"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
-            F.max("event_time").alias("last_event_time"),
-        )
-    )
-
-
-def replay_without_checkpoint(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the whole stream into the existing lake from a new checkpoint, adding only what is missing."""
-    data = Dataset(spark, data_dir)
-    lake = load_lake(data.lake, output_folder(spark, output))
-    await_all(ingest.start_replay(data.reading_stream, lake.path, StreamSettings(new_workspace(spark, "replay"))))
-    return lake.read()
-
-
-def resume_from_committed_offsets(
-    spark: SparkSession, data_dir: str, output: str | None = None, group: str = "minute-rollup"
-) -> DataFrame:
-    """Take over from a stopped consumer group and return the readings of its backlog."""
-    data, reader = Dataset(spark, data_dir), BacklogReader.under(spark, output_folder(spark, output))
-    reader.take_over(data.commits, group)
-    reader.catch_up(data.topic_messages)
-    return reader.readings().drop("topic")
-
-
-def ingest_evolved_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load old and new writer schemas into one lake, which gains a ``firmware`` column on the way."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    lake = ensure_lake(spark, f"{folder}/lake")
-    load_evolving_messages(data.topic_messages, lake, ensure_table(spark, f"{folder}/undecodable", UNDECODABLE))
-    return lake.read()
+"""Queries that move readings between topics and the lake, with the SQL that states their results."""

@@ -1,103 +1 @@
-"""Fitting a model, storing it and applying the stored model. Lake models learn from the time before ``split``."""
-
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugewell.functions.clock import time_literal
-from gaugewell.functions.values import is_finite
-from gaugewell.models import fault_classifier, forecast, multivariate, profiles, ranges, virtual_sensor
-from gaugewell.models.fault_classifier import FaultClassifier
-from gaugewell.operators.aggregates import wide_windows
-from gaugewell.operators.correlation import WINDOW
-from gaugewell.operators.readings import deduplicate
-from gaugewell.operators.validation import good_readings, has_known_metric, with_metric_specs
-from gaugewell.plans import output_folder
-from gaugewell.schemas import SERIES
-from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.storage import materialize
-from gaugewell.sources.table import save_table
-
-TRAINING_END = datetime(2024, 3, 5)
-
-
-def _before(time: str, split: datetime) -> Column:
-    return F.col(time) < time_literal(split)
-
-
-def classify_faults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict the fault of every reading. Held-out precision and recall go to a ``scores`` table."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    features = fault_classifier.fault_features(data.readings, data.specs)
-    examples = materialize(fault_classifier.with_known_faults(features, data.labels))
-    FaultClassifier.fit(examples).save(spark, f"{folder}/model")
-    predictions = FaultClassifier.load(spark, f"{folder}/model").predict(examples)
-    save_table(fault_classifier.held_out_scores(predictions), f"{folder}/scores")
-    return predictions
-
-
-def forecast_next_minute(
-    spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = TRAINING_END
-) -> DataFrame:
-    """Backtest the next-minute forecast on the later minutes. Errors per metric go to an ``errors`` table."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    examples = materialize(forecast.minute_examples(good_readings(data.lake, data.specs)))
-    model = save_table(forecast.fit_forecast(examples.where(_before("window_start", split))), f"{folder}/model")
-    backtest = forecast.with_forecast(examples.where(~_before("window_start", split)), model)
-    save_table(forecast.backtest_errors(backtest), f"{folder}/errors")
-    return backtest.select(*SERIES, "window_start", "previous_avg", "actual", "forecast")
-
-
-def learn_normal_ranges(
-    spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = TRAINING_END
-) -> DataFrame:
-    """Learn each series' normal range and count its later values that fall outside."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    usable = with_metric_specs(data.lake.where(is_finite("value")), data.specs).where(has_known_metric())
-    history, later = (
-        deduplicate(usable.where(period).select("reading_id", *SERIES, "value"))
-        for period in (_before("event_time", split), ~_before("event_time", split))
-    )
-    learned = save_table(ranges.learn_ranges(history), f"{folder}/ranges")
-    return learned.join(ranges.check_learned_ranges(later, learned), list(SERIES), "left").select(
-        *SERIES,
-        "history_count",
-        F.col("lo").alias("learned_lo"),
-        F.col("hi").alias("learned_hi"),
-        F.coalesce("value_count", F.lit(0)).alias("later_count"),
-        F.coalesce(F.col("below_count") + F.col("above_count"), F.lit(0)).alias("later_outside"),
-    )
-
-
-def _good_readings_around(data: Dataset, split: datetime) -> tuple[DataFrame, DataFrame]:
-    """The good readings before and from ``split``; each side scans only its own part of the lake."""
-    early = _before("event_time", split)
-    return good_readings(data.lake.where(early), data.specs), good_readings(data.lake.where(~early), data.specs)
-
-
-def multivariate_anomaly_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = TRAINING_END
-) -> DataFrame:
-    """Score each later device-minute by how unusual its combination of the four metrics is for the fleet."""
-    history, later = (wide_windows(side).dropna() for side in _good_readings_around(Dataset(spark, data_dir), split))
-    model = save_table(multivariate.fit_fleet_model(history), f"{output_folder(spark, output)}/model")
-    return multivariate.score_vectors(later, model).select("device_id", "window_start", "score", "anomalous")
-
-
-def virtual_humidity_sensor(
-    spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = TRAINING_END
-) -> DataFrame:
-    """Estimate each device's later humidity from its temperature, in 10-second windows."""
-    sides = _good_readings_around(Dataset(spark, data_dir), split)
-    history, later = (wide_windows(side, WINDOW, ["TEMPERATURE", "HUMIDITY"]) for side in sides)
-    lines = save_table(virtual_sensor.fit_humidity_lines(history), f"{output_folder(spark, output)}/lines")
-    return virtual_sensor.estimate_humidity(later, lines)
-
-
-def cluster_devices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each device's typical levels, its operating profile out of four, and its distance from that profile."""
-    data = Dataset(spark, data_dir)
-    assigned = profiles.assign_clusters(materialize(profiles.device_profiles(good_readings(data.lake, data.specs))))
-    centres = save_table(profiles.cluster_centres(assigned), f"{output_folder(spark, output)}/centres")
-    return profiles.with_centre_distance(assigned, centres)
+"""Queries that fit and apply models, with the SQL that states their results."""

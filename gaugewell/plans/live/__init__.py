@@ -1,111 +1 @@
-"""Streaming analyses of the readings. Each runs until it has caught up and returns its table."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from gaugewell.operators import lateness
-from gaugewell.operators.sketches import frequent_keys
-from gaugewell.plans import output_folder
-from gaugewell.schemas import SERIES
-from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.table import Table
-from gaugewell.streaming import alerts, upserts, windows
-from gaugewell.streaming.redeliveries import start_deduplication
-from gaugewell.streaming.runtime import StreamSettings, append_stream, await_all
-from gaugewell.streaming.shocks import start_shock_temperatures
-
-
-def _set_up(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Dataset, str, StreamSettings]:
-    folder = output_folder(spark, output)
-    return Dataset(spark, data_dir), f"{folder}/table", StreamSettings(f"{folder}/checkpoint")
-
-
-def stream_minute_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The closed one-minute windows of every series."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(windows.start_minute_aggregates(data.reading_stream, data.specs, path, settings))
-    return Table(spark, path).read()
-
-
-def stream_sliding_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Closed five-minute statistics per site and metric, one for every minute."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(windows.start_sliding_statistics(data.reading_stream, data.specs, data.roster, path, settings))
-    return Table(spark, path).read()
-
-
-def stream_device_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A summary of every wake session that has ended."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(windows.start_device_sessions(data.reading_stream, path, settings))
-    return Table(spark, path).read()
-
-
-def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each reading once, however often it was delivered within two hours of its timestamp."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(start_deduplication(data.reading_stream, path, settings))
-    return Table(spark, path).read()
-
-
-def late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A side output of the readings that arrived over 30 seconds after their event time."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(append_stream(lateness.late_readings(data.reading_stream), path, settings))
-    return Table(spark, path).read()
-
-
-def stream_silence_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """An alert whenever a series falls silent for over 10 seconds, and another when it recovers."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(alerts.start_silence_alerts(data.reading_stream, path, settings))
-    return Table(spark, path).read()
-
-
-def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The open and closed alerts for series that stayed out of range; single spikes raise none."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    query, table = alerts.start_range_alerts(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read()
-
-
-def stream_join_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every excessive vibration with the same device's temperatures in the next 30 seconds."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    query, table = start_shock_temperatures(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read().drop("day")
-
-
-def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rejected, null and late messages per minute of arrival."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    query, table = upserts.start_quality_windows(data.topic_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read()
-
-
-def stream_corrected_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One-minute aggregates that count each reading once and include those up to two hours late."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    query, table = upserts.start_corrected_aggregates(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read()
-
-
-def upsert_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The current state of the fleet: each series' newest good reading."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    query, table = upserts.start_latest_readings(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read().select(*SERIES, "reading_id", "value", "unit", "timestamp", "arrival_time")
-
-
-def heavy_hitter_devices(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_share: float = 0.01
-) -> DataFrame:
-    """The devices that send at least ``min_share`` of the stream, counted to within a tenth of that share."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    query, summary = upserts.start_heavy_hitters(data.reading_stream, path, settings, capacity=round(10 / min_share))
-    await_all(query)
-    return frequent_keys(summary.read(), "device_id", min_share)
+"""Streaming analyses of the readings, with the SQL that states their results."""

@@ -1,72 +1 @@
-"""Watching the ingestion: consumer lag, topic shape, lateness, clocks and job health."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from gaugewell.jobs.reports import export_gauges, monitoring_gauges
-from gaugewell.operators import lateness, offsets
-from gaugewell.plans import LAKE_WRITER_GROUP, output_folder
-from gaugewell.sources.datasets import Dataset
-from gaugewell.streaming.health import health_summary, supervise
-from gaugewell.streaming.ingest import Sinks, start_all_sinks
-from gaugewell.streaming.runtime import StreamSettings
-
-
-def export_monitoring_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, group: str = LAKE_WRITER_GROUP
-) -> DataFrame:
-    """Ingestion lag and daily quality verdicts as gauges, also written to ``metrics.prom`` for a collector."""
-    data = Dataset(spark, data_dir)
-    gauges = monitoring_gauges(data.topic_messages, data.commits, group, data.lake, data.specs)
-    return export_gauges(gauges, f"{output_folder(spark, output)}/metrics.prom")
-
-
-def stream_job_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the full streaming job under supervision, and summarise the health log of each of its queries."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    sinks, settings = Sinks.under(folder), StreamSettings(f"{folder}/checkpoint")
-    log = supervise(spark, lambda: start_all_sinks(data.topic_stream, data.specs, sinks, settings), f"{folder}/health")
-    return health_summary(log)
-
-
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind in each partition."""
-    data = Dataset(spark, data_dir)
-    return offsets.consumer_lag(data.messages, data.commits)
-
-
-def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's lag at the moment of every commit."""
-    data = Dataset(spark, data_dir)
-    return offsets.lag_history(data.messages, data.commits)
-
-
-def commit_latency(spark: SparkSession, data_dir: str, group: str = LAKE_WRITER_GROUP) -> DataFrame:
-    """How long messages waited between reaching the broker and being committed, by partition and hour."""
-    data = Dataset(spark, data_dir)
-    return offsets.commit_latency(data.topic_messages, data.commits, group).drop("topic")
-
-
-def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restarts that made a consumer go back, with the messages it would write again."""
-    data = Dataset(spark, data_dir)
-    return offsets.consumer_rewinds(data.messages, data.commits)
-
-
-def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's volume, offset holes and hottest key."""
-    return offsets.partition_profile(Dataset(spark, data_dir).messages)
-
-
-def watermark_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings whose one-minute window the 30-second watermark had closed when they arrived."""
-    return lateness.watermark_drops(Dataset(spark, data_dir).readings)
-
-
-def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings one-minute windows would lose under each candidate watermark delay."""
-    return lateness.watermark_tradeoff(Dataset(spark, data_dir).readings)
-
-
-def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each device's clock runs fast or slow enough to disturb event-time windows."""
-    return lateness.device_clock_skew(Dataset(spark, data_dir).readings)
+"""Queries that watch the ingestion, with the SQL that states their results."""

@@ -1,87 +1 @@
-"""Data-quality checks over the lake."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugewell.functions.clock import time_literal
-from gaugewell.jobs import audit
-from gaugewell.jobs.reports import publish_quality_report
-from gaugewell.operators import quality
-from gaugewell.plans import LAST_LAKE_COMMIT, output_folder
-from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.table import save_table
-
-
-def quality_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = LAST_LAKE_COMMIT
-) -> DataFrame:
-    """All five checks per metric, also published as JSON and HTML with an overall verdict."""
-    data = Dataset(spark, data_dir)
-    return publish_quality_report(data.lake, data.specs, output_folder(spark, output), as_of).checks
-
-
-def check_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing values for each series and day."""
-    return quality.check_null_rate(Dataset(spark, data_dir).lake)
-
-
-def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each series' values outside its metric's range."""
-    data = Dataset(spark, data_dir)
-    return quality.check_range(data.lake, data.specs)
-
-
-def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = LAST_LAKE_COMMIT) -> DataFrame:
-    """How old each series' newest reading is at ``as_of``."""
-    return quality.check_freshness(Dataset(spark, data_dir).lake, as_of)
-
-
-def check_duplicate_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The reading ids stored more than once. Their share of all rows and the verdict go to a ``verdict`` table."""
-    lake, folder = Dataset(spark, data_dir).lake, output_folder(spark, output)
-    duplicates = save_table(quality.check_duplicate_keys(lake), f"{folder}/duplicates")
-    save_table(quality.duplicate_verdict(lake, duplicates), f"{folder}/verdict")
-    return duplicates
-
-
-def check_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of over 10 seconds within a series."""
-    return quality.check_gaps(Dataset(spark, data_dir).lake)
-
-
-def check_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric names and units in use that the specification does not list."""
-    data = Dataset(spark, data_dir)
-    return quality.check_units(data.lake, data.specs)
-
-
-def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silent, unregistered and retired senders, found by comparing the roster with the lake."""
-    data = Dataset(spark, data_dir)
-    return quality.roster_coverage(data.lake, data.roster, data.specs)
-
-
-def profile_lake_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and text lengths of every lake column, by day."""
-    return quality.profile_columns(Dataset(spark, data_dir).lake)
-
-
-def worst_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten devices with the most faulty rows."""
-    data = Dataset(spark, data_dir)
-    return quality.worst_devices(data.lake, data.specs)
-
-
-def reconcile_stream_with_lake(spark: SparkSession, data_dir: str, as_of: datetime = LAST_LAKE_COMMIT) -> DataFrame:
-    """The readings delivered before ``as_of`` that the lake lost or wrote too often."""
-    data = Dataset(spark, data_dir)
-    return quality.reconcile_with_lake(data.readings.where(F.col("arrival_time") < time_literal(as_of)), data.lake)
-
-
-def publish_audited_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the clean readings of days that pass the null-rate check, and return the published table."""
-    data, tables = Dataset(spark, data_dir), audit.AuditedTables.under(spark, output_folder(spark, output))
-    audit.publish_audited_days(data.lake, data.specs, tables)
-    return tables.published.read()
+"""Data-quality queries, with the SQL that states their results."""

@@ -3,7 +3,14 @@
 import inspect
 from collections.abc import Callable
 
-from gaugewell.plans import anomalies, ingestion, learning, live, monitoring, quality, rollups, upkeep
+from gaugewell.plans.anomalies import queries as anomalies
+from gaugewell.plans.ingestion import queries as ingestion
+from gaugewell.plans.learning import queries as learning
+from gaugewell.plans.live import queries as live
+from gaugewell.plans.monitoring import queries as monitoring
+from gaugewell.plans.quality import queries as quality
+from gaugewell.plans.rollups import queries as rollups
+from gaugewell.plans.upkeep import queries as upkeep
 
 
 def all_queries() -> dict[str, Callable]:

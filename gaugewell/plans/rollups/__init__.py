@@ -1,95 +1 @@
-"""Rollups, summaries and reshaped series from the lake, for dashboards and long-term storage."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugewell.operators import aggregates, presence, series, sketches
-from gaugewell.operators.validation import good_readings, in_range_readings
-from gaugewell.plans import output_folder
-from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.table import ensure_table, save_table
-
-
-def rollup_hours_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write hourly statistics per series, then daily ones from those, and return both tables."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    hours = save_table(aggregates.hourly_rollup(good_readings(data.lake, data.specs)), f"{folder}/hours")
-    days = save_table(aggregates.daily_rollup(hours), f"{folder}/days")
-    return hours.select(F.lit("hour").alias("grain"), "*").unionByName(days.withColumn("grain", F.lit("day")))
-
-
-def wide_minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per device and minute with a column for each metric."""
-    data = Dataset(spark, data_dir)
-    return aggregates.wide_windows(good_readings(data.lake, data.specs))
-
-
-def site_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each metric by site and day, with subtotals per site, per day and for the fleet."""
-    data = Dataset(spark, data_dir)
-    return aggregates.site_metric_cube(good_readings(data.lake, data.specs, "day"), data.roster)
-
-
-def resample_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series on a regular two-second grid, without bridging outages."""
-    data = Dataset(spark, data_dir)
-    return series.resample_to_grid(good_readings(data.lake, data.specs))
-
-
-def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and spikes replaced by the series' last good value, where that is recent enough."""
-    data = Dataset(spark, data_dir)
-    return series.fill_missing_values(data.lake, data.specs)
-
-
-def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every temperature reading with the device's nearest humidity, vibration and battery values."""
-    data = Dataset(spark, data_dir)
-    return series.align_metrics(good_readings(data.lake, data.specs))
-
-
-def time_weighted_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means weighted by how long each value held."""
-    data = Dataset(spark, data_dir)
-    return series.time_weighted_averages(good_readings(data.lake, data.specs))
-
-
-def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day every device was online."""
-    return presence.device_availability(Dataset(spark, data_dir).lake)
-
-
-def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first, last, lowest and highest reading of every series and minute, for plotting."""
-    data = Dataset(spark, data_dir)
-    return series.chart_downsample(in_range_readings(data.lake, data.specs))
-
-
-def smooth_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series with an exponential average that respects its irregular spacing."""
-    data = Dataset(spark, data_dir)
-    return series.smooth_series(good_readings(data.lake, data.specs))
-
-
-def deadband_compress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the readings that moved noticeably since the last one kept, plus one a minute."""
-    data = Dataset(spark, data_dir)
-    return series.deadband_compress(good_readings(data.lake, data.specs))
-
-
-def battery_discharge_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's battery history cut at recharges, with every cycle's drain rate."""
-    return series.battery_discharge_cycles(Dataset(spark, data_dir).lake)
-
-
-def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and overall percentiles of each metric."""
-    return sketches.value_percentiles(Dataset(spark, data_dir).lake)
-
-
-def approx_distinct_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch per day, and estimate distinct readings and devices per day and to date from the sketches."""
-    daily = sketches.daily_distinct_sketches(Dataset(spark, data_dir).lake)
-    table = ensure_table(spark, f"{output_folder(spark, output)}/sketches", daily.schema, "day")
-    table.overwrite_partitions(daily)
-    return sketches.distinct_counts_to_date(table.read())
+"""Queries that summarise and reshape series, with the SQL that states their results."""

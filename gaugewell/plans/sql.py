@@ -9,7 +9,8 @@ _SHARED = ("decoded_messages", "judged_messages", "good_readings", "series_point
 
 def expected_result_sql(query: Callable) -> str | None:
     """One statement over the dataset's tables, or None if the query's result cannot be stated in SQL."""
-    source = files(query.__module__) / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    source = files(package) / f"{query.__name__}.sql"
     if not source.is_file():
         return None
     statement = source.read_text(encoding="utf-8")

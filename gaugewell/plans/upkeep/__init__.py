@@ -1,82 +1 @@
-"""Maintenance of the lake and its aggregate tables. Jobs that change rows work on their own copy of the lake."""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugewell.functions.clock import time_literal
-from gaugewell.jobs import backfill, maintenance, recovery
-from gaugewell.jobs.history import CommitHistory
-from gaugewell.operators.aggregates import minute_aggregates
-from gaugewell.operators.validation import accepted_readings, split_by_verdict, with_verdict
-from gaugewell.plans import INITIAL_LOAD, LAST_LAKE_COMMIT, load_lake, output_folder
-from gaugewell.schemas import POSITION, READING_COLUMNS
-from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.table import Stamp, Table, ensure_table, scan_lake
-
-
-def _load(rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
-    table = ensure_table(rows.sparkSession, path, rows.schema, partition_by)
-    table.append(rows, INITIAL_LOAD)
-    return table
-
-
-def scan_lake_days(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    first_day: str = "2024-03-02",
-    last_day: str = "2024-03-04",
-) -> DataFrame:
-    """Store the lake partitioned by day and read back a range of days, both ends included."""
-    return scan_lake(load_lake(Dataset(spark, data_dir).lake, output_folder(spark, output)), first_day, last_day)
-
-
-def rebuild_minute_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backfill the one-minute aggregate table from the raw lake, late readings included."""
-    data = Dataset(spark, data_dir)
-    return backfill.rebuild_minute_aggregates(data.lake, data.specs, f"{output_folder(spark, output)}/minutes").read()
-
-
-def merge_late_into_aggregates(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: datetime = LAST_LAKE_COMMIT
-) -> DataFrame:
-    """Fold the readings that arrived ``since`` into the lake's one-minute aggregates, and return the table."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    table = _load(minute_aggregates(accepted_readings(data.lake, data.specs)), f"{folder}/minutes", "day")
-    arrivals = data.readings.where(F.col("arrival_time") >= time_literal(since))
-    backfill.merge_late_readings(table, arrivals, data.specs, Stamp(f"arrivals-since:{since.isoformat()}", 0))
-    return table.read().fillna("unchanged", ["outcome"])
-
-
-def expire_and_downsample(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = datetime(2024, 3, 4)
-) -> DataFrame:
-    """Replace the raw rows before ``cutoff`` by hourly summaries, and return the history from both tables."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    lake = load_lake(data.lake, folder)
-    summaries = ensure_table(spark, f"{folder}/summaries", maintenance.HOURLY_SUMMARY, "day")
-    maintenance.apply_retention(lake, summaries, data.specs, cutoff)
-    return maintenance.hourly_history(lake, summaries, data.specs)
-
-
-def purge_retired_devices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Delete what devices sent after they were taken out of service, and report the effect per day."""
-    data = Dataset(spark, data_dir)
-    return maintenance.purge_retired_devices(load_lake(data.lake, output_folder(spark, output)), data.roster)
-
-
-def replay_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the readings, then repair the rejected ones and report which of them were recovered."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    accepted, rejected = split_by_verdict(with_verdict(data.readings.select(*POSITION, *READING_COLUMNS), data.specs))
-    dead_letters = _load(rejected, f"{folder}/dead_letters")
-    return recovery.replay_dead_letters(dead_letters, _load(accepted, f"{folder}/accepted"), data.specs)
-
-
-def lake_commit_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the readings into a lake that keeps its 30-second commits, and return that history."""
-    history = CommitHistory(spark, output_folder(spark, output))
-    history.append(Dataset(spark, data_dir).readings, INITIAL_LOAD)
-    return history.commits()
+"""Queries that maintain stored tables, with the SQL that states their results."""

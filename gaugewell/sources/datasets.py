@@ -24,14 +24,19 @@ class Dataset:
         """The undecoded message log of all topics."""
         return self._read("sensor_messages", schemas.MESSAGE)
 
+    @property
+    def topic(self) -> FolderTopic:
+        """The readings topic within the message log."""
+        return FolderTopic(self.path("sensor_messages"))
+
     @property
     def topic_messages(self) -> DataFrame:
-        """The messages of the readings topic."""
-        return FolderTopic(self.path("sensor_messages")).read_retained(self.spark)
+        return self.topic.read_retained(self.spark)
 
     @property
     def topic_stream(self) -> DataFrame:
-        return FolderTopic(self.path("sensor_messages")).read_messages(self.spark)
+        """The readings topic as a stream whose batches are of bounded size but in no particular order."""
+        return self.topic.read_messages(self.spark, in_portions=True)
 
     @property
     def readings(self) -> DataFrame:
@@ -40,8 +45,14 @@ class Dataset:
 
     @property
     def reading_stream(self) -> DataFrame:
+        """The readings as a stream. All files that are there come in one batch, so their order does not matter."""
         return stream_parquet(self.spark, self.path("sensor_readings"), schemas.DELIVERED_READING)
 
+    @property
+    def unordered_reading_stream(self) -> DataFrame:
+        """The readings as a stream whose batches are of bounded size but in no particular order."""
+        return stream_parquet(self.spark, self.path("sensor_readings"), schemas.DELIVERED_READING, in_portions=True)
+
     @property
     def lake(self) -> DataFrame:
         """The raw lake rows, with their repeats and faults."""

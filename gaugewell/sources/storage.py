@@ -2,6 +2,7 @@
 
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _LINES_PER_WRITE = 1000
+# Only HDFS checks for an existing target and renames in one step. Elsewhere, threads at least take turns.
+_RENAMING = threading.Lock()
 
 
 class Storage:
@@ -28,6 +31,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """What lies directly in a folder; nothing if it does not exist."""
         if not self.exists(folder):
@@ -70,7 +76,8 @@ class Storage:
         options = self._hadoop.Options.Rename.values()[:1]
         options[0] = self._hadoop.Options.Rename.valueOf(mode)
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._configuration)
-        context.rename(source, target, options)
+        with _RENAMING:
+            context.rename(source, target, options)
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         return OwnFolder(self._system, self._path, f"{parent}/{prefix}{uuid.uuid4().hex}")

@@ -83,9 +83,15 @@ class Table:
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version}.json"
 
-    def _versions(self) -> list[int]:
-        stems = (name.removesuffix(".json") for name in self._storage.names(f"{self.path}/commits"))
-        return [int(stem) for stem in stems if stem.isdigit()]
+    def _newest_version(self, known: int) -> int:
+        """Versions have no holes, so a few probes find the newest without listing years of commits."""
+        step = 1
+        while step:
+            if self._storage.exists(self._commit_file(known + step)):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        return known
 
     def _load(self, version: int) -> Snapshot:
         return Snapshot(**json.loads(self._storage.read_text(self._commit_file(version))))
@@ -107,7 +113,7 @@ class Table:
                 return
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self._storage.exists(self._commit_file(0))
 
     def create_if_absent(self, schema: StructType | str, partition_by: str | None, file_format: str) -> None:
         if not self.exists():
@@ -116,11 +122,11 @@ class Table:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or an earlier one that has not expired."""
         latest = self._latest
-        if latest is None or self._storage.exists(self._commit_file(latest.version + 1)):
-            versions = self._versions()
-            if not versions:
-                raise FileNotFoundError(f"there is no table at {self.path}")
-            latest = self._latest = self._load(max(versions))
+        newest = self._newest_version(latest.version if latest else -1)
+        if newest < 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        if latest is None or newest > latest.version:
+            latest = self._latest = self._load(newest)
         if version is None or version == latest.version:
             return latest
         if not latest.oldest_retained <= version < latest.version:

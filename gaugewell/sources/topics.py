@@ -1,6 +1,9 @@
 """Topics of keyed messages: on a Kafka cluster, or kept as Parquet files in a folder.
 
 Both kinds give and take the columns of ``schemas.MESSAGE``, so jobs do not care which one they get.
+
+A stream takes its whole backlog as one batch unless it is read ``in_portions``. Portions bound the work that a
+failure can undo, but they need not follow arrival time, so jobs with a watermark or a clock must not use them.
 """
 
 import re
@@ -15,12 +18,19 @@ from gaugewell.functions.clock import from_instant
 from gaugewell.schemas import MESSAGE, READINGS_TOPIC
 from gaugewell.sources.storage import Storage
 
+_PORTION_BYTES_PER_CORE = 256 * 1024 * 1024
+_PORTION_MESSAGES_PER_CORE = 4_000_000
+
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, in_portions: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """Read a Parquet file, or a folder that files keep arriving in, as a stream; oldest files first."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif in_portions:
+        reader = reader.option("maxBytesPerTrigger", _PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source refuses the path of a single file but accepts a pattern that matches only that file.
     return reader.parquet(re.sub(r"\.parquet$", "{.parquet}", path))
 
@@ -36,9 +46,10 @@ class FolderTopic:
     name: str = READINGS_TOPIC
     files_per_batch: int | None = None
 
-    def read_messages(self, spark: SparkSession) -> DataFrame:
+    def read_messages(self, spark: SparkSession, in_portions: bool = False) -> DataFrame:
         """The topic as an unbounded stream, from its earliest message."""
-        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch).where(F.col("topic") == self.name)
+        messages = stream_parquet(spark, self.path, MESSAGE, in_portions, self.files_per_batch)
+        return messages.where(F.col("topic") == self.name)
 
     def read_retained(self, spark: SparkSession) -> DataFrame:
         """What the topic holds now, as a table."""
@@ -65,13 +76,15 @@ class KafkaTopic:
     name: str = READINGS_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, parallelism: int) -> dict[str, str]:
+    def source_options(self, cores: int, in_portions: bool = False) -> dict[str, str]:
         """``minPartitions`` lets several tasks share a topic partition that one busy device dominates."""
-        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(parallelism)}
+        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(cores)}
+        if in_portions:
+            defaults["maxOffsetsPerTrigger"] = str(_PORTION_MESSAGES_PER_CORE * cores)
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
-    def read_messages(self, spark: SparkSession) -> DataFrame:
-        options = self.source_options(spark.sparkContext.defaultParallelism)
+    def read_messages(self, spark: SparkSession, in_portions: bool = False) -> DataFrame:
+        options = self.source_options(spark.sparkContext.defaultParallelism, in_portions)
         return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
     def read_retained(self, spark: SparkSession) -> DataFrame:

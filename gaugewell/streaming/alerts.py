@@ -6,6 +6,8 @@ the batch checks. Batches must follow arrival time, as they do when a topic is r
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,24 +73,30 @@ def start_silence_alerts(
     return checkpointed_write(readings.select(*SERIES, "arrival_time"), write_batch, [alerts, state], settings)
 
 
-def _range_alerts(marks: DataFrame, open_alerts: DataFrame, streak: int) -> DataFrame:
-    """The alerts that a series' good and ``bad`` timestamps open, continue or close.
+def _telling_marks(marks: DataFrame, streak: int) -> DataFrame:
+    """The few timestamps that matter to alerts: the ``bad`` ones, and good ones that may end an alert.
 
-    A timestamp is ``decisive`` if it completes a streak. Between two decisive good ones lies at most one
-    alert, opened by the first decisive bad one. An alert that is already open stands in as a single decisive
-    row, whose ``weight`` brings its count so far along.
+    A timestamp is ``decisive`` if it completes a streak. Its ``weight`` is 1 if it is bad and not yet counted.
     """
-    order = Order(SERIES)
-    recent = order.in_slice().rowsBetween(1 - streak, 0)
-    decisive = (F.count("*").over(recent) == streak) & (F.min("bad").over(recent) == F.max("bad").over(recent))
-    weight = (F.col("bad") & ~F.col("counted")).cast("bigint")
-    judged = (
+    order, bad = Order(SERIES), F.col("bad")
+    *within_streak, before_streak = (F.lag(bad, back).over(order.in_slice()) for back in range(1, streak + 1))
+    decisive = reduce(and_, (earlier.eqNullSafe(bad) for earlier in within_streak))
+    return (
         with_lead_in(marks, order, streak - 1)
-        .withColumn("decisive", decisive)
-        .where(OWN)
-        .select(*SERIES, TIME, "bad", "decisive", weight.alias("weight"))
-        .union(open_alerts.select(*SERIES, TIME, F.lit(True), F.lit(True), F.col("bad_count") - (streak - 1)))
+        .withColumns({"decisive": decisive, "settled": before_streak.eqNullSafe(False)})
+        .where(F.col(OWN) & (bad | (F.col("decisive") & ~F.col("settled"))))
+        .select(*SERIES, TIME, "bad", "decisive", (bad & ~F.col("counted")).cast("bigint").alias("weight"))
     )
+
+
+def _range_alerts(telling: DataFrame, open_alerts: DataFrame, streak: int) -> DataFrame:
+    """The alerts that the ``_telling_marks`` of a series open, continue or close.
+
+    Between two decisive good timestamps lies at most one alert, opened by the first decisive bad one. An alert
+    that is already open stands in as a single decisive row, whose ``weight`` brings its count so far along.
+    """
+    stand_ins = {"bad": F.lit(True), "decisive": F.lit(True), "weight": F.col("bad_count") - (streak - 1)}
+    judged = telling.union(open_alerts.withColumns(stand_ins).select(telling.columns))
     opens, closes = F.col("decisive") & F.col("bad"), F.col("decisive") & ~F.col("bad")
     totals = {"last_closed": (F.max, F.when(closes, F.col(TIME))), "bad_before": (F.sum, F.col("weight"))}
     bad_before = F.coalesce("bad_before", F.lit(0))
@@ -137,7 +145,10 @@ def start_range_alerts(
         timestamps = batch.unionByName(carried.where(~is_alert).drop("bad_count")).groupBy(*SERIES, TIME)
         with cached(timestamps.agg(F.some("bad").alias("bad"), F.some("counted").alias("counted"))) as marks:
             ready = F.col(TIME) + micros(disorder) < F.lit(marks.agg(F.max(TIME)).first()[0])
-            with cached(_range_alerts(marks.where(ready), carried.where(is_alert), streak)) as changed:
+            with (
+                cached(_telling_marks(marks.where(ready), streak)) as telling,
+                cached(_range_alerts(telling, carried.where(is_alert), streak)) as changed,
+            ):
                 times = [from_epoch_micros(name).alias(f"{name}_at") for name in ("opened", "closed")]
                 alerts.upsert(changed.select(*SERIES, *times, "bad_count"), stamp)
                 save_state(state, _range_state(marks.where(~ready), marks.where(ready), changed, streak), stamp)

@@ -118,7 +118,8 @@ def start_catalog_ingest(
             raise LostProgress(f"{table_name} has been written to, but {settings.checkpoint} holds no progress")
     readings = decode_messages(messages, strict=strict).where(is_decoded())
     rows = spread_days(raw_readings(readings, *POSITION), writers_per_day or spark.sparkContext.defaultParallelism)
-    return start_query(spark, rows.drop(*POSITION).writeStream.format(provider).partitionBy("day"), settings, table_name)
+    writer = rows.drop(*POSITION).writeStream.format(provider).partitionBy("day")
+    return start_query(spark, writer, settings, table_name)
 
 
 def start_routing(
@@ -151,25 +152,33 @@ class Sinks:
         return cls(f"{folder}/raw", f"{folder}/minute_aggregates", f"{folder}/dead_letters", dead_letter_topic)
 
 
-def start_all_sinks(messages: DataFrame, specs: DataFrame, sinks: Sinks, settings: StreamSettings) -> dict[str, StreamingQuery]:
-    """Start the full job: raw readings, minute aggregates of the accepted ones, and dead letters.
-
-    The two stateless branches share one query and one decoding pass. The aggregates run as a second query,
-    because a stream's state belongs to a single sink. Each resumes from its own checkpoint.
-    """
+def _start_landing(messages: DataFrame, specs: DataFrame, sinks: Sinks, settings: StreamSettings) -> StreamingQuery:
     spark = messages.sparkSession
     lake, dead_letters = ensure_lake(spark, sinks.raw), DeadLetters(spark, sinks.dead_letters, sinks.dead_letter_topic)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         with cached(batch):
+            _, rejected = split_by_verdict(batch)
             lake.append(raw_readings(batch.where(is_decoded())), stamp)
-            dead_letters.append(split_by_verdict(batch)[1], stamp)
+            dead_letters.append(rejected, stamp)
+
+    judged = _keeping_payload(with_verdict(decode_messages(messages), specs), "reason")
+    return checkpointed_write(judged, write_batch, [lake, dead_letters.table], settings)
+
 
-    decoded = decode_messages(messages)
-    judged = _keeping_payload(with_verdict(decoded, specs), "reason")
-    landing = checkpointed_write(judged, write_batch, [lake, dead_letters.table], settings.branch("landing"))
+def start_all_sinks(
+    topic: Topic, specs: DataFrame, sinks: Sinks, settings: StreamSettings
+) -> dict[str, StreamingQuery]:
+    """Start the full job: raw readings, minute aggregates of the accepted ones, and dead letters.
+
+    The two stateless branches share the ``landing`` query and one decoding pass. The ``aggregates`` run as a
+    second query, because a stream's state belongs to a single sink. Each resumes from its own checkpoint.
+    """
+    spark = specs.sparkSession
+    landing = _start_landing(topic.read_messages(spark, in_portions=True), specs, sinks, settings.branch("landing"))
     try:
-        aggregates = start_minute_aggregates(decoded, specs, sinks.minute_aggregates, settings.branch("aggregates"))
+        readings = decode_messages(topic.read_messages(spark))
+        aggregates = start_minute_aggregates(readings, specs, sinks.minute_aggregates, settings.branch("aggregates"))
     except Exception:
         landing.stop()
         raise
@@ -180,7 +189,8 @@ def sink_totals(spark: SparkSession, sinks: Sinks) -> DataFrame:
     """What the three sinks hold, per day or reject reason: rows, the messages behind them and the top value."""
 
     def tally(sink: str, path: str, bucket: str, value: str, messages: str | None = None) -> DataFrame:
-        return Table(spark, path).read().groupBy(F.lit(sink).alias("sink"), F.col(bucket).alias("bucket")).agg(
+        rows = Table(spark, path).read()
+        return rows.groupBy(F.lit(sink).alias("sink"), F.col(bucket).alias("bucket")).agg(
             F.count("*").alias("row_count"),
             (F.sum(messages) if messages else F.count("*")).alias("message_count"),
             F.max(F.when(is_finite(value), F.col(value))).alias("max_value"),

@@ -19,6 +19,7 @@ from gaugewell.sources.table import Stamp, Table, ensure_table
 EVENT_INSTANT = "event_instant"
 
 _STREAM_WRITER = "stream:"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.2
 _STARTING = threading.Lock()
 
@@ -60,7 +61,9 @@ def _stream_defaults(spark: SparkSession, settings: StreamSettings) -> Iterator[
     prefix = "spark.sql.streaming"
     defaults = {
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        f"{prefix}.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # A cached batch is read two or three times, which does not repay compressing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": False,
+        f"{prefix}.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         f"{prefix}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         f"{prefix}.sessionWindow.merge.sessions.in.local.partition": True,
     }

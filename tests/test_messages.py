@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from gaugewell.functions.avro import record_fields
 from gaugewell.operators.messages import decode_messages, encode_messages, preview_messages
-from gaugewell.plans import ingestion
+from gaugewell.plans.ingestion import queries as ingestion
 from gaugewell.schemas import READING_COLUMNS, WRITER_SCHEMAS
 from tests.builders import (
     INF,

@@ -11,7 +11,7 @@ from gaugewell.models import multivariate, ranges
 from gaugewell.models.fault_classifier import FaultClassifier, fault_features, with_known_faults
 from gaugewell.models.forecast import minute_examples
 from gaugewell.operators.validation import good_readings
-from gaugewell.plans import learning
+from gaugewell.plans.learning import queries as learning
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.storage import materialize
 from gaugewell.sources.table import Table

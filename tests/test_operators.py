@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugewell.operators import anomalies, correlation, faults, quality, series, sketches, validation
-from gaugewell.plans import anomalies as anomaly_queries
-from gaugewell.plans import rollups
+from gaugewell.plans.anomalies import queries as anomaly_queries
+from gaugewell.plans.rollups import queries as rollups
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.storage import materialize, small_frame
 from tests.builders import INF, NAN, SPECS, at, lake_frame, lake_row, reading, readings_frame, write_dataset

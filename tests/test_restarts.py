@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from gaugewell.plans import ingestion, live
+from gaugewell.plans.ingestion import queries as ingestion
+from gaugewell.plans.live import queries as live
 from gaugewell.plans.registry import all_queries
 from gaugewell.plans.sql import expected_result_sql
 from tests.builders import add_file, awkward_tables, write_dataset

@@ -12,7 +12,7 @@ from gaugewell import schemas
 from gaugewell.operators import faults
 from gaugewell.operators.readings import raw_readings
 from gaugewell.operators.validation import in_range_readings
-from gaugewell.plans import live
+from gaugewell.plans.live import queries as live
 from gaugewell.sources import catalog
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.table import Table
@@ -157,7 +157,7 @@ def test_a_job_that_fails_between_its_sinks_is_restarted_and_repeats_nothing(spa
         append(*arguments)
 
     def start():
-        return ingest.start_all_sinks(data.topic_stream, data.specs, sinks, settings)
+        return ingest.start_all_sinks(data.topic, data.specs, sinks, settings)
 
     with patch.object(ingest.DeadLetters, "append", fail_once):
         log = supervise(spark, start, f"{tmp_path}/health", backoff=timedelta(0))
