@@ -77,7 +77,7 @@ def _ingest_all(spark: SparkSession, arguments: Arguments) -> None:
     sinks, settings = ingest.Sinks.under(arguments.output, forward), _stream_settings(arguments)
 
     def start() -> dict:
-        return ingest.start_all_sinks(topic.read_messages(spark), specs, sinks, settings)
+        return ingest.start_all_sinks(topic, specs, sinks, settings)
 
     supervise(spark, start, f"{arguments.output}/health", arguments.max_restarts)
 

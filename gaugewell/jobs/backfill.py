@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugewell.operators.aggregates import WINDOW_KEY, combine_windows, minute_aggregates
 from gaugewell.operators.validation import accepted_readings

@@ -101,7 +101,7 @@ def _range_alerts(telling: DataFrame, open_alerts: DataFrame, streak: int) -> Da
     totals = {"last_closed": (F.max, F.when(closes, F.col(TIME))), "bad_before": (F.sum, F.col("weight"))}
     bad_before = F.coalesce("bad_before", F.lit(0))
     return (
-        with_running(judged, order, totals, strict=True)
+        with_running(judged, Order(SERIES), totals, strict=True)
         .groupBy(*SERIES, "last_closed")
         .agg(
             F.min(F.when(opens, F.col(TIME))).alias("opened"),

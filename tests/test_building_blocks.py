@@ -14,7 +14,7 @@ from gaugewell.operators.components import connected_components
 from gaugewell.operators.joins import lookup_join
 from gaugewell.operators.medians import exact_medians
 from gaugewell.operators.ordering import OWN, Order, find_runs, with_lead_in, with_previous, with_running, with_trailing_parts
-from gaugewell.operators.recurrence import Rule, walk_series
+from gaugewell.operators.recurrence import Rule, Splitting, walk_series
 from tests.compare import assert_same_rows
 
 RNG = random.Random(11)
@@ -64,22 +64,23 @@ def test_trailing_parts_add_up_to_the_sliding_frame(rows, strict):
 @pytest.mark.parametrize("min_length", [1, 3])
 def test_runs_continue_across_slices(rows, min_length):
     expected = [
-        (key, number, run[0][2], run[-1][2], len(run))
+        (key, run[0][2], run[-1][2], len(run))
         for key, sequence in groupby(ROWS, lambda row: row[0])
-        for number, run in enumerate((list(run) for _, run in groupby(sequence, lambda row: row[3])), 1)
+        for run in (list(run) for _, run in groupby(sequence, lambda row: row[3]))
         if len(run) >= min_length
     ]
-    runs = find_runs(rows, SLICED, ["value"], lambda previous, current: previous["value"] != current["value"], min_length)
-    assert sorted(map(tuple, runs.select("key", "run_number", "first.serial", "last.serial", "length").collect())) == expected
+    runs = find_runs(rows, SLICED, ["value"], lambda before, row: before["value"] != row["value"], min_length)
+    in_order = runs.orderBy("key", "first").select("key", "first.serial", "last.serial", "length")
+    assert list(map(tuple, in_order.collect())) == expected
 
 
-@pytest.mark.parametrize("partitions", [1, 9])
-def test_a_rule_that_never_forgets_still_gets_the_sequential_result(rows, partitions):
+@pytest.mark.parametrize("splitting", [Splitting(), Splitting(0, 1), Splitting(0, 9), Splitting(200, 9)])
+def test_a_rule_that_never_forgets_still_gets_the_sequential_result(rows, splitting):
     def add_up(state, values):
         totals = list(accumulate(values, initial=state[0] if state else 0))[1:]
         return totals[-1:], [totals]
 
-    walked = walk_series(rows, ["key"], ["position", "serial"], Rule(add_up, ["value"], "total bigint"), partitions)
+    walked = walk_series(rows, ["key"], ["position", "serial"], Rule(add_up, ["value"], "total bigint"), splitting)
     assert_same_rows(walked, rows.withColumn("total", F.sum("value").over(unsliced())))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugewell.operators import anomalies, correlation, faults, quality, series, sketches, validation
+from gaugewell.operators.recurrence import Splitting
 from gaugewell.plans.anomalies import queries as anomaly_queries
 from gaugewell.plans.rollups import queries as rollups
 from gaugewell.sources.datasets import Dataset
@@ -71,7 +72,7 @@ def test_faults_follow_the_seed_and_rates_but_not_the_partitioning(spark, specs)
     [(series.deadband_compress, rollups.deadband_compress), (anomalies.cusum_level_shifts, anomaly_queries.cusum_level_shifts)],
 )
 def test_walks_do_not_depend_on_how_finely_a_series_is_split(spark, awkward, specs, operator, query):
-    result = operator(validation.good_readings(Dataset(spark, awkward).lake, specs), partitions=60)
+    result = operator(validation.good_readings(Dataset(spark, awkward).lake, specs), splitting=Splitting(0, 60))
     assert_matches_sql(query, awkward, result.toArrow())
 
 
