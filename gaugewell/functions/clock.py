@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 MICROS_PER_SECOND = 1_000_000
 MINUTE = timedelta(minutes=1)
@@ -36,8 +37,11 @@ def time_literal(moment: datetime) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
-    seconds = (_column(time) - F.expr(_EPOCH)).cast("decimal(18, 6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    """An interval casts to whole seconds, so the fraction is scaled up apart; going through decimals is slower."""
+    elapsed = _column(time) - F.expr(_EPOCH)
+    seconds = elapsed.cast("bigint")
+    fraction = elapsed - seconds.cast(DayTimeIntervalType(DayTimeIntervalType.SECOND))
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("bigint")
 
 
 def from_epoch_micros(count: Column | str) -> Column:

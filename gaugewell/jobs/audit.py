@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewell.operators.copies import deduplicate
 from gaugewell.operators.quality import Thresholds, check_null_rate
-from gaugewell.operators.readings import deduplicate
 from gaugewell.operators.validation import (
     OUT_OF_RANGE,
     UNKNOWN_METRIC,

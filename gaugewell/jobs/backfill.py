@@ -35,4 +35,5 @@ def merge_late_readings(table: Table, readings: DataFrame, specs: DataFrame, sta
     days = partition_values(added)
     stored, touched = table.read(days, snapshot.version), added.select(*WINDOW_KEY)
     merged = combine_windows(stored.join(touched, list(WINDOW_KEY), "left_semi"), added)
-    table.replace(merged.unionByName(stored.join(touched, list(WINDOW_KEY), "left_anti")), days, snapshot.version, stamp)
+    untouched = stored.join(touched, list(WINDOW_KEY), "left_anti")
+    table.replace(merged.unionByName(untouched), days, snapshot.version, stamp)

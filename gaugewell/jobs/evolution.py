@@ -1,13 +1,11 @@
 """Loading messages of several writer schemas into one lake table that widens as new fields appear."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.operators.messages import decode_messages, is_decoded, undecodable_messages
 from gaugewell.operators.readings import raw_readings
-from gaugewell.schemas import READING_COLUMNS, WRITER_SCHEMAS
+from gaugewell.schemas import READING_COLUMNS, WRITER_SCHEMAS, WriterSchemas
 from gaugewell.sources.storage import cached
 from gaugewell.sources.table import Stamp, Table
 
@@ -17,7 +15,7 @@ def load_evolving_messages(
     lake: Table,
     undecodable: Table,
     load_number: int = 0,
-    writer_schemas: Mapping[int, Mapping] = WRITER_SCHEMAS,
+    writer_schemas: WriterSchemas = WRITER_SCHEMAS,
 ) -> None:
     """Append the readings of each writer schema in turn, oldest first, adding the columns that it brings.
 
@@ -30,5 +28,5 @@ def load_evolving_messages(
             extra = [field["name"] for field in schema["fields"] if field["name"] not in READING_COLUMNS]
             readings = raw_readings(rows.where(is_decoded() & (F.col("schema_id") == schema_id)), *extra)
             lake.add_columns(readings.schema)
-            lake.append(readings, Stamp(f"load:{schema_id}", load_number))
+            lake.append(readings, Stamp(f"load:{schema_id}", load_number), arranged=True)
         undecodable.append(undecodable_messages(rows), Stamp("load", load_number))

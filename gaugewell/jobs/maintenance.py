@@ -4,17 +4,17 @@ Each job publishes its change as one commit, so an interrupted run leaves every
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import day_of, time_literal
 from gaugewell.operators.aggregates import combined_statistics, hourly_summaries
-from gaugewell.operators.joins import lookup_join
-from gaugewell.operators.readings import deduplicate
+from gaugewell.operators.copies import by_device_load, deduplicate
+from gaugewell.operators.joins import fits_broadcast, lookup_join
 from gaugewell.schemas import SERIES
 from gaugewell.sources.storage import materialize, small_frame
 from gaugewell.sources.table import Stamp, Table, partition_values
@@ -40,8 +40,17 @@ def files_per_day(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(days: Collection[str], numbers: Collection[int]) -> Column:
-    return F.map_from_arrays(F.lit(list(days)), F.lit(list(numbers)))[F.col("day")]
+def _one_task_per_file(lake_rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
+    """Deal each day's readings out to as many tasks as it is to have files; once each, and sorted by series.
+
+    Copies meet in their task. Only a flooding device's rows, which may all be copies, are collapsed beforehand.
+    """
+    *first_tasks, task_count = accumulate(file_counts.values(), initial=0)
+    day = F.array_position(F.lit(list(file_counts)), F.col("day")) - 1
+    task = F.lit(first_tasks)[day] + F.pmod(F.hash("reading_id"), F.lit(list(file_counts.values()))[day])
+    thinned = by_device_load(lake_rows, lambda rows: rows, deduplicate)
+    dealt = thinned.withColumn("_task", task).repartitionById(task_count, "_task")
+    return deduplicate(dealt, "_task").drop("_task").sortWithinPartitions("day", *SERIES, "event_time")
 
 
 def compact(lake: Table, days: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -55,10 +64,7 @@ def compact(lake: Table, days: Collection[str] | None = None, target_bytes: int
     before = materialize(files_per_day(rows))
     file_counts = {day.day: min(day.files, math.ceil(day.bytes / target_bytes)) for day in before.collect()}
     if file_counts:
-        *first_tasks, task_count = accumulate(file_counts.values(), initial=0)
-        task = _by_day(file_counts, first_tasks) + F.pmod(F.hash("reading_id"), _by_day(file_counts, file_counts.values()))
-        arranged = deduplicate(rows).repartitionById(task_count, task).sortWithinPartitions("day", *SERIES, "event_time")
-        lake.replace(arranged, file_counts, version, arranged=True)
+        lake.replace(_one_task_per_file(rows, file_counts), file_counts, version, arranged=True)
 
     def labelled(stats: DataFrame, when: str) -> DataFrame:
         return stats.select("day", F.col("files").alias(f"files_{when}"), F.col("rows").alias(f"rows_{when}"))
@@ -86,7 +92,7 @@ def purge_retired_devices(lake: Table, roster: DataFrame) -> DataFrame:
     )
     if days := partition_values(findings.where(F.col("rows_deleted") > 0)):
         kept = lookup_join(lake.read(days, version), retirements, ["device_id"], "left").where(~too_late)
-        lake.replace(kept.drop("retired_at"), days, version)
+        lake.replace(kept.drop("retired_at"), days, version, arranged=fits_broadcast(retirements))
     remaining = lake.read().groupBy("day").agg(F.count("*").alias("rows_after"))
     report = findings.join(remaining, "day", "left").fillna(0, ["rows_after"])
     return report.select("day", "rows_before", "rows_deleted", "rows_after", "devices_affected")
@@ -98,7 +104,8 @@ def _remove_summarised(lake: Table, summaries: Table) -> None:
         if stamp.writer.startswith(_RETENTION_WRITER) and not lake.snapshot().has(stamp):
             cutoff = time_literal(datetime.fromisoformat(stamp.writer.removeprefix(_RETENTION_WRITER)))
             days = partition_values(lake.read(version=stamp.batch).where(F.col("event_time") < cutoff))
-            lake.replace(lake.read(days, stamp.batch).where(F.col("event_time") >= cutoff), days, stamp.batch, stamp)
+            kept = lake.read(days, stamp.batch).where(F.col("event_time") >= cutoff)
+            lake.replace(kept, days, stamp.batch, stamp, arranged=True)
 
 
 def apply_retention(lake: Table, summaries: Table, specs: DataFrame, cutoff: datetime) -> None:
@@ -121,7 +128,8 @@ def hourly_history(lake: Table, summaries: Table, specs: DataFrame) -> DataFrame
     An hour is ``mixed`` if late readings reached the lake after it was summarised.
     """
     summarised = summaries.read().drop("day").withColumns({"tier": F.lit("summary"), "stored_rows": F.lit(1)})
-    raw = hourly_summaries(lake.read(), specs).withColumns({"tier": F.lit("raw"), "stored_rows": F.col("reading_count")})
+    raw = hourly_summaries(lake.read(), specs)
+    raw = raw.withColumns({"tier": F.lit("raw"), "stored_rows": F.col("reading_count")})
     is_raw = F.col("tier") == "raw"
     return (
         summarised.unionByName(raw)

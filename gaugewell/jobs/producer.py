@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugewell.operators.copies import deduplicate
 from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults, is_redelivered
 from gaugewell.operators.messages import encode_messages
-from gaugewell.operators.validation import good_readings
+from gaugewell.operators.validation import in_range_readings
 from gaugewell.sources.storage import cached
 from gaugewell.sources.table import ensure_table
 from gaugewell.sources.topics import Topic, write_messages
@@ -21,7 +22,8 @@ def publish_faulty_readings(
     Messages carry no label. Every fault is appended to the log at ``fault_log_path`` as the answer key.
     """
     fault_log = ensure_table(lake_rows.sparkSession, fault_log_path, FAULT_LOG)
-    spoilt = inject_faults(good_readings(lake_rows, specs, "unit"), model).drop("lo", "hi", "day")
+    good = deduplicate(in_range_readings(lake_rows.drop("day"), specs))
+    spoilt = inject_faults(good, model).drop("lo", "hi", "day")
     faults = F.array_compact(F.array("fault", F.when(is_redelivered(model), DUPLICATE)))
     with cached(spoilt.withColumnRenamed("event_time", "timestamp")) as readings:
         write_messages(encode_messages(inject_duplicates(readings, model)), topic)

@@ -41,7 +41,7 @@ class BacklogReader:
         self._advance()
         decoded = decode_messages(backlog(messages, self.positions.read()))
         payload = F.when(~is_decoded(), F.col("payload")).alias("payload")
-        self.output.append(decoded.select("topic", *POSITION, *READING_COLUMNS, payload, "status"))
+        self.output.append(decoded.select("topic", *POSITION, *READING_COLUMNS, payload, "status"), arranged=True)
         self._advance()
 
     def _advance(self) -> None:

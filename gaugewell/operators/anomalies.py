@@ -1,6 +1,7 @@
 """Faults that pass the null and range checks: glitches, stuck sensors, level shifts, drift and bias.
 
-Unless noted, ``readings`` are the output of ``good_readings``.
+Searches along a series take the output of ``in_range_readings`` and count repeats once. Comparisons between
+days or devices take that of ``good_readings``.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,28 @@ from pyspark.sql import functions as F
 from gaugewell.functions.clock import HOUR, MINUTE, from_epoch_micros, micros, window_start
 from gaugewell.functions.values import MIN_SPAN, hundredths, is_finite, share_of_range
 from gaugewell.operators.aggregates import at_known_sites
-from gaugewell.operators.group_sizes import SMALL_GROUP_ROWS, by_group_size
+from gaugewell.operators.copies import deduplicate, distinct_in_slices
+from gaugewell.operators.group_sizes import by_group_size
 from gaugewell.operators.joins import lookup_join, salted_join
 from gaugewell.operators.medians import exact_medians
-from gaugewell.operators.ordering import TIME, Order, find_runs, with_running, with_time, with_trailing_parts
-from gaugewell.operators.readings import deduplicate
+from gaugewell.operators.ordering import (
+    OWN,
+    SLICE,
+    TIME,
+    Order,
+    find_runs,
+    with_running,
+    with_time,
+    with_trailing_parts,
+)
 from gaugewell.operators.recurrence import Rule, Splitting, walk_series
-from gaugewell.schemas import MAX_PAUSE, SERIES
+from gaugewell.schemas import MAX_PAUSE, MEASUREMENT, SERIES
 from gaugewell.sources.storage import materialize
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745
+# Spark's own median keeps a group's values in memory.
+_MAX_ROWS_FOR_PLAIN_MEDIAN = 250_000
 _SLICES_PER_RANGE = 1024
 _DAILY_SERIES = (*SERIES, "day")
 
@@ -44,10 +56,11 @@ def rolling_zscore_anomalies(
     mean = F.try_divide(near * near_mean + far * far_mean, count)
     squares = near * near_variance + far * far_variance + F.try_divide((near_mean - far_mean) ** 2 * near * far, count)
     varies = F.least("min_near", "min_far") < F.greatest("max_near", "max_far")
-    timed = with_time(readings).select("reading_id", *SERIES, TIME, "value")
+    sliced = distinct_in_slices(readings.select(*MEASUREMENT), Order(SERIES), behind=micros(lookback))
+    stretches = sliced.withColumnsRenamed({SLICE: "stretch", OWN: "judged"})
     return (
-        with_trailing_parts(timed, SERIES, TIME, micros(lookback), figures, strict=True)
-        .where((count >= min_baseline) & varies)
+        with_trailing_parts(stretches, [*SERIES, "stretch"], TIME, micros(lookback), figures, strict=True)
+        .where(F.col("judged") & (count >= min_baseline) & varies)
         .select(
             "reading_id",
             *SERIES,
@@ -90,7 +103,7 @@ def robust_outliers(
     threshold: float = 3.5,
     min_readings: int = 10,
     min_mad: float = 0.001,
-    small_rows: int = SMALL_GROUP_ROWS,
+    small_rows: int = _MAX_ROWS_FOR_PLAIN_MEDIAN,
 ) -> DataFrame:
     """Finite values far from their series' daily median, measured in median absolute deviations.
 
@@ -112,8 +125,9 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = 8, max_pause: timed
     def moves_or_pauses(previous: Column, current: Column) -> Column:
         return (current["value"] != previous["value"]) | (current[TIME] - previous[TIME] > micros(max_pause))
 
-    runs = find_runs(with_time(readings), Order(SERIES, ties=["reading_id"]), ["value"], moves_or_pauses, min_length)
-    return runs.select(
+    order = Order(SERIES, ties=["reading_id"])
+    sliced = distinct_in_slices(readings.select(*MEASUREMENT), order)
+    return find_runs(sliced, order, ["value"], moves_or_pauses, min_length).select(
         F.col("first.reading_id").alias("first_reading_id"),
         *SERIES,
         from_epoch_micros(F.col("first")[TIME]).alias("start_time"),
@@ -159,7 +173,6 @@ def cusum_level_shifts(
 
     The first ``warmup`` readings of a segment set its baseline. Deviations beyond ``slack_percent`` of the
     metric's range then add up until they pass ``limit_percent`` of it. An alarm or a pause starts a new segment.
-    Repeated rows count once, so ``readings`` can come straight from ``in_range_readings``.
     """
     levels = with_time(readings).select(
         "reading_id",

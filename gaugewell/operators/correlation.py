@@ -27,7 +27,8 @@ _TILE = ("site", "site_size", "left", "right")
 
 def metric_correlations(readings: DataFrame, width: timedelta = WINDOW, min_windows: int = 10) -> DataFrame:
     """The Pearson correlation between the window means of every two specified metrics of a device."""
-    means = readings.groupBy(*SERIES, window_start("event_time", width).alias("start")).agg(F.avg("value").alias("mean"))
+    start = window_start("event_time", width).alias("start")
+    means = readings.groupBy(*SERIES, start).agg(F.avg("value").alias("mean"))
     # A window holds at most one mean per specified metric, however many readings it has.
     windows = means.groupBy("device_id", "start").agg(F.collect_list(F.struct("metric", "mean")).alias("means"))
     pearson = F.try_divide(F.covar_pop("a.mean", "b.mean"), F.stddev_pop("a.mean") * F.stddev_pop("b.mean"))

@@ -2,33 +2,49 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group of this many rows takes one task a second or two.
-SMALL_GROUP_ROWS = 250_000
+# Groups that one task finishes in about a second, and in about a minute.
+SMALL_GROUP_ROWS = 100_000
+HUGE_GROUP_ROWS = 10_000_000
 
 _MAX_LISTED_GROUPS = 1000
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 
+def _large_groups(rows: DataFrame, group: Column, per: Column | None, small_rows: int | None) -> list[int]:
+    """The hashes of the groups that are too large for one task; at most one more than may be listed."""
+    limit = SMALL_GROUP_ROWS if small_rows is None else small_rows
+    parts = rows.groupBy(group.alias("group"), *([] if per is None else [per])).count().where(F.col("count") > limit)
+    sizes = parts.groupBy("group").agg(F.max("count").alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(_MAX_LISTED_GROUPS + 1)
+    if largest and small_rows is None:
+        fair_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = min(fair_share, HUGE_GROUP_ROWS)
+    return [row.group for row in largest if row.size > limit]
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
     for_small: Transformation,
     for_any_size: Transformation,
-    small_rows: int = SMALL_GROUP_ROWS,
+    small_rows: int | None = None,
+    per: Column | None = None,
 ) -> DataFrame:
-    """Apply ``for_small`` to the groups counted to have at most ``small_rows`` rows, and ``for_any_size`` to the rest.
+    """Apply ``for_small`` to the groups counted to be small, and ``for_any_size`` to the rest.
+
+    The first may put a whole group in one task, which usually takes a single shuffle; the second has to spread
+    a group out, at the price of further passes. Counting is one job over the key columns. If the large groups
+    are too many to list, all groups are treated as large.
 
-    Both must give the same result. The first may put a whole group in one task, which usually takes a single
-    shuffle; the second has to spread a group out, at the price of several passes. Counting reads only the key
-    columns. If the large groups are too many to list, all groups are treated as large.
+    Small means at most ``small_rows`` rows, in all or ``per`` value of an expression. By default that is what
+    each shuffle partition gets anyway, kept between ``SMALL_GROUP_ROWS`` and ``HUGE_GROUP_ROWS``.
     """
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    large = [row.group for row in sizes.where(F.col("count") > small_rows).take(_MAX_LISTED_GROUPS + 1)]
+    large = _large_groups(rows, group, per, small_rows)
     if not large:
         return for_small(rows)
     if len(large) > _MAX_LISTED_GROUPS:

@@ -31,6 +31,11 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
+def fits_broadcast(stored: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a table is measured to take at most ``limit`` bytes."""
+    return _has_tiny_files(stored, limit) or _measured_bytes(stored) <= limit
+
+
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that deals each key's rows out to ``SALTS`` tasks.
 
@@ -51,6 +56,6 @@ def lookup_join(
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join a table or stream to a stored table: by broadcast if that measures small enough, else salted."""
-    if _has_tiny_files(per_key, broadcast_limit) or _measured_bytes(per_key) <= broadcast_limit:
+    if fits_broadcast(per_key, broadcast_limit):
         return rows.join(F.broadcast(per_key), list(keys), how)
     return salted_join(rows, per_key, keys, how)

@@ -1,22 +1,13 @@
-"""Between readings and the messages that carry them.
-
-A payload is a zero byte, a four-byte big-endian schema id and one record in Avro binary encoding.
-"""
-
-from collections.abc import Mapping
+"""Between readings and the messages that carry them as framed Avro."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions import avro
-from gaugewell.functions.clock import from_epoch_micros, to_instant
 from gaugewell.operators.joins import lookup_join
-from gaugewell.schemas import POSITION, READING_COLUMNS, TOPIC_PARTITION, WRITER_SCHEMAS
+from gaugewell.schemas import POSITION, READING_COLUMNS, TOPIC_PARTITION, WRITER_SCHEMAS, WriterSchemas
 from gaugewell.sources.storage import materialize
 
-_MAGIC = b"\x00"
-_HEADER_BYTES = 5
-_END_OF_YEAR_9999_MILLIS = 253_402_300_799_999
 _PREVIEW_LOOKAHEADS = (4, 500)
 _MAX_PREVIEW_CANDIDATES = 10_000
 
@@ -25,31 +16,8 @@ def is_decoded() -> Column:
     return F.col("status") == "ok"
 
 
-def _record_problem(record: Column, kinds: Mapping[str, str]) -> Column:
-    problems = [F.get(F.lit(list(avro.PROBLEMS)), record["_problem"] - 1)]
-    for name, kind in kinds.items():
-        if kind == avro.STRING:
-            problems.append(F.when(~F.is_valid_utf8(record[name].cast("string")), f"{name} is not valid UTF-8"))
-        elif kind == avro.TIMESTAMP:
-            plausible = record[name].between(0, _END_OF_YEAR_9999_MILLIS)
-            problems.append(F.when(~plausible, f"{name} is outside the years 1970 to 9999"))
-    return F.coalesce(*problems)
-
-
-def _from_wire(value: Column, kind: str) -> Column:
-    if kind == avro.TIMESTAMP:
-        return from_epoch_micros(value * 1000)
-    return value.cast("string") if kind == avro.STRING else value
-
-
-def _to_wire(field: avro.Field) -> Column:
-    if field.kind == avro.TIMESTAMP:
-        return F.unix_millis(to_instant(field.name)).alias(field.name)
-    return F.col(field.name).cast(field.kind).alias(field.name)
-
-
 def decode_messages(
-    messages: DataFrame, writer_schemas: Mapping[int, Mapping] = WRITER_SCHEMAS, strict: bool = False
+    messages: DataFrame, writer_schemas: WriterSchemas = WRITER_SCHEMAS, strict: bool = False
 ) -> DataFrame:
     """Decode the ``payload`` of a table or stream, each row by the writer schema that its header names.
 
@@ -57,29 +25,19 @@ def decode_messages(
     ``decode_error`` and a column for every field of any writer schema. The fields are null unless the status
     is ``ok``. With ``strict``, the first bad message fails the query with its topic, partition and offset.
     """
-    layouts = {schema_id: avro.record_fields(schema) for schema_id, schema in writer_schemas.items()}
-    kinds = avro.field_kinds(layouts)
-    payload, schema_id, record = F.col("payload"), F.col("schema_id"), F.col("_record")
-    framed = (F.length(payload) >= _HEADER_BYTES) & (F.substring(payload, 1, 1) == F.lit(_MAGIC))
-    no_header, unknown_schema = schema_id.isNull(), ~schema_id.isin(list(layouts))
-    error = (
-        F.when(no_header, "payload does not start with a header")
-        .when(unknown_schema, F.format_string("schema id %d is unknown", schema_id))
-        .otherwise(_record_problem(record, kinds))
-    )
+    problem = F.col("_decoded.problem")
     status = (
-        F.when(no_header, "no_header")
-        .when(unknown_schema, "unknown_schema")
-        .when(F.col("decode_error").isNotNull(), "bad_record")
-        .otherwise("ok")
+        F.when(problem == 0, "ok")
+        .when(problem == avro.NO_HEADER, "no_header")
+        .when(problem == avro.UNKNOWN_SCHEMA, "unknown_schema")
+        .otherwise("bad_record")
     )
-    decoded = (
-        messages.withColumn("schema_id", F.when(framed, F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("long")))
-        .withColumn("_record", avro.decode_records(schema_id, F.substr(payload, F.lit(_HEADER_BYTES + 1)), layouts))
-        .withColumn("decode_error", error)
-        .withColumn("status", status)
-        .withColumns({name: F.when(is_decoded(), _from_wire(record[name], kind)) for name, kind in kinds.items()})
-        .drop("_record")
+    decoded = messages.withColumn("_decoded", avro.decode_payloads(F.col("payload"), writer_schemas)).select(
+        *messages.columns,
+        "_decoded.schema_id",
+        status.alias("status"),
+        F.get(F.lit(list(avro.PROBLEMS)), problem - 1).alias("decode_error"),
+        "_decoded.record.*",
     )
     if not strict:
         return decoded
@@ -93,18 +51,14 @@ def undecodable_messages(decoded: DataFrame) -> DataFrame:
 
 
 def encode_messages(
-    readings: DataFrame, schema_id: int = 1, writer_schemas: Mapping[int, Mapping] = WRITER_SCHEMAS
+    readings: DataFrame, schema_id: int = 1, writer_schemas: WriterSchemas = WRITER_SCHEMAS
 ) -> DataFrame:
     """Turn a table or stream of readings into ``msg_key`` (the device id) and ``payload``.
 
     Times are rounded down to milliseconds. A null in a field that the schema requires fails the query.
     """
-    fields = avro.record_fields(writer_schemas[schema_id])
-    body = avro.encode_records(F.struct(*map(_to_wire, fields)), fields)
-    return readings.select(
-        F.col("device_id").cast("binary").alias("msg_key"),
-        F.concat(F.lit(_MAGIC + schema_id.to_bytes(4, "big")), body).alias("payload"),
-    )
+    payload = avro.encode_payloads(schema_id, writer_schemas[schema_id])
+    return readings.select(F.col("device_id").cast("binary").alias("msg_key"), payload.alias("payload"))
 
 
 def key_text() -> Column:
@@ -112,14 +66,14 @@ def key_text() -> Column:
     return F.try_validate_utf8(F.col("msg_key").cast("string")).alias("key_text")
 
 
-def preview_messages(messages: DataFrame, count: int = 20) -> DataFrame:
+def preview_messages(messages: DataFrame, count: int = 20, writer_schemas: WriterSchemas = WRITER_SCHEMAS) -> DataFrame:
     """The first ``count`` decodable messages by partition and offset.
 
     Only the head of the log is decoded. The whole log is the last resort, for when its head is unreadable.
     """
 
     def first_decodable(candidates: DataFrame) -> DataFrame:
-        readings = decode_messages(candidates).where(is_decoded())
+        readings = decode_messages(candidates, writer_schemas).where(is_decoded())
         return readings.select(*POSITION, key_text(), *READING_COLUMNS).orderBy(*POSITION).limit(count)
 
     messages = messages.select(*POSITION, "msg_key", "payload")

@@ -94,6 +94,8 @@ def with_overlap(rows: DataFrame, order: Order, behind: int = 0, ahead: int = 0)
 
     Rows near a boundary are copied; ``OWN`` is true for the one copy that is in the row's own slice.
     """
+    if not behind and not ahead:
+        return order.sliced(rows).withColumn(OWN, F.lit(True))
     position, width = F.col(order.position), order.slice_width
     slices = F.sequence(round_down(position - ahead, width), round_down(position + behind, width), F.lit(width))
     return rows.withColumn(SLICE, F.explode(slices)).withColumn(OWN, F.col(SLICE) == round_down(position, width))
@@ -124,8 +126,7 @@ def _run_pieces(rows: DataFrame, order: Order, columns: Sequence[str], breaks: B
     opens, closes = F.coalesce("_starts", F.lit(True)), F.coalesce("_ends", F.lit(True))
     touches_edge = F.col("_starts").isNull() | F.col("_ends").isNull()
     ends = (
-        order.sliced(rows)
-        .withColumn("_row", F.struct(order.position, *order.ties, *columns))
+        rows.withColumn("_row", F.struct(order.position, *order.ties, *columns))
         .withColumns(
             {
                 "_starts": breaks(F.lag(row).over(in_slice), row),
@@ -153,7 +154,7 @@ def _run_pieces(rows: DataFrame, order: Order, columns: Sequence[str], breaks: B
 
 
 def find_runs(rows: DataFrame, order: Order, columns: Sequence[str], breaks: Breaks, min_length: int = 1) -> DataFrame:
-    """Cut each sequence wherever ``breaks(previous, current)`` holds; both are structs with ``columns``.
+    """Cut each sequence of sliced ``rows`` wherever ``breaks(previous, current)``; both are structs of ``columns``.
 
     Returns the keys, the ``first`` and ``last`` struct and the ``length`` of each run with at least
     ``min_length`` rows. Only the pieces at the edges of slices, two per slice, meet in one task to be joined up.

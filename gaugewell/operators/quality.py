@@ -15,8 +15,9 @@ from gaugewell.functions.clock import (
     seconds_between,
     time_literal,
 )
+from gaugewell.operators.copies import mark_copies
 from gaugewell.operators.joins import lookup_join
-from gaugewell.operators.ordering import SLICE, TIME, Order, with_time
+from gaugewell.operators.ordering import SLICE, TIME, Order
 from gaugewell.operators.presence import silences
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
 from gaugewell.schemas import MAX_PAUSE, SERIES
@@ -140,21 +141,28 @@ def check_units(rows: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def _fault_counts(judged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per reading id, counting its rows, its surplus rows and those with a null or violating value."""
-    return judged.groupBy(*by, "reading_id").agg(
-        F.count("*").alias("rows"),
-        (F.count("*") - 1).alias("surplus"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count("in_range").alias("judged"),
-        F.count_if(~F.col("in_range")).alias("violations"),
-    )
+def _row_faults() -> dict[str, Column]:
+    """What a row of ``with_metric_specs`` adds to the counts of rows, null values, judged values and violations."""
+    conditions = {
+        "rows": F.lit(True),
+        "nulls": F.col("value").isNull(),
+        "judged": F.col("in_range").isNotNull(),
+        "violations": F.col("in_range").eqNullSafe(False),
+    }
+    return {name: condition.cast("bigint") for name, condition in conditions.items()}
 
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _fault_counts(judged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per reading id with the sums of its ``_row_faults`` and its ``surplus`` rows."""
+    faults = _row_faults()
+    per_reading = judged.withColumns(faults).groupBy(*by, "reading_id").agg(*_sums(*faults))
+    return per_reading.withColumn("surplus", F.col("rows") - 1)
+
+
 def daily_verdicts(rows: DataFrame, specs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Whether each stored day passes the null-rate, range and duplicate-key checks."""
     days = _fault_counts(with_metric_specs(rows, specs), ["day"]).groupBy("day").agg(*_sums(*_FAULT_COUNTS))
@@ -169,15 +177,21 @@ def daily_verdicts(rows: DataFrame, specs: DataFrame, thresholds: Thresholds = T
 def _series_findings(judged: DataFrame, as_of: datetime, max_gap: timedelta) -> DataFrame:
     """Per series: the fault counts, the pauses between distinct times, and the ``age`` of its newest reading.
 
-    Pauses are found inside each time slice first and then between the slices.
+    Copies and pauses are found inside each time slice first, and then the pauses between the slices.
     """
-    order, time, pause = Order(SERIES), F.col(TIME), F.col("pause")
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("reading_id", *SERIES, "event_time").agg(*_sums(*faults))
+
+    order, time, pause, faults = Order(SERIES, ties=["reading_id"]), F.col(TIME), F.col("pause"), _row_faults()
+    counted = judged.withColumns(faults).select("reading_id", *SERIES, "event_time", *faults)
     slices = (
-        order.sliced(_fault_counts(with_time(judged), [*SERIES, TIME]))
+        mark_copies(counted, order, collapse=collapse)
         .withColumn("pause", F.nullif(time - F.lag(time).over(order.in_slice()), F.lit(0)))
         .groupBy(*SERIES, SLICE)
         .agg(
-            *_sums(*_FAULT_COUNTS),
+            *_sums(*faults),
+            (F.sum("rows") - F.count_if(~F.col("is_copy"))).alias("surplus"),
             F.count(pause).alias("pauses"),
             F.count_if(pause > micros(max_gap)).alias("gaps"),
             F.max(pause).alias("longest_pause"),

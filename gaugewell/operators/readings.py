@@ -1,4 +1,4 @@
-"""Reshaping, selecting and deduplicating readings."""
+"""Reshaping delivered readings and choosing among them."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -39,15 +39,6 @@ def arrived_within(delay: timedelta = ALLOWED_DISORDER, ahead: timedelta = timed
     return arrival_delay().between(F.lit(-ahead), F.lit(delay))
 
 
-def deduplicate(lake_rows: DataFrame) -> DataFrame:
-    """One row per ``reading_id``, for lake rows, whose copies are equal in every column.
-
-    All text columns are made part of the key: that keeps the aggregation hash-based, and copies collapse
-    before the shuffle however many there are.
-    """
-    return lake_rows.dropDuplicates([name for name, kind in lake_rows.dtypes if kind == "string"])
-
-
 def first_deliveries(readings: DataFrame, key: Sequence[str] = ("reading_id",)) -> DataFrame:
     """The first delivery of each reading, by arrival time and then position."""
     others = [name for name in readings.columns if name not in key]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugewell.operators.group_sizes import SMALL_GROUP_ROWS, by_group_size
+from gaugewell.operators.group_sizes import by_group_size
 from gaugewell.sources.storage import freeze_partitions
 
 _PARTITION = "_partition"
@@ -45,9 +45,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class Splitting:
-    """Series of over ``above_rows`` rows are spread over ``partitions`` tasks; by default, as many as Spark picks."""
+    """Series of over ``above_rows`` rows are spread over ``partitions`` tasks. By default both follow the data."""
 
-    above_rows: int = SMALL_GROUP_ROWS
+    above_rows: int | None = None
     partitions: int | None = None
 
 

@@ -1,6 +1,6 @@
 """Resampling, filling, aligning, smoothing and thinning time series.
 
-A series is one metric of one device. Unless noted, ``readings`` are the output of ``good_readings``.
+A series is one metric of one device. ``readings`` are the output of ``in_range_readings``; repeats count once.
 """
 
 from collections.abc import Sequence
@@ -19,12 +19,12 @@ from gaugewell.functions.clock import (
     window_start,
 )
 from gaugewell.functions.values import hundredths
-from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, find_runs, with_overlap, with_running, with_time
+from gaugewell.operators.copies import deduplicate, distinct_in_slices
+from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, find_runs, with_running, with_time
 from gaugewell.operators.presence import split_spans
-from gaugewell.operators.readings import deduplicate
 from gaugewell.operators.recurrence import Rule, Splitting, walk_series
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
-from gaugewell.schemas import MAX_PAUSE, METRICS, SERIES
+from gaugewell.schemas import MAX_PAUSE, MEASUREMENT, METRICS, SAMPLING_INTERVAL, SERIES
 from gaugewell.sources.storage import materialize
 
 # A weight that has halved this often is exactly zero as a double.
@@ -33,18 +33,31 @@ _HALVINGS_PER_SLICE = 20
 _STORE_REASONS = ("first", "change", "heartbeat")
 
 
-def series_points(readings: DataFrame) -> DataFrame:
-    """One point per series and distinct time, holding the mean of the readings at that time."""
-    return with_time(readings.groupBy(*SERIES, "event_time").agg(F.avg("value").alias("value")))
+def _mean_per_time(readings: DataFrame) -> DataFrame:
+    """One reading that stands for all of a series at the same time, however many a stopped clock has put there."""
+    same_time = deduplicate(readings).groupBy(*SERIES, "event_time")
+    return same_time.agg(F.min("reading_id").alias("reading_id"), F.avg("value").alias("value"))
 
 
-def _with_next_point(points: DataFrame, within: timedelta) -> DataFrame:
-    """Add ``next_time`` and ``next_value`` of the series' next point; both null if it is further than ``within``."""
+def series_points(readings: DataFrame, order: Order, ahead: int = 0) -> DataFrame:
+    """One point per series and distinct time, holding the mean of the readings then; sliced like ``with_overlap``."""
+    in_slice = order.in_slice()
+    figures = {"value": F.avg("value").over(in_slice.rangeBetween(0, 0)), "next_time": F.lead(TIME).over(in_slice)}
+    return (
+        distinct_in_slices(readings.select(*MEASUREMENT), order, ahead=ahead, collapse=_mean_per_time)
+        .withColumns(figures)
+        .where(~F.col("next_time").eqNullSafe(F.col(TIME)))
+        .select(*SERIES, SLICE, OWN, TIME, "value")
+    )
+
+
+def _points_with_next(readings: DataFrame, within: timedelta) -> DataFrame:
+    """Each point with ``next_time`` and ``next_value`` of the next one; both null if that is not ``within``."""
     order = Order(SERIES)
     near = F.col("next_time") - F.col(TIME) <= micros(within)
     following = {"next_time": F.lead(TIME), "next_value": F.lead("value")}
     return (
-        with_overlap(points, order, ahead=micros(within))
+        series_points(readings, order, ahead=micros(within))
         .withColumns({name: lead.over(order.in_slice()) for name, lead in following.items()})
         .where(OWN)
         .withColumns({name: F.when(near, F.col(name)) for name in following})
@@ -52,7 +65,7 @@ def _with_next_point(points: DataFrame, within: timedelta) -> DataFrame:
 
 
 def resample_to_grid(
-    readings: DataFrame, step: timedelta = timedelta(seconds=2), max_gap: timedelta = MAX_PAUSE
+    readings: DataFrame, step: timedelta = SAMPLING_INTERVAL, max_gap: timedelta = MAX_PAUSE
 ) -> DataFrame:
     """Interpolate each series linearly onto multiples of ``step``, leaving gaps over ``max_gap`` empty."""
     time, value, grid = F.col(TIME), F.col("value"), F.col("_grid")
@@ -60,7 +73,7 @@ def resample_to_grid(
     last = F.coalesce(F.col("next_time") - 1, time)
     on_line = value + (F.col("next_value") - value) * (grid - time) / (F.col("next_time") - time)
     return (
-        _with_next_point(series_points(readings), max_gap)
+        _points_with_next(readings, max_gap)
         .withColumn("_grid", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(micros(step))))))
         .select(
             *SERIES,
@@ -73,9 +86,8 @@ def resample_to_grid(
 
 def time_weighted_averages(readings: DataFrame, max_hold: timedelta = MAX_PAUSE) -> DataFrame:
     """Hourly means in which each value counts for as long as it held, up to ``max_hold``."""
-    spans = _with_next_point(series_points(readings), max_hold).select(
-        *SERIES, "value", F.col(TIME).alias("start"), F.coalesce("next_time", F.col(TIME) + micros(max_hold)).alias("end")
-    )
+    until = F.coalesce("next_time", F.col(TIME) + micros(max_hold))
+    spans = _points_with_next(readings, max_hold).withColumns({"start": F.col(TIME), "end": until})
     held = F.col("end") - F.col("start")
     return (
         split_spans(spans, HOUR)
@@ -94,13 +106,13 @@ def fill_missing_values(lake_rows: DataFrame, specs: DataFrame, max_age: timedel
     """Replace null and out-of-range values by the series' last good one, if that is at most ``max_age`` old."""
     known = with_metric_specs(lake_rows, specs).where(has_known_metric())
     good = F.when(F.col("in_range"), F.col("value")).alias("good")
-    readings = with_time(deduplicate(known.select("reading_id", *SERIES, "event_time", good)))
     order = Order(SERIES, ties=["_needs_value", "reading_id"])
     source = F.when(~F.col("_needs_value"), F.struct(TIME, "good"))
     so_far = order.in_slice().rowsBetween(Window.unboundedPreceding, 0)
     recent = F.col(TIME) - F.col("_source")[TIME] <= micros(max_age)
     return (
-        with_overlap(readings.withColumn("_needs_value", F.col("good").isNull()), order, behind=micros(max_age))
+        distinct_in_slices(known.select("reading_id", *SERIES, "event_time", good), order, behind=micros(max_age))
+        .withColumn("_needs_value", F.col("good").isNull())
         .withColumn("_source", F.last(source, ignorenulls=True).over(so_far))
         .where(OWN)
         .select(
@@ -114,7 +126,7 @@ def fill_missing_values(lake_rows: DataFrame, specs: DataFrame, max_age: timedel
 
 
 def align_metrics(
-    readings: DataFrame, metrics: Sequence[str] = METRICS, tolerance: timedelta = timedelta(seconds=2)
+    readings: DataFrame, metrics: Sequence[str] = METRICS, tolerance: timedelta = SAMPLING_INTERVAL
 ) -> DataFrame:
     """Give each reading of the first metric the device's nearest value of each other one, within ``tolerance``.
 
@@ -122,6 +134,7 @@ def align_metrics(
     two candidates, so no pairs of readings are formed.
     """
     anchor, *others = metrics
+    chosen = readings.where(F.col("metric").isin(*metrics)).select(*MEASUREMENT)
     is_anchor, reach = F.col("metric") == anchor, micros(tolerance)
     in_slice = Window.partitionBy("device_id", SLICE).rowsBetween(Window.unboundedPreceding, 0)
     sweeps = {
@@ -141,7 +154,7 @@ def align_metrics(
         return value.alias(metric.lower())
 
     return (
-        with_overlap(with_time(readings.where(F.col("metric").isin(*metrics))), Order(["device_id"]), reach, reach)
+        distinct_in_slices(chosen, Order(["device_id"]), reach, reach)
         .withColumns(candidates)
         .where(F.col(OWN) & is_anchor)
         .select("reading_id", "device_id", "event_time", F.col("value").alias(anchor.lower()), *map(nearest, others))
@@ -151,7 +164,7 @@ def align_metrics(
 def chart_downsample(readings: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """The first, last, lowest and highest reading of each series and window, flagged by role.
 
-    Repeated rows cannot change any of the four, so ``readings`` need not be deduplicated.
+    Repeated rows cannot change any of the four, so they are not looked for.
     """
     reading = F.struct("event_time", "reading_id", "value")
     roles = {
@@ -187,8 +200,7 @@ def _smooth_slices(points: DataFrame, order: Order, half_life: timedelta) -> Dat
     so_far = order.in_slice().rowsBetween(Window.unboundedPreceding, 0)
     pull = (1 - _decay(time - F.col("_previous"), half_life)) * (value - F.col("_opening")) / F.col("_decay")
     return (
-        order.sliced(points)
-        .withColumns(
+        points.withColumns(
             {
                 "_previous": F.lag(time).over(order.in_slice()),
                 "_opened": F.first(time).over(so_far),
@@ -233,7 +245,7 @@ def smooth_series(
     which is a running sum. What earlier slices add is one number per slice that then simply decays.
     """
     order = Order(SERIES, slice_width=min(micros(restart_after), _HALVINGS_PER_SLICE * micros(half_life)))
-    alone = _smooth_slices(series_points(readings).drop("event_time"), order, half_life)
+    alone = _smooth_slices(series_points(readings, order), order, half_life)
     smoothed = F.col("_alone") + F.col("_decay") * F.col("_carry")
     return alone.join(_carried_into_slices(alone, order, half_life, restart_after), [*SERIES, SLICE]).select(
         *SERIES, from_epoch_micros(TIME).alias("event_time"), "value", smoothed.alias("smoothed")
@@ -269,7 +281,6 @@ def deadband_compress(
     """Keep a reading only if it left the band around the last kept one, or ``heartbeat`` has passed since.
 
     The band is ``band_percent`` of the metric's range. ``represented_count`` includes the skipped readings.
-    Repeated rows count once, so ``readings`` can come straight from ``in_range_readings``.
     """
     levels = with_time(readings).select(
         "reading_id",
@@ -298,8 +309,8 @@ def battery_discharge_cycles(lake_rows: DataFrame, recharge_jump: float = 10.0)
         return current["value"] - previous["value"] > recharge_jump
 
     plausible = lake_rows.where((F.col("metric") == "BATTERY") & F.col("value").between(0, 100))
-    levels = with_time(deduplicate(plausible.select("reading_id", "device_id", "event_time", "value")))
     order = Order(["device_id"], ties=["reading_id"])
+    levels = distinct_in_slices(plausible.select("reading_id", "device_id", "event_time", "value"), order)
     cycles = find_runs(levels, order, ["value"], recharged).select(
         "device_id",
         "first.*",

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.values import is_finite
+from gaugewell.operators.copies import distinct_readings
 from gaugewell.operators.joins import lookup_join
-from gaugewell.operators.readings import deduplicate
+from gaugewell.schemas import MEASUREMENT
 
 MALFORMED, UNKNOWN_METRIC, OUT_OF_RANGE = "malformed", "unknown_metric", "out_of_range"
 RECOVERED = "recovered"
@@ -54,9 +55,8 @@ def in_range_readings(readings: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def good_readings(lake_rows: DataFrame, specs: DataFrame, *extra: str) -> DataFrame:
-    """What analyses start from: each in-range reading of the lake once, with ``lo``, ``hi`` and ``extra``."""
-    needed = lake_rows.select("reading_id", "device_id", "metric", "value", "event_time", *extra)
-    return deduplicate(in_range_readings(needed, specs))
+    """What aggregates start from: each in-range reading of the lake once, with ``lo``, ``hi`` and ``extra``."""
+    return distinct_readings(in_range_readings(lake_rows.select(*MEASUREMENT, *extra), specs))
 
 
 def repair_readings(readings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gaugewell.sources.datasets import Dataset
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Glitches: readings far from their series' previous minute."""
     data = Dataset(spark, data_dir)
-    return anomalies.rolling_zscore_anomalies(good_readings(data.lake, data.specs))
+    return anomalies.rolling_zscore_anomalies(in_range_readings(data.lake, data.specs))
 
 
 def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor kept repeating one plausible value."""
     data = Dataset(spark, data_dir)
-    return anomalies.stuck_sensor_runs(good_readings(data.lake, data.specs))
+    return anomalies.stuck_sensor_runs(in_range_readings(data.lake, data.specs))
 
 
 def cusum_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

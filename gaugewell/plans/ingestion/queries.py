@@ -11,6 +11,7 @@ from gaugewell.jobs import producer
 from gaugewell.jobs.evolution import load_evolving_messages
 from gaugewell.jobs.recovery import BacklogReader
 from gaugewell.operators import faults, messages, validation
+from gaugewell.operators.copies import deduplicate
 from gaugewell.plans.workspace import LAST_LAKE_COMMIT, load_lake, output_folder
 from gaugewell.schemas import DELIVERED_READING, POSITION, READING_COLUMNS, UNDECODABLE
 from gaugewell.sources.datasets import Dataset
@@ -100,8 +101,7 @@ def publish_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's good readings, a few of them spoilt and labelled with their fault."""
     data = Dataset(spark, data_dir)
-    lake = data.lake
-    return faults.inject_faults(validation.good_readings(lake, data.specs, "unit")).select(*lake.columns, "fault")
+    return faults.inject_faults(deduplicate(validation.in_range_readings(data.lake, data.specs))).drop("lo", "hi")
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

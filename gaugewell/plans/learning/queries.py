@@ -10,8 +10,8 @@ from gaugewell.functions.values import is_finite
 from gaugewell.models import fault_classifier, forecast, multivariate, profiles, ranges, virtual_sensor
 from gaugewell.models.fault_classifier import FaultClassifier
 from gaugewell.operators.aggregates import wide_windows
+from gaugewell.operators.copies import deduplicate
 from gaugewell.operators.correlation import WINDOW
-from gaugewell.operators.readings import deduplicate
 from gaugewell.operators.validation import good_readings, has_known_metric, with_metric_specs
 from gaugewell.plans.workspace import output_folder
 from gaugewell.schemas import SERIES

@@ -33,7 +33,7 @@ def site_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a regular two-second grid, without bridging outages."""
     data = Dataset(spark, data_dir)
-    return series.resample_to_grid(good_readings(data.lake, data.specs))
+    return series.resample_to_grid(in_range_readings(data.lake, data.specs))
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +45,13 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature reading with the device's nearest humidity, vibration and battery values."""
     data = Dataset(spark, data_dir)
-    return series.align_metrics(good_readings(data.lake, data.specs))
+    return series.align_metrics(in_range_readings(data.lake, data.specs))
 
 
 def time_weighted_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means weighted by how long each value held."""
     data = Dataset(spark, data_dir)
-    return series.time_weighted_averages(good_readings(data.lake, data.specs))
+    return series.time_weighted_averages(in_range_readings(data.lake, data.specs))
 
 
 def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def smooth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with an exponential average that respects its irregular spacing."""
     data = Dataset(spark, data_dir)
-    return series.smooth_series(good_readings(data.lake, data.specs))
+    return series.smooth_series(in_range_readings(data.lake, data.specs))
 
 
 def deadband_compress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,10 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def load_lake(lake_rows: DataFrame, folder: str) -> Table:
-    """The job's own lake table in ``folder``, filled with ``lake_rows`` the first time."""
+    """The job's own lake table in ``folder``, filled with ``lake_rows`` the first time.
+
+    Rows read from a lake come grouped by day, so they are copied without a shuffle.
+    """
     lake = ensure_lake(lake_rows.sparkSession, f"{folder}/lake")
-    lake.append(lake_rows, INITIAL_LOAD)
+    lake.append(lake_rows, INITIAL_LOAD, arranged=True)
     return lake

@@ -3,6 +3,7 @@
 Every time is a ``timestamp_ntz`` holding UTC, and ``day`` is a UTC date as ``yyyy-MM-dd`` text.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 READINGS_TOPIC = "sensor-readings"
@@ -11,13 +12,15 @@ DEAD_LETTER_TOPIC = "sensor_readings_dlq"
 COMMIT_INTERVAL = timedelta(seconds=30)
 ALLOWED_DISORDER = timedelta(seconds=30)
 REDELIVERY_HORIZON = timedelta(hours=2)
-# Devices sample every two seconds, so five missed samples count as a silence.
-MAX_PAUSE = timedelta(seconds=10)
+SAMPLING_INTERVAL = timedelta(seconds=2)
+# Five missed samples count as a silence.
+MAX_PAUSE = 5 * SAMPLING_INTERVAL
 
 METRICS = ("TEMPERATURE", "HUMIDITY", "VIBRATION", "BATTERY")
 
 SERIES = ("device_id", "metric")
 READING_COLUMNS = ("reading_id", "device_id", "metric", "value", "unit", "timestamp")
+MEASUREMENT = ("reading_id", "device_id", "metric", "value", "event_time")
 POSITION = ("partition_id", "msg_offset")
 TOPIC_PARTITION = ("topic", "partition_id")
 DELIVERY_ORDER = ("arrival_time", *POSITION)
@@ -40,8 +43,11 @@ OFFSET_COMMIT = (
 ROSTER_ENTRY = "device_id string, site string, retired_at timestamp_ntz"
 FAULT_LABEL = "reading_id string, fault string"
 
-# The Avro records that producers write, by the schema id in each message's header.
-WRITER_SCHEMAS = {
+# Avro record schemas as parsed JSON, by the schema id in each message's header.
+WriterSchemas = Mapping[int, Mapping]
+
+# The records that producers write.
+WRITER_SCHEMAS: WriterSchemas = {
     1: {
         "type": "record",
         "name": "SensorReading",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugewell.functions.values import last_by
+from gaugewell.sources.storage import cached
 from gaugewell.sources.table import Stamp, ensure_table, partition_values
 
 _REVISION = "_revision"
@@ -69,12 +70,10 @@ class KeyedTable:
         if not snapshot.folders:
             self.upsert(combine(self.read(), changes), stamp)
             return
-        changes.persist()
-        try:
+        with cached(changes):
             touched = partition_values(changes, snapshot.partition_by) if snapshot.partition_by else None
-            self.upsert(combine(self._stored_like(changes, touched), changes), stamp)
-        finally:
-            changes.unpersist()
+            if touched is None or touched:
+                self.upsert(combine(self._stored_like(changes, touched), changes), stamp)
 
     def _stored_like(self, changes: DataFrame, partitions: Collection[str] | None) -> DataFrame:
         revisions = self.table.read(partitions).join(changes.select(self.key), self.key, "left_semi")

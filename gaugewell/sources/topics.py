@@ -6,6 +6,7 @@ A stream takes its whole backlog as one batch unless it is read ``in_portions``.
 failure can undo, but they need not follow arrival time, so jobs with a watermark or a clock must not use them.
 """
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -116,6 +117,15 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def load_writer_schemas(spark: SparkSession, folder: str) -> dict[int, Mapping]:
+    """The Avro schemas in a folder of ``<schema id>.avsc`` files, such as an export of a schema registry."""
+    storage = Storage(spark, folder)
+    ids = [name.removesuffix(".avsc") for name in storage.names(folder) if re.fullmatch(r"\d+\.avsc", name)]
+    if not ids:
+        raise FileNotFoundError(f"{folder} holds no file named <schema id>.avsc")
+    return {int(schema_id): json.loads(storage.read_text(f"{folder}/{schema_id}.avsc")) for schema_id in ids}
+
+
 def write_messages(messages: DataFrame, topic: Topic) -> None:
     """Publish a table of ``msg_key`` and ``payload``. A failed write raises."""
     topic.writer(messages).save()

@@ -1,6 +1,11 @@
-"""From the topic into the lake, the minute aggregates and the dead letters."""
+"""From the topic into the lake, the minute aggregates and the dead letters.
+
+A live batch is regrouped by day, or every task would leave a tiny file at every commit. A catch-up run gives each
+task a long stretch of the topic, which spans few days, so it writes without a shuffle.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +15,16 @@ from gaugewell.functions.values import is_finite
 from gaugewell.operators.messages import decode_messages, is_decoded, undecodable_messages
 from gaugewell.operators.readings import first_deliveries, raw_readings
 from gaugewell.operators.validation import split_by_verdict, with_verdict
-from gaugewell.schemas import ACCEPTED_READING, DEAD_LETTER, DELIVERY_ORDER, POSITION, READING_COLUMNS, UNDECODABLE
+from gaugewell.schemas import (
+    ACCEPTED_READING,
+    DEAD_LETTER,
+    DELIVERY_ORDER,
+    POSITION,
+    READING_COLUMNS,
+    UNDECODABLE,
+    WRITER_SCHEMAS,
+    WriterSchemas,
+)
 from gaugewell.sources.catalog import raw_table_ddl, spread_days, table_location
 from gaugewell.sources.storage import Storage, cached
 from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table
@@ -18,7 +32,6 @@ from gaugewell.sources.topics import Topic, write_messages
 from gaugewell.streaming.runtime import (
     LostProgress,
     StreamSettings,
-    append_stream,
     checkpointed_write,
     last_started_batch,
     start_query,
@@ -52,7 +65,9 @@ class DeadLetters:
 
 def append_to_lake(readings: DataFrame, lake_path: str, settings: StreamSettings) -> StreamingQuery:
     """Append a stream of typed readings to the raw lake, unfiltered."""
-    return append_stream(raw_readings(readings), lake_path, settings, "day")
+    lake = ensure_lake(readings.sparkSession, lake_path)
+    append = partial(lake.append, arranged=not settings.live)
+    return checkpointed_write(raw_readings(readings), append, [lake], settings)
 
 
 def _missing_readings(readings: DataFrame, lake: Table) -> DataFrame:
@@ -75,7 +90,12 @@ def start_replay(readings: DataFrame, lake_path: str, settings: StreamSettings)
 
 
 def start_ingest(
-    messages: DataFrame, lake_path: str, undecodable_path: str, settings: StreamSettings, replaying: bool = False
+    messages: DataFrame,
+    lake_path: str,
+    undecodable_path: str,
+    settings: StreamSettings,
+    replaying: bool = False,
+    writer_schemas: WriterSchemas = WRITER_SCHEMAS,
 ) -> StreamingQuery:
     """Decode a message stream once; append every reading to the lake and set the undecodable messages aside.
 
@@ -90,10 +110,10 @@ def start_ingest(
             if replaying:
                 readings = _missing_readings(readings, lake)
                 broken = broken.join(aside.read(), ["topic", *POSITION], "left_anti")
-            lake.append(raw_readings(readings), stamp)
+            lake.append(raw_readings(readings), stamp, arranged=not (settings.live or replaying))
             aside.append(broken, stamp)
 
-    decoded = _keeping_payload(decode_messages(messages), "decode_error")
+    decoded = _keeping_payload(decode_messages(messages, writer_schemas), "decode_error")
     return checkpointed_write(decoded, write_batch, [lake, aside], settings, replaying=replaying)
 
 
@@ -105,6 +125,7 @@ def start_catalog_ingest(
     location: str | None = None,
     writers_per_day: int | None = None,
     strict: bool = False,
+    writer_schemas: WriterSchemas = WRITER_SCHEMAS,
 ) -> StreamingQuery:
     """Append every decodable message to a catalog table through that table format's own streaming sink.
 
@@ -116,14 +137,19 @@ def start_catalog_ingest(
         folder = table_location(spark, table_name)
         if Storage(spark, folder).exists(f"{folder}/_spark_metadata") or not spark.table(table_name).isEmpty():
             raise LostProgress(f"{table_name} has been written to, but {settings.checkpoint} holds no progress")
-    readings = decode_messages(messages, strict=strict).where(is_decoded())
+    readings = decode_messages(messages, writer_schemas, strict).where(is_decoded())
     rows = spread_days(raw_readings(readings, *POSITION), writers_per_day or spark.sparkContext.defaultParallelism)
     writer = rows.drop(*POSITION).writeStream.format(provider).partitionBy("day")
     return start_query(spark, writer, settings, table_name)
 
 
 def start_routing(
-    messages: DataFrame, specs: DataFrame, accepted_path: str, dead_letters: DeadLetters, settings: StreamSettings
+    messages: DataFrame,
+    specs: DataFrame,
+    accepted_path: str,
+    dead_letters: DeadLetters,
+    settings: StreamSettings,
+    writer_schemas: WriterSchemas = WRITER_SCHEMAS,
 ) -> StreamingQuery:
     """Send each message either to the accepted readings or, with its reason, to the dead letters."""
     accepted_table = ensure_table(messages.sparkSession, accepted_path, ACCEPTED_READING)
@@ -134,7 +160,7 @@ def start_routing(
             accepted_table.append(accepted.select("topic", *POSITION, *READING_COLUMNS), stamp)
             dead_letters.append(rejected, stamp)
 
-    judged = _keeping_payload(with_verdict(decode_messages(messages), specs), "reason")
+    judged = _keeping_payload(with_verdict(decode_messages(messages, writer_schemas), specs), "reason")
     return checkpointed_write(judged, write_batch, [accepted_table, dead_letters.table], settings)
 
 
@@ -152,22 +178,26 @@ class Sinks:
         return cls(f"{folder}/raw", f"{folder}/minute_aggregates", f"{folder}/dead_letters", dead_letter_topic)
 
 
-def _start_landing(messages: DataFrame, specs: DataFrame, sinks: Sinks, settings: StreamSettings) -> StreamingQuery:
-    spark = messages.sparkSession
+def _start_landing(decoded: DataFrame, specs: DataFrame, sinks: Sinks, settings: StreamSettings) -> StreamingQuery:
+    spark = decoded.sparkSession
     lake, dead_letters = ensure_lake(spark, sinks.raw), DeadLetters(spark, sinks.dead_letters, sinks.dead_letter_topic)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         with cached(batch):
             _, rejected = split_by_verdict(batch)
-            lake.append(raw_readings(batch.where(is_decoded())), stamp)
+            lake.append(raw_readings(batch.where(is_decoded())), stamp, arranged=not settings.live)
             dead_letters.append(rejected, stamp)
 
-    judged = _keeping_payload(with_verdict(decode_messages(messages), specs), "reason")
+    judged = _keeping_payload(with_verdict(decoded, specs), "reason")
     return checkpointed_write(judged, write_batch, [lake, dead_letters.table], settings)
 
 
 def start_all_sinks(
-    topic: Topic, specs: DataFrame, sinks: Sinks, settings: StreamSettings
+    topic: Topic,
+    specs: DataFrame,
+    sinks: Sinks,
+    settings: StreamSettings,
+    writer_schemas: WriterSchemas = WRITER_SCHEMAS,
 ) -> dict[str, StreamingQuery]:
     """Start the full job: raw readings, minute aggregates of the accepted ones, and dead letters.
 
@@ -175,9 +205,10 @@ def start_all_sinks(
     second query, because a stream's state belongs to a single sink. Each resumes from its own checkpoint.
     """
     spark = specs.sparkSession
-    landing = _start_landing(topic.read_messages(spark, in_portions=True), specs, sinks, settings.branch("landing"))
+    portions = decode_messages(topic.read_messages(spark, in_portions=True), writer_schemas)
+    landing = _start_landing(portions, specs, sinks, settings.branch("landing"))
     try:
-        readings = decode_messages(topic.read_messages(spark))
+        readings = decode_messages(topic.read_messages(spark), writer_schemas)
         aggregates = start_minute_aggregates(readings, specs, sinks.minute_aggregates, settings.branch("aggregates"))
     except Exception:
         landing.stop()

@@ -26,7 +26,7 @@ from gaugewell.schemas import ALLOWED_DISORDER, REDELIVERY_HORIZON, SERIES
 from gaugewell.sources.keyed import KeyedTable
 from gaugewell.sources.table import Stamp, Table, ensure_table
 from gaugewell.streaming.redeliveries import unseen_readings
-from gaugewell.streaming.runtime import StreamSettings, checkpointed_write
+from gaugewell.streaming.runtime import StreamSettings, checkpointed_write, save_state
 
 
 def start_latest_readings(
@@ -106,6 +106,6 @@ def start_heavy_hitters(
     summary = ensure_table(readings.sparkSession, path, FREQUENT_KEYS)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        summary.replace(update_frequent_keys(summary.read(), batch, key, capacity), stamp=stamp)
+        save_state(summary, update_frequent_keys(summary.read(), batch, key, capacity), stamp)
 
     return checkpointed_write(readings.select(key), write_batch, [summary], settings), summary

@@ -13,7 +13,15 @@ from gaugewell.functions import clock
 from gaugewell.operators.components import connected_components
 from gaugewell.operators.joins import lookup_join
 from gaugewell.operators.medians import exact_medians
-from gaugewell.operators.ordering import OWN, Order, find_runs, with_lead_in, with_previous, with_running, with_trailing_parts
+from gaugewell.operators.ordering import (
+    OWN,
+    Order,
+    find_runs,
+    with_lead_in,
+    with_previous,
+    with_running,
+    with_trailing_parts,
+)
 from gaugewell.operators.recurrence import Rule, Splitting, walk_series
 from tests.compare import assert_same_rows
 
@@ -69,7 +77,7 @@ def test_runs_continue_across_slices(rows, min_length):
         for run in (list(run) for _, run in groupby(sequence, lambda row: row[3]))
         if len(run) >= min_length
     ]
-    runs = find_runs(rows, SLICED, ["value"], lambda before, row: before["value"] != row["value"], min_length)
+    runs = find_runs(SLICED.sliced(rows), SLICED, ["value"], lambda before, row: before.value != row.value, min_length)
     in_order = runs.orderBy("key", "first").select("key", "first.serial", "last.serial", "length")
     assert list(map(tuple, in_order.collect())) == expected
 
