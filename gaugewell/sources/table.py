@@ -2,7 +2,7 @@
 
 Spark's own partition overwrite deletes before it renames, so an interrupted job can leave a day half
 gone, and its streaming file sink hides files that batch jobs add. Here every write goes to a new folder
-and a small numbered commit file then lists the folders that make up the table::
+and a small numbered commit file then names the folders that it adds to the table or drops from it::
 
     <path>/data/_write=<random>/day=2024-03-01/part-....parquet
     <path>/commits/7.json
@@ -24,6 +24,10 @@ from gaugewell.schemas import RAW_READING
 from gaugewell.sources.storage import OwnFolder, Storage, small_frame
 
 _WRITE = "_write"
+# Every so many commits list all folders, which bounds the files to read for opening a table.
+_FULL_LISTING_EVERY = 100
+# Spark's folder name for an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class CommitConflict(RuntimeError):
@@ -60,6 +64,9 @@ class Snapshot:
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         return [folder for folder, value in self.folders.items() if partitions is None or value in partitions]
 
+    def folders_without(self, dropped: Collection[str]) -> dict[str, str]:
+        return {folder: value for folder, value in self.folders.items() if folder not in dropped}
+
     def has(self, stamp: Stamp | None) -> bool:
         return stamp is not None and self.last_batches.get(stamp.writer, -1) >= stamp.batch
 
@@ -69,8 +76,13 @@ def _plain_fields(schema: StructType | str) -> list[StructField]:
     return [StructField(column.name, column.dataType) for column in parsed]
 
 
+def _partition_value(folder_name: str) -> str:
+    value = unquote(folder_name.partition("=")[2])
+    return "" if value == _EMPTY_PARTITION else value
+
+
 class Table:
-    """A handle on the table at ``path``; ``ensure_table`` creates one."""
+    """A handle on the table at ``path``; ``ensure_table`` creates one. A partition column is text and never null."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -93,12 +105,24 @@ class Table:
                 step //= 2
         return known
 
-    def _load(self, version: int) -> Snapshot:
-        return Snapshot(**json.loads(self._storage.read_text(self._commit_file(version))))
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._storage.read_text(self._commit_file(version)))
 
-    def _publish(self, snapshot: Snapshot) -> bool:
+    def _load(self, version: int) -> Snapshot:
+        if self._latest and self._latest.version == version:
+            return self._latest
+        commit = self._read_commit(version)
+        if "dropped" in commit:
+            commit["folders"] = self._load(version - 1).folders_without(set(commit.pop("dropped"))) | commit["folders"]
+        return Snapshot(**commit)
+
+    def _publish(self, snapshot: Snapshot, before: Snapshot | None = None) -> bool:
+        commit = asdict(snapshot)
+        if snapshot.version % _FULL_LISTING_EVERY:
+            commit["folders"] = snapshot.folders_without(before.folders)
+            commit["dropped"] = list(before.folders_without(snapshot.folders))
         try:
-            self._storage.publish_text(self._commit_file(snapshot.version), [json.dumps(asdict(snapshot))])
+            self._storage.publish_text(self._commit_file(snapshot.version), [json.dumps(commit)])
         except FileExistsError:
             return False
         self._latest = snapshot
@@ -109,7 +133,7 @@ class Table:
         while True:
             current = self.snapshot()
             changed = change(current)
-            if changed == current or self._publish(replace(changed, version=current.version + 1)):
+            if changed == current or self._publish(replace(changed, version=current.version + 1), current):
                 return
 
     def exists(self) -> bool:
@@ -139,7 +163,8 @@ class Table:
         if not paths:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
-        return reader.load(paths, snapshot.file_format, basePath=self.data_path).select(*schema.names)
+        rows = reader.load(paths, snapshot.file_format, basePath=self.data_path).select(*schema.names)
+        return rows.fillna("", [snapshot.partition_by]) if snapshot.partition_by and "" in snapshot.partitions else rows
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows. With ``partitions``, the other partitions' files are not even listed."""
@@ -171,7 +196,7 @@ class Table:
         if not column:
             return {write: ""}
         names = (name for name in self._storage.names(target.path) if name.startswith(f"{column}="))
-        return {f"{write}/{name}": unquote(name.removeprefix(f"{column}=")) for name in names}
+        return {f"{write}/{name}": _partition_value(name) for name in names}
 
     def _swap(self, dropped: Collection[str], added: dict[str, str], stamp: Stamp | None) -> None:
         dropped = set(dropped)
@@ -181,9 +206,8 @@ class Table:
                 return current
             if not current.folders.keys() >= dropped:
                 raise CommitConflict(f"another writer rewrote the same rows of {self.path}")
-            kept = {folder: value for folder, value in current.folders.items() if folder not in dropped}
             last_batches = current.last_batches | ({stamp.writer: stamp.batch} if stamp else {})
-            return replace(current, folders=kept | added, last_batches=last_batches)
+            return replace(current, folders=current.folders_without(dropped) | added, last_batches=last_batches)
 
         self._commit(swap_folders)
 
@@ -243,9 +267,11 @@ class Table:
         )
 
     def referenced_folders(self) -> set[str]:
+        """The folders that any retained version uses."""
         latest = self.snapshot()
-        versions = range(latest.oldest_retained, latest.version + 1)
-        return {folder for version in versions for folder in self.snapshot(version).folders}
+        later = range(latest.oldest_retained + 1, latest.version + 1)
+        added = {folder for version in later for folder in self._read_commit(version)["folders"]}
+        return added.union(self.snapshot(latest.oldest_retained).folders)
 
     def remove_own_leftovers(self) -> list[str]:
         """Delete the writes made through this handle that no retained version uses, and return their names."""

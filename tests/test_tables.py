@@ -1,5 +1,6 @@
 """Committed tables, keyed tables and shared storage."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -70,6 +71,19 @@ def test_earlier_versions_can_be_read_until_they_expire(spark, table):
         table.read(version=1)
 
 
+def test_commit_files_stay_small_and_a_new_handle_pieces_them_together(spark, table, monkeypatch):
+    monkeypatch.setattr("gaugewell.sources.table._FULL_LISTING_EVERY", 4)
+    for n in range(3, 7):
+        table.append(rows_of(spark, (n, "2024-03-03")))
+    table.overwrite_partitions(rows_of(spark, (7, "2024-03-01")))
+    listed = [json.loads(Path(f"{table.path}/commits/{version}.json").read_text())["folders"] for version in range(7)]
+    assert list(map(len, listed)) == [0, 2, 1, 1, 5, 1, 1]
+    reopened = Table(spark, table.path)
+    assert reopened.snapshot() == table.snapshot()
+    assert [n for n, _ in content(reopened.read())] == [2, 3, 4, 5, 6, 7]
+    assert [n for n, _ in content(reopened.read(version=3))] == [1, 2, 3, 4]
+
+
 def test_a_scan_lists_only_the_chosen_days(table):
     assert [path.split("/")[-2] for path in scan_lake(table, "2024-03-02", "2024-03-04").inputFiles()] == ["day=2024-03-02"]
     assert scan_lake(table, "2025-01-01").collect() == []
@@ -86,7 +100,7 @@ def test_new_columns_leave_old_files_alone_and_unknown_ones_are_refused(spark, t
 
 
 def test_partition_values_may_need_escaping(spark, table):
-    values = ["a/b", "50% *", "x=[y]", "07"]
+    values = ["a/b", "50% *", "x=[y]", "07", ""]
     table.replace(rows_of(spark, *enumerate(values)))
     assert [content(table.read([value])) for value in values] == [[pair] for pair in enumerate(values)]
 
