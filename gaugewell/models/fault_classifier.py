@@ -91,12 +91,16 @@ def fault_features(readings: DataFrame, specs: DataFrame) -> DataFrame:
     return _with_neighbours(_own_evidence(readings, specs)).select("reading_id", F.array(*numbers).alias("features"))
 
 
-def with_known_faults(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``known_fault`` where the labels agree on one verdict, and ``held_out`` for about a quarter of the ids."""
+def known_faults(labels: DataFrame) -> DataFrame:
+    """The ``known_fault`` of each reading whose labels agree on one verdict."""
     agreed = F.when(F.min("fault") == F.max("fault"), F.min("fault"))
-    verdicts = labels.groupBy("reading_id").agg(agreed.alias("known_fault"))
+    return labels.groupBy("reading_id").agg(agreed.alias("known_fault")).dropna()
+
+
+def with_known_faults(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``known_fault`` where there is one, and ``held_out`` for about a quarter of the ids."""
     held_out = F.substring("reading_id", -1, 1).isin(_HELD_OUT_ENDINGS)
-    return features.join(verdicts, "reading_id", "left").withColumn("held_out", held_out)
+    return features.join(known_faults(labels), "reading_id", "left").withColumn("held_out", held_out)
 
 
 @dataclass(frozen=True)

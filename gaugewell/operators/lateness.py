@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import MINUTE, duration_text, seconds_between
+from gaugewell.functions.values import first_by
 from gaugewell.operators.joins import salted_join
 from gaugewell.operators.medians import exact_medians
+from gaugewell.operators.offsets import OFFSETS_PER_SLICE
 from gaugewell.operators.ordering import Order, with_running, with_time
 from gaugewell.operators.readings import arrival_delay
-from gaugewell.schemas import ALLOWED_DISORDER, POSITION, SERIES
+from gaugewell.schemas import ALLOWED_DISORDER, DELIVERY_ORDER, POSITION, SERIES
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 30, 60, 300, 1800, 7200)
+CANDIDATE_HORIZON_SECONDS = (1, 30, 600, 3600, 7200, 21600, 86400)
 
 
 def late_readings(readings: DataFrame, allowed: timedelta = ALLOWED_DISORDER) -> DataFrame:
@@ -29,6 +32,11 @@ def late_readings(readings: DataFrame, allowed: timedelta = ALLOWED_DISORDER) ->
     )
 
 
+def _trusted_timestamp() -> Column:
+    """The timestamp, unless it lies after the reading's own arrival."""
+    return F.when(F.col("timestamp") <= F.col("arrival_time"), F.col("timestamp"))
+
+
 def _at_risk(readings: DataFrame, columns: Sequence[str], delay: timedelta, width: timedelta) -> DataFrame:
     """The rows that arrived over ``delay`` after their ``window_end``, with the ``stream_time`` they met.
 
@@ -38,7 +46,7 @@ def _at_risk(readings: DataFrame, columns: Sequence[str], delay: timedelta, widt
     """
     rows = readings.withColumn("window_end", F.window("timestamp", duration_text(width))["end"])
     risky = F.col("arrival_time") - F.col("window_end") > F.lit(delay)
-    trusted = F.when(F.col("timestamp") <= F.col("arrival_time"), F.col("timestamp"))
+    trusted = _trusted_timestamp()
     arrivals = rows.groupBy("arrival_time").agg(F.max(trusted).alias("newest"), F.some(risky).alias("needed"))
     stream_times = with_running(
         with_time(arrivals, "arrival_time"), Order([]), {"stream_time": (F.max, F.col("newest"))}, strict=True
@@ -106,3 +114,43 @@ def device_clock_skew(readings: DataFrame, allowed: timedelta = ALLOWED_DISORDER
             F.when(median > 0, "fast").when(median < too_slow, "slow").otherwise("ok").alias("verdict"),
         )
     )
+
+
+def partition_disorder(readings: DataFrame, allowed: timedelta = ALLOWED_DISORDER) -> DataFrame:
+    """Per partition, how far timestamps fall behind the newest trusted one at an earlier offset.
+
+    This is the disorder that producers put into the log, whatever the pace at which partitions are consumed.
+    """
+    by_offset = Order(["partition_id"], "msg_offset", OFFSETS_PER_SLICE)
+    times = readings.select(*POSITION, "timestamp", "arrival_time")
+    behind = F.col("behind")
+    return (
+        with_running(times, by_offset, {"newest": (F.max, _trusted_timestamp())})
+        .withColumn("behind", F.greatest(seconds_between("timestamp", "newest"), F.lit(0.0)))
+        .groupBy("partition_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(behind > 0).alias("out_of_order_count"),
+            F.count_if(behind > allowed.total_seconds()).alias("beyond_allowed_count"),
+            F.max(behind).alias("max_disorder_seconds"),
+        )
+    )
+
+
+def redelivery_tradeoff(readings: DataFrame, horizon_seconds: Sequence[int] = CANDIDATE_HORIZON_SECONDS) -> DataFrame:
+    """How many redeliveries would be recognised if ids were remembered so long after their first delivery."""
+    first_of_several = F.when(F.count("*") > 1, first_by(DELIVERY_ORDER, []))
+    repeated = readings.groupBy("reading_id").agg(first_of_several.alias("first")).dropna()
+    deliveries = salted_join(readings.select("reading_id", *DELIVERY_ORDER), repeated, ["reading_id"])
+    wait = seconds_between("first.arrival_time", "arrival_time")
+    totals = (
+        F.struct(
+            F.lit(horizon).alias("horizon_seconds"),
+            F.count_if(wait <= horizon).alias("caught_rows"),
+            F.count_if(wait > horizon).alias("missed_rows"),
+            F.try_divide(F.count_if(wait <= horizon), F.count("*")).alias("caught_rate"),
+        )
+        for horizon in horizon_seconds
+    )
+    redeliveries = deliveries.where(F.struct(*DELIVERY_ORDER) != F.col("first"))
+    return redeliveries.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

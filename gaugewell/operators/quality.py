@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import (
     MICROS_PER_SECOND,
+    day_of,
     epoch_micros,
     from_epoch_micros,
     micros,
@@ -17,10 +18,10 @@ from gaugewell.functions.clock import (
 )
 from gaugewell.operators.copies import mark_copies
 from gaugewell.operators.joins import lookup_join
-from gaugewell.operators.ordering import SLICE, TIME, Order
+from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, with_overlap, with_time
 from gaugewell.operators.presence import silences
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
-from gaugewell.schemas import MAX_PAUSE, SERIES
+from gaugewell.schemas import MAX_PAUSE, SAMPLING_INTERVAL, SERIES
 
 _FAULT_COUNTS = ("rows", "surplus", "nulls", "judged", "violations")
 
@@ -125,6 +126,36 @@ def check_gaps(rows: DataFrame, by: Sequence[str] = SERIES, max_gap: timedelta =
     )
 
 
+def check_sampling_rate(
+    rows: DataFrame,
+    interval: timedelta = SAMPLING_INTERVAL,
+    max_pause: timedelta = MAX_PAUSE,
+    max_rate: float = 0.05,
+) -> DataFrame:
+    """Per series and day, the samples missed or sent too soon while the device was awake.
+
+    Each step between distinct times counts for the nearest number of intervals: none makes it early, and
+    several mean missed samples. Steps over ``max_pause`` are sleep or outage, which ``check_gaps`` reports.
+    """
+    order, step, cycles = Order(SERIES), F.col("step"), F.col("cycles")
+    times = with_time(rows.select(*SERIES, "event_time").distinct())
+    return (
+        with_overlap(times, order, behind=micros(max_pause))
+        .withColumn("step", F.col(TIME) - F.lag(TIME).over(order.in_slice()))
+        .where(F.col(OWN) & (step <= micros(max_pause)))
+        .withColumn("cycles", F.floor(step / micros(interval) + 0.5))
+        .groupBy(day_of("event_time").alias("day"), *SERIES)
+        .agg(
+            F.count("*").alias("step_count"),
+            F.sum(F.greatest(cycles - 1, F.lit(0))).alias("missed_count"),
+            F.count_if(cycles == 0).alias("early_count"),
+            (F.sum(step) / F.count("*") / MICROS_PER_SECOND).alias("avg_step_seconds"),
+            (F.count_if(cycles != 1) / F.count("*")).alias("irregular_rate"),
+        )
+        .withColumn("passed", _passes(F.col("irregular_rate"), max_rate))
+    )
+
+
 def check_units(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """The pairs of metric and unit that the specification does not list, with how widely each is used."""
     problem = F.when(has_known_metric(), "wrong_unit").otherwise("unknown_metric")

@@ -16,6 +16,7 @@ from gaugewell.functions.clock import (
     from_epoch_micros,
     micros,
     round_down,
+    seconds_between,
     window_start,
 )
 from gaugewell.functions.values import hundredths
@@ -329,3 +330,23 @@ def battery_discharge_cycles(lake_rows: DataFrame, recharge_jump: float = 10.0)
         "reading_count",
         F.try_divide(F.col("value") - F.col("end_value"), hours).alias("drain_per_hour"),
     )
+
+
+def battery_runout(cycles: DataFrame, low_level: float = 20.0) -> DataFrame:
+    """From ``battery_discharge_cycles``: each device's last level and the hours until it falls to ``low_level``.
+
+    The drain is taken over all of the device's cycles together, since the current one may be minutes old.
+    ``hours_left`` is null for a battery above that level that has not been seen to drain.
+    """
+    hours = seconds_between("start_time", "end_time") / HOUR.total_seconds()
+    drain = F.try_divide(F.sum(hundredths(F.col("start_value") - F.col("end_value"))) / 100, F.sum(hours))
+    spare, rate = F.col("level") - low_level, F.col("drain_per_hour")
+    return (
+        cycles.groupBy("device_id")
+        .agg(
+            F.max("end_time").alias("last_seen"),
+            F.max_by("end_value", "cycle_number").alias("level"),
+            drain.alias("drain_per_hour"),
+        )
+        .withColumn("hours_left", F.when(spare <= 0, 0.0).when(rate > 0, spare / rate))
+    )

@@ -31,6 +31,14 @@ def stream_to_lake(spark: SparkSession, data_dir: str, output: str | None = None
     return Table(spark, f"{folder}/lake").read()
 
 
+def append_to_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The main job for readings that are already typed: append them all to the raw lake, and return the lake."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    settings = StreamSettings(f"{folder}/checkpoint")
+    await_all(ingest.append_to_lake(data.unordered_reading_stream, f"{folder}/lake", settings))
+    return Table(spark, f"{folder}/lake").read()
+
+
 def stream_to_catalog_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job with a named catalog table as its sink, so that SQL users can query the lake by name."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import time_literal
 from gaugewell.functions.values import is_finite
-from gaugewell.models import fault_classifier, forecast, multivariate, profiles, ranges, virtual_sensor
+from gaugewell.models import fault_classifier, forecast, multivariate, profiles, ranges, rule_baseline, virtual_sensor
 from gaugewell.models.fault_classifier import FaultClassifier
 from gaugewell.operators.aggregates import wide_windows
 from gaugewell.operators.copies import deduplicate
@@ -37,6 +37,12 @@ def classify_faults(spark: SparkSession, data_dir: str, output: str | None = Non
     return predictions
 
 
+def score_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed null, range and lateness rules against the labels, to see which faults they miss or invent."""
+    data = Dataset(spark, data_dir)
+    return rule_baseline.rule_confusion(data.readings, data.labels, data.specs)
+
+
 def forecast_next_minute(
     spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = TRAINING_END
 ) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Watching the ingestion: consumer lag, topic shape, lateness, clocks and job health."""
+"""Watching the ingestion: consumer lag, topic shape, lateness, producers and job health."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewell.jobs.reports import export_gauges, monitoring_gauges
-from gaugewell.operators import lateness, offsets
+from gaugewell.operators import lateness, offsets, producers
+from gaugewell.operators.messages import decode_messages
+from gaugewell.operators.validation import with_verdict
 from gaugewell.plans.workspace import LAKE_WRITER_GROUP, output_folder
 from gaugewell.sources.datasets import Dataset
 from gaugewell.streaming.health import health_summary, supervise
@@ -70,3 +72,25 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device's clock runs fast or slow enough to disturb event-time windows."""
     return lateness.device_clock_skew(Dataset(spark, data_dir).readings)
+
+
+def partition_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out of event-time order each partition's readings are, against the 30 seconds allowed."""
+    return lateness.partition_disorder(Dataset(spark, data_dir).readings)
+
+
+def redelivery_horizon_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many redeliveries deduplication would catch and miss for each candidate length of its memory."""
+    return lateness.redelivery_tradeoff(Dataset(spark, data_dir).readings)
+
+
+def firmware_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each writer schema and firmware has spread, day by day, and whether it sends worse readings."""
+    data = Dataset(spark, data_dir)
+    return producers.firmware_rollout(with_verdict(decode_messages(data.topic_messages), data.specs))
+
+
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rejected messages have in common, to decide which producers to fix first."""
+    data = Dataset(spark, data_dir)
+    return producers.dead_letter_causes(with_verdict(decode_messages(data.topic_messages), data.specs))

@@ -1,4 +1,4 @@
-"""Data-quality checks over the lake."""
+"""Data-quality checks over the lake and the topic."""
 
 from datetime import datetime
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gaugewell.functions.clock import time_literal
 from gaugewell.jobs import audit
 from gaugewell.jobs.reports import publish_quality_report
-from gaugewell.operators import quality
+from gaugewell.operators import producers, quality
+from gaugewell.operators.messages import decode_messages
 from gaugewell.plans.workspace import LAST_LAKE_COMMIT, output_folder
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.table import save_table
@@ -51,6 +52,16 @@ def check_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_gaps(Dataset(spark, data_dir).lake)
 
 
+def check_sampling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series keeps to one sample every two seconds while awake; finds losses too short to be gaps."""
+    return quality.check_sampling_rate(Dataset(spark, data_dir).lake)
+
+
+def check_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each device's messages carry its id as their key and stay in one partition of the topic."""
+    return producers.check_message_keys(decode_messages(Dataset(spark, data_dir).topic_messages))
+
+
 def check_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric names and units in use that the specification does not list."""
     data = Dataset(spark, data_dir)

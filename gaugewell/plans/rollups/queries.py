@@ -82,6 +82,11 @@ def battery_discharge_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.battery_discharge_cycles(Dataset(spark, data_dir).lake)
 
 
+def battery_runout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each device's battery has left before it is low, to plan recharging."""
+    return series.battery_runout(battery_discharge_cycles(spark, data_dir))
+
+
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and overall percentiles of each metric."""
     return sketches.value_percentiles(Dataset(spark, data_dir).lake)
