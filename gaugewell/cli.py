@@ -1,246 +1,23 @@
-"""Run sensor-telemetry jobs on Spark.
+"""Run sensor-telemetry jobs on Spark. Options can be read from a file, one per line, with @path."""
 
-A topic is a folder of Parquet files or kafka://host:port[,host:port]. A lake is a table written by these
-jobs, any other Parquet data, or catalog:NAME. Options can be read from a file with @path.
-"""
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
-import argparse
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugewell import schemas
-from gaugewell.jobs import backfill, maintenance, producer, recovery, reports
-from gaugewell.operators.faults import FaultModel
-from gaugewell.operators.messages import preview_messages
-from gaugewell.operators.quality import Thresholds
-from gaugewell.plans.registry import all_queries, writes_tables
+from gaugewell.commands import reports, streams, upkeep
 from gaugewell.session import build_session
-from gaugewell.sources.table import Table, days_between, ensure_table, save_table, scan_lake
-from gaugewell.sources.topics import FolderTopic, KafkaTopic, Topic
-from gaugewell.streaming import ingest
-from gaugewell.streaming.health import supervise
-from gaugewell.streaming.runtime import StreamSettings, await_all
-
-Arguments = argparse.Namespace
-
-_KAFKA, _CATALOG = "kafka://", "catalog:"
-_REPORT_ROWS = 1000
-
-
-def _topic(arguments: Arguments, location: str, name: str | None = None) -> Topic:
-    name = name or arguments.topic_name
-    if location.startswith(_KAFKA):
-        return KafkaTopic(location.removeprefix(_KAFKA), name, dict(arguments.kafka_option))
-    return FolderTopic(location, name, getattr(arguments, "files_per_batch", None))
-
-
-def _stream_settings(arguments: Arguments) -> StreamSettings:
-    return StreamSettings(arguments.checkpoint, not arguments.once, arguments.commit_seconds, arguments.state_partitions)
-
-
-def _specs(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return spark.read.schema(schemas.METRIC_SPEC).parquet(arguments.specs)
-
-
-def _lake_rows(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    location, first_day, last_day = arguments.lake, arguments.first_day, arguments.last_day
-    if location.startswith(_CATALOG):
-        rows = spark.table(location.removeprefix(_CATALOG))
-    elif Table(spark, location).exists():
-        return scan_lake(Table(spark, location), first_day, last_day)
-    else:
-        rows = spark.read.schema(schemas.RAW_READING).parquet(location)
-    return rows.where(F.col("day").between(first_day or F.col("day"), last_day or F.col("day")))
-
-
-def _ingest(spark: SparkSession, arguments: Arguments) -> None:
-    """Decode a topic and append every reading to the raw lake."""
-    messages = _topic(arguments, arguments.source).read_messages(spark)
-    aside = arguments.undecodable or f"{arguments.table.rstrip('/')}_undecodable"
-    await_all(ingest.start_ingest(messages, arguments.table, aside, _stream_settings(arguments), arguments.replay))
-
-
-def _ingest_catalog(spark: SparkSession, arguments: Arguments) -> None:
-    """Decode a topic and append every reading to a catalog table, such as an Iceberg table."""
-    messages, settings = _topic(arguments, arguments.source).read_messages(spark), _stream_settings(arguments)
-    options = {name: getattr(arguments, name) for name in ("provider", "location", "writers_per_day", "strict")}
-    await_all(ingest.start_catalog_ingest(messages, arguments.table, settings, **options))
-
-
-def _ingest_all(spark: SparkSession, arguments: Arguments) -> None:
-    """Feed the raw lake, minute aggregates and dead letters from a topic, restarting after failures."""
-    topic, specs = _topic(arguments, arguments.source), _specs(spark, arguments)
-    forward = arguments.dead_letters_to and _topic(arguments, arguments.dead_letters_to, schemas.DEAD_LETTER_TOPIC)
-    sinks, settings = ingest.Sinks.under(arguments.output, forward), _stream_settings(arguments)
-
-    def start() -> dict:
-        return ingest.start_all_sinks(topic, specs, sinks, settings)
-
-    supervise(spark, start, f"{arguments.output}/health", arguments.max_restarts)
-
-
-def _preview(spark: SparkSession, arguments: Arguments) -> None:
-    """Show a topic's first decoded readings."""
-    messages = _topic(arguments, arguments.source).read_retained(spark)
-    preview_messages(messages, arguments.count).show(arguments.count, truncate=False)
-
-
-def _publish_faulty(spark: SparkSession, arguments: Arguments) -> None:
-    """Publish a lake's good readings to a topic with faults added."""
-    model = FaultModel(**{name: getattr(arguments, name) for name in vars(FaultModel())})
-    rows, topic = _lake_rows(spark, arguments), _topic(arguments, arguments.target)
-    producer.publish_faulty_readings(rows, _specs(spark, arguments), topic, arguments.fault_log, model)
-
-
-def _quality_report(spark: SparkSession, arguments: Arguments) -> int:
-    """Check a lake and write JSON and HTML reports. Exits with 1 if any check fails."""
-    thresholds = Thresholds(**{name: getattr(arguments, name) for name in vars(Thresholds())})
-    rows, specs = _lake_rows(spark, arguments), _specs(spark, arguments)
-    result = reports.publish_quality_report(rows, specs, arguments.output, arguments.as_of, thresholds)
-    print("passed" if result.passed else "failed")
-    return 0 if result.passed else 1
-
-
-def _export_metrics(spark: SparkSession, arguments: Arguments) -> None:
-    """Write consumer lag and daily quality verdicts as a Prometheus text file."""
-    messages = _topic(arguments, arguments.source).read_retained(spark)
-    commits = spark.read.schema(schemas.OFFSET_COMMIT).parquet(arguments.commits)
-    rows, specs = _lake_rows(spark, arguments), _specs(spark, arguments)
-    reports.export_gauges(reports.monitoring_gauges(messages, commits, arguments.group, rows, specs), arguments.output)
-
-
-def _rebuild_aggregates(spark: SparkSession, arguments: Arguments) -> None:
-    """Recompute days of the one-minute aggregate table from a lake."""
-    backfill.rebuild_minute_aggregates(_lake_rows(spark, arguments), _specs(spark, arguments), arguments.table)
-
-
-def _replay_dead_letters(spark: SparkSession, arguments: Arguments) -> None:
-    """Repair dead letters and move those that now pass to the accepted readings."""
-    accepted = ensure_table(spark, arguments.accepted, schemas.ACCEPTED_READING)
-    retried = recovery.replay_dead_letters(Table(spark, arguments.dead_letters), accepted, _specs(spark, arguments))
-    retried.groupBy("reason", "outcome").count().show()
-
-
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite a lake table's small files into large ones and drop repeated rows."""
-    lake = Table(spark, arguments.table)
-    days = days_between(lake.snapshot(), arguments.first_day, arguments.last_day)
-    maintenance.compact(lake, days, arguments.target_bytes).orderBy("day").show(_REPORT_ROWS)
-
-
-def _purge_retired(spark: SparkSession, arguments: Arguments) -> None:
-    """Delete what devices sent after they were taken out of service."""
-    roster = spark.read.schema(schemas.ROSTER_ENTRY).parquet(arguments.roster)
-    maintenance.purge_retired_devices(Table(spark, arguments.table), roster).orderBy("day").show(_REPORT_ROWS)
-
-
-def _apply_retention(spark: SparkSession, arguments: Arguments) -> None:
-    """Replace a lake table's old rows by hourly summaries."""
-    summaries = ensure_table(spark, arguments.summaries, maintenance.HOURLY_SUMMARY, "day")
-    maintenance.apply_retention(Table(spark, arguments.table), summaries, _specs(spark, arguments), arguments.cutoff)
-
-
-def _expire_snapshots(spark: SparkSession, arguments: Arguments) -> None:
-    """Expire a table's old versions and write a table of its files, marking those that can be deleted."""
-    files = maintenance.expire_snapshots(Table(spark, arguments.table), arguments.keep_versions)
-    save_table(files, arguments.output).groupBy("status").agg(F.count("*").alias("files")).show()
-
-
-def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made query on a dataset folder and save its result as a table."""
-    query = all_queries()[arguments.name]
-    result = query(spark, arguments.data, **({"output": arguments.output} if writes_tables(query) else {}))
-    save_table(result, f"{arguments.output}/result").show()
-
-
-def _seconds(text: str) -> timedelta:
-    return timedelta(seconds=float(text))
-
-
-def _setting(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
-
-
-def _filled(text: str) -> str:
-    if not text.strip():
-        raise argparse.ArgumentTypeError("must not be empty")
-    return text
-
-
-def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    topic, stream, days = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    topic.add_argument("--topic-name", default=schemas.READINGS_TOPIC)
-    topic.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
-    stream.add_argument("--checkpoint", type=_filled, required=True)
-    stream.add_argument("--once", action="store_true", help="process what is available, then stop")
-    stream.add_argument("--commit-seconds", type=_seconds, default=schemas.COMMIT_INTERVAL)
-    stream.add_argument("--state-partitions", type=int)
-    stream.add_argument("--files-per-batch", type=int)
-    days.add_argument("--first-day", metavar="YYYY-MM-DD")
-    days.add_argument("--last-day", metavar="YYYY-MM-DD")
-    return {"topic": topic, "stream": stream, "days": days}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gaugewell", description=__doc__, fromfile_prefix_chars="@")
-    commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
-
-    def command(name: str, run: Callable, groups: str, required: str) -> argparse.ArgumentParser:
-        parents = [shared[group] for group in groups.split()]
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
-        for option in required.split():
-            added.add_argument(option, type=_filled, required=True)
-        added.set_defaults(run=run)
-        return added
-
-    plain = command("ingest", _ingest, "topic stream", "--source --table")
-    plain.add_argument("--undecodable", help="the table for undecodable messages; by default beside --table")
-    plain.add_argument("--replay", action="store_true", help="after losing the checkpoint: add only what is missing")
-
-    catalog = command("ingest-catalog", _ingest_catalog, "topic stream", "--source --table")
-    catalog.add_argument("--provider", default="parquet")
-    catalog.add_argument("--location")
-    catalog.add_argument("--writers-per-day", type=int)
-    catalog.add_argument("--strict", action="store_true", help="fail on an undecodable message")
-
-    full = command("ingest-all", _ingest_all, "topic stream", "--source --specs --output")
-    full.add_argument("--dead-letters-to", help="a topic that also gets the dead letters")
-    full.add_argument("--max-restarts", type=int, default=3)
-
-    command("preview", _preview, "topic", "--source").add_argument("--count", type=int, default=20)
-
-    publish = command("publish-faulty", _publish_faulty, "topic days", "--lake --specs --target --fault-log")
-    for name, default in vars(FaultModel()).items():
-        publish.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
-
-    report = command("quality-report", _quality_report, "days", "--lake --specs --output")
-    report.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="a time in UTC")
-    for name, default in vars(Thresholds()).items():
-        kind, unit = (_seconds, "SECONDS") if isinstance(default, timedelta) else (float, "SHARE")
-        report.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, metavar=unit)
-
-    command("export-metrics", _export_metrics, "topic days", "--source --commits --group --lake --specs --output")
-    command("rebuild-aggregates", _rebuild_aggregates, "days", "--lake --specs --table")
-    command("replay-dead-letters", _replay_dead_letters, "", "--dead-letters --accepted --specs")
-    command("purge-retired", _purge_retired, "", "--table --roster")
-
-    compact = command("compact", _compact, "days", "--table")
-    compact.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
-
-    retention = command("apply-retention", _apply_retention, "", "--table --summaries --specs")
-    retention.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="a time in UTC")
 
-    expire = command("expire-snapshots", _expire_snapshots, "", "--table --output")
-    expire.add_argument("--keep-versions", type=int, required=True)
 
-    command("query", _query, "", "--data --output").add_argument("name", choices=all_queries(), metavar="NAME")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("gaugewell", description=__doc__, fromfile_prefix_chars="@")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for group in (streams, reports, upkeep):
+        group.add_commands(subparsers)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return its exit status."""
     arguments = build_parser().parse_args(argv)
-    return arguments.run(SparkSession.getActiveSession() or build_session(), arguments) or 0
+    return arguments.run(spark or build_session(), arguments) or 0

@@ -15,7 +15,7 @@ from gaugewell.functions.values import MIN_SPAN, hundredths, is_finite, share_of
 from gaugewell.operators.aggregates import at_known_sites
 from gaugewell.operators.copies import deduplicate, distinct_in_slices
 from gaugewell.operators.group_sizes import by_group_size
-from gaugewell.operators.joins import lookup_join, salted_join
+from gaugewell.operators.joins import FEW_SALTS, lookup_join, salted_join
 from gaugewell.operators.medians import exact_medians
 from gaugewell.operators.ordering import (
     OWN,
@@ -251,7 +251,7 @@ def peer_deviation(
     )
     means = materialize(at_known_sites(hourly, roster))
     medians = exact_medians(means, peers, "device_avg").where(F.col("size") >= min_peers)
-    return salted_join(means, medians.drop("lower_median"), peers).select(
+    return salted_join(means, medians.drop("lower_median"), peers, salts=FEW_SALTS).select(
         "site",
         *SERIES,
         "hour_start",

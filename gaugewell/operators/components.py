@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.operators.joins import salted_join
+from gaugewell.operators.joins import FEW_SALTS, salted_join
 from gaugewell.sources.storage import materialize
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return salted_join(edges, least, ["node"])
+    return salted_join(edges, least, ["node"], salts=FEW_SALTS)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from gaugewell.sources.storage import Storage
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 16
+# For a table with nearly as many keys as there are rows, which would cost more to repeat than salting saves.
+FEW_SALTS = 4
 
 _ROW_OVERHEAD_BYTES = 32
 # Rows with distinct keys do not compress anywhere near this well.
@@ -36,15 +38,17 @@ def fits_broadcast(stored: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> boo
     return _has_tiny_files(stored, limit) or _measured_bytes(stored) <= limit
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that deals each key's rows out to ``SALTS`` tasks.
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
+    """An inner or left join that deals each key's rows out to ``salts`` tasks.
 
     The salt is a hash of the row, so a retried task deals the same way. Both sides are shuffled afresh,
     which also lets adaptive execution split any task that is still too large; it cannot when one side
     comes straight out of an aggregation on the join key.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1).cast("bigint"))))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint"))))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

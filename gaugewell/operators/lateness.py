@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import MINUTE, duration_text, seconds_between
 from gaugewell.functions.values import first_by
-from gaugewell.operators.joins import salted_join
+from gaugewell.operators.joins import FEW_SALTS, salted_join
 from gaugewell.operators.medians import exact_medians
 from gaugewell.operators.offsets import OFFSETS_PER_SLICE
 from gaugewell.operators.ordering import Order, with_running, with_time
@@ -55,6 +55,7 @@ def _at_risk(readings: DataFrame, columns: Sequence[str], delay: timedelta, widt
         rows.where(risky).select(*columns, "arrival_time", "window_end"),
         stream_times.where("needed").select("arrival_time", "stream_time"),
         ["arrival_time"],
+        salts=FEW_SALTS,
     )
 
 

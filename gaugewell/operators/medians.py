@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugewell.operators.joins import salted_join
+from gaugewell.operators.joins import FEW_SALTS, salted_join
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
@@ -23,10 +23,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: in
     )
     inside = F.when(F.col("_value") >= F.col("_bracket")[0], F.col("_value"))
     sliver = (
-        salted_join(values, brackets, keys)
+        salted_join(values.groupBy(*keys, "_value").count(), brackets, keys, salts=FEW_SALTS)
         .where(F.col("_value") <= F.col("_bracket")[1])
         .groupBy(*keys, "size", inside.alias("_value"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("_rank", F.sum("count").over(Window.partitionBy(keys).orderBy(F.asc_nulls_first("_value"))))
     )
     lower = F.min(F.when(2 * F.col("_rank") >= F.col("size"), F.col("_value")))

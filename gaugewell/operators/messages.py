@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.functions import avro
 from gaugewell.operators.joins import lookup_join
-from gaugewell.schemas import POSITION, READING_COLUMNS, TOPIC_PARTITION, WRITER_SCHEMAS, WriterSchemas
+from gaugewell.schemas import DELIVERY_ORDER, POSITION, READING_COLUMNS, TOPIC_PARTITION, WRITER_SCHEMAS, WriterSchemas
 from gaugewell.sources.storage import materialize
 
 _PREVIEW_LOOKAHEADS = (4, 500)
@@ -45,6 +45,11 @@ def decode_messages(
     return decoded.where(F.when(is_decoded(), True).otherwise(F.raise_error(complaint)))
 
 
+def delivered_readings(decoded: DataFrame) -> DataFrame:
+    """The rows of ``decode_messages`` that gave a reading, with their arrival time and position."""
+    return decoded.where(is_decoded()).select(*READING_COLUMNS, *DELIVERY_ORDER)
+
+
 def undecodable_messages(decoded: DataFrame) -> DataFrame:
     """The rows of ``decode_messages`` that gave no reading, with their position and bytes."""
     return decoded.where(~is_decoded()).select("topic", *POSITION, "status", "decode_error", "payload")

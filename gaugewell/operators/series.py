@@ -246,7 +246,8 @@ def smooth_series(
     which is a running sum. What earlier slices add is one number per slice that then simply decays.
     """
     order = Order(SERIES, slice_width=min(micros(restart_after), _HALVINGS_PER_SLICE * micros(half_life)))
-    alone = _smooth_slices(series_points(readings, order), order, half_life)
+    # The join would add this filter to one side only, and the two sides could then not share their shuffle.
+    alone = _smooth_slices(series_points(readings, order).where(F.col(SLICE).isNotNull()), order, half_life)
     smoothed = F.col("_alone") + F.col("_decay") * F.col("_carry")
     return alone.join(_carried_into_slices(alone, order, half_life, restart_after), [*SERIES, SLICE]).select(
         *SERIES, from_epoch_micros(TIME).alias("event_time"), "value", smoothed.alias("smoothed")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewell.operators import lateness
+from gaugewell.operators.messages import decode_messages
 from gaugewell.operators.sketches import frequent_keys
 from gaugewell.plans.workspace import output_folder
 from gaugewell.schemas import SERIES
 from gaugewell.sources.datasets import Dataset
+from gaugewell.sources.keyed import KeyedTable
 from gaugewell.sources.table import Table
 from gaugewell.streaming import alerts, upserts, windows
 from gaugewell.streaming.redeliveries import start_deduplication
@@ -64,41 +66,36 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, output: str | None
 def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The open and closed alerts for series that stayed out of range; single spikes raise none."""
     data, path, settings = _set_up(spark, data_dir, output)
-    query, table = alerts.start_range_alerts(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read()
+    await_all(alerts.start_range_alerts(data.reading_stream, data.specs, path, settings))
+    return KeyedTable(spark, path).read()
 
 
 def stream_join_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every excessive vibration with the same device's temperatures in the next 30 seconds."""
     data, path, settings = _set_up(spark, data_dir, output)
-    query, table = start_shock_temperatures(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read().drop("day")
+    await_all(start_shock_temperatures(data.reading_stream, data.specs, path, settings))
+    return KeyedTable(spark, path).read().drop("day")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rejected, null and late messages per minute of arrival."""
     data, path, settings = _set_up(spark, data_dir, output)
-    query, table = upserts.start_quality_windows(data.topic_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read()
+    await_all(upserts.start_quality_windows(decode_messages(data.topic_stream), data.specs, path, settings))
+    return KeyedTable(spark, path).read()
 
 
 def stream_corrected_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One-minute aggregates that count each reading once and include those up to two hours late."""
     data, path, settings = _set_up(spark, data_dir, output)
-    query, table = upserts.start_corrected_aggregates(data.reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read()
+    await_all(upserts.start_corrected_aggregates(data.reading_stream, data.specs, path, settings))
+    return KeyedTable(spark, path).read()
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current state of the fleet: each series' newest good reading."""
     data, path, settings = _set_up(spark, data_dir, output)
-    query, table = upserts.start_latest_readings(data.unordered_reading_stream, data.specs, path, settings)
-    await_all(query)
-    return table.read().select(*SERIES, "reading_id", "value", "unit", "timestamp", "arrival_time")
+    await_all(upserts.start_latest_readings(data.unordered_reading_stream, data.specs, path, settings))
+    return KeyedTable(spark, path).read().select(*SERIES, "reading_id", "value", "unit", "timestamp", "arrival_time")
 
 
 def heavy_hitter_devices(
@@ -107,6 +104,5 @@ def heavy_hitter_devices(
     """The devices that send at least ``min_share`` of the stream, counted to within a tenth of that share."""
     data, path, settings = _set_up(spark, data_dir, output)
     counters = round(10 / min_share)
-    query, summary = upserts.start_heavy_hitters(data.unordered_reading_stream, path, settings, capacity=counters)
-    await_all(query)
-    return frequent_keys(summary.read(), "device_id", min_share)
+    await_all(upserts.start_heavy_hitters(data.unordered_reading_stream, path, settings, capacity=counters))
+    return frequent_keys(Table(spark, path).read(), "device_id", min_share)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugewell.functions.values import last_by
 from gaugewell.sources.storage import cached
-from gaugewell.sources.table import Stamp, ensure_table, partition_values
+from gaugewell.sources.table import Stamp, Table, partition_values
 
 _REVISION = "_revision"
 
@@ -22,20 +24,22 @@ class KeyedTable:
     in the same partition, and there must be one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        fold_after: int = 20,
-    ):
-        self.table = ensure_table(spark, path, StructType([*schema, StructField(_REVISION, LongType())]), partition_by)
-        self.key = list(key)
-        self.columns = schema.names
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 20):
+        self.table = Table(spark, path)
         self._fold_after = fold_after
 
+    def create_if_absent(self, schema: StructType, key: Sequence[str], partition_by: str | None = None) -> Self:
+        self.table.create_if_absent(StructType([*schema, StructField(_REVISION, LongType())]), partition_by, key=key)
+        return self
+
+    @cached_property
+    def key(self) -> list[str]:
+        return self.table.snapshot().key
+
+    @cached_property
+    def columns(self) -> list[str]:
+        return [name for name in self.table.snapshot().schema.names if name != _REVISION]
+
     def _writes_per_partition(self) -> Counter:
         return Counter(self.table.snapshot().folders.values())
 

@@ -11,7 +11,7 @@ Nothing is changed in place, so readers are never disturbed and earlier versions
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -43,12 +43,16 @@ class Stamp(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. ``folders`` maps each data folder to its partition value."""
+    """One version of a table. ``folders`` maps each data folder to its partition value.
+
+    Only a ``KeyedTable`` has a ``key``.
+    """
 
     version: int
     columns: str
     partition_by: str | None
     file_format: str
+    key: list[str] = field(default_factory=list)
     folders: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     oldest_retained: int = 0
@@ -139,9 +143,11 @@ class Table:
     def exists(self) -> bool:
         return self._storage.exists(self._commit_file(0))
 
-    def create_if_absent(self, schema: StructType | str, partition_by: str | None, file_format: str) -> None:
+    def create_if_absent(
+        self, schema: StructType | str, partition_by: str | None, file_format: str = "parquet", key: Sequence[str] = ()
+    ) -> None:
         if not self.exists():
-            self._publish(Snapshot(0, StructType(_plain_fields(schema)).json(), partition_by, file_format))
+            self._publish(Snapshot(0, StructType(_plain_fields(schema)).json(), partition_by, file_format, list(key)))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or an earlier one that has not expired."""

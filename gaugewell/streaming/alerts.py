@@ -128,8 +128,8 @@ def start_range_alerts(
     settings: StreamSettings,
     streak: int = 3,
     disorder: timedelta = ALLOWED_DISORDER,
-) -> tuple[StreamingQuery, KeyedTable]:
-    """Keep a table of alerts: ``streak`` bad timestamps in a row open one, and as many good ones close it.
+) -> StreamingQuery:
+    """Keep a ``KeyedTable`` of alerts: ``streak`` bad timestamps in a row open one, and as many good ones close it.
 
     A timestamp is judged once it is over ``disorder`` old, when no reading for it can still come. Carried
     over are the timestamps still waiting, each series' last judged ones, and the open alerts.
@@ -137,7 +137,7 @@ def start_range_alerts(
     if streak < 2:
         raise ValueError("a streak needs at least two timestamps")
     spark = readings.sparkSession
-    alerts = KeyedTable(spark, path, StructType.fromDDL(RANGE_ALERT), [*SERIES, "opened_at"])
+    alerts = KeyedTable(spark, path).create_if_absent(StructType.fromDDL(RANGE_ALERT), [*SERIES, "opened_at"])
     state = state_table(spark, settings, f"{_SERIES}, {TIME} bigint, bad boolean, counted boolean, bad_count bigint")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
@@ -157,4 +157,4 @@ def start_range_alerts(
     new_marks = with_time(usable.where(has_known_metric()), "timestamp").select(
         *SERIES, TIME, (~F.col("in_range")).alias("bad"), F.lit(False).alias("counted")
     )
-    return checkpointed_write(new_marks, write_batch, [alerts.table, state], settings), alerts
+    return checkpointed_write(new_marks, write_batch, [alerts.table, state], settings)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.functions.clock import day_of, from_epoch_micros, micros
 from gaugewell.functions.values import is_finite
-from gaugewell.operators.joins import salted_join
+from gaugewell.operators.joins import FEW_SALTS, salted_join
 from gaugewell.operators.ordering import TIME, with_time, with_trailing_parts
 from gaugewell.operators.readings import arrived_within
 from gaugewell.operators.validation import with_metric_specs
@@ -39,7 +39,7 @@ def _match(rows: DataFrame, within: timedelta) -> DataFrame:
     figures = {"count": (F.sum, F.col("count")), "min": (F.min, F.col("min")), "max": (F.max, F.col("max"))}
     backwards = instants.withColumn("_backwards", -F.col(TIME))
     ahead = with_trailing_parts(backwards, ["device_id"], "_backwards", micros(within), figures).where("shaken")
-    return salted_join(rows.where(F.col("shock").isNotNull()), ahead, ["device_id", TIME]).select(
+    return salted_join(rows.where(F.col("shock").isNotNull()), ahead, ["device_id", TIME], salts=FEW_SALTS).select(
         "shock.*",
         "device_id",
         from_epoch_micros(TIME).alias("timestamp"),
@@ -58,8 +58,8 @@ def start_shock_temperatures(
     settings: StreamSettings,
     within: timedelta = timedelta(seconds=30),
     disorder: timedelta = ALLOWED_DISORDER,
-) -> tuple[StreamingQuery, KeyedTable]:
-    """Keep a row per vibration above its range, with the device's in-range temperatures ``within`` after it.
+) -> StreamingQuery:
+    """Keep a ``KeyedTable`` of excessive vibrations, each with the device's good temperatures ``within`` after it.
 
     A shock is visible at once and updated while matches can still arrive; Spark's outer stream join would
     hold it back until then, and would pair every shock of a busy device with every temperature. Rows are
@@ -68,7 +68,7 @@ def start_shock_temperatures(
     spark = readings.sparkSession
     relevant = _shocks_and_temperatures(readings.where(arrived_within(disorder)), specs)
     state = state_table(spark, settings, relevant.schema)
-    shocks = KeyedTable(spark, path, _match(state.read(), within).schema, POSITION, "day")
+    shocks = KeyedTable(spark, path).create_if_absent(_match(state.read(), within).schema, POSITION, "day")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         with cached(batch.unionByName(state.read())) as rows:
@@ -76,4 +76,4 @@ def start_shock_temperatures(
             shocks.upsert(_match(rows, within), stamp)
             save_state(state, rows.where(F.col(TIME) >= newest - micros(disorder + within)), stamp)
 
-    return checkpointed_write(relevant, write_batch, [shocks.table, state], settings), shocks
+    return checkpointed_write(relevant, write_batch, [shocks.table, state], settings)

@@ -1,6 +1,6 @@
 """Tables that a stream keeps current: each batch's changes are merged into the stored rows.
 
-Every ``start_`` function returns the query and the table, whose ``read`` gives the current rows.
+``KeyedTable(spark, path).read()`` gives the current rows, also while the stream runs and in other processes.
 """
 
 from datetime import timedelta
@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.functions.clock import MINUTE, window_start
 from gaugewell.operators.aggregates import WINDOW_KEY, combine_windows, minute_aggregates
-from gaugewell.operators.messages import decode_messages
 from gaugewell.operators.readings import arrival_delay, arrived_within, newest_per_series
 from gaugewell.operators.sketches import FREQUENT_KEYS, update_frequent_keys
 from gaugewell.operators.validation import (
@@ -24,37 +23,37 @@ from gaugewell.operators.validation import (
 )
 from gaugewell.schemas import ALLOWED_DISORDER, REDELIVERY_HORIZON, SERIES
 from gaugewell.sources.keyed import KeyedTable
-from gaugewell.sources.table import Stamp, Table, ensure_table
+from gaugewell.sources.table import Stamp, ensure_table
 from gaugewell.streaming.redeliveries import unseen_readings
 from gaugewell.streaming.runtime import StreamSettings, checkpointed_write, save_state
 
 
 def start_latest_readings(
     readings: DataFrame, specs: DataFrame, path: str, settings: StreamSettings, max_ahead: timedelta = ALLOWED_DISORDER
-) -> tuple[StreamingQuery, KeyedTable]:
+) -> StreamingQuery:
     """Keep each series' newest in-range reading.
 
     A reading stamped over ``max_ahead`` in the future is ignored, or it would block all honest ones after it.
     """
     usable = in_range_readings(readings.where(arrival_delay() >= F.lit(-max_ahead)), specs).select(readings.columns)
-    latest = KeyedTable(readings.sparkSession, path, usable.schema, SERIES)
+    latest = KeyedTable(readings.sparkSession, path).create_if_absent(usable.schema, SERIES)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         latest.merge(newest_per_series(batch), lambda stored, new: newest_per_series(stored.unionByName(new)), stamp)
 
-    return checkpointed_write(usable, write_batch, [latest.table], settings), latest
+    return checkpointed_write(usable, write_batch, [latest.table], settings)
 
 
 def start_corrected_aggregates(
     readings: DataFrame, specs: DataFrame, path: str, settings: StreamSettings, horizon: timedelta = REDELIVERY_HORIZON
-) -> tuple[StreamingQuery, KeyedTable]:
+) -> StreamingQuery:
     """Keep one-minute aggregates that are visible at once and corrected by readings up to ``horizon`` late.
 
     The stream's only state is the ids within the horizon. The windows themselves live in the table.
     """
     kept = accepted_readings(readings.where(arrived_within(horizon)).drop("unit"), specs)
     layout = minute_aggregates(kept, "timestamp").schema
-    windows = KeyedTable(readings.sparkSession, path, layout, WINDOW_KEY, "day")
+    windows = KeyedTable(readings.sparkSession, path).create_if_absent(layout, WINDOW_KEY, "day")
 
     def corrected(stored: DataFrame, added: DataFrame) -> DataFrame:
         return combine_windows(stored, added).drop("outcome")
@@ -62,7 +61,7 @@ def start_corrected_aggregates(
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         windows.merge(minute_aggregates(batch, "timestamp"), corrected, stamp)
 
-    return checkpointed_write(unseen_readings(kept, horizon), write_batch, [windows.table], settings, "update"), windows
+    return checkpointed_write(unseen_readings(kept, horizon), write_batch, [windows.table], settings, "update")
 
 
 def _quality_counts(judged: DataFrame, late_after: timedelta) -> DataFrame:
@@ -83,29 +82,30 @@ def _add_quality_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def start_quality_windows(
-    messages: DataFrame, specs: DataFrame, path: str, settings: StreamSettings, late_after: timedelta = ALLOWED_DISORDER
-) -> tuple[StreamingQuery, KeyedTable]:
-    """Keep counts of rejected, null and late messages per minute of arrival.
+    decoded: DataFrame, specs: DataFrame, path: str, settings: StreamSettings, late_after: timedelta = ALLOWED_DISORDER
+) -> StreamingQuery:
+    """Keep counts of rejected, null and late messages per minute of arrival, from ``decode_messages``.
 
     Counts are added to the stored ones, so there is no watermark and a lagging partition loses nothing.
     """
-    judged = with_verdict(decode_messages(messages), specs).select("arrival_time", "timestamp", "value", "reason")
+    judged = with_verdict(decoded, specs).select("arrival_time", "timestamp", "value", "reason")
     counts = _quality_counts(judged, late_after)
-    minutes = KeyedTable(messages.sparkSession, path, _add_quality_counts(counts, counts).schema, ["window_start"])
+    layout = _add_quality_counts(counts, counts).schema
+    minutes = KeyedTable(decoded.sparkSession, path).create_if_absent(layout, ["window_start"])
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         minutes.merge(_quality_counts(batch, late_after), _add_quality_counts, stamp)
 
-    return checkpointed_write(judged, write_batch, [minutes.table], settings), minutes
+    return checkpointed_write(judged, write_batch, [minutes.table], settings)
 
 
 def start_heavy_hitters(
     readings: DataFrame, path: str, settings: StreamSettings, key: str = "device_id", capacity: int = 1000
-) -> tuple[StreamingQuery, Table]:
-    """Keep a summary of at most ``capacity`` counters, from which ``frequent_keys`` names the busiest senders."""
+) -> StreamingQuery:
+    """Keep a one-row ``Table`` of at most ``capacity`` counters, in which ``frequent_keys`` finds the busy senders."""
     summary = ensure_table(readings.sparkSession, path, FREQUENT_KEYS)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         save_state(summary, update_frequent_keys(summary.read(), batch, key, capacity), stamp)
 
-    return checkpointed_write(readings.select(key), write_batch, [summary], settings), summary
+    return checkpointed_write(readings.select(key), write_batch, [summary], settings)

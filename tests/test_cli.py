@@ -5,8 +5,10 @@ import json
 import pytest
 
 from gaugewell.cli import main
+from gaugewell.schemas import WRITER_SCHEMAS
 from gaugewell.sources.table import Table
-from tests.builders import SPECS, at, message, payload_of, reading, write_dataset
+from tests.builders import SPECS, add_file, at, message, payload_of, reading, write_dataset
+from tests.compare import side_by_side
 
 INGEST = {"--source": "topic", "--table": "lake", "--checkpoint": "progress"}
 
@@ -31,22 +33,28 @@ def run(spark, tmp_path):
         "device_roster": [{"device_id": "d1", "retired_at": at(80)}],
     }
     write_dataset(tmp_path, tables)
-    shorthand = {"SOURCE": "--source=~/sensor_messages.parquet", "SPECS": "--specs=~/metric_specs.parquet"}
-    return lambda line: main([shorthand.get(word, word).replace("~", str(tmp_path)) for word in line.split()])
+    shorthand = {
+        "SOURCE": "--source=~/sensor_messages.parquet",
+        "SPECS": "--specs=~/metric_specs.parquet",
+        "ROSTER": "--roster=~/device_roster.parquet",
+        "COMMITS": "--commits=~/offset_commits.parquet",
+    }
+    return lambda line: main([shorthand.get(word, word).replace("~", str(tmp_path)) for word in line.split()], spark)
 
 
 def test_the_life_of_a_lake(spark, run, tmp_path):
-    lake, report = Table(spark, f"{tmp_path}/lake"), "quality-report --lake ~/lake SPECS --output ~ --as-of 2024-03-06T12:01:35"
+    lake = Table(spark, f"{tmp_path}/lake")
+    report = "quality-report --lake ~/lake SPECS --output ~ --as-of 2024-03-06T12:01:35"
     run("ingest SOURCE --table ~/lake --checkpoint ~/progress --once")
     assert lake.read().count() == 12
     assert run(report) == 1 and run(f"{report} --duplicate-rate 0.1") == 0
     run("compact --table ~/lake --first-day 2024-03-06")
     assert run(report) == 0 and json.loads((tmp_path / "report.json").read_text())["passed"]
-    run("export-metrics SOURCE --commits ~/offset_commits.parquet --group g --lake ~/lake SPECS --output ~/metrics.prom")
+    run("export-metrics SOURCE COMMITS --group g --lake ~/lake SPECS --output ~/metrics.prom")
     assert 'sensor_consumer_lag{partition="0"} 12' in (tmp_path / "metrics.prom").read_text()
     run("rebuild-aggregates --lake ~/lake SPECS --table ~/minutes")
     assert Table(spark, f"{tmp_path}/minutes").read().count() == 2
-    run("purge-retired --table ~/lake --roster ~/device_roster.parquet")
+    run("purge-retired --table ~/lake ROSTER")
     run("apply-retention --table ~/lake --summaries ~/hours SPECS --cutoff 2024-03-06T12:01")
     run("expire-snapshots --table ~/lake --keep-versions 1 --output ~/files")
     assert lake.read().count() == 2
@@ -61,7 +69,50 @@ def test_the_full_job_and_its_dead_letters(spark, run, tmp_path):
 
 def test_queries_feed_the_producer_and_the_preview(run, capsys):
     run("query stream_to_lake --data ~ --output ~/out")
-    run("publish-faulty --lake ~/out/result SPECS --target ~/drill --fault-log ~/log --null-rate 1 --spike-rate 0 --late-rate 0")
+    rates = "--null-rate 1 --spike-rate 0 --late-rate 0"
+    run(f"publish-faulty --lake ~/out/result SPECS --target ~/drill --fault-log ~/log {rates}")
     capsys.readouterr()
     run("preview --source ~/drill --count 3")
     assert capsys.readouterr().out.count("TEMPERATURE|NULL") == 3
+
+
+def test_writer_schemas_can_come_from_a_folder(spark, run, tmp_path):
+    (tmp_path / "schemas").mkdir()
+    with pytest.raises(FileNotFoundError, match="avsc"):
+        run("preview SOURCE --schemas ~/schemas")
+    (tmp_path / "schemas/417.avsc").write_text(json.dumps(WRITER_SCHEMAS[1]))
+    add_file(tmp_path, "sensor_messages", [message(payload_of(reading(device_id="registered"), 417), 99)])
+    run("ingest SOURCE --schemas ~/schemas --table ~/lake --checkpoint ~/progress --once")
+    assert [row.device_id for row in Table(spark, f"{tmp_path}/lake").read().collect()] == ["registered"]
+    assert {row.status for row in Table(spark, f"{tmp_path}/lake_undecodable").read().collect()} == {"unknown_schema"}
+
+
+def test_every_live_job_runs_from_a_topic(spark, run, tmp_path):
+    expected = {
+        "minute-aggregates": 1,
+        "sliding-stats": 1,
+        "device-sessions": 0,
+        "distinct-readings": 11,
+        "late-readings": 0,
+        "silence-alerts": 1,
+        "range-alerts": 0,
+        "shock-temperatures": 0,
+        "quality-windows": 2,
+        "corrected-aggregates": 2,
+        "latest-readings": 1,
+        "heavy-hitters": 1,
+    }
+
+    def rows_written(job: str) -> int:
+        run(f"watch {job} SOURCE SPECS ROSTER --table ~/{job} --checkpoint ~/{job}-progress --once")
+        return Table(spark, f"{tmp_path}/{job}").read().count()
+
+    assert {job: rows.result() for job, rows in side_by_side(rows_written, expected).items()} == expected
+    with pytest.raises(SystemExit, match="--specs"):
+        run("watch range-alerts SOURCE --table ~/unused --checkpoint ~/unused-progress")
+
+
+def test_a_catalog_table_can_be_filled_and_audited(spark, run, tmp_path):
+    run("ingest-catalog SOURCE --table audited_lake --location ~/lake --checkpoint ~/progress --once")
+    run("publish-audited --lake catalog:audited_lake SPECS --output ~/out --last-day 2024-03-06")
+    assert [Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("published", "quarantine")] == [10, 1]

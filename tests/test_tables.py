@@ -109,12 +109,12 @@ def test_keyed_table_keeps_the_newest_revision_and_folds_crowded_partitions(spar
     def revision(value: int, *keys: tuple):
         return rows_of(spark, *keys).withColumn("value", F.lit(value))
 
-    keyed = KeyedTable(spark, str(tmp_path), revision(0).schema, ["n"], "day", fold_after=3)
+    keyed = KeyedTable(spark, str(tmp_path), fold_after=3).create_if_absent(revision(0).schema, ["n"], "day")
     keyed.upsert(revision(9, (1, "a"), (2, "a"), (3, "b")))
     untouched = keyed.table.read(["b"]).inputFiles()
     for value in (8, 7, 6):
         keyed.upsert(revision(value, (1, "a")))
-        assert content(keyed.read()) == [(1, "a", value), (2, "a", 9), (3, "b", 9)]
+        assert content(KeyedTable(spark, str(tmp_path)).read()) == [(1, "a", value), (2, "a", 9), (3, "b", 9)]
         assert len(keyed.table.snapshot().folders_of(["a"])) < 3
     assert keyed.table.read(["b"]).inputFiles() == untouched
 
