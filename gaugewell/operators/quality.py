@@ -210,19 +210,21 @@ def _series_findings(judged: DataFrame, as_of: datetime, max_gap: timedelta) ->
 
     Copies and pauses are found inside each time slice first, and then the pauses between the slices.
     """
+    order, time, pause, faults = Order(SERIES, ties=["reading_id"]), F.col(TIME), F.col("pause"), _row_faults()
 
-    def collapse(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("reading_id", *SERIES, "event_time").agg(*_sums(*faults))
+    def one_row_per_time(rows: DataFrame) -> DataFrame:
+        readings = rows.groupBy("reading_id", *SERIES, "event_time").agg(*_sums(*faults))
+        times = readings.groupBy(*SERIES, "event_time").agg(*_sums(*faults), F.count("*").alias("readings"))
+        return times.withColumn("reading_id", F.col("event_time").cast("string"))
 
-    order, time, pause, faults = Order(SERIES, ties=["reading_id"]), F.col(TIME), F.col("pause"), _row_faults()
     counted = judged.withColumns(faults).select("reading_id", *SERIES, "event_time", *faults)
     slices = (
-        mark_copies(counted, order, collapse=collapse)
+        mark_copies(counted.withColumn("readings", F.lit(1)), order, collapse=one_row_per_time)
         .withColumn("pause", F.nullif(time - F.lag(time).over(order.in_slice()), F.lit(0)))
         .groupBy(*SERIES, SLICE)
         .agg(
             *_sums(*faults),
-            (F.sum("rows") - F.count_if(~F.col("is_copy"))).alias("surplus"),
+            F.sum(F.col("rows") - F.when(F.col("is_copy"), 0).otherwise(F.col("readings"))).alias("surplus"),
             F.count(pause).alias("pauses"),
             F.count_if(pause > micros(max_gap)).alias("gaps"),
             F.max(pause).alias("longest_pause"),

@@ -1,6 +1,7 @@
 WITH windows AS (
     SELECT device_id, time_bucket(INTERVAL 10 SECOND, event_time) AS window_start,
-           avg(value) FILTER (metric = 'TEMPERATURE') AS temperature, avg(value) FILTER (metric = 'HUMIDITY') AS humidity
+           avg(value) FILTER (metric = 'TEMPERATURE') AS temperature,
+           avg(value) FILTER (metric = 'HUMIDITY') AS humidity
     FROM good_readings GROUP BY ALL HAVING temperature IS NOT NULL
 ), lines AS (
     SELECT device_id, regr_intercept(humidity, temperature) AS a, regr_slope(humidity, temperature) AS b,

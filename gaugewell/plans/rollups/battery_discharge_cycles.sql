@@ -7,7 +7,8 @@ SELECT device_id, cycle_number, min(event_time) AS start_time, max(event_time) A
        last(value ORDER BY event_time, reading_id) AS end_value, count(*) AS reading_count,
        (start_value - end_value) / nullif((epoch_us(end_time) - epoch_us(start_time)) / 36e8, 0) AS drain_per_hour
 FROM (
-    SELECT *, 1 + count(*) FILTER (recharged) OVER (PARTITION BY device_id ORDER BY event_time, reading_id) AS cycle_number
+    SELECT *, 1 + count(*) FILTER (recharged) OVER (PARTITION BY device_id ORDER BY event_time, reading_id)
+               AS cycle_number
     FROM levels
 )
 GROUP BY device_id, cycle_number

@@ -3,7 +3,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
            row_number() OVER (PARTITION BY device_id, metric ORDER BY event_time, reading_id) AS n
     FROM good_readings
 ), walk AS (
-    SELECT device_id, metric, n, level AS kept_level, event_time AS kept_time, 'first' AS reason FROM numbered WHERE n = 1
+    SELECT device_id, metric, n, level AS kept_level, event_time AS kept_time, 'first' AS reason
+    FROM numbered WHERE n = 1
     UNION ALL
     SELECT device_id, metric, n, if(why IS NULL, kept_level, level), if(why IS NULL, kept_time, event_time), why
     FROM (

@@ -1,5 +1,6 @@
 WITH rejected AS (
-    SELECT r.*, CASE WHEN lo IS NULL THEN 'unknown_metric' WHEN value NOT BETWEEN lo AND hi THEN 'out_of_range' END AS reason,
+    SELECT r.*,
+           CASE WHEN lo IS NULL THEN 'unknown_metric' WHEN value NOT BETWEEN lo AND hi THEN 'out_of_range' END AS reason,
            translate(trim(r.metric, ' ' || chr(9)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS name,
            name = 'TEMPERATURE' AND r.unit = 'fahrenheit' AS converted
     FROM sensor_readings r LEFT JOIN metric_specs s ON s.metric = r.metric

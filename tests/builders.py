@@ -32,7 +32,7 @@ LAYOUTS = {
     "fault_labels": schemas.FAULT_LABEL,
 }
 
-_ARROW_TYPES = {"string": "string", "double": "double", "bigint": "int64", "binary": "binary", "timestamp_ntz": "timestamp[us]"}
+_ARROW_NAMES = {"bigint": "int64", "timestamp_ntz": "timestamp[us]"}
 _serial = count()
 
 
@@ -100,7 +100,7 @@ def payload_of(row: dict, schema_id: int = 1) -> bytes:
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one Parquet file to a table of the dataset in ``folder``."""
     columns = (column.split() for column in LAYOUTS[table].split(", "))
-    schema = pa.schema([(name, pa.type_for_alias(_ARROW_TYPES[kind])) for name, kind in columns])
+    schema = pa.schema([(name, pa.type_for_alias(_ARROW_NAMES.get(kind, kind))) for name, kind in columns])
     (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet" / f"part-{next(_serial):06}.parquet")
 
@@ -143,12 +143,13 @@ def _awkward_deliveries(rng: random.Random) -> list[dict]:
     rows = []
     for start in _BURSTS:
         for unit, device in enumerate(_DEVICES):
+            sender = {"device_id": device, "partition_id": unit % 3}
             outage = start + timedelta(seconds=100 + 6 * unit)
             for spec in SPECS[: 3 if device == "D1" else 4]:
                 for time, value in _awkward_series(rng, start, spec):
                     if not outage < time < outage + timedelta(seconds=12):
                         arrival = time + timedelta(seconds=rng.choice(_DELAYS))
-                        names = {"reading_id": f"{rng.getrandbits(64):016x}", "device_id": device, "partition_id": unit % 3}
+                        names = {"reading_id": f"{rng.getrandbits(64):016x}", **sender}
                         rows.append({**spec, **names, "value": value, "timestamp": time, "arrival_time": arrival})
     twinned = [row for row in rows if (row["device_id"], row["metric"]) == ("d1", "TEMPERATURE")]
     rows += [{**row, "device_id": "twin", "reading_id": f"twin-{row['reading_id']}"} for row in twinned]
@@ -162,14 +163,17 @@ def _awkward_deliveries(rng: random.Random) -> list[dict]:
     for row, oddity in zip(rng.sample(rows, 6 * len(oddities)), 6 * oddities):
         row.update(oddity)
     for row in rng.sample(rows, 200) + [rows[-1]] * 40:
-        rows.append({**row, "arrival_time": row["arrival_time"] + timedelta(seconds=rng.choice([0, 1, 30, 3600, 9000]))})
+        wait = timedelta(seconds=rng.choice([0, 1, 30, 3600, 9000]))
+        rows.append({**row, "arrival_time": row["arrival_time"] + wait})
     return rows
 
 
 def _corrupt(rng: random.Random, payload: bytes) -> bytes | None:
     cut = rng.randrange(len(payload))
-    damage = [None, b"", b'{"value": 1}', b"\x00\xff\xff\xff\xff" + payload[5:], payload[:5] + b"\x80" * 11, payload + b"tail"]
-    return rng.choice([rng.choice(damage), payload[:cut], payload[:5] + rng.randbytes(1) + payload[6:], payload[:8] + b"\xc0" + payload[9:]])
+    unknown_schema, endless_number = b"\x00\xff\xff\xff\xff" + payload[5:], payload[:5] + b"\x80" * 11
+    fixed_damage = rng.choice([None, b"", b'{"value": 1}', unknown_schema, endless_number, payload + b"tail"])
+    wrong_length, broken_text = payload[:5] + rng.randbytes(1) + payload[6:], payload[:8] + b"\xc0" + payload[9:]
+    return rng.choice([fixed_damage, payload[:cut], wrong_length, broken_text])
 
 
 def _awkward_commits(rng: random.Random, messages: list[dict]) -> list[dict]:
@@ -180,7 +184,11 @@ def _awkward_commits(rng: random.Random, messages: list[dict]) -> list[dict]:
             offset = source["msg_offset"] + rng.choice([1, 1, 1, 0, 9, -500, -(10**6)])
             time = source["arrival_time"] + timedelta(seconds=rng.choice([0, 30, 31, -5]))
             commits.append({**source, "consumer_group": group, "committed_offset": offset, "commit_time": time})
-    clashing = [{**commit, "committed_offset": commit["committed_offset"] + shift} for commit in commits[:9] for shift in (0, -3)]
+    clashing = [
+        {**commit, "committed_offset": commit["committed_offset"] + shift}
+        for commit in commits[:9]
+        for shift in (0, -3)
+    ]
     return [*commits, *clashing, {**commits[0], "partition_id": 77}, {**commits[1], "topic": "retired-topic"}]
 
 
@@ -190,7 +198,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     deliveries = sorted(_awkward_deliveries(rng), key=lambda row: row["arrival_time"])
     for position, row in enumerate(deliveries):
         row["msg_offset"] = 2**31 + 97 * (position ^ 3)
-    lake = [lake_row(row) for row in deliveries if row["arrival_time"] < at(40) for _ in range(rng.choice([1] * 30 + [0, 2]))]
+    landed = [row for row in deliveries if row["arrival_time"] < at(40)]
+    lake = [lake_row(row) for row in landed for _ in range(rng.choice([1] * 30 + [0, 2]))]
     lake += [lake_row(reading(value=None, timestamp=at(second, _BURSTS[0]))) for second in range(150)]
     readings = [dict(row) for row in deliveries if row["arrival_time"] > datetime(2024, 3, 6)]
     seen = set()
@@ -209,8 +218,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
                 "payload": _corrupt(rng, payload) if rng.random() < 0.05 else payload,
             }
         )
-    messages.append(message(payload_of(readings[-1]), 0, partition_id=9, msg_key=None, arrival_time=readings[-1]["arrival_time"]))
-    sites = dict.fromkeys(["shared", "d1", "D1", "twin", "gerät-𝟚"], "north") | {"": None, "mute": "east", "gone": "east"}
+    last = readings[-1]
+    messages.append(message(payload_of(last), 0, partition_id=9, msg_key=None, arrival_time=last["arrival_time"]))
+    sites = dict.fromkeys(["shared", "d1", "D1", "twin", "gerät-𝟚"], "north")
+    sites |= {"": None, "mute": "east", "gone": "east"}
     retired = {"d1": datetime(2024, 3, 5), "gone": datetime(2024, 1, 1)}
     verdicts = ["normal", "normal", "stuck", None]
     return {
@@ -219,6 +230,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "sensor_readings_raw": lake,
         "metric_specs": SPECS,
         "offset_commits": _awkward_commits(rng, messages),
-        "device_roster": [{"device_id": name, "site": site, "retired_at": retired.get(name)} for name, site in sites.items()],
+        "device_roster": [{"device_id": name, "site": sites[name], "retired_at": retired.get(name)} for name in sites],
         "fault_labels": [{**row, "fault": rng.choice(verdicts)} for row in rng.choices(deliveries, k=900)],
     }

@@ -26,7 +26,8 @@ def _ordered(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.field(index).type))
 
     def sort_key(row: tuple) -> list:
-        return [(0,) if row[index] is None else (1,) if row[index] != row[index] else (2, row[index]) for index in exact_first]
+        cells = (row[index] for index in exact_first)
+        return [(0,) if cell is None else (1,) if cell != cell else (2, cell) for cell in cells]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=sort_key)
 
@@ -40,7 +41,7 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"

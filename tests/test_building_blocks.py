@@ -39,7 +39,8 @@ def unsliced():
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return spark.createDataFrame(RNG.sample(ROWS, len(ROWS)), "key string, position bigint, serial bigint, value bigint")
+    shuffled = RNG.sample(ROWS, len(ROWS))
+    return spark.createDataFrame(shuffled, "key string, position bigint, serial bigint, value bigint")
 
 
 def test_previous_row_is_found_across_empty_slices(rows):
@@ -97,9 +98,11 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     rng = random.Random(5)
     groups = {size: [rng.lognormvariate(0, 3) for _ in range(size)] for size in (*range(1, 12), 100, 1001, 20_000)}
     groups |= {-1: [1.0] * 50 + [2.0] * 50, -2: [7.0] * 99 + [0.0]}
-    values = spark.createDataFrame([(key, value) for key, group in groups.items() for value in [*group, None]], "k int, v double")
-    found = {row.k: (row.size, row.lower_median, row.median) for row in exact_medians(values, ["k"], "v", accuracy).collect()}
-    assert found == {key: (len(group), statistics.median_low(group), statistics.median(group)) for key, group in groups.items()}
+    pairs = [(key, value) for key, group in groups.items() for value in [*group, None]]
+    medians = exact_medians(spark.createDataFrame(pairs, "k int, v double"), ["k"], "v", accuracy)
+    assert {row.k: (row.size, row.lower_median, row.median) for row in medians.collect()} == {
+        key: (len(group), statistics.median_low(group), statistics.median(group)) for key, group in groups.items()
+    }
 
 
 def test_components_of_long_chains_and_stars(spark):
@@ -117,10 +120,13 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, rows, how):
     assert_same_rows(salted, rows.join(names, "key", how))
 
 
-@pytest.mark.parametrize("moment", [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max])
+@pytest.mark.parametrize(
+    "moment", [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
+)
 def test_time_arithmetic_ignores_the_session_zone(spark, moment):
     time = clock.time_literal(moment)
-    row = spark.range(1).select(clock.epoch_micros(time), clock.from_instant(clock.to_instant(time)), clock.day_of(time))
+    there_and_back = clock.from_instant(clock.to_instant(time))
+    row = spark.range(1).select(clock.epoch_micros(time), there_and_back, clock.day_of(time))
     assert tuple(row.first()) == (clock.micros(moment - datetime(1970, 1, 1)), moment, moment.date().isoformat())
 
 

@@ -96,11 +96,14 @@ def test_expiry_removes_only_unreferenced_files_of_its_own(spark, lake):
 
 
 def test_rebuild_and_merge_touch_only_their_days(spark, specs, tmp_path):
-    table = backfill.rebuild_minute_aggregates(lake_frame(spark, [reading(-DAY), reading(0), reading(DAY)]), specs, str(tmp_path))
+    three_days = lake_frame(spark, [reading(-DAY), reading(0), reading(DAY)])
+    table = backfill.rebuild_minute_aggregates(three_days, specs, str(tmp_path))
     untouched = table.read(["2024-03-05"]).inputFiles()
-    backfill.rebuild_minute_aggregates(lake_frame(spark, [reading(60, 20.0), reading(120)]), specs, table.path, ["2024-03-07"])
+    corrected = lake_frame(spark, [reading(60, 20.0), reading(120)])
+    backfill.rebuild_minute_aggregates(corrected, specs, table.path, ["2024-03-07"])
+    late = readings_frame(spark, [reading(61, 30.0), reading(180)])
     for _ in range(2):
-        backfill.merge_late_readings(table, readings_frame(spark, [reading(61, 30.0), reading(180)]), specs, Stamp("late", 0))
+        backfill.merge_late_readings(table, late, specs, Stamp("late", 0))
     windows = table.read().orderBy("window_start").select("reading_count", "avg_value", "outcome").collect()
     assert list(map(tuple, windows)) == [(1, 20.0, None), (2, 25.0, "updated"), (1, 20.0, None), (1, 20.0, "inserted")]
     assert table.read(["2024-03-05"]).inputFiles() == untouched
@@ -109,7 +112,8 @@ def test_rebuild_and_merge_touch_only_their_days(spark, specs, tmp_path):
 def test_audit_accounts_for_every_row_and_withdraws_a_day_that_fails_later(spark, specs, awkward, tmp_path):
     rows, tables = Dataset(spark, awkward).lake, audit.AuditedTables.under(spark, str(tmp_path))
     audit.publish_audited_days(rows, specs, tables)
-    assert_same_rows(tables.quarantine.read().drop("reason"), rows.join(tables.published.read(), "reading_id", "left_anti"))
+    unpublished = rows.join(tables.published.read(), "reading_id", "left_anti")
+    assert_same_rows(tables.quarantine.read().drop("reason"), unpublished)
     assert {row.passed for row in tables.audits.read().collect()} == {True, False}
     audit.publish_audited_days(rows, specs, tables, max_null_rate=-1)
     assert tables.published.read().isEmpty() and tables.quarantine.read().count() == rows.count()
@@ -134,10 +138,12 @@ def test_gauge_export_replaces_the_earlier_file(spark, tmp_path):
 
 def test_the_fault_log_explains_the_published_messages(spark, specs, tmp_path):
     topic, model = FolderTopic(f"{tmp_path}/topic", "drill"), FaultModel(7, 0.1, 0.2, 0.0, 0.3)
-    producer.publish_faulty_readings(lake_frame(spark, [reading(n) for n in range(200)]), specs, topic, f"{tmp_path}/log", model)
+    rows = lake_frame(spark, [reading(n) for n in range(200)])
+    producer.publish_faulty_readings(rows, specs, topic, f"{tmp_path}/log", model)
     received = decode_messages(topic.read_retained(spark)).groupBy("reading_id", "value").count().collect()
     observed = {(row.reading_id, "duplicate") for row in received if row["count"] == 2}
-    observed |= {(row.reading_id, "out_of_range_spike" if row.value else "null_value") for row in received if row.value != 20}
+    changed = [row for row in received if row.value != 20]
+    observed |= {(row.reading_id, "out_of_range_spike" if row.value else "null_value") for row in changed}
     assert len(received) == 200
     assert observed == {(row.reading_id, row.fault) for row in Table(spark, f"{tmp_path}/log").read().collect()}
 
@@ -165,7 +171,8 @@ def test_dead_letters_are_recovered_once(spark, specs, tmp_path):
         recovery.replay_dead_letters(dead_letters, accepted, specs)
     for _ in range(2):
         retried = recovery.replay_dead_letters(dead_letters, accepted, specs)
-    assert [(row.metric, row.value, row.unit) for row in accepted.read().collect()] == [("TEMPERATURE", 20.0, "celsius")] * 3
+    stored = [(row.metric, row.value, row.unit) for row in accepted.read().collect()]
+    assert stored == [("TEMPERATURE", 20.0, "celsius")] * 3
     assert [row.value for row in dead_letters.read().collect()] == [row.value for row in retried.collect()] == [99.0]
 
 

@@ -26,14 +26,26 @@ SERIES = ["device_id", "metric"]
 @pytest.fixture(scope="module")
 def fitted(spark, data_root, tmp_path_factory):
     output = tmp_path_factory.mktemp("models")
-    names = ["classify_faults", "forecast_next_minute", "learn_normal_ranges", "multivariate_anomaly_scores", "cluster_devices"]
-    runs = side_by_side(lambda name: getattr(learning, name)(spark, f"{data_root}/sf0.1", f"{output}/{name}").toPandas(), names)
+    names = [
+        "classify_faults",
+        "forecast_next_minute",
+        "learn_normal_ranges",
+        "multivariate_anomaly_scores",
+        "cluster_devices",
+    ]
+
+    def fit(name: str) -> pd.DataFrame:
+        return getattr(learning, name)(spark, f"{data_root}/sf0.1", f"{output}/{name}").toPandas()
+
+    runs = side_by_side(fit, names)
     return lambda name: (runs[name].result(), f"{output}/{name}")
 
 
 @pytest.fixture(scope="module")
 def finite(data_root) -> pd.DataFrame:
-    statement = "SELECT DISTINCT r.*, lo, hi FROM sensor_readings_raw r JOIN metric_specs USING (metric) WHERE isfinite(value)"
+    statement = """
+        SELECT DISTINCT r.*, lo, hi FROM sensor_readings_raw r JOIN metric_specs USING (metric) WHERE isfinite(value)
+    """
     rows = run_sql(f"{data_root}/sf0.1", statement).to_pandas()
     return rows.assign(good=rows.value.between(rows.lo, rows.hi), window_start=rows.event_time.dt.floor("min"))
 
@@ -45,14 +57,16 @@ def test_classifier_names_held_out_faults(spark, fitted):
     recall = correct.groupby(judged.known_fault).mean()
     assert predictions.reading_id.is_unique and predictions.predicted_fault.notna().all()
     assert correct.mean() >= 0.95 and recall.min() >= 0.8
-    assert {row.verdict: row.recall for row in Table(spark, f"{folder}/scores").read().collect()} == pytest.approx(dict(recall))
+    reported = Table(spark, f"{folder}/scores").read().collect()
+    assert {row.verdict: row.recall for row in reported} == pytest.approx(dict(recall))
 
 
 def test_held_out_labels_do_not_influence_predictions(spark, data_root, specs):
     data = Dataset(spark, f"{data_root}/sf0.01")
     features = materialize(fault_features(data.readings, specs))
     falsified = F.when(F.col("reading_id").rlike("[0-3]$"), "invented").otherwise(F.col("fault"))
-    models = [FaultClassifier.fit(with_known_faults(features, labels)) for labels in (data.labels, data.labels.withColumn("fault", falsified).repartition(3))]
+    label_sets = [data.labels, data.labels.withColumn("fault", falsified).repartition(3)]
+    models = [FaultClassifier.fit(with_known_faults(features, labels)) for labels in label_sets]
     assert_same_rows(*(model.predict(features) for model in models))
 
 
@@ -65,13 +79,15 @@ def test_forecast_beats_repeating_the_last_minute(fitted, finite):
     assert len(both) == len(expected) == len(forecasts)
     assert np.allclose(both[["actual", "previous_avg"]], both[["value_x", "value_y"]])
     assert both.forecast.between(both.lo, both.hi).all()
-    forecast_error, repeat_error = (((both[name] - both.actual).abs() / (both.hi - both.lo)).mean() for name in ("forecast", "previous_avg"))
+    errors = both[["forecast", "previous_avg"]].sub(both.actual, axis=0).abs().div(both.hi - both.lo, axis=0)
+    forecast_error, repeat_error = errors.mean()
     assert forecast_error <= 0.9 * repeat_error
 
 
 def test_forecast_features_see_nothing_of_the_minute_itself(spark, specs):
     def features(last_value: float) -> list:
-        rows = lake_frame(spark, [reading(-70, 18.0), reading(-50, 19.0), reading(-0.001, 21.0), reading(0, last_value)])
+        earlier = [reading(-70, 18.0), reading(-50, 19.0), reading(-0.001, 21.0)]
+        rows = lake_frame(spark, [*earlier, reading(0, last_value)])
         return minute_examples(good_readings(rows, specs)).orderBy("window_start").select("features").collect()
 
     assert features(16.0) == features(29.0)

@@ -38,14 +38,17 @@ def test_one_null_in_twenty_passes_and_two_fail(spark):
     assert column(quality.check_null_rate(lake_frame(spark, rows)), "passed", "device_id") == [True, False]
 
 
-@pytest.mark.parametrize(("copies", "expected"), [(0, (0, 0, None, False)), (1, (1, 0, 0.0, True)), (4, (4, 3, 0.75, False))])
+@pytest.mark.parametrize(
+    ("copies", "expected"), [(0, (0, 0, None, False)), (1, (1, 0, 0.0, True)), (4, (4, 3, 0.75, False))]
+)
 def test_duplicate_verdict(spark, copies, expected):
     rows = lake_frame(spark, [reading()] * copies)
     assert tuple(quality.duplicate_verdict(rows, quality.check_duplicate_keys(rows)).first()) == expected
 
 
 def test_a_carried_value_is_not_carried_further(spark, specs):
-    filled = series.fill_missing_values(lake_frame(spark, [reading(-5, 21.0), reading(5, None), reading(6, 99.0)]), specs)
+    rows = lake_frame(spark, [reading(-5, 21.0), reading(5, None), reading(6, 99.0)])
+    filled = series.fill_missing_values(rows, specs)
     assert column(filled, "clean_value") == [21.0, 21.0, None]
 
 
@@ -69,7 +72,10 @@ def test_faults_follow_the_seed_and_rates_but_not_the_partitioning(spark, specs)
 
 @pytest.mark.parametrize(
     ("operator", "query"),
-    [(series.deadband_compress, rollups.deadband_compress), (anomalies.cusum_level_shifts, anomaly_queries.cusum_level_shifts)],
+    [
+        (series.deadband_compress, rollups.deadband_compress),
+        (anomalies.cusum_level_shifts, anomaly_queries.cusum_level_shifts),
+    ],
 )
 def test_walks_do_not_depend_on_how_finely_a_series_is_split(spark, awkward, specs, operator, query):
     result = operator(validation.good_readings(Dataset(spark, awkward).lake, specs), splitting=Splitting(0, 60))
@@ -125,7 +131,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_root):
 
 def test_frequent_keys_stay_within_their_bounds_in_a_small_summary(spark):
     rng, capacity = random.Random(4), 20
-    keys = ["early"] * 450 + [rng.choice(["steady", *(f"rare{rng.randrange(60)}" for _ in range(6))]) for _ in range(3550)]
+    keys = ["early"] * 450
+    keys += [rng.choice(["steady", *(f"rare{rng.randrange(60)}" for _ in range(6))]) for _ in range(3550)]
     summary = small_frame(spark, [], sketches.FREQUENT_KEYS)
     for start in range(0, len(keys), 800):
         batch = spark.createDataFrame([(key,) for key in keys[start : start + 800]], "key string")

@@ -82,7 +82,8 @@ def test_published_readings_can_be_ingested_and_need_their_checkpoint(spark, dat
     with pytest.raises(LostProgress):
         start_publishing(data.reading_stream, topic, StreamSettings(f"{tmp_path}/fresh"))
     lake = f"{tmp_path}/lake"
-    await_all(ingest.start_ingest(topic.read_messages(spark), lake, f"{lake}_aside", StreamSettings(f"{lake}_progress")))
+    progress = StreamSettings(f"{lake}_progress")
+    await_all(ingest.start_ingest(topic.read_messages(spark), lake, f"{lake}_aside", progress))
     assert_same_rows(Table(spark, lake).read(), raw_readings(data.readings))
 
 
@@ -164,14 +165,16 @@ def test_a_job_that_fails_between_its_sinks_is_restarted_and_repeats_nothing(spa
     landing = health_summary(log).where("branch = 'landing'").first()
     assert (landing.attempts, landing.failures, landing.input_rows) == (2, 1, 2)
     assert "made-up outage" in log.where("error IS NOT NULL").first().error
-    assert {(row.sink, row.row_count) for row in ingest.sink_totals(spark, sinks).collect()} == {("raw", 1), ("dead_letters", 1)}
+    totals = ingest.sink_totals(spark, sinks).collect()
+    assert {(row.sink, row.row_count) for row in totals} == {("raw", 1), ("dead_letters", 1)}
     (letter,) = (json.loads(row.payload) for row in sinks.dead_letter_topic.read_retained(spark).collect())
     assert (letter["reason"], letter["msg_offset"], base64.b64decode(letter["payload"])) == ("malformed", 1, JUNK)
 
 
 def test_supervision_gives_up_on_a_job_that_keeps_failing(spark, data, settings, tmp_path):
     def start():
-        return {"strict": ingest.start_catalog_ingest(data.topic_stream, "strict_lake", settings, location=f"{tmp_path}/lake", strict=True)}
+        options = {"location": f"{tmp_path}/lake", "strict": True}
+        return {"strict": ingest.start_catalog_ingest(data.topic_stream, "strict_lake", settings, **options)}
 
     with pytest.raises(StreamingQueryException, match="partition 0 offset 1"):
         supervise(spark, start, f"{tmp_path}/health", max_restarts=1, backoff=timedelta(0))
@@ -185,15 +188,20 @@ def test_a_catalog_table_needs_its_checkpoint(data, settings, tmp_path):
 
 
 def test_kafka_records_get_the_message_columns(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
     records = spark.createDataFrame([(b"d1", JUNK, "sensor-readings", 0, 0, NOON.replace(tzinfo=UTC), 1)], layout)
     assert_same_rows(from_kafka_columns(records), messages_frame(spark, [JUNK]))
     options = KafkaTopic("broker:9092", options={"minPartitions": "64"}).source_options(8)
-    assert (options["subscribe"], options["startingOffsets"], options["minPartitions"]) == ("sensor-readings", "earliest", "64")
+    assert options.items() >= {"subscribe": "sensor-readings", "startingOffsets": "earliest"}.items()
+    assert options["minPartitions"] == "64"
 
 
 def test_iceberg_settings_and_table_statement(spark):
-    settings = catalog.iceberg_catalog_settings("lake", "jdbc:postgresql://db/catalog", "s3://warehouse", {"jdbc.user": "etl"})
+    # The endpoints and the user name are made up.
+    uri, warehouse = "jdbc:postgresql://db/catalog", "s3://warehouse"
+    settings = catalog.iceberg_catalog_settings("lake", uri, warehouse, {"jdbc.user": "etl"})
     assert settings["spark.sql.catalog.lake.jdbc.user"] == "etl"
     statement = catalog.raw_table_ddl("lake.default.raw", "iceberg")
     table = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).tableSpec()

@@ -85,12 +85,14 @@ def test_commit_files_stay_small_and_a_new_handle_pieces_them_together(spark, ta
 
 
 def test_a_scan_lists_only_the_chosen_days(table):
-    assert [path.split("/")[-2] for path in scan_lake(table, "2024-03-02", "2024-03-04").inputFiles()] == ["day=2024-03-02"]
+    files = scan_lake(table, "2024-03-02", "2024-03-04").inputFiles()
+    assert [path.split("/")[-2] for path in files] == ["day=2024-03-02"]
     assert scan_lake(table, "2025-01-01").collect() == []
 
 
 def test_new_columns_leave_old_files_alone_and_unknown_ones_are_refused(spark, table):
-    old_files, wider = set(table.read().inputFiles()), rows_of(spark, (3, "2024-03-01")).withColumn("note", F.lit("new"))
+    old_files = set(table.read().inputFiles())
+    wider = rows_of(spark, (3, "2024-03-01")).withColumn("note", F.lit("new"))
     with pytest.raises(ValueError, match="note"):
         table.append(wider)
     table.add_columns("note string")
