@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell import schemas
+from gaugewell.sources.storage import small_frame
 from gaugewell.sources.table import Table, scan_lake
 from gaugewell.sources.topics import FolderTopic, KafkaTopic, Topic, load_writer_schemas
 from gaugewell.streaming.runtime import StreamSettings
@@ -19,7 +20,6 @@ Command = Callable[[SparkSession, Namespace], int | None]
 TOPIC_HELP = "a folder of Parquet messages, or kafka://host:port[,host:port]"
 LAKE_HELP = "a lake table written by these jobs, any other Parquet data, or catalog:NAME"
 TABLE_HELP = "the folder of a table written by these jobs"
-SPECS_HELP = "Parquet data with each metric's unit, lo and hi"
 ROSTER_HELP = "Parquet data with each device's site and retirement time"
 
 _KAFKA, _CATALOG = "kafka://", "catalog:"
@@ -52,8 +52,9 @@ def add_command(subparsers, name: str, run: Command, **required: str) -> Argumen
 def add_field_options(parser: ArgumentParser, settings: type) -> None:
     """One option for each field of a dataclass; durations are given in seconds."""
     for field in fields(settings):
-        kind = _seconds if field.type is timedelta else field.type
-        parser.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default, help="%(default)s")
+        kind, unit = (_seconds, "SECONDS") if field.type is timedelta else (field.type, "NUMBER")
+        option = f"--{field.name.replace('_', '-')}"
+        parser.add_argument(option, type=kind, default=field.default, metavar=unit, help="default: %(default)s")
 
 
 def from_field_options(arguments: Namespace, settings: type):
@@ -119,10 +120,17 @@ def lake_rows(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _read_option(spark: SparkSession, arguments: Namespace, option: str, schema: str) -> DataFrame:
     if not (path := getattr(arguments, option)):
         raise SystemExit(f"this job needs --{option}")
-    return spark.read.schema(schema).parquet(path)
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+
+
+def add_specs_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--specs", help="Parquet data with each metric's unit, lo and hi; by default the standard four")
 
 
 def specs(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    if not arguments.specs:
+        return small_frame(spark, schemas.STANDARD_SPECS, schemas.METRIC_SPEC)
     return _read_option(spark, arguments, "specs", schemas.METRIC_SPEC)
 
 

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from gaugewell.commands import options
-from gaugewell.commands.options import LAKE_HELP, SPECS_HELP, TOPIC_HELP, add_command
-from gaugewell.jobs.reports import export_gauges, monitoring_gauges, publish_quality_report
+from gaugewell.commands.options import LAKE_HELP, TOPIC_HELP, add_command
+from gaugewell.jobs.reports import export_gauges, health_gauges, monitoring_gauges, publish_quality_report
 from gaugewell.operators.quality import Thresholds
 from gaugewell.plans.registry import all_queries, writes_tables
-from gaugewell.sources.table import save_table
+from gaugewell.sources.table import Table, save_table
+from gaugewell.streaming.health import health_summary
 
 
 def _quality_report(spark: SparkSession, arguments: Namespace) -> int:
@@ -23,7 +24,7 @@ def _quality_report(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def _export_metrics(spark: SparkSession, arguments: Namespace) -> None:
-    """Write consumer lag and daily quality verdicts as a Prometheus text file."""
+    """Write consumer lag, daily quality verdicts and job health as a Prometheus text file."""
     gauges = monitoring_gauges(
         options.topic(arguments, arguments.source).read_retained(spark),
         options.commits(spark, arguments),
@@ -31,6 +32,8 @@ def _export_metrics(spark: SparkSession, arguments: Namespace) -> None:
         options.lake_rows(spark, arguments),
         options.specs(spark, arguments),
     )
+    if arguments.health:
+        gauges = gauges.union(health_gauges(health_summary(Table(spark, arguments.health).read())))
     export_gauges(gauges, arguments.output)
 
 
@@ -42,11 +45,10 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def add_commands(subparsers) -> None:
-    parser = add_command(
-        subparsers, "quality-report", _quality_report, lake=LAKE_HELP, specs=SPECS_HELP, output="the reports' folder"
-    )
+    parser = add_command(subparsers, "quality-report", _quality_report, lake=LAKE_HELP, output="the reports' folder")
     parser.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="a time in UTC")
     options.add_day_options(parser)
+    options.add_specs_option(parser)
     options.add_field_options(parser, Thresholds)
 
     parser = add_command(
@@ -54,13 +56,14 @@ def add_commands(subparsers) -> None:
         "export-metrics",
         _export_metrics,
         source=TOPIC_HELP,
-        commits="Parquet data with the consumer groups' committed offsets",
+        commits="committed offsets: the --commits table of an ingest command, or other Parquet data",
         group="the consumer group whose lag is exported",
         lake=LAKE_HELP,
-        specs=SPECS_HELP,
         output="the text file to write",
     )
+    parser.add_argument("--health", help="the health table of ingest-all, whose figures are then exported too")
     options.add_topic_options(parser)
+    options.add_specs_option(parser)
     options.add_day_options(parser)
 
     parser = add_command(subparsers, "query", _query, data="the dataset's folder", output="the folder for its tables")

@@ -1,23 +1,24 @@
 """Commands that read or write topics."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from gaugewell.commands import options
-from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, SPECS_HELP, TABLE_HELP, TOPIC_HELP, add_command
+from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, TABLE_HELP, TOPIC_HELP, add_command
 from gaugewell.jobs.producer import publish_faulty_readings
 from gaugewell.operators.faults import FaultModel
 from gaugewell.operators.lateness import late_readings
 from gaugewell.operators.messages import decode_messages, delivered_readings, preview_messages
-from gaugewell.schemas import DEAD_LETTER_TOPIC
+from gaugewell.schemas import DEAD_LETTER_TOPIC, LAKE_WRITER_GROUP
 from gaugewell.streaming import alerts, ingest, upserts, windows
 from gaugewell.streaming.health import supervise
 from gaugewell.streaming.redeliveries import start_deduplication
 from gaugewell.streaming.runtime import append_stream, await_all
 from gaugewell.streaming.shocks import start_shock_temperatures
+from gaugewell.streaming.side_outputs import OffsetLog
 
 # The jobs that ``watch`` can run: how each is started, and the inputs that it takes before its table and settings.
 _LIVE_JOBS = {
@@ -36,14 +37,30 @@ _LIVE_JOBS = {
 }
 
 
+def _add_offset_log_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--commits", help="a table for the job's positions, from which export-metrics takes its lag")
+    parser.add_argument("--group", default=LAKE_WRITER_GROUP, help="the name under which positions are recorded")
+
+
+def _offset_log(spark: SparkSession, arguments: Namespace) -> OffsetLog | None:
+    return OffsetLog(spark, arguments.commits, arguments.group) if arguments.commits else None
+
+
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Decode a topic and append every reading to the raw lake."""
     messages = options.topic(arguments, arguments.source).read_messages(spark, in_portions=not arguments.replay)
     aside = arguments.undecodable or f"{arguments.table.rstrip('/')}_undecodable"
-    settings, writer_schemas = options.stream_settings(arguments), options.writer_schemas(spark, arguments)
-    if arguments.replay:
-        settings = replace(settings, live=False)
-    await_all(ingest.start_ingest(messages, arguments.table, aside, settings, arguments.replay, writer_schemas))
+    settings = options.stream_settings(arguments)
+    query = ingest.start_ingest(
+        messages,
+        arguments.table,
+        aside,
+        replace(settings, live=False) if arguments.replay else settings,
+        replaying=arguments.replay,
+        writer_schemas=options.writer_schemas(spark, arguments),
+        offset_log=_offset_log(spark, arguments),
+    )
+    await_all(query)
 
 
 def _ingest_catalog(spark: SparkSession, arguments: Namespace) -> None:
@@ -66,7 +83,7 @@ def _ingest_all(spark: SparkSession, arguments: Namespace) -> None:
     topic, specs = options.topic(arguments, arguments.source), options.specs(spark, arguments)
     settings, writer_schemas = options.stream_settings(arguments), options.writer_schemas(spark, arguments)
     forward = arguments.dead_letters_to and options.topic(arguments, arguments.dead_letters_to, DEAD_LETTER_TOPIC)
-    sinks = ingest.Sinks.under(arguments.output, forward)
+    sinks = ingest.Sinks.under(arguments.output, forward, _offset_log(spark, arguments))
     start = partial(ingest.start_all_sinks, topic, specs, sinks, settings, writer_schemas)
     supervise(spark, start, f"{arguments.output}/health", arguments.max_restarts)
 
@@ -107,6 +124,7 @@ def _publish_faulty(spark: SparkSession, arguments: Namespace) -> None:
 def add_commands(subparsers) -> None:
     parser = add_command(subparsers, "ingest", _ingest, source=TOPIC_HELP, table=TABLE_HELP)
     options.add_stream_options(parser)
+    _add_offset_log_options(parser)
     parser.add_argument("--undecodable", help="the table for undecodable messages; by default beside --table")
     parser.add_argument("--replay", action="store_true", help="after losing a checkpoint: add what is missing and stop")
 
@@ -117,17 +135,17 @@ def add_commands(subparsers) -> None:
     parser.add_argument("--writers-per-day", type=int)
     parser.add_argument("--strict", action="store_true", help="fail on an undecodable message")
 
-    parser = add_command(
-        subparsers, "ingest-all", _ingest_all, source=TOPIC_HELP, specs=SPECS_HELP, output="the folder for the tables"
-    )
+    parser = add_command(subparsers, "ingest-all", _ingest_all, source=TOPIC_HELP, output="the folder for the tables")
+    options.add_specs_option(parser)
     options.add_stream_options(parser)
+    _add_offset_log_options(parser)
     parser.add_argument("--dead-letters-to", help="a topic that also gets the dead letters")
     parser.add_argument("--max-restarts", type=int, default=3)
 
     parser = add_command(subparsers, "watch", _watch, source=TOPIC_HELP, table=TABLE_HELP)
     options.add_stream_options(parser)
     parser.add_argument("job", choices=_LIVE_JOBS)
-    parser.add_argument("--specs", help=SPECS_HELP)
+    options.add_specs_option(parser)
     parser.add_argument("--roster", help=ROSTER_HELP)
 
     parser = add_command(subparsers, "preview", _preview, source=TOPIC_HELP)
@@ -139,10 +157,10 @@ def add_commands(subparsers) -> None:
         "publish-faulty",
         _publish_faulty,
         lake=LAKE_HELP,
-        specs=SPECS_HELP,
         target=TOPIC_HELP,
         fault_log="the table that records every injected fault",
     )
     options.add_topic_options(parser)
     options.add_day_options(parser)
+    options.add_specs_option(parser)
     options.add_field_options(parser, FaultModel)

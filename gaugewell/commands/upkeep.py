@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.commands import options
-from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, SPECS_HELP, TABLE_HELP, add_command
+from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, TABLE_HELP, add_command
 from gaugewell.jobs import audit, backfill, maintenance, recovery
 from gaugewell.schemas import ACCEPTED_READING
 from gaugewell.sources.table import Table, days_between, ensure_table, save_table
@@ -62,24 +62,22 @@ def _expire_snapshots(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def add_commands(subparsers) -> None:
-    parser = add_command(
-        subparsers, "rebuild-aggregates", _rebuild_aggregates, lake=LAKE_HELP, specs=SPECS_HELP, table=TABLE_HELP
-    )
+    parser = add_command(subparsers, "rebuild-aggregates", _rebuild_aggregates, lake=LAKE_HELP, table=TABLE_HELP)
     options.add_day_options(parser)
+    options.add_specs_option(parser)
 
-    parser = add_command(
-        subparsers, "publish-audited", _publish_audited, lake=LAKE_HELP, specs=SPECS_HELP, output="the tables' folder"
-    )
+    parser = add_command(subparsers, "publish-audited", _publish_audited, lake=LAKE_HELP, output="the tables' folder")
     options.add_day_options(parser)
+    options.add_specs_option(parser)
 
-    add_command(
+    parser = add_command(
         subparsers,
         "replay-dead-letters",
         _replay_dead_letters,
         dead_letters="the table of dead letters",
         accepted="the table that gets the recovered readings",
-        specs=SPECS_HELP,
     )
+    options.add_specs_option(parser)
 
     parser = add_command(subparsers, "compact", _compact, table=TABLE_HELP)
     parser.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
@@ -87,9 +85,8 @@ def add_commands(subparsers) -> None:
 
     add_command(subparsers, "purge-retired", _purge_retired, table=TABLE_HELP, roster=ROSTER_HELP)
 
-    parser = add_command(
-        subparsers, "apply-retention", _apply_retention, table=TABLE_HELP, summaries=TABLE_HELP, specs=SPECS_HELP
-    )
+    parser = add_command(subparsers, "apply-retention", _apply_retention, table=TABLE_HELP, summaries=TABLE_HELP)
+    options.add_specs_option(parser)
     parser.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="a time in UTC")
 
     parser = add_command(subparsers, "expire-snapshots", _expire_snapshots, table=TABLE_HELP, output=TABLE_HELP)

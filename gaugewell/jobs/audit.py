@@ -56,5 +56,5 @@ def publish_audited_days(
     )
     judged = with_metric_specs(lake_rows, specs).select(*lake_rows.columns, reason.alias("reason"))
     clean, held_back = split_by_verdict(judged)
-    tables.quarantine.replace(held_back, days)
+    tables.quarantine.replace(held_back, days, arranged=True)
     tables.published.replace(deduplicate(clean), days)

@@ -21,6 +21,10 @@ _GAUGES = {
     "null_rate_passed": ("day", "1 if the day passes the null-rate check."),
     "range_passed": ("day", "1 if the day passes the range check."),
     "duplicate_keys_passed": ("day", "1 if the day passes the duplicate-key check."),
+    "stream_failures": ("branch", "How often the streaming query has failed."),
+    "stream_batches": ("branch", "Micro-batches that the streaming query has committed."),
+    "stream_input_rows": ("branch", "Messages that the streaming query has read."),
+    "stream_max_state_rows": ("branch", "The most rows that the streaming query has held as state."),
 }
 
 
@@ -79,6 +83,14 @@ def monitoring_gauges(
     return lag.union(verdicts.select("gauge", "day", F.col("passed").cast("bigint")))
 
 
+def health_gauges(summary: DataFrame) -> DataFrame:
+    """The counts of a ``health_summary`` in the layout of ``monitoring_gauges``."""
+    figures = summary.unpivot("branch", ["failures", "batches", "input_rows", "max_state_rows"], "name", "gauge_value")
+    return figures.select(
+        F.concat(F.lit("stream_"), "name").alias("gauge"), F.col("branch").alias("subject"), "gauge_value"
+    ).dropna()
+
+
 def _exposition_lines(gauges: DataFrame, prefix: str) -> Iterator[str]:
     for gauge, samples in groupby(gauges.orderBy("gauge", "subject").toLocalIterator(), attrgetter("gauge")):
         label, description = _GAUGES[gauge]

@@ -14,6 +14,10 @@ _MAX_LISTED_GROUPS = 1000
 Transformation = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _large_groups(rows: DataFrame, group: Column, per: Column | None, small_rows: int | None) -> list[int]:
     """The hashes of the groups that are too large for one task; at most one more than may be listed."""
     limit = SMALL_GROUP_ROWS if small_rows is None else small_rows
@@ -21,7 +25,7 @@ def _large_groups(rows: DataFrame, group: Column, per: Column | None, small_rows
     sizes = parts.groupBy("group").agg(F.max("count").alias("size"))
     largest = sizes.orderBy(F.desc("size")).take(_MAX_LISTED_GROUPS + 1)
     if largest and small_rows is None:
-        fair_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fair_share = rows.count() / shuffle_partitions(rows)
         limit = min(fair_share, HUGE_GROUP_ROWS)
     return [row.group for row in largest if row.size > limit]
 

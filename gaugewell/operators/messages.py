@@ -17,14 +17,16 @@ def is_decoded() -> Column:
 
 
 def decode_messages(
-    messages: DataFrame, writer_schemas: WriterSchemas = WRITER_SCHEMAS, strict: bool = False
+    messages: DataFrame, writer_schemas: WriterSchemas = WRITER_SCHEMAS, strict: bool = False, first_year: int = 1970
 ) -> DataFrame:
     """Decode the ``payload`` of a table or stream, each row by the writer schema that its header names.
 
     Adds ``schema_id``, ``status`` (``ok``, ``no_header``, ``unknown_schema`` or ``bad_record``),
     ``decode_error`` and a column for every field of any writer schema. The fields are null unless the status
-    is ``ok``. With ``strict``, the first bad message fails the query with its topic, partition and offset.
+    is ``ok``. A time before ``first_year`` or after 9999 makes a record bad. With ``strict``, the first bad message
+    fails the query with its topic, partition and offset.
     """
+    outcome = avro.decode_payloads(F.col("payload"), writer_schemas, first_year)
     problem = F.col("_decoded.problem")
     status = (
         F.when(problem == 0, "ok")
@@ -32,7 +34,7 @@ def decode_messages(
         .when(problem == avro.UNKNOWN_SCHEMA, "unknown_schema")
         .otherwise("bad_record")
     )
-    decoded = messages.withColumn("_decoded", avro.decode_payloads(F.col("payload"), writer_schemas)).select(
+    decoded = messages.withColumn("_decoded", outcome).select(
         *messages.columns,
         "_decoded.schema_id",
         status.alias("status"),

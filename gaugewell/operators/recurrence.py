@@ -102,20 +102,20 @@ def _final_states(parts: DataFrame, keys: Sequence[str], rule: Rule, handovers:
 
 def _settle_handovers(parts: DataFrame, keys: Sequence[str], rule: Rule) -> _Handovers:
     """For each partition that continues a series, the true final state of the partition before it."""
-    handovers: _Handovers = {}
-    edges = _final_states(parts, keys, rule, handovers)
+    assumed: dict[int, Row] = {}
+    edges = _final_states(parts, keys, rule, assumed)
+    passing_through = {number for number, edge in edges.items() if edge.first_key == edge.last_key}
     while True:
-        guessed = handovers
         neighbours = pairwise(edges[number] for number in sorted(edges))
         handovers = {after.partition: before for before, after in neighbours if before.last_key == after.first_key}
-        stale = [
-            number
-            for number, before in handovers.items()
-            if before != guessed.get(number) and edges[number].first_key == edges[number].last_key
-        ]
+        stale = {number for number in passing_through if handovers.get(number) != assumed.get(number)}
         if not stale:
             return handovers
-        edges |= _final_states(parts.where(F.col(_PARTITION).isin(stale)), keys, rule, handovers)
+        if assumed:
+            # Where one correction has not sufficed, a partition waits for the one before instead of guessing on.
+            stale = {number for number in stale if handovers[number].partition not in stale}
+        assumed |= {number: handovers[number] for number in stale}
+        edges |= _final_states(parts.where(F.col(_PARTITION).isin(stale)), keys, rule, assumed)
 
 
 def _apply_rule(parts: DataFrame, keys: Sequence[str], rule: Rule, handovers: _Handovers) -> DataFrame:

@@ -21,6 +21,7 @@ from gaugewell.sources.topics import FolderTopic, stream_parquet
 from gaugewell.streaming import ingest
 from gaugewell.streaming.publish import start_publishing
 from gaugewell.streaming.runtime import StreamSettings, await_all
+from gaugewell.streaming.side_outputs import DeadLetters
 
 
 def stream_to_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def stream_to_three_sinks(spark: SparkSession, data_dir: str, output: str | None
 def route_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the topic into accepted readings and dead letters, and return the dead letters."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    dead_letters, settings = ingest.DeadLetters(spark, f"{folder}/dead_letters"), StreamSettings(f"{folder}/checkpoint")
+    dead_letters, settings = DeadLetters(spark, f"{folder}/dead_letters"), StreamSettings(f"{folder}/checkpoint")
     await_all(ingest.start_routing(data.topic_stream, data.specs, f"{folder}/accepted", dead_letters, settings))
     return dead_letters.table.read()
 
@@ -102,7 +103,8 @@ def publish_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), output_folder(spark, None)
     topic = FolderTopic(f"{folder}/topic")
     producer.publish_faulty_readings(data.lake, data.specs, topic, f"{folder}/fault_log")
-    published = messages.decode_messages(topic.read_retained(spark), strict=True)
+    # Back-dating takes the readings of a clock that was reset to 1970 into the year before.
+    published = messages.decode_messages(topic.read_retained(spark), strict=True, first_year=1)
     return published.select(messages.key_text(), *READING_COLUMNS)
 
 

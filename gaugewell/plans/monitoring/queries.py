@@ -6,7 +6,8 @@ from gaugewell.jobs.reports import export_gauges, monitoring_gauges
 from gaugewell.operators import lateness, offsets, producers
 from gaugewell.operators.messages import decode_messages
 from gaugewell.operators.validation import with_verdict
-from gaugewell.plans.workspace import LAKE_WRITER_GROUP, output_folder
+from gaugewell.plans.workspace import output_folder
+from gaugewell.schemas import LAKE_WRITER_GROUP
 from gaugewell.sources.datasets import Dataset
 from gaugewell.streaming.health import health_summary, supervise
 from gaugewell.streaming.ingest import Sinks, start_all_sinks

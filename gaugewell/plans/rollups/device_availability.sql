@@ -7,7 +7,7 @@ WITH wakes AS (
     GROUP BY device_id, stretch
 ), pieces AS (
     SELECT *, least(until, midnight + 86400000000) - greatest(since, midnight) AS online
-    FROM (SELECT *, unnest(range(since - since % 86400000000, until, 86400000000)) AS midnight FROM stretches)
+    FROM (SELECT *, unnest(range(epoch_us(make_timestamp(since)::DATE), until, 86400000000)) AS midnight FROM stretches)
 )
 SELECT device_id, strftime(make_timestamp(midnight), '%Y-%m-%d') AS day, count(*) AS stretch_count,
        sum(online) / 1e6 AS online_seconds, max(online) / 1e6 AS longest_seconds, sum(online) / 864e8 AS availability

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugewell.sources.storage import new_workspace
 from gaugewell.sources.table import Stamp, Table, ensure_lake
 
-LAKE_WRITER_GROUP = "lake-writer"
 # The default as-of time: when the dataset's lake table was last committed to.
 LAST_LAKE_COMMIT = datetime(2024, 3, 6, 12, 0, 30)
 INITIAL_LOAD = Stamp("initial-load", 0)

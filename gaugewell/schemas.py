@@ -6,17 +6,27 @@ Every time is a ``timestamp_ntz`` holding UTC, and ``day`` is a UTC date as ``yy
 from collections.abc import Mapping
 from datetime import timedelta
 
+# The default names of the two topics and of the consumer group that fills the lake.
 READINGS_TOPIC = "sensor-readings"
 DEAD_LETTER_TOPIC = "sensor_readings_dlq"
+LAKE_WRITER_GROUP = "lake-writer"
 
+# How often a live stream commits, how far its watermark trails, and how long it recognises a redelivery.
 COMMIT_INTERVAL = timedelta(seconds=30)
 ALLOWED_DISORDER = timedelta(seconds=30)
 REDELIVERY_HORIZON = timedelta(hours=2)
+# How often an awake device sends each metric. Five missed samples count as a silence.
 SAMPLING_INTERVAL = timedelta(seconds=2)
-# Five missed samples count as a silence.
 MAX_PAUSE = 5 * SAMPLING_INTERVAL
 
-METRICS = ("TEMPERATURE", "HUMIDITY", "VIBRATION", "BATTERY")
+# The metrics that every device sends, with their units and normal ranges.
+STANDARD_SPECS = (
+    {"metric": "TEMPERATURE", "unit": "celsius", "lo": 15.0, "hi": 30.0},
+    {"metric": "HUMIDITY", "unit": "percent", "lo": 30.0, "hi": 70.0},
+    {"metric": "VIBRATION", "unit": "mm/s", "lo": 0.0, "hi": 5.0},
+    {"metric": "BATTERY", "unit": "percent", "lo": 20.0, "hi": 100.0},
+)
+METRICS = tuple(spec["metric"] for spec in STANDARD_SPECS)
 
 SERIES = ("device_id", "metric")
 READING_COLUMNS = ("reading_id", "device_id", "metric", "value", "unit", "timestamp")

@@ -11,17 +11,23 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugewell.functions.values import last_by
 from gaugewell.sources.storage import cached
-from gaugewell.sources.table import Stamp, Table, partition_values
+from gaugewell.sources.table import Snapshot, Stamp, Table, partition_values
 
 _REVISION = "_revision"
 
 
+def _written_often(snapshot: Snapshot, times: int) -> set[str]:
+    """The partitions that are made up of at least so many writes."""
+    return {partition for partition, writes in Counter(snapshot.folders.values()).items() if writes >= times}
+
+
 class KeyedTable:
     """An upsert appends the changed rows under a higher revision, and reading keeps each key's highest.
 
     A micro-batch therefore writes only what it changes instead of a whole day. Once a partition has
-    gathered ``fold_after`` writes, they are folded into one. Keys must not be null, a key must always fall
-    in the same partition, and there must be one writer at a time.
+    gathered ``fold_after`` writes, they are folded into one; readers have as many commits again to finish with
+    the old files. Keys must not be null, a key must always fall in the same partition, and there must be one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_after: int = 20):
@@ -40,28 +46,26 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return [name for name in self.table.snapshot().schema.names if name != _REVISION]
 
-    def _writes_per_partition(self) -> Counter:
-        return Counter(self.table.snapshot().folders.values())
-
     def _current(self, revisions: DataFrame) -> DataFrame:
         others = [name for name in self.columns if name not in self.key]
         return revisions.groupBy(self.key).agg(last_by([_REVISION], others).alias("row")).select(*self.key, "row.*")
 
     def read(self) -> DataFrame:
         """The current rows. Only partitions with several writes need a shuffle."""
-        writes = self._writes_per_partition()
-        revised = {partition for partition, count in writes.items() if count > 1}
-        rows = self.table.read(writes.keys() - revised)
+        snapshot = self.table.snapshot()
+        revised = _written_often(snapshot, 2)
+        rows = self.table.read(snapshot.partitions - revised, snapshot.version)
         if revised:
-            rows = rows.unionByName(self._current(self.table.read(revised)))
+            rows = rows.unionByName(self._current(self.table.read(revised, snapshot.version)))
         return rows.select(self.columns)
 
     def upsert(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Insert ``rows``, which have one row per key, in place of any stored rows with their keys."""
         self.table.append(rows.withColumn(_REVISION, F.lit(self.table.snapshot().version + 1)), stamp)
-        crowded = {partition for partition, count in self._writes_per_partition().items() if count >= self._fold_after}
-        if crowded:
+        if crowded := _written_often(self.table.snapshot(), self._fold_after):
             self.table.replace(self._current(self.table.read(crowded)), crowded)
+            self.table.expire_before(self.table.snapshot().version - self._fold_after)
+            self.table.remove_own_leftovers()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], stamp: Stamp) -> None:
         """Upsert ``combine(stored, changes)``, where ``stored`` holds the current rows of the changed keys.

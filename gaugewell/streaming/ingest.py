@@ -5,37 +5,30 @@ task a long stretch of the topic, which spans few days, so it writes without a s
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.functions.values import is_finite
-from gaugewell.operators.messages import decode_messages, is_decoded, undecodable_messages
+from gaugewell.operators.messages import decode_messages, delivered_readings, is_decoded, undecodable_messages
 from gaugewell.operators.readings import first_deliveries, raw_readings
 from gaugewell.operators.validation import split_by_verdict, with_verdict
-from gaugewell.schemas import (
-    ACCEPTED_READING,
-    DEAD_LETTER,
-    DELIVERY_ORDER,
-    POSITION,
-    READING_COLUMNS,
-    UNDECODABLE,
-    WRITER_SCHEMAS,
-    WriterSchemas,
-)
+from gaugewell.schemas import ACCEPTED_READING, POSITION, READING_COLUMNS, UNDECODABLE, WRITER_SCHEMAS, WriterSchemas
 from gaugewell.sources.catalog import raw_table_ddl, spread_days, table_location
-from gaugewell.sources.storage import Storage, cached
+from gaugewell.sources.storage import Storage
 from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table
-from gaugewell.sources.topics import Topic, write_messages
+from gaugewell.sources.topics import Topic
 from gaugewell.streaming.runtime import (
+    BatchWriter,
     LostProgress,
     StreamSettings,
     checkpointed_write,
+    fan_out,
     last_started_batch,
     start_query,
 )
+from gaugewell.streaming.side_outputs import DeadLetters, OffsetLog
 from gaugewell.streaming.windows import start_minute_aggregates
 
 
@@ -45,35 +38,24 @@ def _keeping_payload(rows: DataFrame, marker: str) -> DataFrame:
     return rows.withColumn("payload", payload).drop("msg_key")
 
 
-class DeadLetters:
-    """Rejected messages as JSON lines at ``path``, with their original bytes in Base64.
+def _appending_to(lake: Table, settings: StreamSettings) -> BatchWriter:
+    return lambda readings, stamp: lake.append(raw_readings(readings), stamp, arranged=not settings.live)
 
-    The folder holds each exactly once. If a ``topic`` is given they are also published there, at least once.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, topic: Topic | None = None):
-        self.table = ensure_table(spark, path, DEAD_LETTER, file_format="json")
-        self._topic = topic
+def _completing(lake: Table) -> BatchWriter:
+    """A writer that adds the first delivery of each reading id that the lake does not hold."""
+
+    def add_missing(readings: DataFrame, stamp: Stamp) -> None:
+        stored = lake.read().select("reading_id").distinct()
+        lake.append(raw_readings(first_deliveries(readings).join(stored, "reading_id", "left_anti")), stamp)
 
-    def append(self, rejected: DataFrame, stamp: Stamp) -> None:
-        letters = rejected.select(self.table.snapshot().schema.names)
-        if self._topic and not self.table.snapshot().has(stamp):
-            key, body = F.col("device_id").cast("binary"), F.to_json(F.struct("*")).cast("binary")
-            write_messages(letters.select(key.alias("msg_key"), body.alias("payload")), self._topic)
-        self.table.append(letters, stamp)
+    return add_missing
 
 
 def append_to_lake(readings: DataFrame, lake_path: str, settings: StreamSettings) -> StreamingQuery:
     """Append a stream of typed readings to the raw lake, unfiltered."""
     lake = ensure_lake(readings.sparkSession, lake_path)
-    append = partial(lake.append, arranged=not settings.live)
-    return checkpointed_write(raw_readings(readings), append, [lake], settings)
-
-
-def _missing_readings(readings: DataFrame, lake: Table) -> DataFrame:
-    """The first delivery of each reading id that the lake does not hold."""
-    deliveries = first_deliveries(readings.select(*READING_COLUMNS, *DELIVERY_ORDER))
-    return deliveries.join(lake.read().select("reading_id").distinct(), "reading_id", "left_anti")
+    return checkpointed_write(readings.select(*READING_COLUMNS), _appending_to(lake, settings), [lake], settings)
 
 
 def start_replay(readings: DataFrame, lake_path: str, settings: StreamSettings) -> StreamingQuery:
@@ -82,11 +64,7 @@ def start_replay(readings: DataFrame, lake_path: str, settings: StreamSettings)
     Once the replay has caught up, ``append_to_lake`` can carry on from the replay's checkpoint.
     """
     lake = ensure_lake(readings.sparkSession, lake_path)
-
-    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        lake.append(raw_readings(_missing_readings(batch, lake)), stamp)
-
-    return checkpointed_write(readings, write_batch, [lake], settings, replaying=True)
+    return checkpointed_write(readings, _completing(lake), [lake], settings, replaying=True)
 
 
 def start_ingest(
@@ -96,6 +74,7 @@ def start_ingest(
     settings: StreamSettings,
     replaying: bool = False,
     writer_schemas: WriterSchemas = WRITER_SCHEMAS,
+    offset_log: OffsetLog | None = None,
 ) -> StreamingQuery:
     """Decode a message stream once; append every reading to the lake and set the undecodable messages aside.
 
@@ -103,18 +82,17 @@ def start_ingest(
     """
     spark = messages.sparkSession
     lake, aside = ensure_lake(spark, lake_path), ensure_table(spark, undecodable_path, UNDECODABLE)
+    store = _completing(lake) if replaying else _appending_to(lake, settings)
 
-    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
-            readings, broken = batch.where(is_decoded()), undecodable_messages(batch)
-            if replaying:
-                readings = _missing_readings(readings, lake)
-                broken = broken.join(aside.read(), ["topic", *POSITION], "left_anti")
-            lake.append(raw_readings(readings), stamp, arranged=not (settings.live or replaying))
-            aside.append(broken, stamp)
+    def set_aside(batch: DataFrame, stamp: Stamp) -> None:
+        broken = undecodable_messages(batch)
+        aside.append(broken.join(aside.read(), ["topic", *POSITION], "left_anti") if replaying else broken, stamp)
 
+    writers = {lake: lambda batch, stamp: store(delivered_readings(batch), stamp), aside: set_aside}
+    if offset_log:
+        writers[offset_log.table] = offset_log.append
     decoded = _keeping_payload(decode_messages(messages, writer_schemas), "decode_error")
-    return checkpointed_write(decoded, write_batch, [lake, aside], settings, replaying=replaying)
+    return fan_out(decoded, writers, settings, replaying)
 
 
 def start_catalog_ingest(
@@ -154,42 +132,41 @@ def start_routing(
     """Send each message either to the accepted readings or, with its reason, to the dead letters."""
     accepted_table = ensure_table(messages.sparkSession, accepted_path, ACCEPTED_READING)
 
-    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
-            accepted, rejected = split_by_verdict(batch)
-            accepted_table.append(accepted.select("topic", *POSITION, *READING_COLUMNS), stamp)
-            dead_letters.append(rejected, stamp)
+    def store_accepted(batch: DataFrame, stamp: Stamp) -> None:
+        accepted, _ = split_by_verdict(batch)
+        accepted_table.append(accepted.select("topic", *POSITION, *READING_COLUMNS), stamp)
 
     judged = _keeping_payload(with_verdict(decode_messages(messages, writer_schemas), specs), "reason")
-    return checkpointed_write(judged, write_batch, [accepted_table, dead_letters.table], settings)
+    return fan_out(judged, {accepted_table: store_accepted, dead_letters.table: dead_letters.append}, settings)
 
 
 @dataclass(frozen=True)
 class Sinks:
-    """Where the three branches of the full job write."""
+    """Where the three branches of the full job write, and its optional outputs."""
 
     raw: str
     minute_aggregates: str
     dead_letters: str
     dead_letter_topic: Topic | None = None
+    offset_log: OffsetLog | None = None
 
     @classmethod
-    def under(cls, folder: str, dead_letter_topic: Topic | None = None) -> "Sinks":
-        return cls(f"{folder}/raw", f"{folder}/minute_aggregates", f"{folder}/dead_letters", dead_letter_topic)
+    def under(cls, folder: str, dead_letter_topic: Topic | None = None, offset_log: OffsetLog | None = None) -> "Sinks":
+        tables = (f"{folder}/{name}" for name in ("raw", "minute_aggregates", "dead_letters"))
+        return cls(*tables, dead_letter_topic, offset_log)
 
 
 def _start_landing(decoded: DataFrame, specs: DataFrame, sinks: Sinks, settings: StreamSettings) -> StreamingQuery:
     spark = decoded.sparkSession
     lake, dead_letters = ensure_lake(spark, sinks.raw), DeadLetters(spark, sinks.dead_letters, sinks.dead_letter_topic)
-
-    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
-            _, rejected = split_by_verdict(batch)
-            lake.append(raw_readings(batch.where(is_decoded())), stamp, arranged=not settings.live)
-            dead_letters.append(rejected, stamp)
-
-    judged = _keeping_payload(with_verdict(decoded, specs), "reason")
-    return checkpointed_write(judged, write_batch, [lake, dead_letters.table], settings)
+    store = _appending_to(lake, settings)
+    writers = {
+        lake: lambda batch, stamp: store(delivered_readings(batch), stamp),
+        dead_letters.table: dead_letters.append,
+    }
+    if sinks.offset_log:
+        writers[sinks.offset_log.table] = sinks.offset_log.append
+    return fan_out(_keeping_payload(with_verdict(decoded, specs), "reason"), writers, settings)
 
 
 def start_all_sinks(

@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -13,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from gaugewell.functions.clock import duration_text, to_instant
 from gaugewell.schemas import ALLOWED_DISORDER, COMMIT_INTERVAL
-from gaugewell.sources.storage import Storage
+from gaugewell.sources.storage import Storage, cached
 from gaugewell.sources.table import Stamp, Table, ensure_table
 
 EVENT_INSTANT = "event_instant"
 
+BatchWriter = Callable[[DataFrame, Stamp], None]
+
 _STREAM_WRITER = "stream:"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.2
@@ -119,7 +121,7 @@ def _require_progress(table: Table, writer: str, settings: StreamSettings) -> No
 
 def checkpointed_write(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, Stamp], None],
+    write_batch: BatchWriter,
     tables: Sequence[Table],
     settings: StreamSettings,
     output_mode: str = "append",
@@ -155,6 +157,20 @@ def append_stream(
     return checkpointed_write(stream, table.append, [table], settings, output_mode)
 
 
+def fan_out(
+    stream: DataFrame, writers: Mapping[Table, BatchWriter], settings: StreamSettings, replaying: bool = False
+) -> StreamingQuery:
+    """Compute each batch once and hand it to every table's writer in turn."""
+
+    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
+        with cached(batch):
+            for table, write in writers.items():
+                if not table.snapshot().has(stamp):
+                    write(batch, stamp)
+
+    return checkpointed_write(stream, write_batch, list(writers), settings, replaying=replaying)
+
+
 def state_table(spark: SparkSession, settings: StreamSettings, schema: StructType | str) -> Table:
     """A table inside the checkpoint for the rows that one batch hands to the next.
 

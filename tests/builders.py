@@ -159,6 +159,7 @@ def _awkward_deliveries(rng: random.Random) -> list[dict]:
         {"metric": "Temperature", "unit": "fahrenheit", "value": None},
         {"unit": ""},
         *({"timestamp": time} for time in (EPOCH, datetime(1970, 1, 20, 18), datetime(2036, 2, 7, 23, 59, 55))),
+        {"timestamp": at(-4.999999, EPOCH)},
     ]
     for row, oddity in zip(rng.sample(rows, 6 * len(oddities)), 6 * oddities):
         row.update(oddity)

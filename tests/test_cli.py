@@ -65,6 +65,8 @@ def test_the_full_job_and_its_dead_letters(spark, run, tmp_path):
     run("replay-dead-letters --dead-letters ~/out/dead_letters --accepted ~/out/recovered SPECS")
     expected = {"raw": 12, "minute_aggregates": 1, "dead_letters": 0, "recovered": 1}
     assert {name: Table(spark, f"{tmp_path}/out/{name}").read().count() for name in expected} == expected
+    run("export-metrics SOURCE COMMITS --group g --lake ~/out/raw --health ~/out/health --output ~/metrics.prom")
+    assert 'sensor_stream_input_rows{branch="landing"} 12' in (tmp_path / "metrics.prom").read_text()
 
 
 def test_queries_feed_the_producer_and_the_preview(run, capsys):
@@ -104,15 +106,24 @@ def test_every_live_job_runs_from_a_topic(spark, run, tmp_path):
     }
 
     def rows_written(job: str) -> int:
-        run(f"watch {job} SOURCE SPECS ROSTER --table ~/{job} --checkpoint ~/{job}-progress --once")
+        run(f"watch {job} SOURCE ROSTER --table ~/{job} --checkpoint ~/{job}-progress --once")
         return Table(spark, f"{tmp_path}/{job}").read().count()
 
     assert {job: rows.result() for job, rows in side_by_side(rows_written, expected).items()} == expected
-    with pytest.raises(SystemExit, match="--specs"):
-        run("watch range-alerts SOURCE --table ~/unused --checkpoint ~/unused-progress")
+    with pytest.raises(SystemExit, match="--roster"):
+        run("watch sliding-stats SOURCE --table ~/unused --checkpoint ~/unused-progress")
 
 
 def test_a_catalog_table_can_be_filled_and_audited(spark, run, tmp_path):
     run("ingest-catalog SOURCE --table audited_lake --location ~/lake --checkpoint ~/progress --once")
     run("publish-audited --lake catalog:audited_lake SPECS --output ~/out --last-day 2024-03-06")
     assert [Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("published", "quarantine")] == [10, 1]
+
+
+@pytest.mark.parametrize("job", ["ingest --table ~/lake", "ingest-all SPECS --output ~/out --state-partitions 1"])
+def test_a_job_records_the_positions_from_which_its_lag_is_exported(run, tmp_path, job):
+    run(f"{job} SOURCE --checkpoint ~/progress --commits ~/positions --once")
+    add_file(tmp_path, "sensor_messages", [message(payload_of(reading()), offset) for offset in (12, 13, 14)])
+    lake = "--lake ~/sensor_readings_raw.parquet"
+    run(f"export-metrics SOURCE --commits ~/positions --group lake-writer {lake} SPECS --output ~/metrics.prom")
+    assert 'sensor_consumer_lag{partition="0"} 3' in (tmp_path / "metrics.prom").read_text()

@@ -22,6 +22,7 @@ from gaugewell.streaming.health import health_summary, supervise
 from gaugewell.streaming.publish import start_publishing
 from gaugewell.streaming.redeliveries import start_deduplication
 from gaugewell.streaming.runtime import LostProgress, StreamSettings, append_stream, await_all
+from gaugewell.streaming.side_outputs import DeadLetters
 from tests.builders import NOON, SPECS, add_file, message, messages_frame, payload_of, reading, write_dataset
 from tests.compare import assert_same_rows
 
@@ -150,7 +151,7 @@ def test_fault_injection_is_the_same_on_a_stream(spark, data, deliver, settings,
 
 def test_a_job_that_fails_between_its_sinks_is_restarted_and_repeats_nothing(spark, data, settings, tmp_path):
     sinks = ingest.Sinks.under(str(tmp_path), FolderTopic(f"{tmp_path}/forwarded", schemas.DEAD_LETTER_TOPIC))
-    append, failures = ingest.DeadLetters.append, [OSError("made-up outage")]
+    append, failures = DeadLetters.append, [OSError("made-up outage")]
 
     def fail_once(*arguments):
         if failures:
@@ -160,7 +161,7 @@ def test_a_job_that_fails_between_its_sinks_is_restarted_and_repeats_nothing(spa
     def start():
         return ingest.start_all_sinks(data.topic, data.specs, sinks, settings)
 
-    with patch.object(ingest.DeadLetters, "append", fail_once):
+    with patch.object(DeadLetters, "append", fail_once):
         log = supervise(spark, start, f"{tmp_path}/health", backoff=timedelta(0))
     landing = health_summary(log).where("branch = 'landing'").first()
     assert (landing.attempts, landing.failures, landing.input_rows) == (2, 1, 2)

@@ -121,6 +121,14 @@ def test_keyed_table_keeps_the_newest_revision_and_folds_crowded_partitions(spar
     assert keyed.table.read(["b"]).inputFiles() == untouched
 
 
+def test_a_keyed_table_does_not_pile_up_superseded_files(spark, tmp_path):
+    rows = rows_of(spark, (1, "a"))
+    keyed = KeyedTable(spark, str(tmp_path), fold_after=2).create_if_absent(rows.schema, ["n"])
+    for _ in range(6):
+        keyed.upsert(rows)
+    assert len(list((tmp_path / "data").iterdir())) == 3 and content(keyed.read()) == [(1, "a")]
+
+
 def test_published_text_is_replaced_only_on_request(spark, tmp_path):
     storage, path = Storage(spark, str(tmp_path)), f"{tmp_path}/note.txt"
     storage.publish_text(path, ["first"])
