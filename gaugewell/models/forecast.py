@@ -83,7 +83,7 @@ def fit_forecast(examples: DataFrame, passes: int = 4) -> DataFrame:
     sums = F.array(*(F.sum(F.col("importance") * feature[index] * target) for index in _FEATURES for target in targets))
     examples, model = examples.where(F.col("hi") > F.col("lo")), small_frame(spark, [], FORECAST_MODEL)
     for _ in range(passes):
-        weighted = lookup_join(examples, model, ["metric"], "left").withColumn("importance", importance)
+        weighted = examples.join(model, "metric", "left").withColumn("importance", importance)
         systems = weighted.groupBy("metric").agg(sums.alias("sums")).collect()
         fitted = [{"metric": system.metric, "weights": _solve(system.sums)} for system in systems]
         model = small_frame(spark, fitted, FORECAST_MODEL)

@@ -313,6 +313,11 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return table.read()
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Bring thinly spread rows together for an unpartitioned table, or every task would leave a tiny file."""
+    return rows.hint("rebalance")
+
+
 def partition_values(rows: DataFrame, column: str = "day") -> set[str]:
     """The partitions that ``rows`` fall in: one value per folder, however many rows there are."""
     return {row[column] for row in rows.select(column).distinct().collect()}

@@ -17,7 +17,7 @@ from gaugewell.operators.validation import split_by_verdict, with_verdict
 from gaugewell.schemas import ACCEPTED_READING, POSITION, READING_COLUMNS, UNDECODABLE, WRITER_SCHEMAS, WriterSchemas
 from gaugewell.sources.catalog import raw_table_ddl, spread_days, table_location
 from gaugewell.sources.storage import Storage
-from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table
+from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table, in_few_files
 from gaugewell.sources.topics import Topic
 from gaugewell.streaming.runtime import (
     BatchWriter,
@@ -86,7 +86,9 @@ def start_ingest(
 
     def set_aside(batch: DataFrame, stamp: Stamp) -> None:
         broken = undecodable_messages(batch)
-        aside.append(broken.join(aside.read(), ["topic", *POSITION], "left_anti") if replaying else broken, stamp)
+        if replaying:
+            broken = broken.join(aside.read(), ["topic", *POSITION], "left_anti")
+        aside.append(in_few_files(broken), stamp)
 
     writers = {lake: lambda batch, stamp: store(delivered_readings(batch), stamp), aside: set_aside}
     if offset_log:

@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 from gaugewell.functions.clock import duration_text, to_instant
 from gaugewell.schemas import ALLOWED_DISORDER, COMMIT_INTERVAL
 from gaugewell.sources.storage import Storage, cached
-from gaugewell.sources.table import Stamp, Table, ensure_table
+from gaugewell.sources.table import Stamp, Table, ensure_table, in_few_files
 
 EVENT_INSTANT = "event_instant"
 
 BatchWriter = Callable[[DataFrame, Stamp], None]
 
 _STREAM_WRITER = "stream:"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.2
 _STARTING = threading.Lock()
@@ -58,31 +59,37 @@ def with_event_time(readings: DataFrame, delay: timedelta = ALLOWED_DISORDER, ti
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession, settings: StreamSettings) -> Iterator[None]:
-    """Apply defaults just while a query starts; it keeps its own copy of the session's settings."""
+def _configured(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _query_configuration(spark: SparkSession, settings: StreamSettings) -> dict[str, str | int | bool]:
+    """What a query should start under, where the session does not say. It keeps its own copy from then on."""
     prefix = "spark.sql.streaming"
     defaults = {
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
         # A cached batch is read two or three times, which does not repay compressing it.
         "spark.sql.inMemoryColumnarStorage.compressed": False,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
         f"{prefix}.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         f"{prefix}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         f"{prefix}.sessionWindow.merge.sessions.in.local.partition": True,
     }
-    before = {key: spark.conf.get(key, None) for key in defaults}
-    changes = {key: value for key, value in defaults.items() if before[key] is None}
+    configuration = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if settings.state_partitions:
-        changes["spark.sql.shuffle.partitions"] = settings.state_partitions
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changes:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+        configuration["spark.sql.shuffle.partitions"] = settings.state_partitions
+    return configuration
 
 
 def start_query(
@@ -91,7 +98,7 @@ def start_query(
     """Start a configured writer with the checkpoint and trigger of ``settings``."""
     trigger = {"processingTime": duration_text(settings.commit_interval)} if settings.live else {"availableNow": True}
     writer = writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger)
-    with _STARTING, _stream_defaults(spark, settings):
+    with _STARTING, _configured(spark, _query_configuration(spark, settings)):
         return writer.toTable(catalog_table) if catalog_table else writer.start()
 
 
@@ -133,7 +140,7 @@ def checkpointed_write(
     Raises ``LostProgress`` if a table is ahead of the checkpoint, unless the stream is ``replaying`` on purpose.
     """
     spark = stream.sparkSession
-    writer = _writer_name(spark, settings)
+    writer, adaptive = _writer_name(spark, settings), {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
     if not replaying:
         for table in tables:
             _require_progress(table, writer, settings)
@@ -143,7 +150,9 @@ def checkpointed_write(
         if all(table.snapshot().has(stamp) for table in tables):
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        # Spark turns adaptive execution off for a stateful stream, but the writes need it to size their files.
+        with _configured(batch.sparkSession, adaptive):
             write_batch(batch, stamp)
 
     return start_query(spark, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), settings)
@@ -154,7 +163,11 @@ def append_stream(
 ) -> StreamingQuery:
     """Append every row that a stream emits to the table at ``path``, which is created if absent."""
     table = ensure_table(stream.sparkSession, path, stream.schema, partition_by)
-    return checkpointed_write(stream, table.append, [table], settings, output_mode)
+
+    def write_batch(batch: DataFrame, stamp: Stamp) -> None:
+        table.append(in_few_files(batch) if settings.live and not partition_by else batch, stamp)
+
+    return checkpointed_write(stream, write_batch, [table], settings, output_mode)
 
 
 def fan_out(

@@ -7,7 +7,7 @@ from gaugewell.functions.clock import from_instant
 from gaugewell.operators.offsets import partition_bounds
 from gaugewell.operators.validation import split_by_verdict
 from gaugewell.schemas import DEAD_LETTER, LAKE_WRITER_GROUP, OFFSET_COMMIT, TOPIC_PARTITION
-from gaugewell.sources.table import Stamp, ensure_table
+from gaugewell.sources.table import Stamp, ensure_table, in_few_files
 from gaugewell.sources.topics import Topic, write_messages
 
 
@@ -28,7 +28,7 @@ class DeadLetters:
         if self._topic:
             key, body = F.col("device_id").cast("binary"), F.to_json(F.struct("*")).cast("binary")
             write_messages(letters.select(key.alias("msg_key"), body.alias("payload")), self._topic)
-        self.table.append(letters, stamp)
+        self.table.append(in_few_files(letters), stamp)
 
 
 class OffsetLog:

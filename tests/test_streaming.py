@@ -114,6 +114,14 @@ def test_state_stores_keep_only_what_is_still_open(data, deliver, settings, tmp_
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_stateful_stream_writes_one_file_per_day_and_commit(spark, data, deliver, tmp_path):
+    deliver(*(reading(device_id=f"d{n}") for n in range(20)), reading(100))
+    settings = StreamSettings(f"{tmp_path}/checkpoint", state_partitions=4)
+    await_all(windows.start_minute_aggregates(data.reading_stream, data.specs, f"{tmp_path}/table", settings))
+    closed = Table(spark, f"{tmp_path}/table").read()
+    assert (closed.count(), len(closed.inputFiles())) == (20, 1)
+
+
 def test_the_interval_join_releases_rows_that_can_no_longer_match(spark, data, deliver, tmp_path):
     deliver(reading(0, 9.0, metric="VIBRATION"), *(reading(seconds) for seconds in (30, 31, 39, 40, 100)))
     assert live.stream_join_metrics(spark, data.folder, f"{tmp_path}/out").first().match_count == 1
