@@ -39,6 +39,8 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite a lake table's small files into large ones and drop repeated rows."""
     lake = Table(spark, arguments.table)
     days = days_between(lake.snapshot(), arguments.first_day, arguments.last_day)
+    if not arguments.again:
+        days &= maintenance.uncompacted_days(lake)
     maintenance.compact(lake, days, arguments.target_bytes).orderBy(F.desc("day")).show(_DAYS_SHOWN)
 
 
@@ -81,6 +83,7 @@ def add_commands(subparsers) -> None:
 
     parser = add_command(subparsers, "compact", _compact, table=TABLE_HELP)
     parser.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
+    parser.add_argument("--again", action="store_true", help="also rewrite days unchanged since their last compaction")
     options.add_day_options(parser)
 
     add_command(subparsers, "purge-retired", _purge_retired, table=TABLE_HELP, roster=ROSTER_HELP)

@@ -25,6 +25,7 @@ HOURLY_SUMMARY = (
     "min_value double, max_value double, avg_value double, day string"
 )
 
+_COMPACTED = "compacted-"
 _RETENTION_WRITER = "retention:"
 
 
@@ -53,18 +54,24 @@ def _one_task_per_file(lake_rows: DataFrame, file_counts: Mapping[str, int]) ->
     return deduplicate(dealt, "_task").drop("_task").sortWithinPartitions("day", *SERIES, "event_time")
 
 
+def uncompacted_days(lake: Table) -> set[str]:
+    """The days written to since they were last compacted, which are all that a regular run has to rewrite."""
+    return lake.snapshot().written_without(_COMPACTED)
+
+
 def compact(lake: Table, days: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite days into files near ``target_bytes``, sorted by series, with one row per reading.
 
     A day gets one task per new file, so a large day is shared by many, and never more files than it had.
     Returns the files and rows of each day before and after.
     """
-    version = lake.snapshot().version
-    rows = lake.read(days, version)
+    snapshot = lake.snapshot()
+    rows = lake.read(days, snapshot.version)
     before = materialize(files_per_day(rows))
     file_counts = {day.day: min(day.files, math.ceil(day.bytes / target_bytes)) for day in before.collect()}
     if file_counts:
-        lake.replace(_one_task_per_file(rows, file_counts), file_counts, version, arranged=True)
+        rewritten = lake.stage(_one_task_per_file(rows, file_counts), arranged=True, label=_COMPACTED)
+        lake.swap(snapshot.folders_of(file_counts), rewritten)
 
     def labelled(stats: DataFrame, when: str) -> DataFrame:
         return stats.select("day", F.col("files").alias(f"files_{when}"), F.col("rows").alias(f"rows_{when}"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.schemas import RAW_READING
+from gaugewell.sources.storage import Storage
 
 # Rows reach the sink already spread over several writers per day, so Iceberg must not regroup them by day.
 _ICEBERG_PROPERTIES = {
@@ -40,8 +41,14 @@ def raw_table_ddl(name: str, provider: str = "parquet", location: str | None = N
     return " ".join(clauses)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+def has_been_written(spark: SparkSession, name: str, provider: str) -> bool:
+    """Whether the table has rows or, if Spark's file sink fills it, a log of batches that may have been empty."""
+    if not spark.table(name).isEmpty():
+        return True
+    if provider == "iceberg":
+        return False
+    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    return Storage(spark, folder).exists(f"{folder}/_spark_metadata")
 
 
 def spread_days(rows: DataFrame, writers_per_day: int) -> DataFrame:

@@ -71,6 +71,10 @@ class Snapshot:
     def folders_without(self, dropped: Collection[str]) -> dict[str, str]:
         return {folder: value for folder, value in self.folders.items() if folder not in dropped}
 
+    def written_without(self, label: str) -> set[str]:
+        """The partitions with any folder that was not staged under ``label``."""
+        return {value for folder, value in self.folders.items() if not folder.startswith(f"{_WRITE}={label}")}
+
     def has(self, stamp: Stamp | None) -> bool:
         return stamp is not None and self.last_batches.get(stamp.writer, -1) >= stamp.batch
 
@@ -182,11 +186,12 @@ class Table:
         before, snapshot = self.snapshot(after), self.snapshot(until)
         return self._read_folders(snapshot, (folder for folder in snapshot.folders if folder not in before.folders))
 
-    def stage(self, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
+    def stage(self, rows: DataFrame, arranged: bool = False, label: str = "") -> dict[str, str]:
         """Write ``rows`` where no reader sees them yet, and return the folders with their partition values.
 
         Unless the caller has ``arranged`` the rows, they are rebalanced by partition: a small day becomes
         one file and a large one is split over many writers, which hashing on the day alone would not do.
+        The folders' names start with the ``label``, by which ``Snapshot.written_without`` knows them.
         """
         snapshot = self.snapshot()
         column = snapshot.partition_by
@@ -195,7 +200,7 @@ class Table:
         rows = rows.to(snapshot.schema)
         if column and not arranged:
             rows = rows.hint("rebalance", column)
-        target = self._storage.new_folder(self.data_path, f"{_WRITE}=")
+        target = self._storage.new_folder(self.data_path, f"{_WRITE}={label}")
         write = target.path.rpartition("/")[2]
         self._own_writes[write] = target
         rows.write.save(target.path, snapshot.file_format, partitionBy=column)
@@ -204,7 +209,8 @@ class Table:
         names = (name for name in self._storage.names(target.path) if name.startswith(f"{column}="))
         return {f"{write}/{name}": _partition_value(name) for name in names}
 
-    def _swap(self, dropped: Collection[str], added: dict[str, str], stamp: Stamp | None) -> None:
+    def swap(self, dropped: Collection[str], added: dict[str, str], stamp: Stamp | None = None) -> None:
+        """Commit staged folders in place of others. Raises ``CommitConflict`` if any of those is gone already."""
         dropped = set(dropped)
 
         def swap_folders(current: Snapshot) -> Snapshot:
@@ -235,14 +241,14 @@ class Table:
         """
         if not self.snapshot().has(stamp):
             dropped = self.snapshot(based_on).folders_of(partitions)
-            self._swap(dropped, self.stage(rows, arranged), stamp)
+            self.swap(dropped, self.stage(rows, arranged), stamp)
 
     def overwrite_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> set[str]:
         """Replace the partitions that ``rows`` fall in and those in ``also``, and return their values."""
         before = self.snapshot()
         added = self.stage(rows)
         partitions = {*added.values(), *also}
-        self._swap(before.folders_of(partitions), added, None)
+        self.swap(before.folders_of(partitions), added)
         return partitions
 
     def add_columns(self, columns: StructType | str) -> None:

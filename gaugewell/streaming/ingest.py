@@ -15,8 +15,7 @@ from gaugewell.operators.messages import decode_messages, delivered_readings, is
 from gaugewell.operators.readings import first_deliveries, raw_readings
 from gaugewell.operators.validation import split_by_verdict, with_verdict
 from gaugewell.schemas import ACCEPTED_READING, POSITION, READING_COLUMNS, UNDECODABLE, WRITER_SCHEMAS, WriterSchemas
-from gaugewell.sources.catalog import raw_table_ddl, spread_days, table_location
-from gaugewell.sources.storage import Storage
+from gaugewell.sources.catalog import has_been_written, raw_table_ddl, spread_days
 from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table, in_few_files
 from gaugewell.sources.topics import Topic
 from gaugewell.streaming.runtime import (
@@ -113,10 +112,8 @@ def start_catalog_ingest(
     """
     spark = messages.sparkSession
     spark.sql(raw_table_ddl(table_name, provider, location))
-    if last_started_batch(spark, settings) < 0:
-        folder = table_location(spark, table_name)
-        if Storage(spark, folder).exists(f"{folder}/_spark_metadata") or not spark.table(table_name).isEmpty():
-            raise LostProgress(f"{table_name} has been written to, but {settings.checkpoint} holds no progress")
+    if last_started_batch(spark, settings) < 0 and has_been_written(spark, table_name, provider):
+        raise LostProgress(f"{table_name} has been written to, but {settings.checkpoint} holds no progress")
     readings = decode_messages(messages, writer_schemas, strict).where(is_decoded())
     rows = spread_days(raw_readings(readings, *POSITION), writers_per_day or spark.sparkContext.defaultParallelism)
     writer = rows.drop(*POSITION).writeStream.format(provider).partitionBy("day")

@@ -57,6 +57,17 @@ def test_compaction_splits_a_large_day_but_never_adds_files(spark, lake):
     assert lake.read().count() == 900
 
 
+def test_only_days_with_new_rows_need_compacting_again(spark, lake):
+    lake.append(lake_frame(spark, [reading(0), reading(DAY)] * 2))
+    with crash_at(lake, "swap"), pytest.raises(Crash):
+        maintenance.compact(lake)
+    assert (maintenance.uncompacted_days(lake), lake.read().count()) == ({"2024-03-06", "2024-03-07"}, 4)
+    maintenance.compact(lake)
+    assert maintenance.compact(lake, maintenance.uncompacted_days(lake)).isEmpty()
+    lake.append(lake_frame(spark, [reading(1)]))
+    assert (maintenance.uncompacted_days(lake), lake.read().count()) == ({"2024-03-06"}, 3)
+
+
 def test_purge_leaves_other_days_alone_and_deletes_nothing_twice(spark, lake):
     lake.append(lake_frame(spark, [reading(-DAY), reading(-1), reading(0), reading(0, device_id="d2"), reading(DAY)]))
     roster = small_frame(spark, [{"device_id": "d1", "retired_at": NOON}], schemas.ROSTER_ENTRY)
