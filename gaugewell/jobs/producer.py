@@ -7,7 +7,6 @@ from gaugewell.operators.copies import deduplicate
 from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults, is_redelivered
 from gaugewell.operators.messages import encode_messages
 from gaugewell.operators.validation import in_range_readings
-from gaugewell.sources.storage import cached
 from gaugewell.sources.table import ensure_table
 from gaugewell.sources.topics import Topic, write_messages
 
@@ -19,14 +18,14 @@ def publish_faulty_readings(
 ) -> None:
     """Publish each good reading, spoilt and repeated at the model's rates.
 
-    Messages carry no label. Every fault is appended to the log at ``fault_log_path`` as the answer key.
+    Messages carry no label. Every fault is appended to the log at ``fault_log_path`` as the answer key. The draws
+    depend only on the reading id, so the log comes from a second scan that shuffles just the faulty readings.
     """
     fault_log = ensure_table(lake_rows.sparkSession, fault_log_path, FAULT_LOG)
     good = deduplicate(in_range_readings(lake_rows.drop("day"), specs))
-    spoilt = inject_faults(good, model).drop("lo", "hi", "day")
+    readings = inject_faults(good, model).withColumnRenamed("event_time", "timestamp")
+    write_messages(encode_messages(inject_duplicates(readings, model)), topic)
     faults = F.array_compact(F.array("fault", F.when(is_redelivered(model), DUPLICATE)))
-    with cached(spoilt.withColumnRenamed("event_time", "timestamp")) as readings:
-        write_messages(encode_messages(inject_duplicates(readings, model)), topic)
-        faulty = readings.where(F.col("fault").isNotNull() | is_redelivered(model))
-        logged = faulty.select("reading_id", "device_id", "metric", F.explode(faults).alias("fault"))
-        fault_log.append(logged.withColumn("seed", F.lit(model.seed)))
+    faulty = readings.where(F.col("fault").isNotNull() | is_redelivered(model))
+    logged = faulty.select("reading_id", "device_id", "metric", F.explode(faults).alias("fault"))
+    fault_log.append(logged.withColumn("seed", F.lit(model.seed)))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gaugewell.functions.clock import micros, round_down, window_start
 from gaugewell.functions.values import MIN_SPAN, span
 from gaugewell.operators.components import connected_components
-from gaugewell.operators.group_sizes import shuffle_partitions
 from gaugewell.operators.joins import lookup_join, salted_join
 from gaugewell.operators.ordering import TIME, Order, with_running, with_time
 from gaugewell.schemas import SERIES
@@ -23,6 +22,7 @@ WINDOW = timedelta(seconds=10)
 
 _WINDOWS_PER_PANEL = 1024
 _SEATING_BUCKETS = 256
+_TASKS_PER_CORE = 2
 _TILE = ("site", "site_size", "left", "right")
 
 
@@ -125,8 +125,8 @@ def _tiles(readings: DataFrame, seating: DataFrame, width: timedelta, block_size
     means = with_time(readings).groupBy("device_id", window.alias("window")).agg(F.avg("value").alias("mean"))
     block, panel = round_down("seat", block_size), round_down("window", _WINDOWS_PER_PANEL)
     cell = F.struct((F.col("seat") - block).cast("short"), (F.col("window") - panel).cast("short"), "mean")
-    # A tile is much work for its size in bytes, so adaptive execution must not merge the tasks.
-    tasks = shuffle_partitions(readings)
+    # A tile is much work for its size in bytes, so tasks are counted by cores and not left to adaptive execution.
+    tasks = _TASKS_PER_CORE * readings.sparkSession.sparkContext.defaultParallelism
     return (
         lookup_join(means, seating, ["device_id"])
         .groupBy("site", "site_size", block.alias("block"), panel.alias("panel"))
