@@ -58,6 +58,7 @@ def add_field_options(parser: ArgumentParser, settings: type) -> None:
 
 
 def from_field_options(arguments: Namespace, settings: type):
+    """The dataclass filled from the options of ``add_field_options``."""
     return settings(**{field.name: getattr(arguments, field.name) for field in fields(settings)})
 
 
@@ -67,6 +68,7 @@ def add_topic_options(parser: ArgumentParser) -> None:
 
 
 def topic(arguments: Namespace, location: str, name: str | None = None) -> Topic:
+    """The topic at ``location``, called ``name`` or else ``--topic-name``."""
     name = name or arguments.topic_name
     if location.startswith(_KAFKA):
         return KafkaTopic(location.removeprefix(_KAFKA), name, dict(arguments.kafka_option))
@@ -89,6 +91,8 @@ def add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--commit-seconds", type=_seconds, default=schemas.COMMIT_INTERVAL)
     parser.add_argument("--state-partitions", type=int, help="fixed by the first run on a checkpoint")
     parser.add_argument("--files-per-batch", type=int, help="for a topic in a folder")
+    parser.add_argument("--health", help="the table that logs batches and failures; by default inside --checkpoint")
+    parser.add_argument("--max-restarts", type=int, default=3, help="how many restarts in a row may get no further")
 
 
 def stream_settings(arguments: Namespace) -> StreamSettings:

@@ -61,7 +61,7 @@ def add_commands(subparsers) -> None:
         lake=LAKE_HELP,
         output="the text file to write",
     )
-    parser.add_argument("--health", help="the health table of ingest-all, whose figures are then exported too")
+    parser.add_argument("--health", help="the health table of a stream, whose figures are then exported too")
     options.add_topic_options(parser)
     options.add_specs_option(parser)
     options.add_day_options(parser)

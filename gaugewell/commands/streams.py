@@ -1,10 +1,12 @@
-"""Commands that read or write topics."""
+"""Commands that read or write topics. Streams are restarted from their checkpoint when they fail."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.commands import options
 from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, TABLE_HELP, TOPIC_HELP, add_command
@@ -16,7 +18,7 @@ from gaugewell.schemas import DEAD_LETTER_TOPIC, LAKE_WRITER_GROUP
 from gaugewell.streaming import alerts, ingest, upserts, windows
 from gaugewell.streaming.health import supervise
 from gaugewell.streaming.redeliveries import start_deduplication
-from gaugewell.streaming.runtime import append_stream, await_all
+from gaugewell.streaming.runtime import append_stream
 from gaugewell.streaming.shocks import start_shock_temperatures
 from gaugewell.streaming.side_outputs import OffsetLog
 
@@ -46,12 +48,17 @@ def _offset_log(spark: SparkSession, arguments: Namespace) -> OffsetLog | None:
     return OffsetLog(spark, arguments.commits, arguments.group) if arguments.commits else None
 
 
+def _supervise(spark: SparkSession, arguments: Namespace, start: Callable[[], Mapping[str, StreamingQuery]]) -> None:
+    supervise(spark, start, arguments.health or f"{arguments.checkpoint}/health", arguments.max_restarts)
+
+
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Decode a topic and append every reading to the raw lake."""
     messages = options.topic(arguments, arguments.source).read_messages(spark, in_portions=not arguments.replay)
     aside = arguments.undecodable or f"{arguments.table.rstrip('/')}_undecodable"
     settings = options.stream_settings(arguments)
-    query = ingest.start_ingest(
+    start = partial(
+        ingest.start_ingest,
         messages,
         arguments.table,
         aside,
@@ -60,12 +67,13 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
         writer_schemas=options.writer_schemas(spark, arguments),
         offset_log=_offset_log(spark, arguments),
     )
-    await_all(query)
+    _supervise(spark, arguments, lambda: {"landing": start()})
 
 
 def _ingest_catalog(spark: SparkSession, arguments: Namespace) -> None:
     """Decode a topic and append every reading to a catalog table, such as an Iceberg table."""
-    query = ingest.start_catalog_ingest(
+    start = partial(
+        ingest.start_catalog_ingest,
         options.topic(arguments, arguments.source).read_messages(spark, in_portions=True),
         arguments.table,
         options.stream_settings(arguments),
@@ -75,17 +83,16 @@ def _ingest_catalog(spark: SparkSession, arguments: Namespace) -> None:
         strict=arguments.strict,
         writer_schemas=options.writer_schemas(spark, arguments),
     )
-    await_all(query)
+    _supervise(spark, arguments, lambda: {"landing": start()})
 
 
 def _ingest_all(spark: SparkSession, arguments: Namespace) -> None:
-    """Feed the raw lake, minute aggregates and dead letters from a topic, restarting after failures."""
+    """Feed the raw lake, minute aggregates and dead letters from a topic."""
     topic, specs = options.topic(arguments, arguments.source), options.specs(spark, arguments)
     settings, writer_schemas = options.stream_settings(arguments), options.writer_schemas(spark, arguments)
     forward = arguments.dead_letters_to and options.topic(arguments, arguments.dead_letters_to, DEAD_LETTER_TOPIC)
     sinks = ingest.Sinks.under(arguments.output, forward, _offset_log(spark, arguments))
-    start = partial(ingest.start_all_sinks, topic, specs, sinks, settings, writer_schemas)
-    supervise(spark, start, f"{arguments.output}/health", arguments.max_restarts)
+    _supervise(spark, arguments, partial(ingest.start_all_sinks, topic, specs, sinks, settings, writer_schemas))
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
@@ -99,8 +106,9 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
         "specs": lambda: options.specs(spark, arguments),
         "roster": lambda: options.roster(spark, arguments),
     }
-    start, needs = _LIVE_JOBS[arguments.job]
-    await_all(start(*(inputs[name]() for name in needs), arguments.table, options.stream_settings(arguments)))
+    job, needs = _LIVE_JOBS[arguments.job]
+    start = partial(job, *(inputs[name]() for name in needs), arguments.table, options.stream_settings(arguments))
+    _supervise(spark, arguments, lambda: {arguments.job: start()})
 
 
 def _preview(spark: SparkSession, arguments: Namespace) -> None:
@@ -140,7 +148,6 @@ def add_commands(subparsers) -> None:
     options.add_stream_options(parser)
     _add_offset_log_options(parser)
     parser.add_argument("--dead-letters-to", help="a topic that also gets the dead letters")
-    parser.add_argument("--max-restarts", type=int, default=3)
 
     parser = add_command(subparsers, "watch", _watch, source=TOPIC_HELP, table=TABLE_HELP)
     options.add_stream_options(parser)

@@ -22,6 +22,7 @@ def _column(value: Column | str) -> Column:
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -37,7 +38,7 @@ def time_literal(moment: datetime) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
-    """An interval casts to whole seconds, so the fraction is scaled up apart; going through decimals is slower."""
+    """Microseconds since 1970. An interval casts to whole seconds only, so its fraction is scaled up separately."""
     elapsed = _column(time) - F.expr(_EPOCH)
     seconds = elapsed.cast("bigint")
     fraction = elapsed - seconds.cast(DayTimeIntervalType(DayTimeIntervalType.SECOND))
@@ -45,6 +46,7 @@ def epoch_micros(time: Column | str) -> Column:
 
 
 def from_epoch_micros(count: Column | str) -> Column:
+    """The inverse of ``epoch_micros``."""
     return F.expr(_EPOCH) + _column(count) * F.expr("INTERVAL '0.000001' SECOND")
 
 
@@ -54,14 +56,17 @@ def to_instant(time: Column | str) -> Column:
 
 
 def from_instant(instant: Column | str) -> Column:
+    """The inverse of ``to_instant``."""
     return from_epoch_micros(F.unix_micros(instant))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Fractional seconds; negative if ``end`` is the earlier time."""
     return (_column(end) - _column(start)).cast("decimal(18, 6)").cast("double")
 
 
 def day_of(time: Column | str) -> Column:
+    """The UTC date as ``yyyy-MM-dd`` text."""
     return _column(time).cast("date").cast("string")
 
 

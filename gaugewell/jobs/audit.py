@@ -30,6 +30,7 @@ class AuditedTables:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "AuditedTables":
+        """Open the three tables in ``folder``, creating those that are missing."""
         return cls(
             ensure_table(spark, f"{folder}/audits", DAY_AUDIT, "day"),
             ensure_table(spark, f"{folder}/published", RAW_READING, "day"),

@@ -26,6 +26,7 @@ class BacklogReader:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "BacklogReader":
+        """Open the reader's tables in ``folder``, creating those that are missing."""
         return cls(
             ensure_table(spark, f"{folder}/decoded", f"{ACCEPTED_READING}, payload binary, status string", "status"),
             ensure_table(spark, f"{folder}/positions", "topic string, partition_id bigint, committed_offset bigint"),
@@ -54,6 +55,7 @@ class BacklogReader:
             self.positions.replace(moved, stamp=Stamp("output", written))
 
     def readings(self) -> DataFrame:
+        """Every reading decoded so far, with its position."""
         return self.output.read(["ok"]).drop("payload", "status")
 
 

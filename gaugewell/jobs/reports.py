@@ -30,6 +30,8 @@ _GAUGES = {
 
 @dataclass(frozen=True)
 class QualityResult:
+    """The report's rows and its overall verdict."""
+
     checks: DataFrame
     passed: bool
 

@@ -60,6 +60,7 @@ def inject_faults(readings: DataFrame, model: FaultModel = FaultModel()) -> Data
 
 
 def is_redelivered(model: FaultModel) -> Column:
+    """Whether the model sends the row's reading a second time."""
     return repeatable_draw(model.seed, "duplicate") < model.duplicate_rate
 
 

@@ -13,6 +13,7 @@ _MAX_PREVIEW_CANDIDATES = 10_000
 
 
 def is_decoded() -> Column:
+    """Whether a row of ``decode_messages`` gave a reading."""
     return F.col("status") == "ok"
 
 

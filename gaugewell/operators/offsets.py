@@ -34,6 +34,7 @@ def latest_positions(commits: DataFrame) -> DataFrame:
 
 
 def partition_bounds(messages: DataFrame) -> DataFrame:
+    """Each partition's ``first_offset`` and its ``end_offset``, which is one past the last message."""
     return messages.groupBy(*TOPIC_PARTITION).agg(
         F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
     )

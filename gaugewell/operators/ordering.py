@@ -36,9 +36,11 @@ class Order:
     ties: Sequence[str] = ()
 
     def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``: the position at which the row's slice starts."""
         return rows.withColumn(SLICE, round_down(self.position, self.slice_width))
 
     def in_slice(self) -> WindowSpec:
+        """The window over one slice of one sequence."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(self.position, *self.ties)
 
     def across_slices(self) -> WindowSpec:

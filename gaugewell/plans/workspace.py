@@ -13,6 +13,7 @@ INITIAL_LOAD = Stamp("initial-load", 0)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder given, or else a fresh one on shared storage."""
     return output or new_workspace(spark, "run")
 
 

@@ -66,6 +66,7 @@ class Snapshot:
         return set(self.folders.values())
 
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        """The folders of those partitions; with None, of all."""
         return [folder for folder, value in self.folders.items() if partitions is None or value in partitions]
 
     def folders_without(self, dropped: Collection[str]) -> dict[str, str]:
@@ -76,6 +77,7 @@ class Snapshot:
         return {value for folder, value in self.folders.items() if not folder.startswith(f"{_WRITE}={label}")}
 
     def has(self, stamp: Stamp | None) -> bool:
+        """Whether that batch, or a later one of its writer, has been committed."""
         return stamp is not None and self.last_batches.get(stamp.writer, -1) >= stamp.batch
 
 

@@ -57,6 +57,7 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(self.path).where(F.col("topic") == self.name)
 
     def has_stream_commits(self, spark: SparkSession) -> bool:
+        """Whether a stream has published to this folder."""
         return Storage(spark, self.path).exists(f"{self.path}/_spark_metadata")
 
     def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:

@@ -1,5 +1,6 @@
 """Watching a streaming job: a health log of its batches, and a restart when it fails."""
 
+import itertools
 import time
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -21,11 +22,15 @@ _POLL_SECONDS = 0.2
 
 
 class _Recorder:
-    """Copies each batch's progress report into the health log once."""
+    """Copies each batch's progress report into the health log once.
+
+    An attempt is ``stuck`` if one of its queries failed before committing any batch.
+    """
 
     def __init__(self, log: Table, attempt: int):
         self._log, self._attempt = log, attempt
         self._recorded: dict[str, int] = {}
+        self.stuck = False
 
     def record(self, queries: Mapping[str, StreamingQuery], ended: bool = False) -> None:
         events = []
@@ -35,6 +40,7 @@ class _Recorder:
                     self._recorded[branch] = progress.batchId
                     events.append({"branch": branch, **self._describe(progress)})
             if ended and (failure := query.exception()):
+                self.stuck |= branch not in self._recorded
                 now = datetime.now(UTC).replace(tzinfo=None)
                 events.append({"branch": branch, "event_time": now, "error": str(failure)})
         if events:
@@ -77,18 +83,20 @@ def supervise(
 ) -> DataFrame:
     """Run the named queries that ``start`` starts until they end, and return the health log.
 
-    A failure is logged and the job started again from its checkpoints; the one after ``max_restarts`` is raised.
+    A failure is logged and the job started again from its checkpoints. Once ``max_restarts`` restarts in a row
+    have got no further, the failure is raised.
     """
-    log = ensure_table(spark, log_path, HEALTH_EVENT)
-    for attempt in range(1, max_restarts + 2):
+    log, restarts = ensure_table(spark, log_path, HEALTH_EVENT), 0
+    for attempt in itertools.count(1):
+        queries, recorder = start(), _Recorder(log, attempt)
         try:
-            _watch(start(), _Recorder(log, attempt), record_every)
-            break
+            _watch(queries, recorder, record_every)
+            return log.read()
         except StreamingQueryException:
-            if attempt > max_restarts:
+            restarts = restarts + 1 if recorder.stuck else 1
+            if restarts > max_restarts:
                 raise
-            time.sleep(backoff.total_seconds())
-    return log.read()
+        time.sleep(backoff.total_seconds())
 
 
 def health_summary(log: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ class OffsetLog:
         self._group = group
 
     def append(self, messages: DataFrame, stamp: Stamp) -> None:
+        """Commit the offset after the last of ``messages`` in each of their partitions."""
         commits = partition_bounds(messages).select(
             F.lit(self._group).alias("consumer_group"),
             *TOPIC_PARTITION,

@@ -61,11 +61,11 @@ def test_the_life_of_a_lake(spark, run, tmp_path):
 
 
 def test_the_full_job_and_its_dead_letters(spark, run, tmp_path):
-    run("ingest-all SOURCE SPECS --output ~/out --checkpoint ~/progress --once --state-partitions 1")
+    run("ingest-all SOURCE SPECS --output ~/out --checkpoint ~/progress --health ~/health --once --state-partitions 1")
     run("replay-dead-letters --dead-letters ~/out/dead_letters --accepted ~/out/recovered SPECS")
     expected = {"raw": 12, "minute_aggregates": 1, "dead_letters": 0, "recovered": 1}
     assert {name: Table(spark, f"{tmp_path}/out/{name}").read().count() for name in expected} == expected
-    run("export-metrics SOURCE COMMITS --group g --lake ~/out/raw --health ~/out/health --output ~/metrics.prom")
+    run("export-metrics SOURCE COMMITS --group g --lake ~/out/raw --health ~/health --output ~/metrics.prom")
     assert 'sensor_stream_input_rows{branch="landing"} 12' in (tmp_path / "metrics.prom").read_text()
 
 

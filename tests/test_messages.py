@@ -4,6 +4,7 @@ import json
 import random
 import struct
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -71,6 +72,16 @@ def test_each_defect_gets_its_status_without_disturbing_its_neighbours(spark):
     assert {row.schema_id for row in rows} == {None, 1, 2**32 - 1}
 
 
+def test_text_is_accepted_exactly_if_python_can_decode_it(spark):
+    leads = bytes.fromhex("0a 7f 80 c0 c1 c2 df e0 e1 ec ed ee ef f0 f1 f3 f4 f5 ff")
+    followers = bytes.fromhex("0a 80 8f 90 9f a0 bf c2")
+    texts = [bytes(text) for length in range(4) for text in product(leads, *[followers] * length)]
+    payloads = [HEADER + avro_number(len(text)) + text + PAYLOAD[8:] for text in texts]
+    decoded = decode_messages(messages_frame(spark, payloads)).orderBy("msg_offset").select("reading_id").collect()
+    expected = [text.decode() if text.decode(errors="ignore").encode() == text else None for text in texts]
+    assert [row.reading_id for row in decoded] == expected
+
+
 def test_randomly_damaged_payloads_decode_as_the_sql_says(spark, tmp_path):
     rng = random.Random(3)
     payloads = [bytearray(payload_of(reading(firmware="é1"), rng.choice([1, 2]))) for _ in range(3000)]

@@ -15,13 +15,13 @@ from gaugewell.operators.validation import in_range_readings
 from gaugewell.plans.live import queries as live
 from gaugewell.sources import catalog
 from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.table import Table
+from gaugewell.sources.table import Table, ensure_table
 from gaugewell.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from gaugewell.streaming import ingest, windows
 from gaugewell.streaming.health import health_summary, supervise
 from gaugewell.streaming.publish import start_publishing
 from gaugewell.streaming.redeliveries import start_deduplication
-from gaugewell.streaming.runtime import LostProgress, StreamSettings, append_stream, await_all
+from gaugewell.streaming.runtime import LostProgress, StreamSettings, append_stream, await_all, checkpointed_write
 from gaugewell.streaming.side_outputs import DeadLetters
 from tests.builders import NOON, SPECS, add_file, message, messages_frame, payload_of, reading, write_dataset
 from tests.compare import assert_same_rows
@@ -190,6 +190,25 @@ def test_supervision_gives_up_on_a_job_that_keeps_failing(spark, data, settings,
     assert health_summary(Table(spark, f"{tmp_path}/health").read()).first().failures == 2
 
 
+def test_failures_between_which_a_job_advances_do_not_use_up_its_restarts(spark, data, settings, tmp_path):
+    for offset in (2, 3):
+        add_file(tmp_path, "sensor_messages", [message(JUNK, offset)])
+    table, failed = ensure_table(spark, f"{tmp_path}/table", schemas.MESSAGE), set()
+
+    def fail_every_batch_once(batch, stamp):
+        if stamp not in failed:
+            failed.add(stamp)
+            raise OSError("made-up outage")
+        table.append(batch, stamp)
+
+    def start():
+        messages = FolderTopic(data.topic.path, files_per_batch=1).read_messages(spark)
+        return {"flaky": checkpointed_write(messages, fail_every_batch_once, [table], settings)}
+
+    log = supervise(spark, start, f"{tmp_path}/health", max_restarts=1, backoff=timedelta(0))
+    assert (health_summary(log).first().failures, table.read().count()) == (3, 4)
+
+
 def test_a_catalog_table_needs_its_checkpoint(data, settings, tmp_path):
     await_all(ingest.start_catalog_ingest(data.topic_stream, "guarded_lake", settings, location=f"{tmp_path}/lake"))
     with pytest.raises(LostProgress):
