@@ -64,8 +64,7 @@ class KeyedTable:
         self.table.append(rows.withColumn(_REVISION, F.lit(self.table.snapshot().version + 1)), stamp)
         if crowded := _written_often(self.table.snapshot(), self._fold_after):
             self.table.replace(self._current(self.table.read(crowded)), crowded)
-            self.table.expire_before(self.table.snapshot().version - self._fold_after)
-            self.table.remove_own_leftovers()
+            self.table.release_old_versions(keep=self._fold_after)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], stamp: Stamp) -> None:
         """Upsert ``combine(stored, changes)``, where ``stored`` holds the current rows of the changed keys.

@@ -7,7 +7,7 @@ and a small numbered commit file then names the folders that it adds to the tabl
     <path>/data/_write=<random>/day=2024-03-01/part-....parquet
     <path>/commits/7.json
 
-Nothing is changed in place, so readers are never disturbed and earlier versions stay readable.
+Nothing is changed in place, so a version stays readable, whatever is written meanwhile, until it is expired.
 """
 
 import json
@@ -295,6 +295,11 @@ class Table:
             self._own_writes.pop(write).remove()
         return unused
 
+    def release_old_versions(self, keep: int) -> None:
+        """Keep only so many versions before the current one, and delete this handle's writes that none of them uses."""
+        self.expire_before(self.snapshot().version - keep)
+        self.remove_own_leftovers()
+
 
 def ensure_table(
     spark: SparkSession,

@@ -195,8 +195,7 @@ def state_table(spark: SparkSession, settings: StreamSettings, schema: StructTyp
 def save_state(state: Table, rows: DataFrame, stamp: Stamp) -> None:
     """Replace the carried rows. Do this last in a batch: a repeat of the batch must find the old ones."""
     state.replace(rows, stamp=stamp)
-    state.expire_before(state.snapshot().version)
-    state.remove_own_leftovers()
+    state.release_old_versions(keep=0)
 
 
 def await_all(*queries: StreamingQuery) -> None:

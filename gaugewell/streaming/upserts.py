@@ -25,7 +25,9 @@ from gaugewell.schemas import ALLOWED_DISORDER, REDELIVERY_HORIZON, SERIES
 from gaugewell.sources.keyed import KeyedTable
 from gaugewell.sources.table import Stamp, ensure_table
 from gaugewell.streaming.redeliveries import unseen_readings
-from gaugewell.streaming.runtime import StreamSettings, checkpointed_write, save_state
+from gaugewell.streaming.runtime import StreamSettings, checkpointed_write
+
+_VERSIONS_FOR_READERS = 20
 
 
 def start_latest_readings(
@@ -106,6 +108,7 @@ def start_heavy_hitters(
     summary = ensure_table(readings.sparkSession, path, FREQUENT_KEYS)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        save_state(summary, update_frequent_keys(summary.read(), batch, key, capacity), stamp)
+        summary.replace(update_frequent_keys(summary.read(), batch, key, capacity), stamp=stamp)
+        summary.release_old_versions(keep=_VERSIONS_FOR_READERS)
 
     return checkpointed_write(readings.select(key), write_batch, [summary], settings)

@@ -147,6 +147,14 @@ def test_heavy_hitters_add_up_across_restarts(spark, data, deliver, tmp_path):
     assert 57 <= reported[0].estimated_rows <= 60
 
 
+def test_a_summary_can_still_be_read_after_the_next_batch_replaced_it(spark, data, deliver, tmp_path):
+    reports = []
+    for _ in range(2):
+        deliver(reading())
+        reports.append(live.heavy_hitter_devices(spark, data.folder, f"{tmp_path}/out"))
+    assert [report.first().total_rows for report in reports] == [1, 2]
+
+
 def test_fault_injection_is_the_same_on_a_stream(spark, data, deliver, settings, tmp_path):
     deliver(*(reading(n) for n in range(300)))
 
