@@ -47,7 +47,8 @@ def salted_join(
     which also lets adaptive execution split any task that is still too large; it cannot when one side
     comes straight out of an aggregation on the join key.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)))
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint"))))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
