@@ -226,8 +226,8 @@ def near_duplicate_vectors(
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = finite & F.exists("embedding", lambda x: x != 0)
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(f"hash{seed}") for seed in range(2)))
-    rows = vectors.select("vec_id", "embedding", content.alias("content"))
-    nodes = rows.where(usable).groupBy("content", "embedding")
+    rows = vectors.select("vec_id", "embedding", F.when(usable, content).alias("content"))
+    nodes = rows.where(F.col("content").isNotNull()).groupBy("content", "embedding")
     nodes = nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
     nodes = finish_step(nodes.withColumn("node", F.monotonically_increasing_id()))
 

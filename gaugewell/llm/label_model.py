@@ -1,24 +1,31 @@
 """A generative model of weak voters, fitted by expectation-maximisation (after Ratner et al., NeurIPS 2016).
 
-Given the hidden label, each voter speaks at a rate that depends on whether one other voter spoke. Those dependencies
-form the Chow-Liu tree of the strongest correlations, so voters that echo each other are not counted twice.
+Given the hidden label, each voter speaks at a rate that may depend on whether one other voter spoke. Those
+dependencies form a Chow-Liu forest of the strong correlations, so voters that echo each other do not count twice.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 20
-# Every rate is estimated as if there were so many more texts, on which the voter behaves as it does on average.
-_PRIOR_TEXTS = 0.1
+# The voters are taken to be independent at first, or dependencies would explain away what the label should.
+_INDEPENDENT_ITERATIONS = 3
+_ITERATIONS = 40
+_STRONG_CORRELATION = 0.1
+# Dependencies are estimated as if there were so many more texts of each label, on which voters are independent.
+_PRIOR_TEXTS = 10
+# However many unlabelled texts there are, they weigh at most this much against the labelled ones. Otherwise the
+# hidden label drifts to whatever else splits the corpus best (Nigam et al., Machine Learning 2000).
+_UNLABELLED_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """Voter v speaks with chance ``rates[label, v, s]``, where s says whether voter ``parents[v]`` spoke.
 
-    ``precisions[v]`` is the chance of label 1 when it speaks. ``correlations[v, w]`` is the information, in nats, that
-    two voters share beyond the label. Voter 0 is the root of the tree and depends on no other.
+    A voter that depends on no other is its own parent. ``precisions[v]`` is the chance of label 1 when it speaks.
+    ``correlations[v, w]`` is the information that two voters share beyond the label: 0 for none, and nearly 1 if
+    one's vote tells the other's.
     """
 
     prior: float
@@ -38,34 +45,36 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree that grows from node 0."""
-    parents = np.zeros(len(strengths), int)
-    attached = np.arange(len(strengths)) == 0
+def _strongest_forest(strengths: np.ndarray, weakest: float) -> np.ndarray:
+    """Each node's parent in a maximum spanning tree, or the node itself where that edge is below ``weakest``."""
+    parents = np.arange(len(strengths))
+    attached = parents == 0
     while not attached.all():
         leaving = np.where(attached[:, None] & ~attached, strengths, -np.inf)
         parent, child = np.unravel_index(leaving.argmax(), leaving.shape)
-        parents[child], attached[child] = parent, True
+        parents[child], attached[child] = parent if strengths[parent, child] >= weakest else child, True
     return parents
 
 
-def _maximise(votes: np.ndarray, counts: np.ndarray, positive: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, counts: np.ndarray, positive: np.ndarray, weakest: float) -> LabelModel:
     voters = np.arange(votes.shape[1])
     weights = np.stack([1 - positive, positive]) * counts
     states = np.stack([~votes, votes], axis=2).astype(float)
-    totals = weights.sum(axis=1) + _PRIOR_TEXTS
-    single = np.einsum("cp,pva->cva", weights, states) + _PRIOR_TEXTS / 2
+    totals = weights.sum(axis=1) + 1
+    single = np.einsum("cp,pva->cva", weights, states) + 0.5
     alone = single / totals[:, None, None]
     independent = np.einsum("cva,cwb->cvwab", alone, alone)
     paired = np.einsum("cp,pva,pwb->cvwab", weights, states, states, optimize=True) + _PRIOR_TEXTS * independent
-    surprise = np.log(paired / (independent * totals[:, None, None, None, None]))
-    correlations = (paired * surprise).sum(axis=(0, 3, 4)) / totals.sum()
-    parents = _strongest_tree(correlations)
+    paired /= paired.sum(axis=(3, 4), keepdims=True)
+    shared = np.einsum("c,cvwab->vw", totals, paired * np.log(paired / independent))
+    entropies = -np.einsum("c,cva->v", totals, alone * np.log(alone))
+    correlations = shared / np.minimum.outer(entropies, entropies)
+    parents = _strongest_forest(correlations, weakest)
+    paired[:, voters, voters] = independent[:, voters, voters]
     with_parent = paired[:, voters, parents]
-    rates = with_parent[:, :, 1] / with_parent.sum(axis=2)
-    rates[:, 0] = alone[:, 0, 1:]
+    rates = (with_parent[:, :, 1] / with_parent.sum(axis=2)).clip(1e-12, 1 - 1e-12)
     precisions = single[1, :, 1] / single[:, :, 1].sum(axis=0)
-    return LabelModel(totals[1] / totals.sum(), parents, rates.clip(1e-12, 1 - 1e-12), precisions, correlations)
+    return LabelModel(totals[1] / totals.sum(), parents, rates, precisions, correlations)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, says_positive: np.ndarray) -> LabelModel:
@@ -74,8 +83,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, sa
     Unlabelled rows start from a majority vote, for which ``says_positive`` gives each voter's side.
     """
     in_favour, against = votes[:, says_positive].sum(axis=1), votes[:, ~says_positive].sum(axis=1)
-    belief = in_favour / (in_favour + against + 1)
-    for _ in range(_ITERATIONS):
-        model = _maximise(votes, counts, np.where(np.isnan(known), belief, known))
+    belief, unlabelled = in_favour / (in_favour + against + 1), np.isnan(known)
+    if unlabelled.any() and not unlabelled.all():
+        discount = min(_UNLABELLED_WEIGHT * counts[~unlabelled].sum() / counts[unlabelled].sum(), 1)
+        counts = np.where(unlabelled, discount * counts, counts)
+    for weakest in [np.inf] * _INDEPENDENT_ITERATIONS + [_STRONG_CORRELATION] * _ITERATIONS:
+        model = _maximise(votes, counts, np.where(unlabelled, belief, known), weakest)
         belief = model.posterior(votes)
     return model

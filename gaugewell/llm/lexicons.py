@@ -3,30 +3,31 @@
 A term is the hash of a lower-cased word or of its first few bytes. Its lowest bit says which of the two it is.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.llm.arrays import ranges, run_numbers, value_counts
-from gaugewell.llm.batches import Columns, map_batches, map_slabs, slabs
-from gaugewell.llm.words import HASH_BITS, shorten, split_terms
+from gaugewell.llm.arrays import GOLDEN, offsets_of, reduce_runs, run_numbers, value_counts
+from gaugewell.llm.batches import SLAB_ROW_BITS, Columns, map_slabs
+from gaugewell.llm.words import Words, shorten, split_terms
 
 MAX_CANDIDATES = 20_000
 
 _STEM_BYTES = (4, 6)
-_TERM_MASK = (1 << HASH_BITS) - 1
 _SIEVE_MASK = (1 << 18) - 1
 _COUNTING_SLAB_BYTES = 2 * 1024 * 1024
 # A mined term occurs in so many toxic texts, which are such a share of all that it occurs in.
 _MIN_TOXIC_TEXTS = 3
 _MIN_PRECISION = 0.7
-# A term is ranked as if it had also been seen in so many clean texts.
-_DOUBT = 3
-# It must also be among the strongest few of at least two toxic texts.
+# It stands between different neighbours in at least this share of them.
+_MIN_VARIETY = 0.25
+# Its log-likelihood ratio is so high, or else it is among the strongest few terms of two toxic texts.
+_CONVINCING = 8
 _STRONGEST_FEW = 2
 
 # How toxic each text of a slab is, from 0 to 1.
@@ -34,49 +35,58 @@ Labeller = Callable[[pa.RecordBatch], np.ndarray]
 
 
 class Hits(NamedTuple):
-    """How often which text holds which term; and, for every text, its number of words."""
+    """The text, term and a hash of the neighbouring words of each occurrence; and every text's number of words."""
 
     texts: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
+    contexts: np.ndarray
     n_words: np.ndarray
 
     def only(self, lexicon: np.ndarray) -> Self:
         listed = np.isin(self.terms, lexicon, kind="sort")
-        return Hits(self.texts[listed], self.terms[listed], self.counts[listed], self.n_words)
+        return Hits(self.texts[listed], self.terms[listed], self.contexts[listed], self.n_words)
 
     def per_text(self) -> np.ndarray:
-        return np.bincount(self.texts, self.counts, len(self.n_words))
+        return np.bincount(self.texts, minlength=len(self.n_words))
 
 
-def lexicon_of(words: Sequence[str]) -> np.ndarray:
-    """The terms that match these whole words, in any case."""
-    return np.unique(shorten(split_terms(pa.array([" ".join(words)])).hashes()) & ~1)
+class Mined(NamedTuple):
+    """The ``words`` and ``stems`` that mark toxic texts, and the suspected terms that the labels have ``refuted``."""
 
+    words: np.ndarray
+    stems: np.ndarray
+    refuted: np.ndarray
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and term of every word and stem, and each text's number of words."""
-    words = split_terms(texts)
-    text = run_numbers(words.counts)
-    found = [(text, shorten(words.hashes()) & ~1)]
-    for size in _STEM_BYTES:
-        long = np.flatnonzero(words.lengths >= size)
-        found.append((text[long], shorten(words.block_hashes(words.starts[long], np.array([size]))) | 1))
-    return *map(np.concatenate, zip(*found)), words.counts
 
+def lexicon_of(words: str) -> np.ndarray:
+    """The terms that match each of these words whole, in any case."""
+    return np.unique(shorten(split_terms(pa.array([words])).hashes()) & ~1)
 
-def _count(text: np.ndarray, terms: np.ndarray, n_words: np.ndarray) -> Hits:
-    keys, counts = value_counts(text.view(np.uint64) << HASH_BITS | terms.view(np.uint64))
-    return Hits((keys >> HASH_BITS).view(np.int64), (keys & _TERM_MASK).view(np.int64), counts, n_words)
+
+def _terms(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every term of some words, and the number of the word that it comes from."""
+    kinds = [(shorten(hashes) & ~1, np.arange(len(hashes)))]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(words.lengths >= size)
+        kinds.append((shorten(words.block_hashes(words.starts[long], np.array([size]))) | 1, long))
+    terms, at = map(np.concatenate, zip(*kinds))
+    return terms, at
 
 
 def find_terms(texts: pa.Array, lexicon: np.ndarray) -> Hits:
-    """All hits of a lexicon in a slab of whole texts."""
-    text, terms, n_words = _occurrences(texts)
+    """All hits of a lexicon in a slab of whole texts, in order of text."""
+    words = split_terms(texts)
+    hashes = words.hashes()
+    terms, at = _terms(words, hashes)
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
     sieve[lexicon & _SIEVE_MASK] = True
     likely = np.flatnonzero(sieve[terms & _SIEVE_MASK])
-    return _count(text[likely], terms[likely], n_words).only(lexicon)
+    likely = likely[np.argsort(at[likely], kind="stable")]
+    at = at[likely]
+    text = np.searchsorted(words.offsets, at, "right") - 1
+    before = hashes.take(at - 1, mode="clip") * (at > words.offsets[text])
+    after = hashes.take(at + 1, mode="clip") * (at + 1 < words.offsets[text + 1])
+    return Hits(text, terms[likely], shorten(before * GOLDEN + after), words.counts).only(lexicon)
 
 
 def collect_hits(sample: DataFrame, lexicon: np.ndarray, labeller: Labeller) -> tuple[Hits, np.ndarray]:
@@ -84,55 +94,64 @@ def collect_hits(sample: DataFrame, lexicon: np.ndarray, labeller: Labeller) ->
 
     def describe(slab: pa.RecordBatch) -> Columns:
         hits = find_terms(slab["text"], lexicon)
-        offsets = np.searchsorted(hits.texts, np.arange(len(slab) + 1)).astype(np.int32)
-        terms, counts = (pa.ListArray.from_arrays(offsets, values) for values in (hits.terms, hits.counts))
-        return {"key": slab["key"], "label": labeller(slab), "n_words": hits.n_words, "terms": terms, "counts": counts}
+        offsets = offsets_of(hits.per_text()).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(offsets, getattr(hits, name)) for name in ("terms", "contexts")}
+        return {"key": slab["key"], "label": labeller(slab), "n_words": hits.n_words, **lists}
 
-    schema = "key bigint, label double, n_words bigint, terms array<bigint>, counts array<bigint>"
+    schema = "key bigint, label double, n_words bigint, terms array<bigint>, contexts array<bigint>"
     rows = map_slabs(sample.withColumn("key", F.xxhash64("text")), describe, schema).toArrow()
     rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
-    terms, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
-    columns = (terms.value_parent_indices(), terms.flatten(), counts.flatten(), rows["n_words"])
+    terms, contexts = (rows[name].combine_chunks() for name in ("terms", "contexts"))
+    columns = (terms.value_parent_indices(), terms.flatten(), contexts.flatten(), rows["n_words"])
     return Hits(*(column.to_numpy() for column in columns)), rows["label"].to_numpy()
 
 
 def _candidates(sample: DataFrame, labeller: Labeller) -> np.ndarray:
-    """The terms that occur mostly in toxic texts, strongest first."""
+    """The terms that occur mostly in toxic texts; the ``MAX_CANDIDATES`` commonest if there are more."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for slab in (batch[run] for batch in batches for run in slabs(batch["text"], _COUNTING_SLAB_BYTES)):
-            hits = _count(*_occurrences(slab["text"]))
-            terms = pa.array(hits.terms).dictionary_encode()
-            which = terms.indices.to_numpy()
-            toxic = np.bincount(which, labeller(slab)[hits.texts])
-            yield {"term": terms.dictionary, "texts": np.bincount(which), "toxic": toxic}
+    def tally(slab: pa.RecordBatch) -> Columns:
+        words = split_terms(slab["text"])
+        terms, at = _terms(words, words.hashes())
+        pairs, _ = value_counts(terms.view(np.uint64) << SLAB_ROW_BITS | run_numbers(words.counts).view(np.uint64)[at])
+        terms, texts = value_counts(shorten(pairs))
+        labels = labeller(slab)[(pairs & (1 << SLAB_ROW_BITS) - 1).view(np.int64)]
+        return {"term": terms, "texts": texts, "toxic": reduce_runs(np.add, labels, offsets_of(texts), np.float64)}
 
     totals = (
-        map_batches(sample, tally, "term bigint, texts bigint, toxic double")
+        map_slabs(sample, tally, "term bigint, texts bigint, toxic double", _COUNTING_SLAB_BYTES)
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 1).alias("toxic"))
         .where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("toxic") >= _MIN_PRECISION * F.col("texts")))
     )
-    strength = F.col("toxic") / (F.col("texts") + _DOUBT)
-    return np.array([row.term for row in totals.orderBy(strength.desc(), "term").take(MAX_CANDIDATES)], np.int64)
+    return np.array([row.term for row in totals.orderBy(F.desc("toxic"), "term").take(MAX_CANDIDATES)], np.int64)
+
+
+def _evidence(toxic: pd.Series, clean: pd.Series, base_rate: float) -> pd.Series:
+    """The log-likelihood ratio of each term's own share of toxic texts against the share among all texts."""
+    own = (toxic / (toxic + clean)).clip(1e-9, 1 - 1e-9)
+    return toxic * np.log(own / base_rate) + clean * np.log((1 - own) / (1 - base_rate))
 
 
-def mine_lexicons(sample: DataFrame, labeller: Labeller) -> tuple[np.ndarray, np.ndarray]:
-    """The words, and the stems, that best explain why texts of a bounded sample are toxic.
+def mine_lexicons(sample: DataFrame, labeller: Labeller, suspected: np.ndarray) -> Mined:
+    """The terms that explain why texts of a bounded sample are toxic, and those ``suspected`` that mostly do not.
 
-    Every rare word of a much-copied toxic text looks toxic. Keeping only terms that are among the strongest of their
-    texts leaves those bystanders out.
+    Every rare word of a much-copied toxic text looks toxic. Such bystanders always stand between the same
+    neighbours, so a term is credited with no more toxic texts than it has different contexts in them.
     """
-    candidates = _candidates(sample, labeller)
-    hits, labels = collect_hits(sample, candidates, labeller)
-    by_term = np.argsort(candidates)
-    ranks = by_term[np.searchsorted(candidates, hits.terms, sorter=by_term)]
-
-    def explaining(is_stem: int) -> np.ndarray:
-        chosen = np.flatnonzero((labels[hits.texts] >= 0.5) & (hits.terms & 1 == is_stem))
-        chosen = chosen[np.lexsort((ranks[chosen], hits.texts[chosen]))]
-        strongest = ranges(0, np.bincount(hits.texts[chosen])) < _STRONGEST_FEW
-        terms, credits = value_counts(hits.terms[chosen[strongest]])
-        return terms[credits > 1]
-
-    return explaining(0), explaining(1)
+    hits, labels = collect_hits(sample, np.union1d(_candidates(sample, labeller), suspected), labeller)
+    found = pd.DataFrame({"text": hits.texts, "term": hits.terms, "context": hits.contexts})
+    found["toxic"] = labels[hits.texts]
+    in_toxic = found[found["toxic"] >= 0.5]
+    terms = found.drop_duplicates(["text", "term"]).groupby("term")["toxic"].agg(toxic="sum", texts="count")
+    clean = terms["texts"] - terms["toxic"]
+    varied = terms["toxic"].clip(upper=in_toxic.groupby("term")["context"].nunique().reindex(terms.index, fill_value=0))
+    plausible = (varied >= _MIN_TOXIC_TEXTS) & (varied >= _MIN_VARIETY * terms["toxic"])
+    plausible &= varied >= _MIN_PRECISION * (varied + clean)
+    evidence = _evidence(varied, clean, (labels.sum() + 1) / (len(labels) + 2))[plausible]
+
+    ranked = in_toxic.drop_duplicates(["text", "term"]).merge(evidence.rename("evidence").reset_index(), on="term")
+    ranked = ranked.assign(is_stem=ranked["term"] % 2).sort_values(["evidence", "term"], ascending=False)
+    credits = ranked.groupby(["text", "is_stem"]).head(_STRONGEST_FEW)["term"].value_counts()
+    chosen = np.union1d(evidence.index[evidence >= _CONVINCING], credits.index[credits > 1]).astype(np.int64)
+    refuted = np.intersect1d(terms.index[clean > terms["toxic"]], suspected)
+    return Mined(chosen[chosen % 2 == 0], chosen[chosen % 2 == 1], refuted)

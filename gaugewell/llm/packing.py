@@ -19,12 +19,12 @@ from gaugewell.llm.vocabulary import ENCODING_SLAB_BYTES, ID_TYPE, Vocabulary
 from gaugewell.llm.words import Bags, split_terms, to_bags
 
 SHARD_BYTES = 2 * 1024 * 1024
+# Terms and topics are counted in so many hash buckets, which bounds the statistics at 12 MB for any corpus.
+BUCKETS = 1 << 20
 
 # BM25's usual saturation of term frequency and strength of length normalisation.
 _K1 = 1.2
 _B = 0.75
-# Terms and topics are counted in so many hash buckets, which bounds the statistics at 12 MB for any corpus.
-_BUCKETS = 1 << 20
 # What a document weighs in a shard beyond its text, so that tiny ones cannot crowd it.
 _DOCUMENT_BYTES = 256
 _LONGEST_TELLING_WORD = 12
@@ -75,17 +75,17 @@ def _analyse(texts: pa.Array) -> _Analysis:
     words = split_terms(texts)
     hashes = words.hashes()
     draws = hashes / np.minimum(words.lengths, _LONGEST_TELLING_WORD) ** 2
-    topics = mix(reduce_runs(np.minimum, draws, words.offsets, np.float64).view(np.uint64)) % _BUCKETS
+    topics = mix(reduce_runs(np.minimum, draws, words.offsets, np.float64).view(np.uint64)) % BUCKETS
     loads = pc.binary_length(texts).to_numpy().astype(np.int64) + _DOCUMENT_BYTES
     return _Analysis(to_bags(hashes, words.counts), words.counts, topics.view(np.int64), loads)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Per bucket: the documents with such a term, and the documents, words and bytes of such a topic."""
-    tallies = {name: np.zeros(_BUCKETS, np.int64) for name in ("frequency", "documents", "words", "load")}
+    tallies = {name: np.zeros(BUCKETS, np.int64) for name in ("frequency", "documents", "words", "load")}
     for texts in (batch["text"] for batch in batches):
         for found in (_analyse(texts[slab]) for slab in slabs(texts)):
-            np.add.at(tallies["frequency"], found.terms.hashes & _BUCKETS - 1, 1)
+            np.add.at(tallies["frequency"], found.terms.hashes & BUCKETS - 1, 1)
             np.add.at(tallies["documents"], found.topics, 1)
             np.add.at(tallies["words"], found.topics, found.lengths)
             np.add.at(tallies["load"], found.topics, found.loads)
@@ -98,7 +98,7 @@ def _corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, float, np.ndarray]
     names = ("frequency", "documents", "words", "load")
     tallies = map_batches(texts.select("text"), _tally, ", ".join(f"{name} bigint" for name in ("bucket", *names)))
     totals = tallies.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    frequency, documents, words, load = dense = np.zeros((len(names), _BUCKETS), np.int64)
+    frequency, documents, words, load = dense = np.zeros((len(names), BUCKETS), np.int64)
     dense[:, totals["bucket"].to_numpy()] = [totals[name].to_numpy() for name in names]
     odds = (documents.sum() - frequency + 0.5) / (frequency + 0.5)
     return np.log(odds.clip(1)).astype(np.float32), max(words.sum(), 1) / max(documents.sum(), 1), offsets_of(load)
@@ -176,7 +176,7 @@ def pack_documents(
     def index_entries(slab: pa.RecordBatch) -> pa.RecordBatch:
         rarity, mean_length, topic_offsets = statistics.value
         found = _analyse(slab["text"])
-        rarities = rarity[found.terms.hashes & _BUCKETS - 1]
+        rarities = rarity[found.terms.hashes & BUCKETS - 1]
         telling = np.flatnonzero(rarities)
         text, terms, counts = (column[telling] for column in found.terms)
         damping = _K1 * (1 - _B + _B * found.lengths / mean_length)

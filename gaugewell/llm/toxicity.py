@@ -33,6 +33,11 @@ def _lexicon_features(hits: Hits, lexicons: Mapping[str, np.ndarray]) -> np.ndar
     return np.column_stack([np.ones(len(found)), found > 0, np.log1p(found), np.log1p(percent)])
 
 
+def _term_features(hits: Hits, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text that holds one of the sorted ``terms``, once, with that term's position."""
+    return np.unique(np.stack([hits.texts, np.searchsorted(terms, hits.terms)]), axis=1)
+
+
 @dataclass(frozen=True)
 class LinearClassifier:
     """Logistic regression on the hits of whole ``lexicons`` and on the presence of each of their sorted ``terms``."""
@@ -44,7 +49,8 @@ class LinearClassifier:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         hits = find_terms(texts, self.terms)
-        by_terms = np.bincount(hits.texts, self.term_weights[np.searchsorted(self.terms, hits.terms)], len(texts))
+        text, term = _term_features(hits, self.terms)
+        by_terms = np.bincount(text, self.term_weights[term], len(texts))
         by_lexicons = (_lexicon_features(hits, self.lexicons) * self.lexicon_weights).sum(axis=1)
         return pa.array(logistic(by_lexicons + by_terms))
 
@@ -70,9 +76,9 @@ class ToxicityModel:
 def _fit_classifier(lexicons: Mapping[str, np.ndarray], hits: Hits, targets: np.ndarray) -> LinearClassifier:
     """Minimise the cross-entropy to soft targets by RMSProp. All texts without a hit are one weighted row."""
     terms = np.unique(np.concatenate(list(lexicons.values())))
-    term = np.searchsorted(terms, hits.terms)
-    hit_texts, row = np.unique(hits.texts, return_inverse=True)
-    features = _lexicon_features(hits._replace(texts=row, n_words=np.append(hits.n_words[hit_texts], 0)), lexicons)
+    hit_texts, rows = np.unique(hits.texts, return_inverse=True)
+    hits = hits._replace(texts=rows, n_words=np.append(hits.n_words[hit_texts], 0))
+    features, (row, term) = _lexicon_features(hits, lexicons), _term_features(hits, terms)
     # One made-up clean text keeps the constant defined when every text has a hit or there is none.
     texts = np.append(np.ones(len(hit_texts)), len(targets) - len(hit_texts) + 1)
     toxic = np.append(targets[hit_texts], np.delete(targets, hit_texts).sum())
@@ -129,7 +135,7 @@ def train_toxicity(
 
     The label model is fitted to the votes on all documents. Lexicons are mined and the classifier is fitted on a
     sample of about ``sample_size`` labelled texts at most and as many others. ``abusive_words`` gives the lexicons
-    to start from, as words parted by spaces.
+    to start from, as words parted by spaces; a word that is found mostly in texts labelled clean is dropped.
 
     Null labels and labels of unknown or null ids are ignored; of conflicting ones the majority counts, and a tie is
     toxic. Without labels the given lexicons and the patterns teach alone. Copies of a text are sampled once. Other
@@ -142,16 +148,17 @@ def train_toxicity(
     def given(slab: pa.RecordBatch) -> np.ndarray:
         return slab["label"].to_numpy(zero_copy_only=False)
 
-    words, stems = mine_lexicons(sample.where(F.col("label").isNotNull()), given)
-    lexicons = {name: lexicon_of(listed.split()) for name, listed in abusive_words.items()}
-    panel = Panel(lexicons | {"mined words": words, "mined stems": stems})
+    lexicons = {name: lexicon_of(words) for name, words in abusive_words.items()}
+    mined = mine_lexicons(sample.where(F.col("label").isNotNull()), given, lexicon_of(" ".join(abusive_words.values())))
+    lexicons = {name: np.setdiff1d(lexicon, mined.refuted) for name, lexicon in lexicons.items()}
+    panel = Panel(lexicons | {"mined words": mined.words, "mined stems": mined.stems})
     label_model = _fit_to_votes(texts, panel)
 
     def posterior(slab: pa.RecordBatch) -> np.ndarray:
         return np.where(np.isnan(given(slab)), label_model.posterior(panel.votes(slab["text"])), given(slab))
 
-    words, stems = mine_lexicons(sample, posterior)
-    lexicons = {**panel.lexicons, "inferred words": words, "inferred stems": stems}
+    inferred = mine_lexicons(sample, posterior, lexicon_of(""))
+    lexicons = {**panel.lexicons, "inferred words": inferred.words, "inferred stems": inferred.stems}
     hits, targets = collect_hits(sample, np.concatenate(list(lexicons.values())), posterior)
     return ToxicityModel(panel, label_model, _fit_classifier(lexicons, hits, targets))
 
