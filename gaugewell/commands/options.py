@@ -6,11 +6,11 @@ from dataclasses import fields
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugewell import schemas
+from gaugewell.sources.catalog import CATALOG
 from gaugewell.sources.storage import small_frame
-from gaugewell.sources.table import Table, scan_lake
+from gaugewell.sources.table import Table, within_days
 from gaugewell.sources.topics import FolderTopic, KafkaTopic, Topic, load_writer_schemas
 from gaugewell.streaming.runtime import StreamSettings
 
@@ -18,11 +18,11 @@ from gaugewell.streaming.runtime import StreamSettings
 Command = Callable[[SparkSession, Namespace], int | None]
 
 TOPIC_HELP = "a folder of Parquet messages, or kafka://host:port[,host:port]"
-LAKE_HELP = "a lake table written by these jobs, any other Parquet data, or catalog:NAME"
-TABLE_HELP = "the folder of a table written by these jobs"
+LAKE_HELP = "catalog:NAME, the folder of a table, or any other Parquet data"
+TABLE_HELP = "catalog:NAME, or the folder of a table"
 ROSTER_HELP = "Parquet data with each device's site and retirement time"
 
-_KAFKA, _CATALOG = "kafka://", "catalog:"
+_KAFKA = "kafka://"
 
 
 def _filled(text: str) -> str:
@@ -90,7 +90,8 @@ def add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
     parser.add_argument("--commit-seconds", type=_seconds, default=schemas.COMMIT_INTERVAL)
     parser.add_argument("--state-partitions", type=int, help="fixed by the first run on a checkpoint")
-    parser.add_argument("--files-per-batch", type=int, help="for a topic in a folder")
+    parser.add_argument("--files-per-batch", type=int, help="for landing a topic that is kept in a folder")
+    parser.add_argument("--batch-bytes", type=int, help="for jobs with a watermark or clock, which follow arrival time")
     parser.add_argument("--health", help="the table that logs batches and failures; by default inside --checkpoint")
     parser.add_argument("--max-restarts", type=int, default=3, help="how many restarts in a row may get no further")
 
@@ -101,6 +102,7 @@ def stream_settings(arguments: Namespace) -> StreamSettings:
         live=not arguments.once,
         commit_interval=arguments.commit_seconds,
         state_partitions=arguments.state_partitions,
+        batch_bytes=arguments.batch_bytes,
     )
 
 
@@ -109,23 +111,21 @@ def add_day_options(parser: ArgumentParser) -> None:
     parser.add_argument("--last-day", metavar="YYYY-MM-DD")
 
 
-def lake_rows(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """The chosen days of ``--lake``, whichever kind of table it is."""
-    location, first_day, last_day = arguments.lake, arguments.first_day, arguments.last_day
-    if location.startswith(_CATALOG):
-        rows = spark.table(location.removeprefix(_CATALOG))
-    elif Table(spark, location).exists():
-        return scan_lake(Table(spark, location), first_day, last_day)
-    else:
-        rows = spark.read.schema(schemas.RAW_READING).parquet(location)
-    return rows.where(F.col("day").between(first_day or F.col("day"), last_day or F.col("day")))
-
-
 def _read_option(spark: SparkSession, arguments: Namespace, option: str, schema: str) -> DataFrame:
-    if not (path := getattr(arguments, option)):
+    if not (location := getattr(arguments, option)):
         raise SystemExit(f"this job needs --{option}")
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+    if location.startswith(CATALOG) and spark.catalog.tableExists(name := location.removeprefix(CATALOG)):
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    if location.startswith(CATALOG) or Table(spark, location).exists():
+        return Table(spark, location).read()
+    return spark.read.schema(schema).parquet(location)
+
+
+def lake_rows(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """The chosen days of ``--lake``, whichever kind of table it is."""
+    rows = _read_option(spark, arguments, "lake", schemas.RAW_READING)
+    return within_days(rows, arguments.first_day, arguments.last_day)
 
 
 def add_specs_option(parser: ArgumentParser) -> None:

@@ -1,24 +1,28 @@
 """Commands that read or write topics. Streams are restarted from their checkpoint when they fail."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.commands import options
 from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, TABLE_HELP, TOPIC_HELP, add_command
+from gaugewell.jobs.drill import run_fault_drill
 from gaugewell.jobs.producer import publish_faulty_readings
 from gaugewell.operators.faults import FaultModel
 from gaugewell.operators.lateness import late_readings
 from gaugewell.operators.messages import decode_messages, delivered_readings, preview_messages
-from gaugewell.schemas import DEAD_LETTER_TOPIC, LAKE_WRITER_GROUP
+from gaugewell.schemas import DEAD_LETTER_TOPIC, DELIVERY_SCHEMA, DELIVERY_SCHEMA_ID, LAKE_WRITER_GROUP
+from gaugewell.sources.table import save_table
 from gaugewell.streaming import alerts, ingest, upserts, windows
+from gaugewell.streaming.arrivals import in_arrival_order
 from gaugewell.streaming.health import supervise
+from gaugewell.streaming.publish import start_migration
 from gaugewell.streaming.redeliveries import start_deduplication
-from gaugewell.streaming.runtime import append_stream
+from gaugewell.streaming.runtime import Stages, append_stream
 from gaugewell.streaming.shocks import start_shock_temperatures
 from gaugewell.streaming.side_outputs import OffsetLog
 
@@ -37,6 +41,8 @@ _LIVE_JOBS = {
     "latest-readings": (upserts.start_latest_readings, ["readings", "specs"]),
     "heavy-hitters": (upserts.start_heavy_hitters, ["readings"]),
 }
+# Those of them that have neither a watermark nor a clock, and can take a backlog in any order.
+_ORDER_FREE = {"late-readings", "quality-windows", "latest-readings", "heavy-hitters"}
 
 
 def _add_offset_log_options(parser: ArgumentParser) -> None:
@@ -48,8 +54,8 @@ def _offset_log(spark: SparkSession, arguments: Namespace) -> OffsetLog | None:
     return OffsetLog(spark, arguments.commits, arguments.group) if arguments.commits else None
 
 
-def _supervise(spark: SparkSession, arguments: Namespace, start: Callable[[], Mapping[str, StreamingQuery]]) -> None:
-    supervise(spark, start, arguments.health or f"{arguments.checkpoint}/health", arguments.max_restarts)
+def _supervise(spark: SparkSession, arguments: Namespace, job: Callable[[], Stages]) -> None:
+    supervise(spark, job, arguments.health or f"{arguments.checkpoint}/health", arguments.max_restarts)
 
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
@@ -67,15 +73,16 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
         writer_schemas=options.writer_schemas(spark, arguments),
         offset_log=_offset_log(spark, arguments),
     )
-    _supervise(spark, arguments, lambda: {"landing": start()})
+    _supervise(spark, arguments, lambda: [{"landing": start}])
 
 
 def _ingest_catalog(spark: SparkSession, arguments: Namespace) -> None:
-    """Decode a topic and append every reading to a catalog table, such as an Iceberg table."""
-    start = partial(
-        ingest.start_catalog_ingest,
+    """Decode a topic and append every reading to a table whose format has its own sink, such as Iceberg."""
+    job = partial(
+        ingest.feed_table_sink,
         options.topic(arguments, arguments.source).read_messages(spark, in_portions=True),
         arguments.table,
+        arguments.undecodable,
         options.stream_settings(arguments),
         provider=arguments.provider,
         location=arguments.location,
@@ -83,7 +90,7 @@ def _ingest_catalog(spark: SparkSession, arguments: Namespace) -> None:
         strict=arguments.strict,
         writer_schemas=options.writer_schemas(spark, arguments),
     )
-    _supervise(spark, arguments, lambda: {"landing": start()})
+    _supervise(spark, arguments, job)
 
 
 def _ingest_all(spark: SparkSession, arguments: Namespace) -> None:
@@ -92,23 +99,45 @@ def _ingest_all(spark: SparkSession, arguments: Namespace) -> None:
     settings, writer_schemas = options.stream_settings(arguments), options.writer_schemas(spark, arguments)
     forward = arguments.dead_letters_to and options.topic(arguments, arguments.dead_letters_to, DEAD_LETTER_TOPIC)
     sinks = ingest.Sinks.under(arguments.output, forward, _offset_log(spark, arguments))
-    _supervise(spark, arguments, partial(ingest.start_all_sinks, topic, specs, sinks, settings, writer_schemas))
+    sinks = replace(sinks, raw=arguments.raw or sinks.raw)
+    sinks = replace(sinks, minute_aggregates=arguments.aggregates or sinks.minute_aggregates)
+    _supervise(spark, arguments, partial(ingest.feed_all_sinks, topic, specs, sinks, settings, writer_schemas))
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table of windows, alerts or current values up to date from a topic."""
-    messages = options.topic(arguments, arguments.source).read_messages(spark)
-    decoded = decode_messages(messages, options.writer_schemas(spark, arguments))
-    inputs = {
-        "decoded": lambda: decoded,
-        "readings": lambda: delivered_readings(decoded),
-        "late": lambda: late_readings(delivered_readings(decoded)),
-        "specs": lambda: options.specs(spark, arguments),
-        "roster": lambda: options.roster(spark, arguments),
-    }
-    job, needs = _LIVE_JOBS[arguments.job]
-    start = partial(job, *(inputs[name]() for name in needs), arguments.table, options.stream_settings(arguments))
-    _supervise(spark, arguments, lambda: {arguments.job: start()})
+    (job, needs), settings = _LIVE_JOBS[arguments.job], options.stream_settings(arguments)
+    source, writer_schemas = options.topic(arguments, arguments.source), options.writer_schemas(spark, arguments)
+    tables = {name: getattr(options, name)(spark, arguments) for name in ("specs", "roster") if name in needs}
+
+    def start(messages: DataFrame) -> StreamingQuery:
+        decoded = decode_messages(messages, writer_schemas)
+        readings = delivered_readings(decoded)
+        inputs = {"decoded": decoded, "readings": readings, "late": late_readings(readings), **tables}
+        return job(*(inputs[name] for name in needs), arguments.table, settings)
+
+    def stages() -> Stages:
+        if arguments.job in _ORDER_FREE:
+            return [{arguments.job: lambda: start(source.read_messages(spark, in_portions=True))}]
+        return in_arrival_order(source.read_messages(spark), settings, arguments.job, start)
+
+    _supervise(spark, arguments, stages)
+
+
+def _migrate_topic(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish a topic's readings to another topic under one newer schema, keyed by device."""
+    known = {arguments.target_id: DELIVERY_SCHEMA, **options.writer_schemas(spark, arguments)}
+    topics = options.topic(arguments, arguments.source), options.topic(arguments, arguments.target, arguments.new_name)
+    settings = options.stream_settings(arguments)
+    start = partial(start_migration, spark, *topics, known, arguments.target_id, arguments.undecodable, settings)
+    _supervise(spark, arguments, lambda: [{"migration": start}])
+
+
+def _fault_drill(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish a lake's readings with faults, ingest them again, and compare what was injected and caught."""
+    rows, model = options.lake_rows(spark, arguments), options.from_field_options(arguments, FaultModel)
+    report = run_fault_drill(rows, options.specs(spark, arguments), arguments.output, model)
+    save_table(report, f"{arguments.output}/report").orderBy("day", "metric").show()
 
 
 def _preview(spark: SparkSession, arguments: Namespace) -> None:
@@ -136,9 +165,11 @@ def add_commands(subparsers) -> None:
     parser.add_argument("--undecodable", help="the table for undecodable messages; by default beside --table")
     parser.add_argument("--replay", action="store_true", help="after losing a checkpoint: add what is missing and stop")
 
-    parser = add_command(subparsers, "ingest-catalog", _ingest_catalog, source=TOPIC_HELP, table="the table's name")
+    parser = add_command(
+        subparsers, "ingest-catalog", _ingest_catalog, source=TOPIC_HELP, table="its name", undecodable=TABLE_HELP
+    )
     options.add_stream_options(parser)
-    parser.add_argument("--provider", default="parquet")
+    parser.add_argument("--provider", default="iceberg")
     parser.add_argument("--location")
     parser.add_argument("--writers-per-day", type=int)
     parser.add_argument("--strict", action="store_true", help="fail on an undecodable message")
@@ -147,6 +178,8 @@ def add_commands(subparsers) -> None:
     options.add_specs_option(parser)
     options.add_stream_options(parser)
     _add_offset_log_options(parser)
+    parser.add_argument("--raw", help=f"{TABLE_HELP}; by default in --output")
+    parser.add_argument("--aggregates", help=f"{TABLE_HELP}; by default in --output")
     parser.add_argument("--dead-letters-to", help="a topic that also gets the dead letters")
 
     parser = add_command(subparsers, "watch", _watch, source=TOPIC_HELP, table=TABLE_HELP)
@@ -171,3 +204,15 @@ def add_commands(subparsers) -> None:
     options.add_day_options(parser)
     options.add_specs_option(parser)
     options.add_field_options(parser, FaultModel)
+
+    parser = add_command(subparsers, "fault-drill", _fault_drill, lake=LAKE_HELP, output="the drill's own folder")
+    options.add_day_options(parser)
+    options.add_specs_option(parser)
+    options.add_field_options(parser, FaultModel)
+
+    parser = add_command(
+        subparsers, "migrate-topic", _migrate_topic, source=TOPIC_HELP, target=TOPIC_HELP, undecodable=TABLE_HELP
+    )
+    options.add_stream_options(parser)
+    parser.add_argument("--new-name", help="the name of the target topic, if it differs")
+    parser.add_argument("--target-id", type=int, default=DELIVERY_SCHEMA_ID, help="the id of the schema to write")

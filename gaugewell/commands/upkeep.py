@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from gaugewell.commands import options
 from gaugewell.commands.options import LAKE_HELP, ROSTER_HELP, TABLE_HELP, add_command
-from gaugewell.jobs import audit, backfill, maintenance, recovery
-from gaugewell.schemas import ACCEPTED_READING
-from gaugewell.sources.table import Table, days_between, ensure_table, save_table
+from gaugewell.jobs import audit, backfill, maintenance, nightly, recovery, snapshot_expiry
+from gaugewell.schemas import ACCEPTED_READING, AGGREGATE_TABLE, MINUTE_AGGREGATE, RAW_TABLE
+from gaugewell.sources.catalog import CATALOG
+from gaugewell.sources.datasets import Dataset
+from gaugewell.sources.table import Table, days_between, ensure_lake, ensure_table
 
 _DAYS_SHOWN = 1000
 
@@ -18,7 +20,7 @@ _DAYS_SHOWN = 1000
 def _rebuild_aggregates(spark: SparkSession, arguments: Namespace) -> None:
     """Recompute days of the one-minute aggregate table from a lake."""
     rows, specs = options.lake_rows(spark, arguments), options.specs(spark, arguments)
-    backfill.rebuild_minute_aggregates(rows, specs, arguments.table)
+    backfill.rebuild_minute_aggregates(rows, specs, arguments.table, arguments.first_day, arguments.last_day)
 
 
 def _publish_audited(spark: SparkSession, arguments: Namespace) -> None:
@@ -36,12 +38,21 @@ def _replay_dead_letters(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Rewrite a lake table's small files into large ones and drop repeated rows."""
-    lake = Table(spark, arguments.table)
-    days = days_between(lake.snapshot(), arguments.first_day, arguments.last_day)
+    """Rewrite a table's small files into large ones."""
+    table = Table(spark, arguments.table)
+    days = days_between(table, arguments.first_day, arguments.last_day)
     if not arguments.again:
-        days &= maintenance.uncompacted_days(lake)
-    maintenance.compact(lake, days, arguments.target_bytes).orderBy(F.desc("day")).show(_DAYS_SHOWN)
+        days &= maintenance.uncompacted_days(table, arguments.deduplicate)
+    report = maintenance.compact(table, days, arguments.target_bytes, arguments.deduplicate)
+    report.orderBy(F.desc("day")).show(_DAYS_SHOWN)
+
+
+def _nightly(spark: SparkSession, arguments: Namespace) -> None:
+    """Purge, deduplicate, compact and expire the raw lake, and keep its one-minute aggregates in line."""
+    tables = ensure_lake(spark, arguments.raw), ensure_table(spark, arguments.aggregates, MINUTE_AGGREGATE, "day")
+    roster, specs = options.roster(spark, arguments), options.specs(spark, arguments)
+    report = nightly.maintain_tables(*tables, roster, specs, arguments.cutoff).groupBy("day")
+    report.sum("raw_before", "raw_after", "windows_before", "windows_after").orderBy(F.desc("day")).show(_DAYS_SHOWN)
 
 
 def _purge_retired(spark: SparkSession, arguments: Namespace) -> None:
@@ -58,9 +69,11 @@ def _apply_retention(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _expire_snapshots(spark: SparkSession, arguments: Namespace) -> None:
-    """Expire a table's old versions and write a table of its files, marking those that can be deleted."""
-    files = maintenance.expire_snapshots(Table(spark, arguments.table), arguments.keep_versions)
-    save_table(files, arguments.output).groupBy("status").agg(F.count("*").alias("files")).show()
+    """From an export of a catalog, write the history to keep and the list of files that can be deleted."""
+    ages = options.from_field_options(arguments, snapshot_expiry.ExpiryAges)
+    export = Dataset(spark, arguments.export).catalog_export
+    expiry = snapshot_expiry.expire_snapshots(*export, arguments.output, arguments.as_of, ages)
+    expiry.report.orderBy(F.desc("day"), "status").show(_DAYS_SHOWN)
 
 
 def add_commands(subparsers) -> None:
@@ -83,6 +96,7 @@ def add_commands(subparsers) -> None:
 
     parser = add_command(subparsers, "compact", _compact, table=TABLE_HELP)
     parser.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
+    parser.add_argument("--deduplicate", action="store_true", help="for a raw lake: keep one row per reading")
     parser.add_argument("--again", action="store_true", help="also rewrite days unchanged since their last compaction")
     options.add_day_options(parser)
 
@@ -92,5 +106,18 @@ def add_commands(subparsers) -> None:
     options.add_specs_option(parser)
     parser.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="a time in UTC")
 
-    parser = add_command(subparsers, "expire-snapshots", _expire_snapshots, table=TABLE_HELP, output=TABLE_HELP)
-    parser.add_argument("--keep-versions", type=int, required=True)
+    parser = add_command(subparsers, "nightly", _nightly, roster=ROSTER_HELP)
+    parser.add_argument("--raw", default=CATALOG + RAW_TABLE, help="default: %(default)s")
+    parser.add_argument("--aggregates", default=CATALOG + AGGREGATE_TABLE, help="default: %(default)s")
+    parser.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="a time in UTC")
+    options.add_specs_option(parser)
+
+    parser = add_command(
+        subparsers,
+        "expire-snapshots",
+        _expire_snapshots,
+        export="the folder with lake_snapshots, lake_file_changes and lake_files",
+        output="the folder for the results, which is such an export too",
+    )
+    parser.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="a time in UTC")
+    options.add_field_options(parser, snapshot_expiry.ExpiryAges)

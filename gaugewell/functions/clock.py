@@ -31,10 +31,14 @@ def duration_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A time in UTC without a zone. One that has no zone is taken as UTC."""
+    return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta(0))
+
+
 def time_literal(moment: datetime) -> Column:
-    """A constant time. One without a zone is taken as UTC."""
-    in_utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta(0))
-    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+    """A constant time, as ``in_utc`` reads it."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def epoch_micros(time: Column | str) -> Column:

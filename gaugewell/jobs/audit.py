@@ -46,7 +46,7 @@ def publish_audited_days(
     Of a passing day, each reading with the right unit and a value in range is published once. Every other
     row, and all of a failing day, goes to quarantine with a reason.
     """
-    days = tables.audits.overwrite_partitions(check_null_rate(lake_rows, ["day"], max_null_rate))
+    days = tables.audits.replace(check_null_rate(lake_rows, ["day"], max_null_rate), partitions=())
     failed = partition_values(tables.audits.read(days).where(~F.col("passed")))
     reason = (
         F.when(F.col("day").isin(failed), "day_failed_audit")

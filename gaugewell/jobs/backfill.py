@@ -1,23 +1,24 @@
 """Bringing the stored one-minute aggregates up to date with readings that the live job missed."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from gaugewell.operators.aggregates import WINDOW_KEY, combine_windows, minute_aggregates
 from gaugewell.operators.validation import accepted_readings
-from gaugewell.sources.storage import materialize
-from gaugewell.sources.table import Stamp, Table, ensure_table, partition_values
+from gaugewell.schemas import MINUTE_AGGREGATE
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.table import Table, days_between, ensure_table, within_days
 
 
-def rebuild_minute_aggregates(lake_rows: DataFrame, specs: DataFrame, path: str, days: Collection[str] = ()) -> Table:
-    """Recompute the windows of whole days of raw rows and replace those days in the table at ``path``.
+def rebuild_minute_aggregates(
+    lake_rows: DataFrame, specs: DataFrame, location: str, first_day: str | None = None, last_day: str | None = None
+) -> Table:
+    """Recompute a range of days of the table at ``location`` from the lake; a missing bound is open.
 
-    Other days are left alone. The ``days`` named are replaced even if nothing is left of them.
+    A day in the range that has no raw rows left loses its windows. Other days are left alone.
     """
-    windows = minute_aggregates(accepted_readings(lake_rows, specs))
-    table = ensure_table(lake_rows.sparkSession, path, windows.schema, "day")
-    table.overwrite_partitions(windows, days)
+    table = ensure_table(lake_rows.sparkSession, location, MINUTE_AGGREGATE, "day")
+    windows = minute_aggregates(accepted_readings(within_days(lake_rows, first_day, last_day), specs))
+    table.replace(windows, days_between(table, first_day, last_day))
     return table
 
 
@@ -28,12 +29,4 @@ def merge_late_readings(table: Table, readings: DataFrame, specs: DataFrame, sta
     ``outcome`` of ``inserted`` or ``updated``; it is null for windows that no merge has touched.
     """
     table.add_columns("outcome string")
-    snapshot = table.snapshot()
-    if snapshot.has(stamp):
-        return
-    added = materialize(minute_aggregates(accepted_readings(readings, specs), "timestamp"))
-    days = partition_values(added)
-    stored, touched = table.read(days, snapshot.version), added.select(*WINDOW_KEY)
-    merged = combine_windows(stored.join(touched, list(WINDOW_KEY), "left_semi"), added)
-    untouched = stored.join(touched, list(WINDOW_KEY), "left_anti")
-    table.replace(merged.unionByName(untouched), days, snapshot.version, stamp)
+    table.merge(minute_aggregates(accepted_readings(readings, specs), "timestamp"), WINDOW_KEY, stamp, combine_windows)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gaugewell.operators.messages import decode_messages, is_decoded, undecodable_messages
 from gaugewell.operators.readings import raw_readings
 from gaugewell.schemas import READING_COLUMNS, WRITER_SCHEMAS, WriterSchemas
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import cached
-from gaugewell.sources.table import Stamp, Table
+from gaugewell.sources.table import Table
 
 
 def load_evolving_messages(

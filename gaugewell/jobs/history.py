@@ -9,7 +9,8 @@ from gaugewell.functions.clock import DAY, day_of, duration_text, micros, time_l
 from gaugewell.operators.ordering import Order, with_running, with_time
 from gaugewell.operators.readings import raw_readings
 from gaugewell.schemas import COMMIT_INTERVAL, RAW_READING
-from gaugewell.sources.table import Stamp, ensure_table, partition_values
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.table import ensure_table, partition_values
 
 _COMMIT = (
     "commit_number bigint, commit_time timestamp_ntz, added_rows bigint, days_touched bigint, "
@@ -32,14 +33,12 @@ class CommitHistory:
         self._interval = interval
 
     def append(self, readings: DataFrame, stamp: Stamp | None = None) -> None:
-        """Store readings and bring the history up to date; only the new files are read for that."""
+        """Store readings and bring the history up to date; the lake is not read for that."""
         commit_time = F.window("arrival_time", duration_text(self._interval))["end"]
-        self.lake.append(raw_readings(readings.withColumn("commit_time", commit_time), "commit_time"), stamp)
-        counted = self._counts.snapshot().last_batches.get("lake", 0)
-        covered = Stamp("lake", self.lake.snapshot().version)
-        added = self.lake.read_written(counted, covered.batch).groupBy("commit_time", "day")
-        self._counts.append(added.agg(F.count("*").alias("added_rows")), covered)
-        self._commits.replace(self._number_commits(self._counts.read()), stamp=covered)
+        rows = raw_readings(readings.withColumn("commit_time", commit_time), "commit_time")
+        self.lake.append(rows, stamp)
+        self._counts.append(rows.groupBy("commit_time", "day").agg(F.count("*").alias("added_rows")), stamp)
+        self._commits.replace(self._number_commits(self._counts.read()), stamp=stamp)
 
     def _number_commits(self, counts: DataFrame) -> DataFrame:
         backfilled = F.col("day") < day_of(F.col("commit_time") - F.lit(self._interval))

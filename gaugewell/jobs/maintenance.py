@@ -1,39 +1,52 @@
-"""Keeping the lake in shape: compaction, deletion, retention and expiry of old versions.
+"""Keeping tables in shape: compaction, deletion and retention.
 
-Each job publishes its change as one commit, so an interrupted run leaves every day whole.
+Each day changes all at once, so an interrupted run leaves every day whole.
 """
 
 import math
-from collections.abc import Collection, Mapping
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Collection, Mapping
+from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.clock import day_of, time_literal
+from gaugewell.functions.clock import day_of, in_utc, time_literal
 from gaugewell.operators.aggregates import combined_statistics, hourly_summaries
 from gaugewell.operators.copies import by_device_load, deduplicate
 from gaugewell.operators.joins import fits_broadcast, lookup_join
 from gaugewell.schemas import SERIES
 from gaugewell.sources.storage import materialize, small_frame
-from gaugewell.sources.table import Stamp, Table, partition_values
+from gaugewell.sources.table import Table, partition_values, scan_lake
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# ``source`` is the folder of raw rows that a summary stands for.
 HOURLY_SUMMARY = (
     "device_id string, metric string, hour_start timestamp_ntz, reading_count bigint, value_count bigint, "
-    "min_value double, max_value double, avg_value double, day string"
+    "min_value double, max_value double, avg_value double, source string, day string"
 )
 
-_COMPACTED = "compacted-"
-_RETENTION_WRITER = "retention:"
+# The labels of a compaction without and with deduplication. The second counts as the first too.
+_COMPACTED = {False: "compacted-", True: "compacted-distinct-"}
+_COMPACTION_REPORT = "day string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
+# Compacted files are sorted by those of these columns that the table has.
+_FILE_ORDER = (*SERIES, "event_time", "window_start")
 
 
-def files_per_day(lake_rows: DataFrame) -> DataFrame:
-    """The ``files``, ``bytes`` and ``rows`` of each day of a table read."""
+def _day(table: Table) -> Column:
+    return F.col(table.partition_by) if table.partition_by else F.lit("")
+
+
+def _by_day(values: Mapping[str, object], day: Column) -> Column:
+    return F.lit(list(values.values()))[F.array_position(F.lit(list(values)), day) - 1]
+
+
+def files_per_day(table: Table, days: Collection[str] | None = None) -> DataFrame:
+    """The ``files``, ``bytes`` and ``rows`` of each day. A table without partitions has one day, the empty text."""
     piece = {"file": F.input_file_name(), "start": F.input_file_block_start(), "bytes": F.input_file_block_length()}
     return (
-        lake_rows.withColumns(piece)
+        table.read(days)
+        .withColumns({**piece, "day": _day(table)})
         .groupBy("day", *piece)
         .count()
         .groupBy("day")
@@ -41,42 +54,47 @@ def files_per_day(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def _one_task_per_file(lake_rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
-    """Deal each day's readings out to as many tasks as it is to have files; once each, and sorted by series.
+def _one_task_per_file(rows: DataFrame, day: Column, file_counts: Mapping[str, int], deduplicating: bool) -> DataFrame:
+    """Deal each day's rows out to as many tasks as it is to have files, sorted by series.
 
     Copies meet in their task. Only a flooding device's rows, which may all be copies, are collapsed beforehand.
     """
     *first_tasks, task_count = accumulate(file_counts.values(), initial=0)
-    day = F.array_position(F.lit(list(file_counts)), F.col("day")) - 1
-    task = F.lit(first_tasks)[day] + F.pmod(F.hash("reading_id"), F.lit(list(file_counts.values()))[day])
-    thinned = by_device_load(lake_rows, lambda rows: rows, deduplicate)
+    task = _by_day(dict(zip(file_counts, first_tasks)), day) + F.pmod(F.hash(*rows.columns), _by_day(file_counts, day))
+    thinned = by_device_load(rows, lambda ordinary: ordinary, deduplicate) if deduplicating else rows
     dealt = thinned.withColumn("_task", task).repartitionById(task_count, "_task")
-    return deduplicate(dealt, "_task").drop("_task").sortWithinPartitions("day", *SERIES, "event_time")
+    kept = deduplicate(dealt, "_task") if deduplicating else dealt
+    return kept.drop("_task").sortWithinPartitions(day, *(name for name in _FILE_ORDER if name in rows.columns))
 
 
-def uncompacted_days(lake: Table) -> set[str]:
+def uncompacted_days(table: Table, deduplicating: bool = False) -> set[str]:
     """The days written to since they were last compacted, which are all that a regular run has to rewrite."""
-    return lake.snapshot().written_without(_COMPACTED)
+    return table.changed_since(_COMPACTED[deduplicating])
 
 
-def compact(lake: Table, days: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite days into files near ``target_bytes``, sorted by series, with one row per reading.
+def compact(
+    table: Table,
+    days: Collection[str] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    deduplicating: bool = False,
+) -> DataFrame:
+    """Rewrite days of any table into files near ``target_bytes``; ``deduplicating`` a lake keeps each reading once.
 
     A day gets one task per new file, so a large day is shared by many, and never more files than it had.
     Returns the files and rows of each day before and after.
     """
-    snapshot = lake.snapshot()
-    rows = lake.read(days, snapshot.version)
-    before = materialize(files_per_day(rows))
-    file_counts = {day.day: min(day.files, math.ceil(day.bytes / target_bytes)) for day in before.collect()}
-    if file_counts:
-        rewritten = lake.stage(_one_task_per_file(rows, file_counts), arranged=True, label=_COMPACTED)
-        lake.swap(snapshot.folders_of(file_counts), rewritten)
+    before = files_per_day(table, days).collect() if days is None or days else []
+    if not before:
+        return small_frame(table.spark, [], _COMPACTION_REPORT)
+    file_counts = {day.day: min(day.files, math.ceil(day.bytes / target_bytes)) for day in before}
 
-    def labelled(stats: DataFrame, when: str) -> DataFrame:
-        return stats.select("day", F.col("files").alias(f"files_{when}"), F.col("rows").alias(f"rows_{when}"))
+    def compacted(rows: DataFrame) -> DataFrame:
+        return _one_task_per_file(rows, _day(table), file_counts, deduplicating)
 
-    return labelled(before, "before").join(labelled(files_per_day(lake.read(days)), "after"), "day")
+    table.rewrite(compacted, file_counts, arranged=True, label=_COMPACTED[deduplicating])
+    was = [{"day": day.day, "files_before": day.files, "rows_before": day.rows} for day in before]
+    now = files_per_day(table, file_counts).selectExpr("day", "files AS files_after", "rows AS rows_after")
+    return small_frame(table.spark, was, _COMPACTION_REPORT).drop("files_after", "rows_after").join(now, "day")
 
 
 def purge_retired_devices(lake: Table, roster: DataFrame) -> DataFrame:
@@ -84,10 +102,9 @@ def purge_retired_devices(lake: Table, roster: DataFrame) -> DataFrame:
 
     Returns per day the rows before, deleted and after, and the devices affected.
     """
-    version = lake.snapshot().version
     retirements = roster.select("device_id", "retired_at").dropna()
     too_late = F.coalesce(F.col("event_time") >= F.col("retired_at"), F.lit(False))
-    sent = lake.read(version=version).select("day", "device_id", "event_time")
+    sent = lake.read().select("day", "device_id", "event_time")
     findings = materialize(
         lookup_join(sent, retirements, ["device_id"], "left")
         .groupBy("day")
@@ -97,36 +114,50 @@ def purge_retired_devices(lake: Table, roster: DataFrame) -> DataFrame:
             F.count_distinct(F.when(too_late, F.col("device_id"))).alias("devices_affected"),
         )
     )
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, retirements, ["device_id"], "left").where(~too_late).drop("retired_at")
+
     if days := partition_values(findings.where(F.col("rows_deleted") > 0)):
-        kept = lookup_join(lake.read(days, version), retirements, ["device_id"], "left").where(~too_late)
-        lake.replace(kept.drop("retired_at"), days, version, arranged=fits_broadcast(retirements))
+        lake.rewrite(kept, days, arranged=fits_broadcast(retirements))
     remaining = lake.read().groupBy("day").agg(F.count("*").alias("rows_after"))
     report = findings.join(remaining, "day", "left").fillna(0, ["rows_after"])
     return report.select("day", "rows_before", "rows_deleted", "rows_after", "devices_affected")
 
 
-def _remove_summarised(lake: Table, summaries: Table) -> None:
-    """Remove the raw rows behind every summary commit whose stamp the lake does not have yet."""
-    for stamp in map(Stamp._make, summaries.snapshot().last_batches.items()):
-        if stamp.writer.startswith(_RETENTION_WRITER) and not lake.snapshot().has(stamp):
-            cutoff = time_literal(datetime.fromisoformat(stamp.writer.removeprefix(_RETENTION_WRITER)))
-            days = partition_values(lake.read(version=stamp.batch).where(F.col("event_time") < cutoff))
-            kept = lake.read(days, stamp.batch).where(F.col("event_time") >= cutoff)
-            lake.replace(kept, days, stamp.batch, stamp, arranged=True)
+def _days_with_rows_before(lake: Table, cutoff: datetime) -> set[str]:
+    early = scan_lake(lake, last_day=in_utc(cutoff).date().isoformat())
+    return partition_values(early.where(F.col("event_time") < time_literal(cutoff)))
+
+
+def expire_rows(lake: Table, cutoff: datetime, save: Callable[[DataFrame, set[str]], None] | None = None) -> None:
+    """Delete the raw rows before ``cutoff``. ``save`` first gets exactly those rows, and their days."""
+    days, expired = _days_with_rows_before(lake, cutoff), F.col("event_time") < time_literal(cutoff)
+
+    def kept(rows: DataFrame) -> DataFrame:
+        if save:
+            save(rows.where(expired), days)
+        return rows.where(~expired)
+
+    if days:
+        lake.rewrite(kept, days, arranged=True)
 
 
 def apply_retention(lake: Table, summaries: Table, specs: DataFrame, cutoff: datetime) -> None:
     """Replace the raw rows before ``cutoff`` by hourly summaries in a table of ``HOURLY_SUMMARY``.
 
-    The summaries are committed first, stamped with the cutoff and the lake version that they cover. Their
-    rows are then removed under the same stamp, so a run that stopped in between is finished by the next.
+    The summaries are stored first. If the run stops there, the day is still in the same folder, and the next run
+    puts its summaries in place of those from that folder.
     """
-    _remove_summarised(lake, summaries)
-    version = lake.snapshot().version
-    expired = lake.read(version=version).where(F.col("event_time") < time_literal(cutoff))
-    hours = hourly_summaries(expired, specs).withColumn("day", day_of("hour_start"))
-    summaries.append(hours, Stamp(f"{_RETENTION_WRITER}{cutoff.isoformat()}", version))
-    _remove_summarised(lake, summaries)
+
+    def summarise(expired: DataFrame, days: set[str]) -> None:
+        folders = {day: folder for day, folder in lake.locations().items() if day in days}
+        hours = hourly_summaries(expired, specs).withColumn("day", day_of("hour_start"))
+        hours = hours.withColumn("source", _by_day(folders, F.col("day")))
+        superseded = F.col("source").isin(*folders.values())
+        summaries.rewrite(lambda stored: stored.where(~superseded).unionByName(hours), days)
+
+    expire_rows(lake, cutoff, summarise)
 
 
 def hourly_history(lake: Table, summaries: Table, specs: DataFrame) -> DataFrame:
@@ -134,7 +165,8 @@ def hourly_history(lake: Table, summaries: Table, specs: DataFrame) -> DataFrame
 
     An hour is ``mixed`` if late readings reached the lake after it was summarised.
     """
-    summarised = summaries.read().drop("day").withColumns({"tier": F.lit("summary"), "stored_rows": F.lit(1)})
+    summarised = summaries.read().drop("day", "source")
+    summarised = summarised.withColumns({"tier": F.lit("summary"), "stored_rows": F.lit(1)})
     raw = hourly_summaries(lake.read(), specs)
     raw = raw.withColumns({"tier": F.lit("raw"), "stored_rows": F.col("reading_count")})
     is_raw = F.col("tier") == "raw"
@@ -148,25 +180,3 @@ def hourly_history(lake: Table, summaries: Table, specs: DataFrame) -> DataFrame
             *combined_statistics(),
         )
     )
-
-
-def expire_snapshots(table: Table, keep_versions: int = 1, grace: timedelta = timedelta(days=1)) -> DataFrame:
-    """Expire all but the newest versions, and return every data file with its ``status``.
-
-    A file is ``retained`` while a kept version refers to it. Of the others, those written through this
-    ``table`` handle are ``removed``. Files of other runs are never deleted here: they are ``unreferenced``,
-    for the storage's own cleanup to take, or ``recent`` if a write younger than ``grace`` may yet commit them.
-    """
-    if keep_versions < 1:
-        raise ValueError("the current version cannot expire")
-    table.expire_before(table.snapshot().version - keep_versions + 1)
-    files = materialize(table.data_files())
-    in_use = [{"folder": folder, "retained": True} for folder in table.referenced_folders()]
-    status = (
-        F.when(F.col("retained"), "retained")
-        .when(F.substring_index("folder", "/", 1).isin(table.remove_own_leftovers()), "removed")
-        .when(F.col("modified") > F.lit(datetime.now(UTC) - grace), "recent")
-        .otherwise("unreferenced")
-    )
-    marked = lookup_join(files, small_frame(table.spark, in_use, "folder string, retained boolean"), ["folder"], "left")
-    return marked.select("path", "partition", "bytes", status.alias("status"))

@@ -5,27 +5,40 @@ from pyspark.sql import functions as F
 
 from gaugewell.operators.copies import deduplicate
 from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults, is_redelivered
-from gaugewell.operators.messages import encode_messages
+from gaugewell.operators.messages import decode_messages, encode_messages
 from gaugewell.operators.validation import in_range_readings
+from gaugewell.schemas import POSITION
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.table import ensure_table
 from gaugewell.sources.topics import Topic, write_messages
 
-FAULT_LOG = "reading_id string, device_id string, metric string, fault string, seed bigint"
+FAULT_LOG = "reading_id string, device_id string, metric string, timestamp timestamp_ntz, fault string, seed bigint"
 
 
 def publish_faulty_readings(
-    lake_rows: DataFrame, specs: DataFrame, topic: Topic, fault_log_path: str, model: FaultModel = FaultModel()
+    lake_rows: DataFrame,
+    specs: DataFrame,
+    topic: Topic,
+    fault_log_location: str,
+    model: FaultModel = FaultModel(),
+    stamp: Stamp | None = None,
 ) -> None:
-    """Publish each good reading, spoilt and repeated at the model's rates.
+    """Publish each good reading, spoilt and repeated at the model's rates. It arrives at its true event time.
 
-    Messages carry no label. Every fault is appended to the log at ``fault_log_path`` as the answer key. The draws
-    depend only on the reading id, so the log comes from a second scan that shuffles just the faulty readings.
+    Messages carry no label. Every fault is appended to the log at ``fault_log_location`` as the answer key. The
+    draws depend only on the reading id, so the log comes from a second scan that shuffles just the faulty readings.
     """
-    fault_log = ensure_table(lake_rows.sparkSession, fault_log_path, FAULT_LOG)
-    good = deduplicate(in_range_readings(lake_rows.drop("day"), specs))
+    fault_log = ensure_table(lake_rows.sparkSession, fault_log_location, FAULT_LOG)
+    good = deduplicate(in_range_readings(lake_rows.drop("day"), specs)).withColumn("arrival_time", F.col("event_time"))
     readings = inject_faults(good, model).withColumnRenamed("event_time", "timestamp")
-    write_messages(encode_messages(inject_duplicates(readings, model)), topic)
+    write_messages(encode_messages(inject_duplicates(readings, model)), topic, stamp)
     faults = F.array_compact(F.array("fault", F.when(is_redelivered(model), DUPLICATE)))
     faulty = readings.where(F.col("fault").isNotNull() | is_redelivered(model))
-    logged = faulty.select("reading_id", "device_id", "metric", F.explode(faults).alias("fault"))
-    fault_log.append(logged.withColumn("seed", F.lit(model.seed)))
+    logged = faulty.select("reading_id", "device_id", "metric", "timestamp", F.explode(faults).alias("fault"))
+    fault_log.append(logged.withColumn("seed", F.lit(model.seed)), stamp)
+
+
+def published_readings(messages: DataFrame) -> DataFrame:
+    """Decode what ``publish_faulty_readings`` sent. Back-dating takes a clock reset to 1970 into the year before."""
+    envelope = [name for name in ("topic", *POSITION, "msg_key", "payload") if name in messages.columns]
+    return decode_messages(messages.select(envelope), strict=True, first_year=1)

@@ -9,8 +9,11 @@ from gaugewell.operators.messages import decode_messages, is_decoded
 from gaugewell.operators.offsets import backlog, latest_positions, partition_bounds
 from gaugewell.operators.validation import MALFORMED, RECOVERED, retry_rejected
 from gaugewell.schemas import ACCEPTED_READING, POSITION, READING_COLUMNS, TOPIC_PARTITION
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import materialize
-from gaugewell.sources.table import Stamp, Table, ensure_table
+from gaugewell.sources.table import Table, ensure_table
+
+_CATCH_UP = "catch-up"
 
 
 @dataclass(frozen=True)
@@ -18,7 +21,7 @@ class BacklogReader:
     """Takes over from a consumer group and keeps its own positions from then on.
 
     ``output`` is partitioned by decoding status. That sets undecodable messages aside, with their bytes,
-    in the same commit as the readings.
+    in the same batch as the readings.
     """
 
     output: Table
@@ -42,17 +45,20 @@ class BacklogReader:
         self._advance()
         decoded = decode_messages(backlog(messages, self.positions.read()))
         payload = F.when(~is_decoded(), F.col("payload")).alias("payload")
-        self.output.append(decoded.select("topic", *POSITION, *READING_COLUMNS, payload, "status"), arranged=True)
+        rows = decoded.select("topic", *POSITION, *READING_COLUMNS, payload, "status")
+        stamp = Stamp(_CATCH_UP, self.output.last_batch(_CATCH_UP) + 1)
+        was_interrupted = self.output.has_begun(stamp)
+        self.output.append(rows, stamp, arranged=True)
         self._advance()
+        if was_interrupted:
+            self.catch_up(messages)
 
     def _advance(self) -> None:
-        """Move the positions past all output that they do not cover yet, as after an interrupted run."""
-        covered, written = self.positions.snapshot().last_batches.get("output", 0), self.output.snapshot().version
-        if covered < written:
-            ends = partition_bounds(self.output.read_written(covered, written)).select(*TOPIC_PARTITION, "end_offset")
-            furthest = F.max("committed_offset").alias("committed_offset")
-            moved = self.positions.read().union(ends).groupBy(*TOPIC_PARTITION).agg(furthest)
-            self.positions.replace(moved, stamp=Stamp("output", written))
+        """Move the positions past the output, unless they cover its last batch."""
+        ends = partition_bounds(self.output.read()).select(*TOPIC_PARTITION, "end_offset")
+        furthest = F.max("committed_offset").alias("committed_offset")
+        covered = Stamp(_CATCH_UP, self.output.last_batch(_CATCH_UP))
+        self.positions.rewrite(lambda stored: stored.union(ends).groupBy(*TOPIC_PARTITION).agg(furthest), stamp=covered)
 
     def readings(self) -> DataFrame:
         """Every reading decoded so far, with its position."""
@@ -63,14 +69,16 @@ def replay_dead_letters(dead_letters: Table, accepted: Table, specs: DataFrame)
     """Repair the dead letters, move those that now pass to ``accepted`` and leave the rest as they were.
 
     Returns each decodable dead letter after repair, with its ``outcome``. A reading whose position is in
-    ``accepted`` already is not added again, which covers a run that stopped between the two commits.
+    ``accepted`` already is not added again, which covers a run that stopped between the two writes. Letters
+    without a position could not be recognised there, so they are refused.
     """
-    version = dead_letters.snapshot().version
-    letters = dead_letters.read(version=version)
+    letters = dead_letters.read()
     position = [name for name in ("topic", *POSITION) if name in letters.columns]
     retried = materialize(retry_rejected(letters.where(F.col("reason") != MALFORMED), specs))
     recovered = retried.where(F.col("outcome") == RECOVERED)
+    if not recovered.where(F.greatest(*map(F.isnull, position))).isEmpty():
+        raise ValueError(f"{dead_letters.location} has dead letters without a position")
     missing = recovered.join(accepted.read().select(position), position, "left_anti")
-    accepted.append(missing.select(accepted.snapshot().schema.names))
-    dead_letters.replace(letters.join(recovered.select(position), position, "left_anti"), based_on=version)
+    accepted.append(missing.select(accepted.schema.names))
+    dead_letters.rewrite(lambda stored: stored.join(recovered.select(position), position, "left_anti"))
     return retried

@@ -25,6 +25,7 @@ _GAUGES = {
     "stream_batches": ("branch", "Micro-batches that the streaming query has committed."),
     "stream_input_rows": ("branch", "Messages that the streaming query has read."),
     "stream_max_state_rows": ("branch", "The most rows that the streaming query has held as state."),
+    "stream_dropped_rows": ("branch", "Rows of state that came too late for the streaming query's watermark."),
 }
 
 
@@ -87,7 +88,8 @@ def monitoring_gauges(
 
 def health_gauges(summary: DataFrame) -> DataFrame:
     """The counts of a ``health_summary`` in the layout of ``monitoring_gauges``."""
-    figures = summary.unpivot("branch", ["failures", "batches", "input_rows", "max_state_rows"], "name", "gauge_value")
+    counts = ["failures", "batches", "input_rows", "max_state_rows", "dropped_rows"]
+    figures = summary.unpivot("branch", counts, "name", "gauge_value")
     return figures.select(
         F.concat(F.lit("stream_"), "name").alias("gauge"), F.col("branch").alias("subject"), "gauge_value"
     ).dropna()

@@ -63,10 +63,12 @@ def encode_messages(
 ) -> DataFrame:
     """Turn a table or stream of readings into ``msg_key`` (the device id) and ``payload``.
 
-    Times are rounded down to milliseconds. A null in a field that the schema requires fails the query.
+    Times are rounded down to milliseconds. A null in a field that the schema requires fails the query. Any arrival
+    time and position that the readings have are passed on.
     """
     payload = avro.encode_payloads(schema_id, writer_schemas[schema_id])
-    return readings.select(F.col("device_id").cast("binary").alias("msg_key"), payload.alias("payload"))
+    delivery = [name for name in DELIVERY_ORDER if name in readings.columns]
+    return readings.select(F.col("device_id").cast("binary").alias("msg_key"), payload.alias("payload"), *delivery)
 
 
 def key_text() -> Column:
@@ -74,10 +76,19 @@ def key_text() -> Column:
     return F.try_validate_utf8(F.col("msg_key").cast("string")).alias("key_text")
 
 
+def log_head(messages: DataFrame, size: int) -> DataFrame:
+    """The first ``size`` messages by partition and offset, under a filter that the scan can use to skip the rest."""
+    positions = messages.select(*POSITION).orderBy(*POSITION).take(size)
+    last_partition, last_offset = positions[-1] if positions else (0, 0)
+    partition, offset = map(F.col, POSITION)
+    return messages.where((partition < last_partition) | ((partition == last_partition) & (offset <= last_offset)))
+
+
 def preview_messages(messages: DataFrame, count: int = 20, writer_schemas: WriterSchemas = WRITER_SCHEMAS) -> DataFrame:
     """The first ``count`` decodable messages by partition and offset.
 
-    Only the head of the log is decoded. The whole log is the last resort, for when its head is unreadable.
+    The head of the log is found from the positions alone, and only its payloads are read. The whole log is the last
+    resort, for when its head is unreadable.
     """
 
     def first_decodable(candidates: DataFrame) -> DataFrame:
@@ -86,8 +97,8 @@ def preview_messages(messages: DataFrame, count: int = 20, writer_schemas: Write
 
     messages = messages.select(*POSITION, "msg_key", "payload")
     for size in (count * lookahead for lookahead in _PREVIEW_LOOKAHEADS):
-        if size <= _MAX_PREVIEW_CANDIDATES:
-            preview = materialize(first_decodable(messages.orderBy(*POSITION).limit(size)))
+        if 0 < size <= _MAX_PREVIEW_CANDIDATES:
+            preview = materialize(first_decodable(log_head(messages, size)))
             if preview.count() == count:
                 return preview
     return first_decodable(messages)

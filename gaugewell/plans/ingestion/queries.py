@@ -1,26 +1,34 @@
 """Getting readings into and out of topics, and from topics into the lake."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import time_literal
-from gaugewell.jobs import producer
+from gaugewell.jobs import drill, producer
 from gaugewell.jobs.evolution import load_evolving_messages
 from gaugewell.jobs.recovery import BacklogReader
 from gaugewell.operators import faults, messages, validation
 from gaugewell.operators.copies import deduplicate
-from gaugewell.plans.workspace import LAST_LAKE_COMMIT, load_lake, output_folder
-from gaugewell.schemas import DELIVERED_READING, POSITION, READING_COLUMNS, UNDECODABLE
+from gaugewell.plans.workspace import LAST_LAKE_COMMIT, catalog_location, load_lake, output_folder
+from gaugewell.schemas import (
+    DELIVERED_READING,
+    DELIVERY_SCHEMA,
+    DELIVERY_SCHEMA_ID,
+    POSITION,
+    RAW_TABLE,
+    READING_COLUMNS,
+    UNDECODABLE,
+    WRITER_SCHEMAS,
+)
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.storage import new_workspace
 from gaugewell.sources.table import Table, ensure_lake, ensure_table
 from gaugewell.sources.topics import FolderTopic, stream_parquet
 from gaugewell.streaming import ingest
-from gaugewell.streaming.publish import start_publishing
-from gaugewell.streaming.runtime import StreamSettings, await_all
+from gaugewell.streaming.publish import start_migration, start_publishing
+from gaugewell.streaming.runtime import StreamSettings, await_all, run_stages
 from gaugewell.streaming.side_outputs import DeadLetters
 
 
@@ -40,22 +48,21 @@ def append_to_lake(spark: SparkSession, data_dir: str, output: str | None = None
     return Table(spark, f"{folder}/lake").read()
 
 
-def stream_to_catalog_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job with a named catalog table as its sink, so that SQL users can query the lake by name."""
+def stream_to_catalog_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str = RAW_TABLE
+) -> DataFrame:
+    """The main job into a table of a chosen name. Undecodable messages go to the table ``<name>_undecodable``."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    name, location = f"sensor_readings_raw_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}", f"{folder}/lake"
-    settings = StreamSettings(f"{folder}/checkpoint")
-    await_all(ingest.start_catalog_ingest(data.topic_stream, name, settings, location=location))
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    lake, settings = catalog_location(spark, folder, table), StreamSettings(f"{folder}/checkpoint")
+    await_all(ingest.start_ingest(data.topic_stream, lake, f"{lake}_undecodable", settings))
+    return Table(spark, lake).read()
 
 
 def stream_to_three_sinks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The full job: feed the raw lake, minute aggregates and dead letters, and return what each holds."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
     sinks = ingest.Sinks.under(folder)
-    queries = ingest.start_all_sinks(data.topic, data.specs, sinks, StreamSettings(f"{folder}/checkpoint"))
-    await_all(*queries.values())
+    run_stages(ingest.feed_all_sinks(data.topic, data.specs, sinks, StreamSettings(f"{folder}/checkpoint")))
     return ingest.sink_totals(spark, sinks)
 
 
@@ -103,9 +110,30 @@ def publish_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), output_folder(spark, None)
     topic = FolderTopic(f"{folder}/topic")
     producer.publish_faulty_readings(data.lake, data.specs, topic, f"{folder}/fault_log")
-    # Back-dating takes the readings of a clock that was reset to 1970 into the year before.
-    published = messages.decode_messages(topic.read_retained(spark), strict=True, first_year=1)
-    return published.select(messages.key_text(), *READING_COLUMNS)
+    return producer.published_readings(topic.read_retained(spark)).select(messages.key_text(), *READING_COLUMNS)
+
+
+def run_fault_drill(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: faults.FaultModel = faults.FaultModel()
+) -> DataFrame:
+    """Publish faulty readings, ingest them into all three sinks, and set what was injected beside what was caught."""
+    data = Dataset(spark, data_dir)
+    return drill.run_fault_drill(data.lake, data.specs, output_folder(spark, output), model)
+
+
+def migrate_topic_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the topic's readings to a new topic under one newer schema, and return its messages decoded."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    target, settings = FolderTopic(f"{folder}/topic"), StreamSettings(f"{folder}/checkpoint")
+    known = {**WRITER_SCHEMAS, DELIVERY_SCHEMA_ID: DELIVERY_SCHEMA}
+    await_all(start_migration(spark, data.topic, target, known, DELIVERY_SCHEMA_ID, f"{folder}/undecodable", settings))
+    return messages.decode_messages(target.read_retained(spark), known, strict=True).select(
+        F.col("partition_id").alias("source_partition"),
+        F.col("msg_offset").alias("source_offset"),
+        "msg_key",
+        "payload",
+        *(field["name"] for field in DELIVERY_SCHEMA["fields"]),
+    )
 
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +165,7 @@ def restart_from_checkpoint(
 
     def run_until_caught_up() -> None:
         inbox = stream_parquet(spark, f"{folder}/inbox/*", DELIVERED_READING)
-        await_all(ingest.append_to_lake(inbox, lake.path, settings))
+        await_all(ingest.append_to_lake(inbox, lake.location, settings))
 
     for name, arrived in (("before_stop", before_stop), ("after_stop", ~before_stop)):
         arrivals.where(arrived).write.parquet(f"{folder}/inbox/{name}", mode="ignore")
@@ -159,7 +187,7 @@ def replay_without_checkpoint(spark: SparkSession, data_dir: str, output: str |
     """Replay the whole stream into the existing lake from a new checkpoint, adding only what is missing."""
     data = Dataset(spark, data_dir)
     lake = load_lake(data.lake, output_folder(spark, output))
-    await_all(ingest.start_replay(data.reading_stream, lake.path, StreamSettings(new_workspace(spark, "replay"))))
+    await_all(ingest.start_replay(data.reading_stream, lake.location, StreamSettings(new_workspace(spark, "replay"))))
     return lake.read()
 
 
@@ -178,4 +206,5 @@ def ingest_evolved_schema(spark: SparkSession, data_dir: str, output: str | None
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
     lake = ensure_lake(spark, f"{folder}/lake")
     load_evolving_messages(data.topic_messages, lake, ensure_table(spark, f"{folder}/undecodable", UNDECODABLE))
-    return lake.read()
+    rows = lake.read()
+    return rows.select(*rows.drop("firmware").columns, "firmware")

@@ -1,6 +1,9 @@
 """Streaming analyses of the readings. Each runs until it has caught up and returns its table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.operators import lateness
 from gaugewell.operators.messages import decode_messages
@@ -8,11 +11,11 @@ from gaugewell.operators.sketches import frequent_keys
 from gaugewell.plans.workspace import output_folder
 from gaugewell.schemas import SERIES
 from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.keyed import KeyedTable
 from gaugewell.sources.table import Table
 from gaugewell.streaming import alerts, upserts, windows
+from gaugewell.streaming.arrivals import in_arrival_order
 from gaugewell.streaming.redeliveries import start_deduplication
-from gaugewell.streaming.runtime import StreamSettings, append_stream, await_all
+from gaugewell.streaming.runtime import StreamSettings, append_stream, await_all, run_stages
 from gaugewell.streaming.shocks import start_shock_temperatures
 
 
@@ -21,32 +24,35 @@ def _set_up(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Dat
     return Dataset(spark, data_dir), f"{folder}/table", StreamSettings(f"{folder}/checkpoint")
 
 
+def _run_ordered(
+    data: Dataset, output: str | None, job: Callable[..., StreamingQuery], *inputs: DataFrame
+) -> DataFrame:
+    """Feed the readings to a job with a watermark or clock, in bounded batches by arrival, and return its table."""
+    _, path, settings = _set_up(data.spark, data.folder, output)
+    run_stages(in_arrival_order(data.reading_stream, settings, "job", lambda rows: job(rows, *inputs, path, settings)))
+    return Table(data.spark, path).read()
+
+
 def stream_minute_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The closed one-minute windows of every series."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(windows.start_minute_aggregates(data.reading_stream, data.specs, path, settings))
-    return Table(spark, path).read()
+    data = Dataset(spark, data_dir)
+    return _run_ordered(data, output, windows.start_minute_aggregates, data.specs)
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Closed five-minute statistics per site and metric, one for every minute."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(windows.start_sliding_statistics(data.reading_stream, data.specs, data.roster, path, settings))
-    return Table(spark, path).read()
+    data = Dataset(spark, data_dir)
+    return _run_ordered(data, output, windows.start_sliding_statistics, data.specs, data.roster)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A summary of every wake session that has ended."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(windows.start_device_sessions(data.reading_stream, path, settings))
-    return Table(spark, path).read()
+    return _run_ordered(Dataset(spark, data_dir), output, windows.start_device_sessions)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each reading once, however often it was delivered within two hours of its timestamp."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(start_deduplication(data.reading_stream, path, settings))
-    return Table(spark, path).read()
+    return _run_ordered(Dataset(spark, data_dir), output, start_deduplication)
 
 
 def late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,44 +64,39 @@ def late_readings(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert whenever a series falls silent for over 10 seconds, and another when it recovers."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(alerts.start_silence_alerts(data.reading_stream, path, settings))
-    return Table(spark, path).read()
+    return _run_ordered(Dataset(spark, data_dir), output, alerts.start_silence_alerts)
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The open and closed alerts for series that stayed out of range; single spikes raise none."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(alerts.start_range_alerts(data.reading_stream, data.specs, path, settings))
-    return KeyedTable(spark, path).read()
+    data = Dataset(spark, data_dir)
+    return _run_ordered(data, output, alerts.start_range_alerts, data.specs).drop("day")
 
 
 def stream_join_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every excessive vibration with the same device's temperatures in the next 30 seconds."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(start_shock_temperatures(data.reading_stream, data.specs, path, settings))
-    return KeyedTable(spark, path).read().drop("day")
+    data = Dataset(spark, data_dir)
+    return _run_ordered(data, output, start_shock_temperatures, data.specs).drop("day")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rejected, null and late messages per minute of arrival."""
     data, path, settings = _set_up(spark, data_dir, output)
     await_all(upserts.start_quality_windows(decode_messages(data.topic_stream), data.specs, path, settings))
-    return KeyedTable(spark, path).read()
+    return Table(spark, path).read().drop("day")
 
 
 def stream_corrected_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One-minute aggregates that count each reading once and include those up to two hours late."""
-    data, path, settings = _set_up(spark, data_dir, output)
-    await_all(upserts.start_corrected_aggregates(data.reading_stream, data.specs, path, settings))
-    return KeyedTable(spark, path).read()
+    data = Dataset(spark, data_dir)
+    return _run_ordered(data, output, upserts.start_corrected_aggregates, data.specs)
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current state of the fleet: each series' newest good reading."""
     data, path, settings = _set_up(spark, data_dir, output)
     await_all(upserts.start_latest_readings(data.unordered_reading_stream, data.specs, path, settings))
-    return KeyedTable(spark, path).read().select(*SERIES, "reading_id", "value", "unit", "timestamp", "arrival_time")
+    return Table(spark, path).read().select(*SERIES, "reading_id", "value", "unit", "timestamp", "arrival_time")
 
 
 def heavy_hitter_devices(

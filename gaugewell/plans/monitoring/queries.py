@@ -10,7 +10,7 @@ from gaugewell.plans.workspace import output_folder
 from gaugewell.schemas import LAKE_WRITER_GROUP
 from gaugewell.sources.datasets import Dataset
 from gaugewell.streaming.health import health_summary, supervise
-from gaugewell.streaming.ingest import Sinks, start_all_sinks
+from gaugewell.streaming.ingest import Sinks, feed_all_sinks
 from gaugewell.streaming.runtime import StreamSettings
 
 
@@ -27,7 +27,7 @@ def stream_job_health(spark: SparkSession, data_dir: str, output: str | None = N
     """Run the full streaming job under supervision, and summarise the health log of each of its queries."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output)
     sinks, settings = Sinks.under(folder), StreamSettings(f"{folder}/checkpoint")
-    log = supervise(spark, lambda: start_all_sinks(data.topic, data.specs, sinks, settings), f"{folder}/health")
+    log = supervise(spark, lambda: feed_all_sinks(data.topic, data.specs, sinks, settings), f"{folder}/health")
     return health_summary(log)
 
 

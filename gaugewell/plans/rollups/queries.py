@@ -96,5 +96,5 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, output: str | Non
     """Store a sketch per day, and estimate distinct readings and devices per day and to date from the sketches."""
     daily = sketches.daily_distinct_sketches(Dataset(spark, data_dir).lake)
     table = ensure_table(spark, f"{output_folder(spark, output)}/sketches", daily.schema, "day")
-    table.overwrite_partitions(daily)
+    table.replace(daily, partitions=())
     return sketches.distinct_counts_to_date(table.read())

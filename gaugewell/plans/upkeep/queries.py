@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import time_literal
-from gaugewell.jobs import backfill, maintenance, recovery
+from gaugewell.jobs import backfill, maintenance, nightly, recovery, snapshot_expiry
 from gaugewell.jobs.history import CommitHistory
 from gaugewell.operators.aggregates import minute_aggregates
 from gaugewell.operators.validation import accepted_readings, split_by_verdict, with_verdict
-from gaugewell.plans.workspace import INITIAL_LOAD, LAST_LAKE_COMMIT, load_lake, output_folder
-from gaugewell.schemas import POSITION, READING_COLUMNS
+from gaugewell.plans.workspace import INITIAL_LOAD, LAST_LAKE_COMMIT, catalog_location, load_lake, output_folder
+from gaugewell.schemas import AGGREGATE_TABLE, POSITION, RAW_TABLE, READING_COLUMNS
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.datasets import Dataset
-from gaugewell.sources.table import Stamp, Table, ensure_table, scan_lake
+from gaugewell.sources.table import Table, ensure_table, scan_lake
 
 
 def _load(rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
@@ -47,7 +48,8 @@ def merge_late_into_aggregates(
     table = _load(minute_aggregates(accepted_readings(data.lake, data.specs)), f"{folder}/minutes", "day")
     arrivals = data.readings.where(F.col("arrival_time") >= time_literal(since))
     backfill.merge_late_readings(table, arrivals, data.specs, Stamp(f"arrivals-since:{since.isoformat()}", 0))
-    return table.read().fillna("unchanged", ["outcome"])
+    windows = table.read()
+    return windows.select(*windows.drop("outcome").columns, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
 
 
 def expire_and_downsample(
@@ -80,3 +82,27 @@ def lake_commit_history(spark: SparkSession, data_dir: str, output: str | None =
     history = CommitHistory(spark, output_folder(spark, output))
     history.append(Dataset(spark, data_dir).readings, INITIAL_LOAD)
     return history.commits()
+
+
+def maintain_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = datetime(2024, 3, 4),
+    raw_table: str = RAW_TABLE,
+    aggregate_table: str = AGGREGATE_TABLE,
+) -> DataFrame:
+    """The nightly upkeep of the named raw and aggregate tables; returns its effect on each day and series."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    raw = _load(data.lake, catalog_location(spark, folder, raw_table), "day")
+    windows = minute_aggregates(accepted_readings(data.lake, data.specs))
+    aggregates = _load(windows, catalog_location(spark, folder, aggregate_table), "day")
+    return nightly.maintain_tables(raw, aggregates, data.roster, data.specs, cutoff)
+
+
+def expire_lake_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = datetime(2024, 3, 10)
+) -> DataFrame:
+    """Every stored file of a catalog's tables, with the snapshots that still need it and whether it may be removed."""
+    export = Dataset(spark, data_dir).catalog_export
+    return snapshot_expiry.expire_snapshots(*export, output_folder(spark, output), as_of).file_statuses

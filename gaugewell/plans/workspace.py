@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.catalog import CATALOG, database_in
 from gaugewell.sources.storage import new_workspace
-from gaugewell.sources.table import Stamp, Table, ensure_lake
+from gaugewell.sources.table import Table, ensure_lake
 
 # The default as-of time: when the dataset's lake table was last committed to.
 LAST_LAKE_COMMIT = datetime(2024, 3, 6, 12, 0, 30)
@@ -17,6 +19,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_workspace(spark, "run")
 
 
+def catalog_location(spark: SparkSession, folder: str, name: str) -> str:
+    """The location of a named table. A name without a database gets the one that holds the tables of ``folder``."""
+    return CATALOG + (name if "." in name else f"{database_in(spark, folder)}.{name}")
+
+
 def load_lake(lake_rows: DataFrame, folder: str) -> Table:
     """The job's own lake table in ``folder``, filled with ``lake_rows`` the first time.
 

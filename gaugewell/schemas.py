@@ -6,9 +6,11 @@ Every time is a ``timestamp_ntz`` holding UTC, and ``day`` is a UTC date as ``yy
 from collections.abc import Mapping
 from datetime import timedelta
 
-# The default names of the two topics and of the consumer group that fills the lake.
+# The default names of the two topics, of the two main tables, and of the consumer group that fills the lake.
 READINGS_TOPIC = "sensor-readings"
 DEAD_LETTER_TOPIC = "sensor_readings_dlq"
+RAW_TABLE = "sensor_readings_raw"
+AGGREGATE_TABLE = "sensor_readings_1m_agg"
 LAKE_WRITER_GROUP = "lake-writer"
 
 # How often a live stream commits, how far its watermark trails, and how long it recognises a redelivery.
@@ -52,6 +54,15 @@ OFFSET_COMMIT = (
 )
 ROSTER_ENTRY = "device_id string, site string, retired_at timestamp_ntz"
 FAULT_LABEL = "reading_id string, fault string"
+MINUTE_AGGREGATE = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, device_id string, metric string, reading_count bigint, "
+    "value_count bigint, min_value double, max_value double, avg_value double, day string"
+)
+LAKE_SNAPSHOT = "snapshot_id bigint, table_name string, committed_at timestamp_ntz, operation string"
+LAKE_FILE_CHANGE = "snapshot_id bigint, file_id bigint, change_type string"
+LAKE_FILE = (
+    "file_id bigint, table_name string, day string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
+)
 
 # Avro record schemas as parsed JSON, by the schema id in each message's header.
 WriterSchemas = Mapping[int, Mapping]
@@ -84,3 +95,21 @@ WRITER_SCHEMAS: WriterSchemas = {
         ],
     },
 }
+
+# The record that a migration writes: the newest reading, with where it came from and how it arrived.
+DELIVERY_SCHEMA_ID = 3
+DELIVERY_SCHEMA = {
+    "type": "record",
+    "name": "SensorReading",
+    "fields": [
+        {"name": "source_schema", "type": "int"},
+        {"name": "source_key", "type": ["null", "bytes"]},
+        *WRITER_SCHEMAS[2]["fields"],
+        {"name": "delay_ms", "type": "float"},
+        {"name": "late", "type": "boolean"},
+        {
+            "name": "value_kind",
+            "type": {"type": "enum", "name": "ValueKind", "symbols": ["FINITE", "MISSING", "NOT_FINITE"]},
+        },
+    ],
+}

@@ -1,5 +1,6 @@
-"""The raw lake as a named table in a Spark catalog, such as an Iceberg catalog."""
+"""Asking Spark's catalog about tables, and the raw lake in a format with a sink of its own, such as Iceberg."""
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from gaugewell.schemas import RAW_READING
 from gaugewell.sources.storage import Storage
 
+# Marks a table's location as its name in the catalog, rather than its folder.
+CATALOG = "catalog:"
+
 # Rows reach the sink already spread over several writers per day, so Iceberg must not regroup them by day.
 _ICEBERG_PROPERTIES = {
     "format-version": "2",
@@ -17,6 +21,38 @@ _ICEBERG_PROPERTIES = {
 }
 
 
+def sql_text(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def describe(spark: SparkSession, name: str) -> dict[str, str]:
+    """A table's details, such as its ``Provider`` and ``Location``, and its first ``Partition Column`` if any."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    labels = [row.col_name for row in rows]
+    details = {row.col_name: row.data_type for row in rows[labels.index("# Detailed Table Information") :]}
+    if "# Partition Information" in labels:
+        details["Partition Column"] = labels[labels.index("# Partition Information") + 2]
+    return details
+
+
+def folder_for(spark: SparkSession, name: str) -> str:
+    """A table's folder, or the one that its database would give it."""
+    if spark.catalog.tableExists(name):
+        return describe(spark, name)["Location"]
+    database, _, table = name.rpartition(".")
+    facts = dict(spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}").collect())
+    return f"{facts['Location']}/{table.lower()}"
+
+
+def database_in(spark: SparkSession, folder: str) -> str:
+    """The database for the tables in a folder, which is named after it and created if absent."""
+    folder = Storage(spark, folder).qualified(folder)
+    name = f"gaugewell_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
+    return name
+
+
 def iceberg_catalog_settings(
     name: str, jdbc_uri: str, warehouse: str, properties: Mapping[str, str] | None = None
 ) -> dict[str, str]:
@@ -34,7 +70,7 @@ def raw_table_ddl(name: str, provider: str = "parquet", location: str | None = N
     """The statement that creates the day-partitioned raw table unless it exists."""
     clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({RAW_READING})", f"USING {provider}", "PARTITIONED BY (day)"]
     if location:
-        clauses.append(f"LOCATION {location!r}")
+        clauses.append(f"LOCATION {sql_text(location)}")
     if provider == "iceberg":
         properties = ", ".join(f"{key!r} = {value!r}" for key, value in _ICEBERG_PROPERTIES.items())
         clauses.append(f"TBLPROPERTIES ({properties})")
@@ -47,7 +83,7 @@ def has_been_written(spark: SparkSession, name: str, provider: str) -> bool:
         return True
     if provider == "iceberg":
         return False
-    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    folder = describe(spark, name)["Location"]
     return Storage(spark, folder).exists(f"{folder}/_spark_metadata")
 
 

@@ -73,3 +73,12 @@ class Dataset:
     @property
     def labels(self) -> DataFrame:
         return self._read("fault_labels", schemas.FAULT_LABEL)
+
+    @property
+    def catalog_export(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The snapshots of a catalog's tables, the files that each added or removed, and the storage's listing."""
+        return (
+            self._read("lake_snapshots", schemas.LAKE_SNAPSHOT),
+            self._read("lake_file_changes", schemas.LAKE_FILE_CHANGE),
+            self._read("lake_files", schemas.LAKE_FILE),
+        )

@@ -3,6 +3,7 @@
 import posixpath
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,10 @@ _LINES_PER_WRITE = 1000
 _RENAMING = threading.Lock()
 
 
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+
+
 class Storage:
     """The Hadoop file system that holds ``root``: HDFS, an object store or a local disk."""
 
@@ -44,9 +49,27 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def visible_names(self, folder: str) -> list[str]:
+        """The ``names`` that Spark's readers do not pass over."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def touch(self, path: str) -> None:
+        """Set a file's modification time to now. Object stores do that when it is moved instead."""
+        self._system.setTimes(self._path(path), time.time_ns() // 1_000_000, -1)
+
+    def move(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file, so that readers see it whole or not at all."""
+        draft, system = _draft_beside(target), self._system
+        self._hadoop.FileUtil.copy(system, self._path(source), system, self._path(draft), False, self._configuration)
+        self.move(draft, target)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -59,7 +82,7 @@ class Storage:
 
         Raises ``FileExistsError`` if the file is already there and ``replace`` is not set.
         """
-        draft = self._path(posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
+        draft = self._path(_draft_beside(path))
         stream = self._system.create(draft, False)
         try:
             lines = iter(lines)

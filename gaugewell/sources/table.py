@@ -1,327 +1,328 @@
-"""A folder of Parquet (or JSON) files whose changes become visible all at once.
+"""Appending to and rewriting Spark catalog tables without ever deleting or overwriting a file.
 
-Spark's own partition overwrite deletes before it renames, so an interrupted job can leave a day half
-gone, and its streaming file sink hides files that batch jobs add. Here every write goes to a new folder
-and a small numbered commit file then names the folders that it adds to the table or drops from it::
-
-    <path>/data/_write=<random>/day=2024-03-01/part-....parquet
-    <path>/commits/7.json
-
-Nothing is changed in place, so a version stays readable, whatever is written meanwhile, until it is expired.
+The tables are ordinary external ones, with a folder per partition, and plain SQL reads them by name. ``INSERT INTO``
+would repeat a batch after a failure, and an interrupted ``INSERT OVERWRITE`` can leave a day half gone. So an append
+moves finished files into the partitions, and a rewrite fills a new folder and then sets the partition's location.
 """
 
-import json
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+import hashlib
+import re
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from gaugewell.schemas import RAW_READING
-from gaugewell.sources.storage import OwnFolder, Storage, small_frame
-
-_WRITE = "_write"
-# Every so many commits list all folders, which bounds the files to read for opening a table.
-_FULL_LISTING_EVERY = 100
+from gaugewell.sources.batch_folder import READY, BatchFolder, Stamp
+from gaugewell.sources.catalog import CATALOG, describe, folder_for, sql_text
+from gaugewell.sources.storage import OwnFolder, Storage, cached
+
+# The statement's clauses that create the table, for a catalog that does not know it yet.
+_DEFINITION = "_table.sql"
+# Left in a partition's first folder to say where it is now. Readers that bypass the catalog fail on it, rather
+# than return outdated rows.
+_MOVED = "MOVED-read-this-table-by-name"
+_APPENDED = "appended-"
+_REWRITES = "_rewrites"
+# Readers have so many further rewrites to finish with the files of one that this run made.
+_REWRITES_KEPT = 20
 # Spark's folder name for an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Change = Callable[[DataFrame], DataFrame]
 
-class CommitConflict(RuntimeError):
-    """Another writer changed the rows that this commit was based on."""
-
-
-class Stamp(NamedTuple):
-    """Names one batch of one writer, so that a table can ignore the batch when it is sent again."""
-
-    writer: str
-    batch: int
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. ``folders`` maps each data folder to its partition value.
-
-    Only a ``KeyedTable`` has a ``key``.
-    """
 
-    version: int
-    columns: str
-    partition_by: str | None
-    file_format: str
-    key: list[str] = field(default_factory=list)
-    folders: dict[str, str] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    oldest_retained: int = 0
+class RewriteConflict(RuntimeError):
+    """Another job rewrote a partition while this one was rewriting it."""
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self.columns))
 
-    @property
-    def partitions(self) -> set[str]:
-        return set(self.folders.values())
+def _columns(schema: StructType | str) -> StructType:
+    parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([StructField(column.name, column.dataType) for column in parsed]).toNullable()
 
-    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        """The folders of those partitions; with None, of all."""
-        return [folder for folder, value in self.folders.items() if partitions is None or value in partitions]
 
-    def folders_without(self, dropped: Collection[str]) -> dict[str, str]:
-        return {folder: value for folder, value in self.folders.items() if folder not in dropped}
+def _value_of(part: str) -> str:
+    value = unquote(part.partition("=")[2])
+    return "" if value == _EMPTY_PARTITION else value
 
-    def written_without(self, label: str) -> set[str]:
-        """The partitions with any folder that was not staged under ``label``."""
-        return {value for folder, value in self.folders.items() if not folder.startswith(f"{_WRITE}={label}")}
 
-    def has(self, stamp: Stamp | None) -> bool:
-        """Whether that batch, or a later one of its writer, has been committed."""
-        return stamp is not None and self.last_batches.get(stamp.writer, -1) >= stamp.batch
+class Table(BatchFolder):
+    """The table at ``location``, which is ``catalog:NAME`` or else a folder, after which the table is then named.
 
+    ``ensure_table`` creates one. A partition column is text and never null. Within this class, a *part* is the name
+    of a partition's folder, such as ``day=2024-03-01``; an unpartitioned table has one, the empty name.
+    """
 
-def _plain_fields(schema: StructType | str) -> list[StructField]:
-    parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return [StructField(column.name, column.dataType) for column in parsed]
+    def __init__(self, spark: SparkSession, location: str):
+        self.location, self.name = location, location.removeprefix(CATALOG)
+        if location.startswith(CATALOG):
+            super().__init__(spark, folder_for(spark, self.name).partition(f"/{_REWRITES}/")[0])
+        else:
+            super().__init__(spark, location)
+            readable = re.sub(r"[^a-z0-9]+", "_", self.path.rpartition("/")[2].lower())
+            self.name = f"{readable}_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
+        self._own_rewrites: list[tuple[OwnFolder, set[str]]] = []
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name) or self.storage.exists(f"{self.path}/{_DEFINITION}")
 
-def _partition_value(folder_name: str) -> str:
-    value = unquote(folder_name.partition("=")[2])
-    return "" if value == _EMPTY_PARTITION else value
+    def create_if_absent(self, schema: StructType | str, partition_by: str | None, file_format: str) -> None:
+        if not self.exists():
+            self._define(_columns(schema), partition_by, file_format)
+        self._register()
+
+    def _define(self, columns: StructType, partition_by: str | None, file_format: str) -> None:
+        clauses = [f"({columns.toDDL()})", f"USING {file_format}"]
+        clauses += [f"PARTITIONED BY ({partition_by})"] if partition_by else []
+        self.storage.publish_text(f"{self.path}/{_DEFINITION}", clauses, replace=True)
+
+    def _register(self) -> None:
+        """Without a metastore, every session starts with an empty catalog and enters the table again."""
+        if not self.spark.catalog.tableExists(self.name):
+            if not self.exists():
+                raise FileNotFoundError(f"there is no table at {self.location}")
+            definition = self.storage.read_text(f"{self.path}/{_DEFINITION}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {sql_text(self.path)}")
+            self._set_locations({part: self._folder(part) for part in self._parts()})
+
+    @cached_property
+    def _details(self) -> dict[str, str]:
+        self._register()
+        return describe(self.spark, self.name)
 
+    @property
+    def partition_by(self) -> str | None:
+        return self._details.get("Partition Column")
 
-class Table:
-    """A handle on the table at ``path``; ``ensure_table`` creates one. A partition column is text and never null."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self._storage = Storage(spark, self.path)
-        self._latest: Snapshot | None = None
-        self._own_writes: dict[str, OwnFolder] = {}
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/commits/{version}.json"
-
-    def _newest_version(self, known: int) -> int:
-        """Versions have no holes, so a few probes find the newest without listing years of commits."""
-        step = 1
-        while step:
-            if self._storage.exists(self._commit_file(known + step)):
-                known, step = known + step, 2 * step
-            else:
-                step //= 2
-        return known
-
-    def _read_commit(self, version: int) -> dict:
-        return json.loads(self._storage.read_text(self._commit_file(version)))
-
-    def _load(self, version: int) -> Snapshot:
-        if self._latest and self._latest.version == version:
-            return self._latest
-        commit = self._read_commit(version)
-        if "dropped" in commit:
-            commit["folders"] = self._load(version - 1).folders_without(set(commit.pop("dropped"))) | commit["folders"]
-        return Snapshot(**commit)
-
-    def _publish(self, snapshot: Snapshot, before: Snapshot | None = None) -> bool:
-        commit = asdict(snapshot)
-        if snapshot.version % _FULL_LISTING_EVERY:
-            commit["folders"] = snapshot.folders_without(before.folders)
-            commit["dropped"] = list(before.folders_without(snapshot.folders))
-        try:
-            self._storage.publish_text(self._commit_file(snapshot.version), [json.dumps(commit)])
-        except FileExistsError:
-            return False
-        self._latest = snapshot
-        return True
-
-    def _commit(self, change: Callable[[Snapshot], Snapshot]) -> None:
-        """Publish ``change`` as the next version, reapplying it if another writer takes that number first."""
-        while True:
-            current = self.snapshot()
-            changed = change(current)
-            if changed == current or self._publish(replace(changed, version=current.version + 1), current):
-                return
+    @property
+    def schema(self) -> StructType:
+        self._register()
+        return self.spark.table(self.name).schema
+
+    def _parts(self, partitions: Collection[str] | None = None) -> list[str]:
+        if not self.partition_by:
+            return [""]
+        parts = (name for name in self.storage.names(self.path) if name.startswith(f"{self.partition_by}="))
+        return [part for part in parts if partitions is None or _value_of(part) in partitions]
+
+    def _folder(self, part: str) -> str:
+        first = f"{self.path}/{part}".rstrip("/")
+        moved = f"{first}/{_MOVED}"
+        return f"{self.path}/{self.storage.read_text(moved)[:-1]}" if self.storage.exists(moved) else first
+
+    def _files(self, folder: str) -> list[str]:
+        return [name for name in self.storage.visible_names(folder) if name != _MOVED]
+
+    def _set_locations(self, folders: dict[str, str]) -> None:
+        rewritten = self.was_rewritten()
+        for part, folder in folders.items():
+            clause = f"PARTITION ({self.partition_by} = {sql_text(unquote(part.partition('=')[2]))})" if part else ""
+            if part:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clause}")
+            if rewritten:
+                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET LOCATION {sql_text(folder)}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def was_rewritten(self) -> bool:
+        """Whether anything but appends has ever changed the table."""
+        return self.storage.exists(f"{self.path}/{_REWRITES}")
+
+    def locations(self) -> dict[str, str]:
+        """The value and current folder of every partition that has files."""
+        folders = {_value_of(part): self._folder(part) for part in self._parts()}
+        return {value: folder for value, folder in folders.items() if self._files(folder)}
+
+    def changed_since(self, label: str) -> set[str]:
+        """The partitions that are not just as a rewrite with that ``label`` left them."""
+
+        def unchanged(folder: str) -> bool:
+            labelled = folder.startswith(f"{self.path}/{_REWRITES}/{label}")
+            return labelled and not any(name.startswith(_APPENDED) for name in self._files(folder))
+
+        return {value for value, folder in self.locations().items() if not unchanged(folder)}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, read by name. With ``partitions``, the other partitions' files are not even listed."""
+        column = self.partition_by
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name)
+        if column and self.storage.exists(f"{self.path}/{column}={_EMPTY_PARTITION}"):
+            rows = rows.fillna("", [column])
+        return rows.where(F.col(column).isin(list(partitions))) if column and partitions is not None else rows
+
+    def _in_files(self, files: Collection[str]) -> Column:
+        """Whether a row comes from one of these files, each given as its part and name."""
+        listed = (f"{_value_of(part)}/{name}" for part, name in (file.split("/") for file in files))
+        own = f"concat(coalesce({self.partition_by or 'NULL'}, ''), '/', _metadata.file_name)"
+        return F.expr(f"{own} IN ({', '.join(map(sql_text, listed))})") if files else F.lit(False)
+
+    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
+        """Unless the caller has ``arranged`` the rows, a small day becomes one file and a large one many."""
+        schema, column = self.schema, self.partition_by
+        if unknown := set(rows.columns) - set(schema.names):
+            raise ValueError(f"{self.location} has no columns named {sorted(unknown)}")
+        rows = rows.to(schema).hint("rebalance", column) if column and not arranged else rows.to(schema)
+        return rows.write.format(self._details["Provider"]).partitionBy([column] if column else [])
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return self.storage.visible_names(folder) if self.partition_by else [""]
 
-    def exists(self) -> bool:
-        return self._storage.exists(self._commit_file(0))
+    def append(self, rows: DataFrame, stamp: Stamp | None = None, arranged: bool = False) -> None:
+        """Add rows, unless the batch with this ``stamp`` was added before. Missing columns become null."""
+        if self.has(stamp):
+            return
+        with self.incoming(self._writer(rows, arranged), stamp) as written:
+            for part in self._parts_in(written):
+                source, names = f"{written}/{part}", self._files(f"{written}/{part}")
+                # A rewrite may move the partition meanwhile, and the files then follow it.
+                while (target := self._folder(part)) != source:
+                    names = self._hand_over(names, source, target, self.storage.move)
+                    self._set_locations({part: target})
+                    source = target
+
+    def _hand_over(self, names: Sequence[str], source: str, target: str, transfer: Callable) -> list[str]:
+        self.storage.make_folder(target)
+        renamed = [_APPENDED + name.removeprefix(_APPENDED) for name in names]
+        for name, new_name in zip(names, renamed):
+            if not self.storage.exists(f"{target}/{new_name}"):
+                transfer(f"{source}/{name}", f"{target}/{new_name}")
+        return renamed
+
+    def rewrite(
+        self,
+        change: Change,
+        partitions: Collection[str] | None = None,
+        stamp: Stamp | None = None,
+        arranged: bool = False,
+        label: str = "",
+    ) -> set[str]:
+        """Replace ``partitions``, by default all, by ``change`` of their rows, and return the partitions replaced.
 
-    def create_if_absent(
-        self, schema: StructType | str, partition_by: str | None, file_format: str = "parquet", key: Sequence[str] = ()
-    ) -> None:
-        if not self.exists():
-            self._publish(Snapshot(0, StructType(_plain_fields(schema)).json(), partition_by, file_format, list(key)))
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The latest version, or an earlier one that has not expired."""
-        latest = self._latest
-        newest = self._newest_version(latest.version if latest else -1)
-        if newest < 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        if latest is None or newest > latest.version:
-            latest = self._latest = self._load(newest)
-        if version is None or version == latest.version:
-            return latest
-        if not latest.oldest_retained <= version < latest.version:
-            raise LookupError(f"{self.path} has versions {latest.oldest_retained} to {latest.version}, not {version}")
-        return self._load(version)
-
-    def _read_folders(self, snapshot: Snapshot, folders: Iterable[str]) -> DataFrame:
-        schema = snapshot.schema
-        paths = [f"{self.data_path}/{folder}" for folder in folders]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
-        rows = reader.load(paths, snapshot.file_format, basePath=self.data_path).select(*schema.names)
-        return rows.fillna("", [snapshot.partition_by]) if snapshot.partition_by and "" in snapshot.partitions else rows
-
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The table's rows. With ``partitions``, the other partitions' files are not even listed."""
-        snapshot = self.snapshot(version)
-        return self._read_folders(snapshot, snapshot.folders_of(partitions))
-
-    def read_written(self, after: int, until: int | None = None) -> DataFrame:
-        """The rows of version ``until`` that were written by commits later than version ``after``."""
-        before, snapshot = self.snapshot(after), self.snapshot(until)
-        return self._read_folders(snapshot, (folder for folder in snapshot.folders if folder not in before.folders))
-
-    def stage(self, rows: DataFrame, arranged: bool = False, label: str = "") -> dict[str, str]:
-        """Write ``rows`` where no reader sees them yet, and return the folders with their partition values.
-
-        Unless the caller has ``arranged`` the rows, they are rebalanced by partition: a small day becomes
-        one file and a large one is split over many writers, which hashing on the day alone would not do.
-        The folders' names start with the ``label``, by which ``Snapshot.written_without`` knows them.
+        Any other partition that the result falls in is replaced too. Each changes all at once, and rows appended
+        to it meanwhile stay, so upkeep can run beside a stream. A ``stamp`` makes sure that it happens once.
         """
-        snapshot = self.snapshot()
-        column = snapshot.partition_by
-        if unknown := set(rows.columns) - set(snapshot.schema.names):
-            raise ValueError(f"{self.path} has no columns named {sorted(unknown)}")
-        rows = rows.to(snapshot.schema)
-        if column and not arranged:
-            rows = rows.hint("rebalance", column)
-        target = self._storage.new_folder(self.data_path, f"{_WRITE}={label}")
-        write = target.path.rpartition("/")[2]
-        self._own_writes[write] = target
-        rows.write.save(target.path, snapshot.file_format, partitionBy=column)
-        if not column:
-            return {write: ""}
-        names = (name for name in self._storage.names(target.path) if name.startswith(f"{column}="))
-        return {f"{write}/{name}": _partition_value(name) for name in names}
-
-    def swap(self, dropped: Collection[str], added: dict[str, str], stamp: Stamp | None = None) -> None:
-        """Commit staged folders in place of others. Raises ``CommitConflict`` if any of those is gone already."""
-        dropped = set(dropped)
-
-        def swap_folders(current: Snapshot) -> Snapshot:
-            if current.has(stamp):
-                return current
-            if not current.folders.keys() >= dropped:
-                raise CommitConflict(f"another writer rewrote the same rows of {self.path}")
-            last_batches = current.last_batches | ({stamp.writer: stamp.batch} if stamp else {})
-            return replace(current, folders=current.folders_without(dropped) | added, last_batches=last_batches)
-
-        self._commit(swap_folders)
-
-    def append(self, rows: DataFrame, stamp: Stamp | None = None, arranged: bool = False) -> None:
-        """Add rows, unless a commit with this ``stamp`` was made before. Missing columns become null."""
-        self.replace(rows, (), stamp=stamp, arranged=arranged)
+        if self.has(stamp):
+            return set()
+
+        def files_of(parts: Collection[str]) -> list[str]:
+            return [f"{part}/{name}" for part in parts for name in self._files(self._folder(part))]
+
+        def write(folder: str) -> list[str]:
+            parts = self._parts(partitions)
+            self._set_locations({part: self._folder(part) for part in parts})
+            replaced = files_of(parts)
+            self._writer(change(self.read(partitions).where(self._in_files(replaced))), arranged).save(folder)
+            for part in parts:
+                self.storage.make_folder(f"{folder}/{part}")
+            return replaced + files_of(set(self._parts_in(folder)).difference(parts))
+
+        folder, own = self._write_once(f"{_REWRITES}/{label}", stamp, write)
+        replaced = {part: set() for part in self._parts_in(folder)}
+        for line in self.storage.read_text(f"{folder}/{READY}").splitlines():
+            part, _, name = line.partition("/")
+            replaced[part].add(name)
+        for part, names in replaced.items():
+            self._switch(part, f"{folder}/{part}".rstrip("/"), names)
+        self.record(stamp)
+        self._release_own_rewrites(own, set(replaced))
+        return set(map(_value_of, replaced))
+
+    def _switch(self, part: str, new: str, replaced: set[str]) -> None:
+        old = self._folder(part)
+        if old == new:
+            return
+        present = set(self._files(old))
+        if not replaced <= present:
+            raise RewriteConflict(f"another job rewrote {part or 'the rows'} of {self.location}")
+        self._hand_over(sorted(present - replaced), old, new, self.storage.copy)
+        self._set_locations({part: new})
+        self.storage.publish_text(f"{self.path}/{part}/{_MOVED}", [new.removeprefix(f"{self.path}/")], replace=True)
+        self._hand_over(sorted(set(self._files(old)) - present), old, new, self.storage.move)
+
+    def _release_own_rewrites(self, newest: OwnFolder | None, parts: set[str]) -> None:
+        """A stream rewrites at every commit, so it removes the folders that it made and no longer uses."""
+        for _, in_use in self._own_rewrites:
+            in_use -= parts
+        for folder, in_use in self._own_rewrites[:-_REWRITES_KEPT]:
+            if not in_use:
+                folder.remove()
+                self._own_rewrites.remove((folder, in_use))
+        if newest:
+            self._own_rewrites.append((newest, parts))
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
-        based_on: int | None = None,
         stamp: Stamp | None = None,
         arranged: bool = False,
+    ) -> set[str]:
+        """``rewrite`` with rows that do not depend on the stored ones."""
+        return self.rewrite(lambda _: rows, partitions, stamp, arranged)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        stamp: Stamp | None = None,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
     ) -> None:
-        """Put ``rows`` in place of what version ``based_on`` held in ``partitions``; by default, of everything.
+        """Upsert ``combine(stored, changes)``, where ``stored`` holds the present rows of the changed keys.
 
-        Rows appended since that version stay, so maintenance can run beside a live stream.
+        ``changes`` has one row per key, and a key is never null and always falls in the same partition. Only the
+        partitions with changes are rewritten.
         """
-        if not self.snapshot().has(stamp):
-            dropped = self.snapshot(based_on).folders_of(partitions)
-            self.swap(dropped, self.stage(rows, arranged), stamp)
-
-    def overwrite_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> set[str]:
-        """Replace the partitions that ``rows`` fall in and those in ``also``, and return their values."""
-        before = self.snapshot()
-        added = self.stage(rows)
-        partitions = {*added.values(), *also}
-        self.swap(before.folders_of(partitions), added)
-        return partitions
+
+        def merged(rows: DataFrame) -> DataFrame:
+            stored, others = (rows.join(changes.select(*key), list(key), how) for how in ("left_semi", "left_anti"))
+            return others.unionByName(combine(stored, changes), allowMissingColumns=True)
+
+        if self.has(stamp):
+            return
+        if not any(self._files(self._folder(part)) for part in self._parts()):
+            self.rewrite(lambda rows: combine(rows.limit(0), changes), (), stamp)
+            return
+        with cached(changes):
+            touched = partition_values(changes, self.partition_by) if self.partition_by else None
+            if touched is None or touched:
+                self.rewrite(merged, touched, stamp)
 
     def add_columns(self, columns: StructType | str) -> None:
         """Widen the table without touching its files; existing rows read as null in the new columns."""
-        wanted = _plain_fields(columns)
-
-        def widen(current: Snapshot) -> Snapshot:
-            added = [column for column in wanted if column.name not in current.schema.names]
-            return replace(current, columns=StructType([*current.schema, *added]).json())
-
-        self._commit(widen)
-
-    def expire_before(self, version: int) -> None:
-        """Give up reading the versions before ``version``, which frees the files that only they use."""
-        self._commit(lambda current: replace(current, oldest_retained=max(version, current.oldest_retained)))
-
-    def data_files(self) -> DataFrame:
-        """Every data file in storage, committed or not, with its folder. Executors do the listing."""
-        self._storage.make_folder(self.data_path)
-        listing = self.spark.read.load(self.data_path, "binaryFile", recursiveFileLookup=True)
-        folder = F.regexp_extract("path", f".*/({_WRITE}=.*)/[^/]*$", 1)
-        return listing.select(
-            "path",
-            folder.alias("folder"),
-            F.regexp_extract(folder, "/[^=]*=(.*)", 1).alias("partition"),
-            F.col("length").alias("bytes"),
-            F.col("modificationTime").alias("modified"),
-        )
-
-    def referenced_folders(self) -> set[str]:
-        """The folders that any retained version uses."""
-        latest = self.snapshot()
-        later = range(latest.oldest_retained + 1, latest.version + 1)
-        added = {folder for version in later for folder in self._read_commit(version)["folders"]}
-        return added.union(self.snapshot(latest.oldest_retained).folders)
-
-    def remove_own_leftovers(self) -> list[str]:
-        """Delete the writes made through this handle that no retained version uses, and return their names."""
-        in_use = {folder.partition("/")[0] for folder in self.referenced_folders()}
-        unused = [write for write in self._own_writes if write not in in_use]
-        for write in unused:
-            self._own_writes.pop(write).remove()
-        return unused
-
-    def release_old_versions(self, keep: int) -> None:
-        """Keep only so many versions before the current one, and delete this handle's writes that none of them uses."""
-        self.expire_before(self.snapshot().version - keep)
-        self.remove_own_leftovers()
+        present = self.schema.names
+        if added := [column for column in _columns(columns) if column.name not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+            self._define(self.schema, self.partition_by, self._details["Provider"])
 
 
 def ensure_table(
     spark: SparkSession,
-    path: str,
+    location: str,
     schema: StructType | str,
     partition_by: str | None = None,
     file_format: str = "parquet",
 ) -> Table:
-    """Open the table at ``path``, creating it empty if there is none. Existing rows are kept."""
-    table = Table(spark, path)
+    """Open the table at ``location``, creating it if there is none. Existing rows are kept."""
+    table = Table(spark, location)
     table.create_if_absent(schema, partition_by, file_format)
     return table
 
 
-def ensure_lake(spark: SparkSession, path: str) -> Table:
-    """The raw lake table at ``path``, partitioned by day; created only if absent."""
-    return ensure_table(spark, path, RAW_READING, "day")
+def ensure_lake(spark: SparkSession, location: str) -> Table:
+    """The raw lake table at ``location``, partitioned by day; created only if absent."""
+    return ensure_table(spark, location, RAW_READING, "day")
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path`` and return them as read back."""
-    table = ensure_table(rows.sparkSession, path, rows.schema, partition_by)
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store a one-off result as plain Parquet and read it back. Saving there again makes it a rewritten table."""
+    spark = rows.sparkSession
+    if not Storage(spark, path).exists(path):
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    table = ensure_table(spark, path, rows.schema)
     table.replace(rows)
     return table.read()
 
@@ -336,12 +337,17 @@ def partition_values(rows: DataFrame, column: str = "day") -> set[str]:
     return {row[column] for row in rows.select(column).distinct().collect()}
 
 
-def days_between(snapshot: Snapshot, first_day: str | None, last_day: str | None) -> set[str]:
+def days_between(table: Table, first_day: str | None, last_day: str | None) -> set[str]:
     """The stored days within the inclusive bounds; a missing bound is open."""
-    return {day for day in snapshot.partitions if (first_day or day) <= day <= (last_day or day)}
+    return {day for day in table.locations() if (first_day or day) <= day <= (last_day or day)}
+
+
+def within_days(rows: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
+    """The rows whose ``day`` lies within the inclusive bounds; a missing bound is open."""
+    rows = rows.where(F.col("day") >= first_day) if first_day else rows
+    return rows.where(F.col("day") <= last_day) if last_day else rows
 
 
 def scan_lake(lake: Table, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Read a range of days, both ends included, without touching the files of any other day."""
-    snapshot = lake.snapshot()
-    return lake.read(days_between(snapshot, first_day, last_day), snapshot.version)
+    return within_days(lake.read(), first_day, last_day)

@@ -3,7 +3,8 @@
 Both kinds give and take the columns of ``schemas.MESSAGE``, so jobs do not care which one they get.
 
 A stream takes its whole backlog as one batch unless it is read ``in_portions``. Portions bound the work that a
-failure can undo, but they need not follow arrival time, so jobs with a watermark or a clock must not use them.
+failure can undo, but they need not follow arrival time. Limits on a batch therefore apply only to portions; jobs with
+a watermark or a clock get their bounded batches from ``streaming.arrivals``.
 """
 
 import json
@@ -11,12 +12,14 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from gaugewell.functions.clock import from_instant
-from gaugewell.schemas import MESSAGE, READINGS_TOPIC
+from gaugewell.operators.numbering import with_row_numbers
+from gaugewell.schemas import DELIVERY_ORDER, MESSAGE, READINGS_TOPIC
+from gaugewell.sources.batch_folder import BatchFolder, Stamp
 from gaugewell.sources.storage import Storage
 
 _PORTION_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -28,7 +31,7 @@ def stream_parquet(
 ) -> DataFrame:
     """Read a Parquet file, or a folder that files keep arriving in, as a stream; oldest files first."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
+    if in_portions and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     elif in_portions:
         reader = reader.option("maxBytesPerTrigger", _PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -36,38 +39,70 @@ def stream_parquet(
     return reader.parquet(re.sub(r"\.parquet$", "{.parquet}", path))
 
 
+class FolderPublisher(BatchFolder):
+    """Appends messages to a ``FolderTopic``, each stamped batch once. A topic has one publisher at a time."""
+
+    def __init__(self, spark: SparkSession, topic: "FolderTopic"):
+        super().__init__(spark, topic.path)
+        self.storage.make_folder(self.path)
+        self.folders = [self]
+        self._topic = topic
+
+    def _with_positions(self, messages: DataFrame) -> DataFrame:
+        """Do as a broker does: keep each key in one partition, and number on from its end in order of arrival."""
+        stored = self._topic.read_retained(self.spark).groupBy("partition_id").agg(F.max("msg_offset") + 1)
+        ends = dict(stored.collect()) if self.storage.visible_names(self.path) else {}
+        dealt = messages.withColumn("partition_id", F.pmod(F.xxhash64("msg_key"), F.lit(self._topic.partitions)))
+        numbered = with_row_numbers(dealt, ["partition_id"], ["arrival_time", "payload", "msg_key"], "msg_offset")
+        first_free = F.array(*(F.lit(ends.get(partition, 0)) for partition in range(self._topic.partitions)))
+        return numbered.withColumn("msg_offset", F.col("msg_offset") + first_free[F.col("partition_id")])
+
+    def publish(self, messages: DataFrame, stamp: Stamp | None = None) -> None:
+        """Messages keep their ``arrival_time`` and position if they have those columns, and else are given them."""
+        if self.has(stamp):
+            return
+        if "arrival_time" not in messages.columns:
+            messages = messages.withColumn("arrival_time", from_instant(F.current_timestamp()))
+        if "msg_offset" not in messages.columns:
+            messages = self._with_positions(messages)
+        self.add(messages.withColumn("topic", F.lit(self._topic.name)).to(StructType.fromDDL(MESSAGE)), stamp)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A message log in Parquet files, which may hold other topics too.
-
-    Messages published here have no position or arrival time, since only a broker assigns those.
-    """
+    """A message log in Parquet files, which may hold other topics too."""
 
     path: str
     name: str = READINGS_TOPIC
     files_per_batch: int | None = None
+    partitions: int = 16
 
     def read_messages(self, spark: SparkSession, in_portions: bool = False) -> DataFrame:
-        """The topic as an unbounded stream, from its earliest message."""
+        """The topic as an unbounded stream, from its earliest message. One without a position or time fails it."""
         messages = stream_parquet(spark, self.path, MESSAGE, in_portions, self.files_per_batch)
-        return messages.where(F.col("topic") == self.name)
+        own = F.col("topic") == self.name
+        incomplete = own & F.greatest(*map(F.isnull, DELIVERY_ORDER))
+        complaint = F.raise_error(f"a message in {self.path} lacks its partition, offset or arrival time")
+        return messages.where(own & F.when(incomplete, complaint).otherwise(True))
 
     def read_retained(self, spark: SparkSession) -> DataFrame:
         """What the topic holds now, as a table."""
         return spark.read.schema(MESSAGE).parquet(self.path).where(F.col("topic") == self.name)
 
-    def has_stream_commits(self, spark: SparkSession) -> bool:
-        """Whether a stream has published to this folder."""
-        return Storage(spark, self.path).exists(f"{self.path}/_spark_metadata")
+    def publisher(self, spark: SparkSession) -> FolderPublisher:
+        return FolderPublisher(spark, self)
 
-    def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:
-        """Readers of a folder that a stream writes to see only that stream's files, so the two don't mix."""
-        spark = messages.sparkSession
-        if Storage(spark, self.path).names(self.path) and self.has_stream_commits(spark) != messages.isStreaming:
-            raise ValueError(f"{self.path} cannot take messages from both batch jobs and a stream")
-        rows = messages.select(F.lit(self.name).alias("topic"), "msg_key", "payload")
-        writer = rows.writeStream if rows.isStreaming else rows.write.mode("append")
-        return writer.format("parquet").option("path", self.path)
+
+@dataclass(frozen=True)
+class KafkaPublisher:
+    """Sends messages at least once. The broker gives them their position and arrival time."""
+
+    options: Mapping[str, str]
+    folders: tuple[BatchFolder, ...] = ()
+
+    def publish(self, messages: DataFrame, stamp: Stamp | None = None) -> None:
+        records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        records.write.save(format="kafka", **self.options)
 
 
 @dataclass(frozen=True)
@@ -81,9 +116,9 @@ class KafkaTopic:
     def source_options(self, cores: int, in_portions: bool = False) -> dict[str, str]:
         """``minPartitions`` lets several tasks share a topic partition that one busy device dominates."""
         defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(cores)}
-        if in_portions:
-            defaults["maxOffsetsPerTrigger"] = str(_PORTION_MESSAGES_PER_CORE * cores)
-        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+        limit = {"maxOffsetsPerTrigger": str(_PORTION_MESSAGES_PER_CORE * cores)}
+        options = {"kafka.bootstrap.servers": self.servers, **defaults, **limit, **self.options}
+        return {key: value for key, value in options.items() if in_portions or key.lower() != "maxoffsetspertrigger"}
 
     def read_messages(self, spark: SparkSession, in_portions: bool = False) -> DataFrame:
         options = self.source_options(spark.sparkContext.defaultParallelism, in_portions)
@@ -93,14 +128,8 @@ class KafkaTopic:
         options = self.source_options(spark.sparkContext.defaultParallelism)
         return from_kafka_columns(spark.read.load(format="kafka", **options))
 
-    def has_stream_commits(self, spark: SparkSession) -> bool:
-        """The Kafka sink keeps no commits: it delivers at least once."""
-        return False
-
-    def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:
-        rows = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        return (rows.writeStream if rows.isStreaming else rows.write).format("kafka").options(**options)
+    def publisher(self, spark: SparkSession) -> KafkaPublisher:
+        return KafkaPublisher({"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options})
 
 
 Topic = FolderTopic | KafkaTopic
@@ -127,6 +156,6 @@ def load_writer_schemas(spark: SparkSession, folder: str) -> dict[int, Mapping]:
     return {int(schema_id): json.loads(storage.read_text(f"{folder}/{schema_id}.avsc")) for schema_id in ids}
 
 
-def write_messages(messages: DataFrame, topic: Topic) -> None:
+def write_messages(messages: DataFrame, topic: Topic, stamp: Stamp | None = None) -> None:
     """Publish a table of ``msg_key`` and ``payload``. A failed write raises."""
-    topic.writer(messages).save()
+    topic.publisher(messages.sparkSession).publish(messages, stamp)

@@ -2,7 +2,7 @@
 
 A per-key state function would pull all of a busy device's rows through one Python worker. Instead each
 batch is joined by the few rows carried over from the last one and goes through the same sliced windows as
-the batch checks. Batches must follow arrival time, as they do when a topic is read as it is written.
+the batch checks. Batches must follow arrival time, which ``streaming.arrivals`` sees to.
 """
 
 from datetime import timedelta
@@ -12,23 +12,23 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from gaugewell.functions.clock import from_epoch_micros, micros
+from gaugewell.functions.clock import day_of, from_epoch_micros, micros
 from gaugewell.functions.values import is_finite
 from gaugewell.operators.ordering import OWN, TIME, Order, with_lead_in, with_running, with_time
 from gaugewell.operators.presence import bursts, pauses_between
 from gaugewell.operators.readings import arrived_within
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
 from gaugewell.schemas import ALLOWED_DISORDER, MAX_PAUSE, SERIES
-from gaugewell.sources.keyed import KeyedTable
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import cached
-from gaugewell.sources.table import Stamp, ensure_table
-from gaugewell.streaming.runtime import StreamSettings, checkpointed_write, save_state, state_table
+from gaugewell.sources.table import ensure_table
+from gaugewell.streaming.carried import CarriedRows
+from gaugewell.streaming.runtime import StreamSettings, checkpointed_write
 
 _SERIES = "device_id string, metric string"
 SILENCE_ALERT = f"{_SERIES}, last_seen timestamp_ntz, alert string, alert_time timestamp_ntz"
-RANGE_ALERT = f"{_SERIES}, opened_at timestamp_ntz, closed_at timestamp_ntz, bad_count bigint"
+RANGE_ALERT = f"{_SERIES}, opened_at timestamp_ntz, closed_at timestamp_ntz, bad_count bigint, day string"
 
 _BEGINNING_OF_TIME = -(2**62)
 
@@ -56,10 +56,10 @@ def start_silence_alerts(
     """
     spark = readings.sparkSession
     alerts = ensure_table(spark, path, SILENCE_ALERT)
-    state = state_table(spark, settings, f"{_SERIES}, last bigint, silent boolean")
+    state = CarriedRows(spark, settings, f"{_SERIES}, last bigint, silent boolean")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        carried = state.read()
+        carried = state.into(stamp.batch)
         history = carried.select(*SERIES, F.lit(_BEGINNING_OF_TIME).alias("first"), "last")
         with cached(bursts(batch, SERIES, "arrival_time", max_pause).unionByName(history)) as heard:
             now = F.lit(heard.agg(F.max("last")).first()[0])
@@ -68,7 +68,7 @@ def start_silence_alerts(
             ongoing = latest.where("silent").select(*SERIES, F.col("last").alias("start"))
             pauses = pauses_between(heard, SERIES, max_pause).unionByName(ongoing, allowMissingColumns=True)
             alerts.append(_silence_alerts(pauses, carried.where("silent"), max_pause), stamp)
-            save_state(state, latest, stamp)
+            state.save(latest, stamp)
 
     return checkpointed_write(readings.select(*SERIES, "arrival_time"), write_batch, [alerts, state], settings)
 
@@ -129,7 +129,7 @@ def start_range_alerts(
     streak: int = 3,
     disorder: timedelta = ALLOWED_DISORDER,
 ) -> StreamingQuery:
-    """Keep a ``KeyedTable`` of alerts: ``streak`` bad timestamps in a row open one, and as many good ones close it.
+    """Keep a table of alerts by day: ``streak`` bad timestamps in a row open one, and as many good ones close it.
 
     A timestamp is judged once it is over ``disorder`` old, when no reading for it can still come. Carried
     over are the timestamps still waiting, each series' last judged ones, and the open alerts.
@@ -137,11 +137,11 @@ def start_range_alerts(
     if streak < 2:
         raise ValueError("a streak needs at least two timestamps")
     spark = readings.sparkSession
-    alerts = KeyedTable(spark, path).create_if_absent(StructType.fromDDL(RANGE_ALERT), [*SERIES, "opened_at"])
-    state = state_table(spark, settings, f"{_SERIES}, {TIME} bigint, bad boolean, counted boolean, bad_count bigint")
+    alerts = ensure_table(spark, path, RANGE_ALERT, "day")
+    state = CarriedRows(spark, settings, f"{_SERIES}, {TIME} bigint, bad boolean, counted boolean, bad_count bigint")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        carried, is_alert = state.read(), F.col("bad_count").isNotNull()
+        carried, is_alert = state.into(stamp.batch), F.col("bad_count").isNotNull()
         timestamps = batch.unionByName(carried.where(~is_alert).drop("bad_count")).groupBy(*SERIES, TIME)
         with cached(timestamps.agg(F.some("bad").alias("bad"), F.some("counted").alias("counted"))) as marks:
             ready = F.col(TIME) + micros(disorder) < F.lit(marks.agg(F.max(TIME)).first()[0])
@@ -150,11 +150,12 @@ def start_range_alerts(
                 cached(_range_alerts(telling, carried.where(is_alert), streak)) as changed,
             ):
                 times = [from_epoch_micros(name).alias(f"{name}_at") for name in ("opened", "closed")]
-                alerts.upsert(changed.select(*SERIES, *times, "bad_count"), stamp)
-                save_state(state, _range_state(marks.where(~ready), marks.where(ready), changed, streak), stamp)
+                current = changed.select(*SERIES, *times, "bad_count").withColumn("day", day_of("opened_at"))
+                alerts.merge(current, [*SERIES, "opened_at"], stamp)
+                state.save(_range_state(marks.where(~ready), marks.where(ready), changed, streak), stamp)
 
     usable = with_metric_specs(readings.where(arrived_within(disorder) & is_finite("value")), specs)
     new_marks = with_time(usable.where(has_known_metric()), "timestamp").select(
         *SERIES, TIME, (~F.col("in_range")).alias("bad"), F.lit(False).alias("counted")
     )
-    return checkpointed_write(new_marks, write_batch, [alerts.table, state], settings)
+    return checkpointed_write(new_marks, write_batch, [alerts, state], settings)

@@ -1,106 +1,130 @@
 """Watching a streaming job: a health log of its batches, and a restart when it fails."""
 
-import itertools
 import time
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugewell.sources.storage import small_frame
 from gaugewell.sources.table import Table, ensure_table
+from gaugewell.streaming.runtime import Stages, running
 
 HEALTH_EVENT = (
     "branch string, attempt int, batch_id bigint, event_time timestamp_ntz, input_rows bigint, batch_millis bigint, "
-    "commit_millis bigint, state_rows bigint, state_bytes bigint, error string"
+    "commit_millis bigint, state_rows bigint, state_bytes bigint, dropped_rows bigint, error string"
 )
 
+# The branch under which a job's failure to start is logged.
+START = "start"
+
 _POLL_SECONDS = 0.2
+# What an outage of the storage, broker or catalog can raise. Lost progress and wrong settings are not among them.
+_OUTAGES = (OSError, Py4JJavaError, PySparkException)
+
+
+def _describe(progress) -> dict:
+    return {
+        "batch_id": progress.batchId,
+        "event_time": datetime.fromisoformat(progress.timestamp).replace(tzinfo=None),
+        "input_rows": progress.numInputRows,
+        "batch_millis": progress.durationMs["triggerExecution"],
+        "commit_millis": progress.durationMs["addBatch"] + progress.durationMs.get("commitOffsets", 0),
+        "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
+        "state_bytes": sum(operator.memoryUsedBytes for operator in progress.stateOperators),
+        "dropped_rows": sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
+    }
 
 
 class _Recorder:
-    """Copies each batch's progress report into the health log once.
+    """Notes each batch and failure once, and keeps them until the health log can be written."""
 
-    An attempt is ``stuck`` if one of its queries failed before committing any batch.
-    """
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+        self._pending: list[dict] = []
+        self.last_batches: dict[str, int] = {}
+        self.attempt = 0
+        self.failed_branch = START
 
-    def __init__(self, log: Table, attempt: int):
-        self._log, self._attempt = log, attempt
-        self._recorded: dict[str, int] = {}
-        self.stuck = False
+    def note_failure(self, branch: str, failure: Exception) -> None:
+        self.failed_branch, now = branch, datetime.now(UTC).replace(tzinfo=None)
+        self._pending.append({"branch": branch, "attempt": self.attempt, "event_time": now, "error": str(failure)})
 
-    def record(self, queries: Mapping[str, StreamingQuery], ended: bool = False) -> None:
-        events = []
+    def note_batches(self, queries: Mapping[str, StreamingQuery]) -> None:
         for branch, query in queries.items():
             for progress in query.recentProgress:
-                if "addBatch" in progress.durationMs and progress.batchId > self._recorded.get(branch, -1):
-                    self._recorded[branch] = progress.batchId
-                    events.append({"branch": branch, **self._describe(progress)})
-            if ended and (failure := query.exception()):
-                self.stuck |= branch not in self._recorded
-                now = datetime.now(UTC).replace(tzinfo=None)
-                events.append({"branch": branch, "event_time": now, "error": str(failure)})
-        if events:
-            rows = small_frame(self._log.spark, events, HEALTH_EVENT).withColumn("attempt", F.lit(self._attempt))
-            self._log.append(rows.coalesce(1))
-
-    @staticmethod
-    def _describe(progress) -> dict:
-        return {
-            "batch_id": progress.batchId,
-            "event_time": datetime.fromisoformat(progress.timestamp).replace(tzinfo=None),
-            "input_rows": progress.numInputRows,
-            "batch_millis": progress.durationMs["triggerExecution"],
-            "commit_millis": progress.durationMs["addBatch"] + progress.durationMs.get("commitOffsets", 0),
-            "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
-            "state_bytes": sum(operator.memoryUsedBytes for operator in progress.stateOperators),
-        }
+                if "addBatch" in progress.durationMs and progress.batchId > self.last_batches.get(branch, -1):
+                    self.last_batches[branch] = progress.batchId
+                    self._pending.append({"branch": branch, "attempt": self.attempt, **_describe(progress)})
+
+    def write(self) -> Table:
+        log = ensure_table(self._spark, self._location, HEALTH_EVENT)
+        if self._pending:
+            log.append(small_frame(self._spark, self._pending, HEALTH_EVENT).coalesce(1))
+            self._pending = []
+        return log
 
 
 def _watch(queries: Mapping[str, StreamingQuery], recorder: _Recorder, record_every: timedelta) -> None:
     due = time.monotonic() + record_every.total_seconds()
+    while not all([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
+        if time.monotonic() >= due:
+            recorder.note_batches(queries)
+            recorder.write()
+            due = time.monotonic() + record_every.total_seconds()
+
+
+def _attempt(job: Callable[[], Stages], recorder: _Recorder, record_every: timedelta) -> None:
+    queries: Mapping[str, StreamingQuery] = {}
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
-            if time.monotonic() >= due:
-                recorder.record(queries)
-                due = time.monotonic() + record_every.total_seconds()
-    finally:
-        for query in queries.values():
-            query.stop()
-        recorder.record(queries, ended=True)
+        for stage in job():
+            with running(stage) as queries:
+                _watch(queries, recorder, record_every)
+            recorder.note_batches(queries)
+    except Exception as failure:
+        recorder.note_batches(queries)
+        recorder.note_failure(next((name for name, query in queries.items() if query.exception()), START), failure)
+        # The outage may have taken the log's storage too; the failure is then written after a later attempt.
+        with suppress(*_OUTAGES):
+            recorder.write()
+        raise
 
 
 def supervise(
     spark: SparkSession,
-    start: Callable[[], Mapping[str, StreamingQuery]],
-    log_path: str,
+    job: Callable[[], Stages],
+    log_location: str,
     max_restarts: int = 3,
     backoff: timedelta = timedelta(seconds=10),
     record_every: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
-    """Run the named queries that ``start`` starts until they end, and return the health log.
+    """Run the stages of a job until they end, and return the health log.
 
-    A failure is logged and the job started again from its checkpoints. Once ``max_restarts`` restarts in a row
-    have got no further, the failure is raised.
+    A failure, also one to start, is logged and the job started again from its checkpoints. The wait doubles while
+    restarts get no further, and after ``max_restarts`` of those the failure is raised.
     """
-    log, restarts = ensure_table(spark, log_path, HEALTH_EVENT), 0
-    for attempt in itertools.count(1):
-        queries, recorder = start(), _Recorder(log, attempt)
+    recorder, restarts = _Recorder(spark, log_location), 0
+    while True:
+        recorder.attempt += 1
+        batches_before = dict(recorder.last_batches)
         try:
-            _watch(queries, recorder, record_every)
-            return log.read()
-        except StreamingQueryException:
-            restarts = restarts + 1 if recorder.stuck else 1
+            _attempt(job, recorder, record_every)
+            return recorder.write().read()
+        except _OUTAGES:
+            stuck = recorder.last_batches.get(recorder.failed_branch) == batches_before.get(recorder.failed_branch)
+            restarts = restarts + 1 if stuck else 1
             if restarts > max_restarts:
                 raise
-        time.sleep(backoff.total_seconds())
+        time.sleep(backoff.total_seconds() * 2 ** (restarts - 1))
 
 
 def health_summary(log: DataFrame) -> DataFrame:
-    """Per branch of the job: batches, failures, throughput, commit durations and the largest state."""
+    """Per branch of the job: batches, failures, throughput, commit durations, state and watermark drops."""
     return log.groupBy("branch").agg(
         F.max("attempt").alias("attempts"),
         F.count("error").alias("failures"),
@@ -111,4 +135,5 @@ def health_summary(log: DataFrame) -> DataFrame:
         (F.max("commit_millis") / 1000).alias("max_commit_seconds"),
         F.max("state_rows").alias("max_state_rows"),
         F.max("state_bytes").alias("max_state_bytes"),
+        F.coalesce(F.sum("dropped_rows"), F.lit(0)).alias("dropped_rows"),
     )

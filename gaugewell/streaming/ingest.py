@@ -4,24 +4,29 @@ A live batch is regrouped by day, or every task would leave a tiny file at every
 task a long stretch of the topic, which spans few days, so it writes without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gaugewell.functions.values import is_finite
 from gaugewell.operators.messages import decode_messages, delivered_readings, is_decoded, undecodable_messages
-from gaugewell.operators.readings import first_deliveries, raw_readings
+from gaugewell.operators.readings import arrived_within, first_deliveries, raw_readings
 from gaugewell.operators.validation import split_by_verdict, with_verdict
 from gaugewell.schemas import ACCEPTED_READING, POSITION, READING_COLUMNS, UNDECODABLE, WRITER_SCHEMAS, WriterSchemas
+from gaugewell.sources.batch_folder import BatchFolder, Stamp
 from gaugewell.sources.catalog import has_been_written, raw_table_ddl, spread_days
-from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table, in_few_files
-from gaugewell.sources.topics import Topic
+from gaugewell.sources.table import Table, ensure_lake, ensure_table, in_few_files
+from gaugewell.sources.topics import Topic, stream_parquet
+from gaugewell.streaming.arrivals import ORDERING, ArrivalQueue
 from gaugewell.streaming.runtime import (
     BatchWriter,
     LostProgress,
+    Stages,
     StreamSettings,
+    append_stream,
     checkpointed_write,
     fan_out,
     last_started_batch,
@@ -30,6 +35,12 @@ from gaugewell.streaming.runtime import (
 from gaugewell.streaming.side_outputs import DeadLetters, OffsetLog
 from gaugewell.streaming.windows import start_minute_aggregates
 
+# What the minute aggregates need to know of a reading.
+_COUNTED = (
+    "device_id string, metric string, value double, timestamp timestamp_ntz, arrival_time timestamp_ntz, "
+    "partition_id bigint, msg_offset bigint"
+)
+
 
 def _keeping_payload(rows: DataFrame, marker: str) -> DataFrame:
     """Slim a batch before it is cached: only rows with a non-null ``marker`` still need their bytes."""
@@ -96,19 +107,21 @@ def start_ingest(
     return fan_out(decoded, writers, settings, replaying)
 
 
-def start_catalog_ingest(
+def feed_table_sink(
     messages: DataFrame,
     table_name: str,
+    undecodable_path: str,
     settings: StreamSettings,
-    provider: str = "parquet",
+    provider: str = "iceberg",
     location: str | None = None,
     writers_per_day: int | None = None,
     strict: bool = False,
     writer_schemas: WriterSchemas = WRITER_SCHEMAS,
-) -> StreamingQuery:
+) -> Stages:
     """Append every decodable message to a catalog table through that table format's own streaming sink.
 
-    With ``strict``, an undecodable message stops the job instead of being skipped.
+    Such a sink has its query to itself, so a second one sets the undecodable messages aside. With ``strict``, the
+    first of them stops the job.
     """
     spark = messages.sparkSession
     spark.sql(raw_table_ddl(table_name, provider, location))
@@ -117,7 +130,11 @@ def start_catalog_ingest(
     readings = decode_messages(messages, writer_schemas, strict).where(is_decoded())
     rows = spread_days(raw_readings(readings, *POSITION), writers_per_day or spark.sparkContext.defaultParallelism)
     writer = rows.drop(*POSITION).writeStream.format(provider).partitionBy("day")
-    return start_query(spark, writer, settings, table_name)
+    broken = undecodable_messages(decode_messages(messages, writer_schemas))
+    yield {
+        "landing": lambda: start_query(spark, writer, settings, table_name),
+        "undecodable": lambda: append_stream(broken, undecodable_path, settings.branch("undecodable")),
+    }
 
 
 def start_routing(
@@ -155,41 +172,51 @@ class Sinks:
         return cls(*tables, dead_letter_topic, offset_log)
 
 
-def _start_landing(decoded: DataFrame, specs: DataFrame, sinks: Sinks, settings: StreamSettings) -> StreamingQuery:
-    spark = decoded.sparkSession
-    lake, dead_letters = ensure_lake(spark, sinks.raw), DeadLetters(spark, sinks.dead_letters, sinks.dead_letter_topic)
-    store = _appending_to(lake, settings)
-    writers = {
-        lake: lambda batch, stamp: store(delivered_readings(batch), stamp),
-        dead_letters.table: dead_letters.append,
-    }
-    if sinks.offset_log:
-        writers[sinks.offset_log.table] = sinks.offset_log.append
-    return fan_out(_keeping_payload(with_verdict(decoded, specs), "reason"), writers, settings)
-
-
-def start_all_sinks(
+def feed_all_sinks(
     topic: Topic,
     specs: DataFrame,
     sinks: Sinks,
     settings: StreamSettings,
     writer_schemas: WriterSchemas = WRITER_SCHEMAS,
-) -> dict[str, StreamingQuery]:
-    """Start the full job: raw readings, minute aggregates of the accepted ones, and dead letters.
+) -> Stages:
+    """The full job: raw readings, minute aggregates of the accepted ones, and dead letters, from one decoding.
 
-    The two stateless branches share the ``landing`` query and one decoding pass. The ``aggregates`` run as a
-    second query, because a stream's state belongs to a single sink. Each resumes from its own checkpoint.
+    The ``landing`` query first catches up in portions, and keeps the readings that count as a backlog. That is then
+    put in order of arrival for the ``aggregates``. From there on, a live job hands each batch straight to them.
     """
-    spark = specs.sparkSession
-    portions = decode_messages(topic.read_messages(spark, in_portions=True), writer_schemas)
-    landing = _start_landing(portions, specs, sinks, settings.branch("landing"))
-    try:
-        readings = decode_messages(topic.read_messages(spark), writer_schemas)
-        aggregates = start_minute_aggregates(readings, specs, sinks.minute_aggregates, settings.branch("aggregates"))
-    except Exception:
-        landing.stop()
-        raise
-    return {"landing": landing, "aggregates": aggregates}
+    spark, layout = specs.sparkSession, StructType.fromDDL(_COUNTED)
+    lake, dead_letters = ensure_lake(spark, sinks.raw), DeadLetters(spark, sinks.dead_letters, sinks.dead_letter_topic)
+    backlog, queue = BatchFolder(spark, f"{settings.checkpoint}/backlog"), ArrivalQueue(spark, settings, layout)
+    backlog.storage.make_folder(backlog.path)
+
+    def start_landing(live: bool) -> StreamingQuery:
+        def hand_on(batch: DataFrame, stamp: Stamp) -> None:
+            counted = split_by_verdict(batch)[0].where(arrived_within()).select(layout.names)
+            # A live batch that failed is repeated while catching up, and must go where it began to.
+            if live or queue.has_begun(stamp):
+                queue.put(counted, stamp)
+            else:
+                backlog.add(counted, stamp)
+
+        landing = replace(settings.branch("landing"), live=live)
+        store = _appending_to(lake, landing)
+        writers = {
+            lake: lambda batch, stamp: store(delivered_readings(batch), stamp),
+            dead_letters.table: dead_letters.append,
+            backlog: hand_on,
+        }
+        if sinks.offset_log:
+            writers[sinks.offset_log.table] = sinks.offset_log.append
+        decoded = decode_messages(topic.read_messages(spark, in_portions=not live), writer_schemas)
+        return fan_out(_keeping_payload(with_verdict(decoded, specs), "reason"), writers, landing)
+
+    def start_aggregates() -> StreamingQuery:
+        return start_minute_aggregates(queue.stream(), specs, sinks.minute_aggregates, settings.branch("aggregates"))
+
+    yield {"landing": lambda: start_landing(live=False)}
+    yield {ORDERING: lambda: queue.start_filling(stream_parquet(spark, backlog.path, _COUNTED), live=False)}
+    following = {"landing": lambda: start_landing(live=True)} if settings.live else {}
+    yield following | {"aggregates": start_aggregates}
 
 
 def sink_totals(spark: SparkSession, sinks: Sinks) -> DataFrame:

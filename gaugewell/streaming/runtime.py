@@ -2,25 +2,28 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from gaugewell.functions.clock import duration_text, to_instant
 from gaugewell.schemas import ALLOWED_DISORDER, COMMIT_INTERVAL
+from gaugewell.sources.batch_folder import BatchFolder, Stamp
 from gaugewell.sources.storage import Storage, cached
-from gaugewell.sources.table import Stamp, Table, ensure_table, in_few_files
+from gaugewell.sources.table import ensure_table, in_few_files
 
 EVENT_INSTANT = "event_instant"
 
 BatchWriter = Callable[[DataFrame, Stamp], None]
+# A job of several queries. Each stage names those that run side by side, and begins when the one before has ended.
+Stage = Mapping[str, Callable[[], StreamingQuery]]
+Stages = Iterable[Stage]
 
-_STREAM_WRITER = "stream:"
+_STREAM_WRITER = "stream-"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POLL_SECONDS = 0.2
@@ -36,13 +39,15 @@ class StreamSettings:
     """Where a stream saves its progress and how it runs.
 
     A ``live`` stream commits every ``commit_interval`` until stopped; any other processes what is available
-    and ends. ``state_partitions`` is fixed by the first run on a checkpoint.
+    and ends. ``state_partitions`` is fixed by the first run on a checkpoint. ``batch_bytes`` bounds the batches of
+    a job that is fed in order of arrival; by default it follows the cluster's size.
     """
 
     checkpoint: str
     live: bool = False
     commit_interval: timedelta = COMMIT_INTERVAL
     state_partitions: int | None = None
+    batch_bytes: int | None = None
 
     def __post_init__(self):
         if not self.checkpoint:
@@ -116,10 +121,10 @@ def _writer_name(spark: SparkSession, settings: StreamSettings) -> str:
     return storage.read_text(path).strip()
 
 
-def _require_progress(table: Table, writer: str, settings: StreamSettings) -> None:
-    batches = table.snapshot().last_batches
-    if any(name.startswith(_STREAM_WRITER) for name in batches):
-        if writer not in batches or batches[writer] > last_started_batch(table.spark, settings):
+def _require_progress(table: BatchFolder, writer: str, settings: StreamSettings) -> None:
+    writers = table.writers()
+    if any(name.startswith(_STREAM_WRITER) for name in writers):
+        if writer not in writers or table.last_batch(writer) > last_started_batch(table.spark, settings):
             raise LostProgress(
                 f"{table.path} has stream commits that {settings.checkpoint} does not know of. Starting would "
                 "write the retained stream again; restore the checkpoint or replay into the table instead."
@@ -129,7 +134,7 @@ def _require_progress(table: Table, writer: str, settings: StreamSettings) -> No
 def checkpointed_write(
     stream: DataFrame,
     write_batch: BatchWriter,
-    tables: Sequence[Table],
+    tables: Sequence[BatchFolder],
     settings: StreamSettings,
     output_mode: str = "append",
     replaying: bool = False,
@@ -147,7 +152,7 @@ def checkpointed_write(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = Stamp(writer, batch_id)
-        if all(table.snapshot().has(stamp) for table in tables):
+        if tables and all(table.has(stamp) for table in tables):
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -171,33 +176,19 @@ def append_stream(
 
 
 def fan_out(
-    stream: DataFrame, writers: Mapping[Table, BatchWriter], settings: StreamSettings, replaying: bool = False
+    stream: DataFrame, writers: Mapping[BatchFolder, BatchWriter], settings: StreamSettings, replaying: bool = False
 ) -> StreamingQuery:
     """Compute each batch once and hand it to every table's writer in turn."""
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
         with cached(batch):
             for table, write in writers.items():
-                if not table.snapshot().has(stamp):
+                if not table.has(stamp):
                     write(batch, stamp)
 
     return checkpointed_write(stream, write_batch, list(writers), settings, replaying=replaying)
 
 
-def state_table(spark: SparkSession, settings: StreamSettings, schema: StructType | str) -> Table:
-    """A table inside the checkpoint for the rows that one batch hands to the next.
-
-    Jobs keep state this way when a state store would route all rows of a busy key through one task.
-    """
-    return ensure_table(spark, f"{settings.checkpoint}/carried", schema)
-
-
-def save_state(state: Table, rows: DataFrame, stamp: Stamp) -> None:
-    """Replace the carried rows. Do this last in a batch: a repeat of the batch must find the old ones."""
-    state.replace(rows, stamp=stamp)
-    state.release_old_versions(keep=0)
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. The first failure stops the others and is raised."""
     try:
@@ -207,3 +198,23 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def running(stage: Stage) -> Iterator[dict[str, StreamingQuery]]:
+    """Start the queries of a stage, and stop them all after the block or if one cannot start."""
+    queries = {}
+    try:
+        for name, start in stage.items():
+            queries[name] = start()
+        yield queries
+    finally:
+        for query in queries.values():
+            query.stop()
+
+
+def run_stages(stages: Stages) -> None:
+    """Run a job until its last queries have ended."""
+    for stage in stages:
+        with running(stage) as queries:
+            await_all(*queries.values())

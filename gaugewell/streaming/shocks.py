@@ -13,10 +13,11 @@ from gaugewell.operators.ordering import TIME, with_time, with_trailing_parts
 from gaugewell.operators.readings import arrived_within
 from gaugewell.operators.validation import with_metric_specs
 from gaugewell.schemas import ALLOWED_DISORDER, POSITION
-from gaugewell.sources.keyed import KeyedTable
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import cached
-from gaugewell.sources.table import Stamp
-from gaugewell.streaming.runtime import StreamSettings, checkpointed_write, save_state, state_table
+from gaugewell.sources.table import ensure_table
+from gaugewell.streaming.carried import CarriedRows
+from gaugewell.streaming.runtime import StreamSettings, checkpointed_write
 
 
 def _shocks_and_temperatures(readings: DataFrame, specs: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def start_shock_temperatures(
     within: timedelta = timedelta(seconds=30),
     disorder: timedelta = ALLOWED_DISORDER,
 ) -> StreamingQuery:
-    """Keep a ``KeyedTable`` of excessive vibrations, each with the device's good temperatures ``within`` after it.
+    """Keep a table of excessive vibrations, each with the device's good temperatures ``within`` after it.
 
     A shock is visible at once and updated while matches can still arrive; Spark's outer stream join would
     hold it back until then, and would pair every shock of a busy device with every temperature. Rows are
@@ -67,13 +68,13 @@ def start_shock_temperatures(
     """
     spark = readings.sparkSession
     relevant = _shocks_and_temperatures(readings.where(arrived_within(disorder)), specs)
-    state = state_table(spark, settings, relevant.schema)
-    shocks = KeyedTable(spark, path).create_if_absent(_match(state.read(), within).schema, POSITION, "day")
+    state = CarriedRows(spark, settings, relevant.schema)
+    shocks = ensure_table(spark, path, _match(state.into(0), within).schema, "day")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch.unionByName(state.read())) as rows:
+        with cached(batch.unionByName(state.into(stamp.batch))) as rows:
             newest = F.lit(rows.agg(F.max(TIME)).first()[0])
-            shocks.upsert(_match(rows, within), stamp)
-            save_state(state, rows.where(F.col(TIME) >= newest - micros(disorder + within)), stamp)
+            shocks.merge(_match(rows, within), POSITION, stamp)
+            state.save(rows.where(F.col(TIME) >= newest - micros(disorder + within)), stamp)
 
-    return checkpointed_write(relevant, write_batch, [shocks.table, state], settings)
+    return checkpointed_write(relevant, write_batch, [shocks, state], settings)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gaugewell.functions.clock import from_instant
 from gaugewell.operators.offsets import partition_bounds
 from gaugewell.operators.validation import split_by_verdict
-from gaugewell.schemas import DEAD_LETTER, LAKE_WRITER_GROUP, OFFSET_COMMIT, TOPIC_PARTITION
-from gaugewell.sources.table import Stamp, ensure_table, in_few_files
+from gaugewell.schemas import DEAD_LETTER, DELIVERY_ORDER, LAKE_WRITER_GROUP, OFFSET_COMMIT, TOPIC_PARTITION
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.table import ensure_table, in_few_files
 from gaugewell.sources.topics import Topic, write_messages
 
 
@@ -24,11 +25,12 @@ class DeadLetters:
     def append(self, judged: DataFrame, stamp: Stamp) -> None:
         """Store the rejected rows of ``with_verdict``."""
         _, rejected = split_by_verdict(judged)
-        letters = rejected.select(self.table.snapshot().schema.names)
+        columns = self.table.schema.names
         if self._topic:
-            key, body = F.col("device_id").cast("binary"), F.to_json(F.struct("*")).cast("binary")
-            write_messages(letters.select(key.alias("msg_key"), body.alias("payload")), self._topic)
-        self.table.append(in_few_files(letters), stamp)
+            key, body = F.col("device_id").cast("binary"), F.to_json(F.struct(*columns)).cast("binary")
+            forwarded = rejected.select(key.alias("msg_key"), body.alias("payload"), *DELIVERY_ORDER)
+            write_messages(forwarded, self._topic, stamp)
+        self.table.append(in_few_files(rejected.select(columns)), stamp)
 
 
 class OffsetLog:

@@ -1,7 +1,4 @@
-"""Tables that a stream keeps current: each batch's changes are merged into the stored rows.
-
-``KeyedTable(spark, path).read()`` gives the current rows, also while the stream runs and in other processes.
-"""
+"""Tables that a stream keeps current: each batch's changes are merged into the days that they fall in."""
 
 from datetime import timedelta
 
@@ -9,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugewell.functions.clock import MINUTE, window_start
+from gaugewell.functions.clock import MINUTE, day_of, window_start
 from gaugewell.operators.aggregates import WINDOW_KEY, combine_windows, minute_aggregates
 from gaugewell.operators.readings import arrival_delay, arrived_within, newest_per_series
 from gaugewell.operators.sketches import FREQUENT_KEYS, update_frequent_keys
@@ -21,14 +18,12 @@ from gaugewell.operators.validation import (
     in_range_readings,
     with_verdict,
 )
-from gaugewell.schemas import ALLOWED_DISORDER, REDELIVERY_HORIZON, SERIES
-from gaugewell.sources.keyed import KeyedTable
-from gaugewell.sources.table import Stamp, ensure_table
+from gaugewell.schemas import ALLOWED_DISORDER, MINUTE_AGGREGATE, REDELIVERY_HORIZON, SERIES
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.table import ensure_table
 from gaugewell.streaming.redeliveries import unseen_readings
 from gaugewell.streaming.runtime import StreamSettings, checkpointed_write
 
-_VERSIONS_FOR_READERS = 20
-
 
 def start_latest_readings(
     readings: DataFrame, specs: DataFrame, path: str, settings: StreamSettings, max_ahead: timedelta = ALLOWED_DISORDER
@@ -38,12 +33,15 @@ def start_latest_readings(
     A reading stamped over ``max_ahead`` in the future is ignored, or it would block all honest ones after it.
     """
     usable = in_range_readings(readings.where(arrival_delay() >= F.lit(-max_ahead)), specs).select(readings.columns)
-    latest = KeyedTable(readings.sparkSession, path).create_if_absent(usable.schema, SERIES)
+    latest = ensure_table(readings.sparkSession, path, usable.schema)
+
+    def newer(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return newest_per_series(stored.unionByName(added))
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        latest.merge(newest_per_series(batch), lambda stored, new: newest_per_series(stored.unionByName(new)), stamp)
+        latest.merge(newest_per_series(batch), SERIES, stamp, newer)
 
-    return checkpointed_write(usable, write_batch, [latest.table], settings)
+    return checkpointed_write(usable, write_batch, [latest], settings)
 
 
 def start_corrected_aggregates(
@@ -54,21 +52,21 @@ def start_corrected_aggregates(
     The stream's only state is the ids within the horizon. The windows themselves live in the table.
     """
     kept = accepted_readings(readings.where(arrived_within(horizon)).drop("unit"), specs)
-    layout = minute_aggregates(kept, "timestamp").schema
-    windows = KeyedTable(readings.sparkSession, path).create_if_absent(layout, WINDOW_KEY, "day")
+    windows = ensure_table(readings.sparkSession, path, MINUTE_AGGREGATE, "day")
 
     def corrected(stored: DataFrame, added: DataFrame) -> DataFrame:
         return combine_windows(stored, added).drop("outcome")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        windows.merge(minute_aggregates(batch, "timestamp"), corrected, stamp)
+        windows.merge(minute_aggregates(batch, "timestamp"), WINDOW_KEY, stamp, corrected)
 
-    return checkpointed_write(unseen_readings(kept, horizon), write_batch, [windows.table], settings, "update")
+    return checkpointed_write(unseen_readings(kept, horizon), write_batch, [windows], settings, "update")
 
 
 def _quality_counts(judged: DataFrame, late_after: timedelta) -> DataFrame:
     reason = F.col("reason")
-    return judged.groupBy(window_start("arrival_time", MINUTE).alias("window_start")).agg(
+    minute = window_start("arrival_time", MINUTE).alias("window_start")
+    return judged.groupBy(minute, day_of("arrival_time").alias("day")).agg(
         F.count("*").alias("message_count"),
         *(F.count_if(reason == name).alias(f"{name}_count") for name in (MALFORMED, UNKNOWN_METRIC, OUT_OF_RANGE)),
         F.count_if(reason.isNull()).alias("accepted_count"),
@@ -78,8 +76,8 @@ def _quality_counts(judged: DataFrame, late_after: timedelta) -> DataFrame:
 
 
 def _add_quality_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in added.columns if name != "window_start"]
-    totals = stored.select(added.columns).union(added).groupBy("window_start").agg(*counts)
+    counts = [F.sum(name).alias(name) for name in added.columns if name not in ("window_start", "day")]
+    totals = stored.select(added.columns).union(added).groupBy("window_start", "day").agg(*counts)
     return totals.withColumn("reject_rate", (F.col("message_count") - F.col("accepted_count")) / F.col("message_count"))
 
 
@@ -93,12 +91,12 @@ def start_quality_windows(
     judged = with_verdict(decoded, specs).select("arrival_time", "timestamp", "value", "reason")
     counts = _quality_counts(judged, late_after)
     layout = _add_quality_counts(counts, counts).schema
-    minutes = KeyedTable(decoded.sparkSession, path).create_if_absent(layout, ["window_start"])
+    minutes = ensure_table(decoded.sparkSession, path, layout, "day")
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        minutes.merge(_quality_counts(batch, late_after), _add_quality_counts, stamp)
+        minutes.merge(_quality_counts(batch, late_after), ["window_start"], stamp, _add_quality_counts)
 
-    return checkpointed_write(judged, write_batch, [minutes.table], settings)
+    return checkpointed_write(judged, write_batch, [minutes], settings)
 
 
 def start_heavy_hitters(
@@ -108,7 +106,6 @@ def start_heavy_hitters(
     summary = ensure_table(readings.sparkSession, path, FREQUENT_KEYS)
 
     def write_batch(batch: DataFrame, stamp: Stamp) -> None:
-        summary.replace(update_frequent_keys(summary.read(), batch, key, capacity), stamp=stamp)
-        summary.release_old_versions(keep=_VERSIONS_FOR_READERS)
+        summary.rewrite(lambda counters: update_frequent_keys(counters, batch, key, capacity), stamp=stamp)
 
     return checkpointed_write(readings.select(key), write_batch, [summary], settings)

@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugewell.functions.clock import MINUTE, duration_text, from_instant
-from gaugewell.operators.aggregates import minute_aggregates, value_statistics, with_site
+from gaugewell.functions.clock import MINUTE, duration_text, from_instant, time_literal
+from gaugewell.operators.aggregates import WINDOW_KEY, minute_aggregates, value_statistics, with_site
 from gaugewell.operators.readings import arrived_within
 from gaugewell.operators.validation import accepted_readings, in_range_readings
-from gaugewell.schemas import ALLOWED_DISORDER, MAX_PAUSE, SERIES
-from gaugewell.streaming.runtime import EVENT_INSTANT, StreamSettings, append_stream, with_event_time
+from gaugewell.schemas import ALLOWED_DISORDER, MAX_PAUSE, MINUTE_AGGREGATE, SERIES
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.storage import cached
+from gaugewell.sources.table import ensure_table, scan_lake
+from gaugewell.streaming.runtime import (
+    EVENT_INSTANT,
+    StreamSettings,
+    append_stream,
+    checkpointed_write,
+    with_event_time,
+)
 
 
 def _on_time(readings: DataFrame, disorder: timedelta) -> DataFrame:
@@ -26,9 +35,23 @@ def _on_time(readings: DataFrame, disorder: timedelta) -> DataFrame:
 def start_minute_aggregates(
     readings: DataFrame, specs: DataFrame, path: str, settings: StreamSettings, disorder: timedelta = ALLOWED_DISORDER
 ) -> StreamingQuery:
-    """Append the closed one-minute windows of each series' accepted readings to a table partitioned by day."""
+    """Append the closed one-minute windows of each series' accepted readings to a table partitioned by day.
+
+    A rebuild from the lake also stores the windows that are still open here. Those are not stored a second time.
+    """
     counted = with_event_time(accepted_readings(_on_time(readings, disorder), specs), disorder)
-    return append_stream(minute_aggregates(counted, EVENT_INSTANT), path, settings, "day")
+    table = ensure_table(readings.sparkSession, path, MINUTE_AGGREGATE, "day")
+
+    def write_batch(closed: DataFrame, stamp: Stamp) -> None:
+        if not table.was_rewritten():
+            table.append(closed, stamp)
+            return
+        with cached(closed):
+            since, first_day = closed.agg(F.min("window_start"), F.min("day")).first()
+            recent = F.col("window_start") >= time_literal(since) if since else F.lit(False)
+            table.append(closed.join(scan_lake(table, first_day).where(recent), list(WINDOW_KEY), "left_anti"), stamp)
+
+    return checkpointed_write(minute_aggregates(counted, EVENT_INSTANT), write_batch, [table], settings)
 
 
 def start_sliding_statistics(

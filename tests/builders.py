@@ -5,6 +5,7 @@ import struct
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,12 +31,31 @@ LAYOUTS = {
     "offset_commits": schemas.OFFSET_COMMIT,
     "device_roster": schemas.ROSTER_ENTRY,
     "fault_labels": schemas.FAULT_LABEL,
+    "lake_snapshots": schemas.LAKE_SNAPSHOT,
+    "lake_file_changes": schemas.LAKE_FILE_CHANGE,
+    "lake_files": schemas.LAKE_FILE,
 }
 
 _ARROW_NAMES = {"bigint": "int64", "timestamp_ntz": "timestamp[us]"}
 _serial = count()
 
 
+class Crash(Exception):
+    """Stands for the loss of the process."""
+
+
+def crash_at(owner, method: str, after: int = 0):
+    """Within the block, the method works so many times and then raises ``Crash``."""
+    real, calls = getattr(owner, method), count()
+
+    def failing(*arguments, **options):
+        if next(calls) >= after:
+            raise Crash
+        return real(*arguments, **options)
+
+    return patch.object(owner, method, failing)
+
+
 def at(seconds: float, start: datetime = NOON) -> datetime:
     return start + timedelta(seconds=seconds)
 
@@ -193,6 +213,24 @@ def _awkward_commits(rng: random.Random, messages: list[dict]) -> list[dict]:
     return [*commits, *clashing, {**commits[0], "partition_id": 77}, {**commits[1], "topic": "retired-topic"}]
 
 
+def _awkward_export(rng: random.Random) -> dict[str, list[dict]]:
+    """Snapshots that share times and files, with repeated and contradictory changes and those of unknown snapshots."""
+    midnights = [datetime(2024, 3, day) for day in range(3, 9)]
+    snapshots = [
+        {"snapshot_id": number, "table_name": rng.choice(["a", "A"]), "committed_at": rng.choice(midnights)}
+        for number in range(30)
+    ]
+    snapshots += [{"snapshot_id": number, "table_name": "stale", "committed_at": midnights[0]} for number in (30, 31)]
+    changes = [
+        {"snapshot_id": rng.randrange(35), "file_id": rng.randrange(60), "change_type": kind}
+        for kind in ["added"] * 120 + ["removed"] * 400
+    ]
+    changes += [{**change, "change_type": "removed"} for change in changes[:40]]
+    listed = {"table_name": "a", "file_path": "a/file", "size_bytes": 7}
+    files = [{**listed, "file_id": number, "modified_at": rng.choice(midnights)} for number in range(3, 80)]
+    return {"lake_snapshots": snapshots, "lake_file_changes": changes, "lake_files": files}
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """A dataset that is dense in edge cases. Its readings and messages are in order of arrival."""
     rng = random.Random(seed)
@@ -233,4 +271,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "offset_commits": _awkward_commits(rng, messages),
         "device_roster": [{"device_id": name, "site": sites[name], "retired_at": retired.get(name)} for name in sites],
         "fault_labels": [{**row, "fault": rng.choice(verdicts)} for row in rng.choices(deliveries, k=900)],
+        **_awkward_export(rng),
     }

@@ -30,7 +30,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with the sample datasets")
 
 
 @pytest.fixture(scope="session")

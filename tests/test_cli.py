@@ -5,10 +5,11 @@ import json
 import pytest
 
 from gaugewell.cli import main
-from gaugewell.schemas import WRITER_SCHEMAS
+from gaugewell.schemas import DELIVERY_SCHEMA, WRITER_SCHEMAS
+from gaugewell.sources.catalog import database_in
 from gaugewell.sources.table import Table
-from tests.builders import SPECS, add_file, at, message, payload_of, reading, write_dataset
-from tests.compare import side_by_side
+from tests.builders import SPECS, add_file, at, lake_row, message, payload_of, reading, write_dataset
+from tests.compare import assert_same_rows, side_by_side
 
 INGEST = {"--source": "topic", "--table": "lake", "--checkpoint": "progress"}
 
@@ -48,7 +49,7 @@ def test_the_life_of_a_lake(spark, run, tmp_path):
     run("ingest SOURCE --table ~/lake --checkpoint ~/progress --once")
     assert lake.read().count() == 12
     assert run(report) == 1 and run(f"{report} --duplicate-rate 0.1") == 0
-    run("compact --table ~/lake --first-day 2024-03-06")
+    run("compact --table ~/lake --first-day 2024-03-06 --deduplicate")
     assert run(report) == 0 and json.loads((tmp_path / "report.json").read_text())["passed"]
     run("export-metrics SOURCE COMMITS --group g --lake ~/lake SPECS --output ~/metrics.prom")
     assert 'sensor_consumer_lag{partition="0"} 12' in (tmp_path / "metrics.prom").read_text()
@@ -56,7 +57,7 @@ def test_the_life_of_a_lake(spark, run, tmp_path):
     assert Table(spark, f"{tmp_path}/minutes").read().count() == 2
     run("purge-retired --table ~/lake ROSTER")
     run("apply-retention --table ~/lake --summaries ~/hours SPECS --cutoff 2024-03-06T12:01")
-    run("expire-snapshots --table ~/lake --keep-versions 1 --output ~/files")
+    run("expire-snapshots --export ~ --as-of 2024-03-10 --output ~/files")
     assert lake.read().count() == 2
 
 
@@ -115,7 +116,8 @@ def test_every_live_job_runs_from_a_topic(spark, run, tmp_path):
 
 
 def test_a_catalog_table_can_be_filled_and_audited(spark, run, tmp_path):
-    run("ingest-catalog SOURCE --table audited_lake --location ~/lake --checkpoint ~/progress --once")
+    sink = "--table audited_lake --provider parquet --location ~/lake"
+    run(f"ingest-catalog SOURCE {sink} --undecodable ~/aside --checkpoint ~/progress --once")
     run("publish-audited --lake catalog:audited_lake SPECS --output ~/out --last-day 2024-03-06")
     assert [Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("published", "quarantine")] == [10, 1]
 
@@ -127,3 +129,38 @@ def test_a_job_records_the_positions_from_which_its_lag_is_exported(run, tmp_pat
     lake = "--lake ~/sensor_readings_raw.parquet"
     run(f"export-metrics SOURCE --commits ~/positions --group lake-writer {lake} SPECS --output ~/metrics.prom")
     assert 'sensor_consumer_lag{partition="0"} 3' in (tmp_path / "metrics.prom").read_text()
+
+
+def test_a_published_topic_drives_the_full_job_and_each_dead_letter_is_recovered_once(spark, run, tmp_path):
+    add_file(tmp_path, "sensor_readings_raw", [lake_row(reading(seconds)) for seconds in range(0, 200, 5)])
+    add_file(tmp_path, "sensor_readings_raw", [lake_row(reading(n, 50.0, metric="HUMIDITY")) for n in range(7)])
+    rates = "--null-rate 0.2 --spike-rate 0 --late-rate 0 --duplicate-rate 0"
+    run(f"publish-faulty --lake ~/sensor_readings_raw.parquet --target ~/drill --fault-log ~/log {rates}")
+    run("ingest-all --source ~/drill SPECS --output ~/out --checkpoint ~/progress --once --files-per-batch 1")
+    for _ in range(2):
+        run("replay-dead-letters --dead-letters ~/out/dead_letters --accepted ~/out/recovered")
+    expected = {"raw": 47, "minute_aggregates": 2, "dead_letters": 0, "recovered": 7}
+    assert {name: Table(spark, f"{tmp_path}/out/{name}").read().count() for name in expected} == expected
+
+
+def test_streams_append_to_named_tables_before_and_after_the_nightly_job(spark, run, tmp_path):
+    raw, minutes = (f"{database_in(spark, f'{tmp_path}/tables')}.{name}" for name in ("raw", "minutes"))
+    tables = f"--raw catalog:{raw} --aggregates catalog:{minutes}"
+    ingest = f"ingest-all SOURCE SPECS {tables} --output ~/out --checkpoint ~/progress --once --state-partitions 1"
+    run(ingest)
+    run(f"nightly {tables} ROSTER SPECS --cutoff 2024-03-06T12:01")
+    later = [reading(seconds, device_id="d2") for seconds in (600, 900)]
+    add_file(tmp_path, "sensor_messages", [message(payload_of(row), 0, **row) for row in later])
+    run(ingest)
+    assert spark.sql(f"SELECT count(*) FROM {raw}").first()[0] == 4
+    counts = spark.sql(f"SELECT minute(window_start), reading_count FROM {minutes} ORDER BY 1").collect()
+    assert list(map(tuple, counts)) == [(0, 6), (1, 2), (10, 1)]
+
+
+def test_a_migrated_topic_gives_the_same_lake(spark, run, tmp_path):
+    (tmp_path / "schemas").mkdir()
+    (tmp_path / "schemas/3.avsc").write_text(json.dumps(DELIVERY_SCHEMA))
+    run("migrate-topic SOURCE --target ~/migrated --undecodable ~/aside --checkpoint ~/migration --once")
+    run("ingest --source ~/migrated --schemas ~/schemas --table ~/new --checkpoint ~/new-progress --once")
+    run("ingest SOURCE --table ~/old --checkpoint ~/old-progress --once")
+    assert_same_rows(*(Table(spark, f"{tmp_path}/{name}").read() for name in ("new", "old")))

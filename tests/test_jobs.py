@@ -1,40 +1,29 @@
 """What the batch jobs leave on storage, also when they are interrupted or run again."""
 
 import json
-from collections import Counter
-from datetime import timedelta
-from pathlib import Path
-from unittest.mock import patch
-from urllib.parse import urlparse
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugewell import schemas
-from gaugewell.jobs import audit, backfill, maintenance, producer, recovery, reports
+from gaugewell.jobs import audit, backfill, maintenance, nightly, producer, recovery, reports, snapshot_expiry
 from gaugewell.jobs.evolution import load_evolving_messages
 from gaugewell.jobs.history import CommitHistory
 from gaugewell.operators.faults import FaultModel
 from gaugewell.operators.messages import decode_messages
 from gaugewell.operators.validation import split_by_verdict, with_verdict
+from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.storage import small_frame
-from gaugewell.sources.table import Stamp, Table, ensure_lake, ensure_table
+from gaugewell.sources.table import Table, ensure_lake, ensure_table
 from gaugewell.sources.topics import FolderTopic
-from tests.builders import NOON, at, lake_frame, messages_frame, payload_of, reading, readings_frame
+from tests.builders import NOON, Crash, at, crash_at, lake_frame, messages_frame, payload_of, reading, readings_frame
 from tests.compare import assert_same_rows
 
 DAY = 86_400
 
 
-class Crash(Exception):
-    pass
-
-
-def crash_at(target, method: str):
-    return patch.object(target, method, side_effect=Crash)
-
-
 @pytest.fixture
 def lake(spark, tmp_path):
     return ensure_lake(spark, f"{tmp_path}/lake")
@@ -44,14 +33,14 @@ def test_compaction_merges_files_and_drops_copies(spark, lake):
     rows = [reading(n) for n in range(400)] + [reading(DAY, None)]
     for _ in range(2):
         lake.append(lake_frame(spark, rows).repartition(3), arranged=True)
-    report = sorted(map(tuple, maintenance.compact(lake).collect()))
+    report = sorted(map(tuple, maintenance.compact(lake, deduplicating=True).collect()))
     assert report == [("2024-03-06", 6, 800, 1, 400), ("2024-03-07", 2, 2, 1, 1)]
     assert_same_rows(lake.read(), lake_frame(spark, rows))
 
 
 def test_compaction_splits_a_large_day_but_never_adds_files(spark, lake):
     lake.append(lake_frame(spark, [reading(n) for n in range(900)]).repartition(9), arranged=True)
-    third = maintenance.files_per_day(lake.read()).first().bytes // 3 + 1
+    third = maintenance.files_per_day(lake).first().bytes // 3 + 1
     assert maintenance.compact(lake, target_bytes=third).first().files_after == 3
     assert maintenance.compact(lake, target_bytes=1).first().files_after == 3
     assert lake.read().count() == 900
@@ -59,10 +48,10 @@ def test_compaction_splits_a_large_day_but_never_adds_files(spark, lake):
 
 def test_only_days_with_new_rows_need_compacting_again(spark, lake):
     lake.append(lake_frame(spark, [reading(0), reading(DAY)] * 2))
-    with crash_at(lake, "swap"), pytest.raises(Crash):
+    with crash_at(lake, "_switch"), pytest.raises(Crash):
         maintenance.compact(lake)
     assert (maintenance.uncompacted_days(lake), lake.read().count()) == ({"2024-03-06", "2024-03-07"}, 4)
-    maintenance.compact(lake)
+    maintenance.compact(lake, deduplicating=True)
     assert maintenance.compact(lake, maintenance.uncompacted_days(lake)).isEmpty()
     lake.append(lake_frame(spark, [reading(1)]))
     assert (maintenance.uncompacted_days(lake), lake.read().count()) == ({"2024-03-06"}, 3)
@@ -74,15 +63,15 @@ def test_purge_leaves_other_days_alone_and_deletes_nothing_twice(spark, lake):
     untouched = lake.read(["2024-03-05"]).inputFiles()
     report = sorted(map(tuple, maintenance.purge_retired_devices(lake, roster).collect()))
     assert report == [("2024-03-05", 1, 0, 1, 0), ("2024-03-06", 3, 1, 2, 1), ("2024-03-07", 1, 1, 0, 1)]
-    version = lake.snapshot().version
+    locations = lake.locations()
     assert {row.rows_deleted for row in maintenance.purge_retired_devices(lake, roster).collect()} == {0}
-    assert lake.snapshot().version == version and lake.read(["2024-03-05"]).inputFiles() == untouched
+    assert lake.locations() == locations and lake.read(["2024-03-05"]).inputFiles() == untouched
 
 
 def test_interrupted_retention_loses_and_doubles_nothing(spark, specs, lake, tmp_path):
     summaries = ensure_table(spark, f"{tmp_path}/summaries", maintenance.HOURLY_SUMMARY, "day")
     lake.append(lake_frame(spark, [reading(0, 20.0), reading(1, 22.0), reading(2, None), reading(3600, 25.0)]))
-    with crash_at(lake, "replace"), pytest.raises(Crash):
+    with crash_at(lake, "_switch"), pytest.raises(Crash):
         maintenance.apply_retention(lake, summaries, specs, at(3600))
     assert lake.read().count() == 4
     lake.append(lake_frame(spark, [reading(3, 27.0)]))
@@ -93,17 +82,37 @@ def test_interrupted_retention_loses_and_doubles_nothing(spark, specs, lake, tmp
     assert list(map(tuple, figures)) == [("summary", 4, 3, 23.0), ("raw", 1, 1, 25.0)]
 
 
-def test_expiry_removes_only_unreferenced_files_of_its_own(spark, lake):
-    Table(spark, lake.path).append(lake_frame(spark, [reading(-DAY)]))
-    lake.append(lake_frame(spark, [reading(0)]))
-    lake.replace(lake_frame(spark, [reading(DAY)]))
-    lake.stage(lake_frame(spark, [reading(2 * DAY)]))
-    cautious = maintenance.expire_snapshots(Table(spark, lake.path), keep_versions=2).collect()
-    assert Counter(file.status for file in cautious) == {"retained": 3, "recent": 1}
-    files = sorted(maintenance.expire_snapshots(lake, grace=timedelta(0)).collect(), key=lambda file: file.partition)
-    assert [file.status for file in files] == ["unreferenced", "removed", "retained", "removed"]
-    assert [Path(urlparse(file.path).path).exists() for file in files] == [True, False, True, False]
-    assert lake.read().count() == 1
+@pytest.mark.parametrize(("partition_by", "file_format"), [("day", "parquet"), (None, "json")])
+def test_any_table_can_be_compacted_and_keeps_its_repeated_rows(spark, tmp_path, partition_by, file_format):
+    rows = spark.range(0, 12, numPartitions=4).selectExpr("id % 2 AS n", "X'00FF' AS payload", "'2024-03-06' AS day")
+    table = ensure_table(spark, str(tmp_path), rows.schema, partition_by, file_format)
+    table.append(rows, arranged=True)
+    assert maintenance.compact(table).first()[1:] == (4, 12, 1, 12)
+    assert_same_rows(table.read(), rows)
+
+
+def test_nightly_upkeep_ends_alike_after_an_interruption_and_expired_minutes_stay(spark, specs, lake, tmp_path):
+    kept = [reading(-DAY), reading(-1), reading(0), reading(DAY, device_id="d2")]
+    lake.append(lake_frame(spark, kept * 2 + [reading(60), reading(2 * DAY)]))
+    windows = backfill.rebuild_minute_aggregates(lake.read(), specs, f"{tmp_path}/minutes")
+    roster = small_frame(spark, [{"device_id": "d1", "retired_at": at(60)}], schemas.ROSTER_ENTRY)
+    for table, switches in ((windows, 1), (lake, 1)):
+        with crash_at(table, "_switch", after=switches), pytest.raises(Crash):
+            nightly.maintain_tables(lake, windows, roster, specs, NOON)
+    lake.append(lake_frame(spark, [reading(-DAY, 25.0)]))
+    nightly.maintain_tables(lake, windows, roster, specs, NOON)
+    assert_same_rows(lake.read(), lake_frame(spark, kept[2:]))
+    expected = backfill.rebuild_minute_aggregates(lake_frame(spark, kept), specs, f"{tmp_path}/expected")
+    assert_same_rows(windows.read(), expected.read())
+
+
+def test_a_second_expiry_finds_the_same_references_and_nothing_to_remove(spark, awkward, tmp_path):
+    as_of = datetime(2024, 3, 10)
+    first = snapshot_expiry.expire_snapshots(*Dataset(spark, awkward).catalog_export, f"{tmp_path}/1", as_of)
+    second = snapshot_expiry.expire_snapshots(*Dataset(spark, f"{tmp_path}/1").catalog_export, f"{tmp_path}/2", as_of)
+    assert {row.status for row in first.report.collect()} == {"current", "history", "expired", "orphan", "recent"}
+    assert_same_rows(second.file_statuses, first.file_statuses.where("NOT to_remove"))
+    assert second.files_to_remove.isEmpty()
 
 
 def test_rebuild_and_merge_touch_only_their_days(spark, specs, tmp_path):
@@ -111,7 +120,7 @@ def test_rebuild_and_merge_touch_only_their_days(spark, specs, tmp_path):
     table = backfill.rebuild_minute_aggregates(three_days, specs, str(tmp_path))
     untouched = table.read(["2024-03-05"]).inputFiles()
     corrected = lake_frame(spark, [reading(60, 20.0), reading(120)])
-    backfill.rebuild_minute_aggregates(corrected, specs, table.path, ["2024-03-07"])
+    backfill.rebuild_minute_aggregates(corrected, specs, table.path, first_day="2024-03-06")
     late = readings_frame(spark, [reading(61, 30.0), reading(180)])
     for _ in range(2):
         backfill.merge_late_readings(table, late, specs, Stamp("late", 0))
@@ -159,12 +168,24 @@ def test_the_fault_log_explains_the_published_messages(spark, specs, tmp_path):
     assert observed == {(row.reading_id, row.fault) for row in Table(spark, f"{tmp_path}/log").read().collect()}
 
 
+def test_published_messages_keep_a_device_in_one_partition_and_in_order_of_arrival(spark, specs, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", partitions=3)
+    for start in (0, 1000):
+        rows = lake_frame(spark, [reading(start + 200 - n, device_id=f"d{n % 7}") for n in range(200)])
+        producer.publish_faulty_readings(rows, specs, topic, f"{tmp_path}/log", FaultModel(duplicate_rate=0.2))
+    published = topic.read_retained(spark).toPandas().sort_values("msg_offset")
+    assert set(published.groupby(published["msg_key"].map(bytes))["partition_id"].nunique()) == {1}
+    for _, partition in published.groupby("partition_id"):
+        assert list(partition["msg_offset"]) == list(range(len(partition)))
+        assert partition["arrival_time"].is_monotonic_increasing
+
+
 def test_backlog_is_read_once_even_if_the_positions_were_not_saved(spark, tmp_path):
     payloads = [payload_of(reading()), payload_of(reading()), b"made-up junk", payload_of(reading())]
     commit = {"consumer_group": "g", "topic": schemas.READINGS_TOPIC, "partition_id": 0, "committed_offset": 1}
     reader = recovery.BacklogReader.under(spark, str(tmp_path))
     reader.take_over(small_frame(spark, [{**commit, "commit_time": NOON}], schemas.OFFSET_COMMIT), "g")
-    with crash_at(reader.positions, "replace"), pytest.raises(Crash):
+    with crash_at(reader.positions, "_switch"), pytest.raises(Crash):
         reader.catch_up(messages_frame(spark, payloads[:3]))
     reader.catch_up(messages_frame(spark, payloads))
     stored = reader.output.read().orderBy("msg_offset").select("msg_offset", "payload").collect()
@@ -178,7 +199,7 @@ def test_dead_letters_are_recovered_once(spark, specs, tmp_path):
     accepted, dead_letters = (ensure_table(spark, f"{tmp_path}/{n}", side.schema) for n, side in enumerate(sides))
     accepted.append(sides[0])
     dead_letters.append(sides[1])
-    with crash_at(dead_letters, "replace"), pytest.raises(Crash):
+    with crash_at(dead_letters, "rewrite"), pytest.raises(Crash):
         recovery.replay_dead_letters(dead_letters, accepted, specs)
     for _ in range(2):
         retried = recovery.replay_dead_letters(dead_letters, accepted, specs)

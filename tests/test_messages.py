@@ -61,7 +61,7 @@ STATUSES = [
 def test_known_bytes_decode_and_encode(spark):
     assert tuple(decode_messages(messages_frame(spark, [PAYLOAD])).select(*READING_COLUMNS).first()) == FIELDS
     encoded = encode_messages(readings_frame(spark, [reading(**dict(zip(READING_COLUMNS, FIELDS)))]))
-    assert tuple(encoded.first()) == (b"device-001", PAYLOAD)
+    assert tuple(encoded.select("msg_key", "payload").first()) == (b"device-001", PAYLOAD)
 
 
 def test_each_defect_gets_its_status_without_disturbing_its_neighbours(spark):
@@ -131,6 +131,41 @@ def test_writer_schemas_are_a_parameter(spark):
         record_fields({"fields": [{"name": "tags", "type": {"type": "array", "items": "string"}}]})
 
 
+def test_the_other_flat_types_decode_from_fixed_bytes_and_encode_back(spark):
+    mode = {"type": "enum", "name": "Mode", "symbols": ["OFF", "ON"]}
+    kinds = {"device_id": "string", "n": "int", "on": "boolean", "x": "float", "raw": ["null", "bytes"], "mode": mode}
+    schemas = {9: {"fields": [{"name": name, "type": kind} for name, kind in kinds.items()]}}
+    bodies = [
+        "0264 ffffffff0f 01 0000c03f 0204ff00 02",
+        "00 00 00 000080ff 00 00",
+        "00 8080808010 00 00000000 00 00",
+        "00 00 02 00000000 00 00",
+        "00 00 00 00000000 00 04",
+        "00 00 00 000000",
+    ]
+    payloads = [bytes.fromhex(f"0000000009 {body}") for body in bodies]
+    decoded = decode_messages(messages_frame(spark, payloads), schemas)
+    expected = [("d", -(2**31), True, 1.5, b"\xff\x00", "ON"), ("", 0, False, -INF, None, "OFF"), *[(None,) * 6] * 4]
+    assert list(map(tuple, decoded.select(*kinds).collect())) == expected
+    encoded = encode_messages(decoded.where("status = 'ok'"), 9, schemas)
+    assert [row.payload for row in encoded.collect()] == payloads[:2]
+
+
+def test_migrated_messages_have_the_stated_bytes(spark, tmp_path):
+    cases = [(1, None, 20.0, 30.0009, 30000, 0), (2, b"\xff", None, 30.001, 30001, 1), (1, b"", NAN, -0.0001, -1, 2)]
+    sent, expected = [message(b"made-up junk", 99)], []
+    for offset, (schema_id, key, value, delay, delay_ms, kind) in enumerate(cases):
+        row = reading(value=value, delay=delay, firmware="2.0" if schema_id == 2 else None)
+        sent.append(message(payload_of(row, schema_id), offset, msg_key=key, arrival_time=row["arrival_time"]))
+        origin = avro_number(schema_id) + (b"\x00" if key is None else b"\x02" + avro_number(len(key)) + key)
+        facts = struct.pack("<f?", delay_ms, delay_ms > 30000) + avro_number(kind)
+        expected.append((0, offset, b"d1", b"\x00\x00\x00\x00\x03" + origin + payload_of(row, 2)[5:] + facts))
+    folder = write_dataset(tmp_path, {"sensor_messages": sent})
+    migrated = ingestion.migrate_topic_schema(spark, folder, f"{tmp_path}/out")
+    assert sorted(row[:4] for row in migrated.collect()) == expected
+    assert spark.read.parquet(f"{tmp_path}/out/undecodable").first().msg_offset == 99
+
+
 def test_strict_decoding_names_the_bad_message(spark):
     assert decode_messages(messages_frame(spark, [PAYLOAD]), strict=True).count() == 1
     with pytest.raises(PySparkException, match="sensor-readings partition 0 offset 1: record is cut short"):

@@ -14,7 +14,6 @@ from gaugewell.operators.validation import good_readings
 from gaugewell.plans.learning import queries as learning
 from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.storage import materialize
-from gaugewell.sources.table import Table
 from tests.builders import SPECS, lake_frame, reading
 from tests.compare import assert_same_rows, run_sql, side_by_side
 
@@ -57,7 +56,7 @@ def test_classifier_names_held_out_faults(spark, fitted):
     recall = correct.groupby(judged.known_fault).mean()
     assert predictions.reading_id.is_unique and predictions.predicted_fault.notna().all()
     assert correct.mean() >= 0.95 and recall.min() >= 0.8
-    reported = Table(spark, f"{folder}/scores").read().collect()
+    reported = spark.read.parquet(f"{folder}/scores").collect()
     assert {row.verdict: row.recall for row in reported} == pytest.approx(dict(recall))
 
 

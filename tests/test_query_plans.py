@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from gaugewell.operators.messages import log_head
 from gaugewell.plans.registry import all_queries
+from gaugewell.sources.datasets import Dataset
 
 QUERIES = all_queries()
 
@@ -51,3 +53,9 @@ def test_lag_is_measured_without_reading_payloads(executed_plan):
 
 def test_the_as_of_time_reaches_the_scan(executed_plan):
     assert "LessThanOrEqual(event_time" in executed_plan("check_freshness")
+
+
+def test_a_preview_reads_payloads_under_a_pushed_position_filter(spark, data_root, capsys):
+    head = log_head(Dataset(spark, f"{data_root}/sf0.001").topic_messages, 80)
+    head.explain("formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(msg_offset", capsys.readouterr().out) and head.count() == 80

@@ -33,6 +33,8 @@ REPEATABLE = [
     "rollup_hours_days",
     "approx_distinct_counts",
     "quality_report",
+    "run_fault_drill",
+    "migrate_topic_schema",
 ]
 # The cuts fall inside bursts, so windows, sessions, streaks and redeliveries all span them.
 CUTS = [datetime(2024, 3, 6, 11, 59, 47), datetime(2024, 3, 6, 12, 0, 58), datetime(2024, 3, 7, 0, 0, 4)]

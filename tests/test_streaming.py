@@ -2,6 +2,7 @@
 
 import base64
 import json
+from dataclasses import replace
 from datetime import UTC, timedelta
 from unittest.mock import patch
 
@@ -18,10 +19,19 @@ from gaugewell.sources.datasets import Dataset
 from gaugewell.sources.table import Table, ensure_table
 from gaugewell.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from gaugewell.streaming import ingest, windows
-from gaugewell.streaming.health import health_summary, supervise
+from gaugewell.streaming.arrivals import in_arrival_order
+from gaugewell.streaming.health import START, health_summary, supervise
 from gaugewell.streaming.publish import start_publishing
 from gaugewell.streaming.redeliveries import start_deduplication
-from gaugewell.streaming.runtime import LostProgress, StreamSettings, append_stream, await_all, checkpointed_write
+from gaugewell.streaming.runtime import (
+    LostProgress,
+    StreamSettings,
+    append_stream,
+    await_all,
+    checkpointed_write,
+    run_stages,
+    running,
+)
 from gaugewell.streaming.side_outputs import DeadLetters
 from tests.builders import NOON, SPECS, add_file, message, messages_frame, payload_of, reading, write_dataset
 from tests.compare import assert_same_rows
@@ -125,7 +135,7 @@ def test_a_stateful_stream_writes_one_file_per_day_and_commit(spark, data, deliv
 def test_the_interval_join_releases_rows_that_can_no_longer_match(spark, data, deliver, tmp_path):
     deliver(reading(0, 9.0, metric="VIBRATION"), *(reading(seconds) for seconds in (30, 31, 39, 40, 100)))
     assert live.stream_join_metrics(spark, data.folder, f"{tmp_path}/out").first().match_count == 1
-    assert Table(spark, f"{tmp_path}/out/checkpoint/carried").read().count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/checkpoint/carried/stream-*").count() == 2
 
 
 def test_silence_is_announced_before_the_series_speaks_again(spark, data, deliver, tmp_path):
@@ -175,7 +185,7 @@ def test_a_job_that_fails_between_its_sinks_is_restarted_and_repeats_nothing(spa
         append(*arguments)
 
     def start():
-        return ingest.start_all_sinks(data.topic, data.specs, sinks, settings)
+        return ingest.feed_all_sinks(data.topic, data.specs, sinks, settings)
 
     with patch.object(DeadLetters, "append", fail_once):
         log = supervise(spark, start, f"{tmp_path}/health", backoff=timedelta(0))
@@ -190,8 +200,8 @@ def test_a_job_that_fails_between_its_sinks_is_restarted_and_repeats_nothing(spa
 
 def test_supervision_gives_up_on_a_job_that_keeps_failing(spark, data, settings, tmp_path):
     def start():
-        options = {"location": f"{tmp_path}/lake", "strict": True}
-        return {"strict": ingest.start_catalog_ingest(data.topic_stream, "strict_lake", settings, **options)}
+        options = {"provider": "parquet", "location": f"{tmp_path}/lake", "strict": True}
+        return ingest.feed_table_sink(data.topic_stream, "strict_lake", f"{tmp_path}/aside", settings, **options)
 
     with pytest.raises(StreamingQueryException, match="partition 0 offset 1"):
         supervise(spark, start, f"{tmp_path}/health", max_restarts=1, backoff=timedelta(0))
@@ -210,17 +220,88 @@ def test_failures_between_which_a_job_advances_do_not_use_up_its_restarts(spark,
         table.append(batch, stamp)
 
     def start():
-        messages = FolderTopic(data.topic.path, files_per_batch=1).read_messages(spark)
-        return {"flaky": checkpointed_write(messages, fail_every_batch_once, [table], settings)}
+        messages = FolderTopic(data.topic.path, files_per_batch=1).read_messages(spark, in_portions=True)
+        return [{"flaky": lambda: checkpointed_write(messages, fail_every_batch_once, [table], settings)}]
 
     log = supervise(spark, start, f"{tmp_path}/health", max_restarts=1, backoff=timedelta(0))
     assert (health_summary(log).first().failures, table.read().count()) == (3, 4)
 
 
-def test_a_catalog_table_needs_its_checkpoint(data, settings, tmp_path):
-    await_all(ingest.start_catalog_ingest(data.topic_stream, "guarded_lake", settings, location=f"{tmp_path}/lake"))
+def test_a_failure_to_start_is_logged_and_retried_unless_progress_is_lost(spark, data, settings, tmp_path):
+    failures = [OSError("made-up outage")] * 2
+
+    def start(settings: StreamSettings):
+        if failures:
+            raise failures.pop()
+        return append_stream(data.topic_stream, f"{tmp_path}/table", settings)
+
+    supervise(spark, lambda: [{"copy": lambda: start(settings)}], f"{tmp_path}/health", backoff=timedelta(0))
     with pytest.raises(LostProgress):
-        ingest.start_catalog_ingest(data.topic_stream, "guarded_lake", StreamSettings(f"{tmp_path}/fresh"))
+        supervise(spark, lambda: [{"copy": lambda: start(settings.branch("fresh"))}], f"{tmp_path}/health")
+    summary = health_summary(Table(spark, f"{tmp_path}/health").read()).collect()
+    assert {row.branch: (row.failures, row.input_rows) for row in summary} == {START: (3, 0), "copy": (0, 2)}
+
+
+def test_a_formats_own_sink_loses_no_message_and_needs_its_checkpoint(spark, data, settings, tmp_path):
+    def run(settings: StreamSettings) -> None:
+        places = ("guarded_lake", f"{tmp_path}/aside", settings, "parquet", f"{tmp_path}/lake")
+        run_stages(ingest.feed_table_sink(data.topic_stream, *places))
+
+    run(settings)
+    assert (spark.table("guarded_lake").count(), Table(spark, f"{tmp_path}/aside").read().first().payload) == (1, JUNK)
+    with pytest.raises(LostProgress):
+        run(StreamSettings(f"{tmp_path}/fresh"))
+
+
+def sent(seconds: float, partition: int = 0) -> dict:
+    row = reading(seconds, device_id=f"d{partition}")
+    return message(payload_of(row), row["msg_offset"], partition_id=partition, arrival_time=row["arrival_time"])
+
+
+def test_a_topic_with_a_file_per_partition_gives_the_same_windows_at_any_batch_size(spark, specs, settings, tmp_path):
+    for partition in range(3):
+        add_file(tmp_path, "sensor_messages", [sent(seconds, partition) for seconds in range(0, 1200, 20)])
+    topic = FolderTopic(f"{tmp_path}/sensor_messages.parquet", files_per_batch=1)
+    small, sinks = replace(settings, batch_bytes=10_000), ingest.Sinks.under(str(tmp_path))
+    log = supervise(spark, lambda: ingest.feed_all_sinks(topic, specs, sinks, small), f"{tmp_path}/health")
+    assert [row.reading_count for row in Table(spark, sinks.minute_aggregates).read().collect()] == [3] * 3 * 19
+    health = health_summary(log).where("branch = 'aggregates'").first()
+    assert health.batches > 2 and health.dropped_rows == 0
+
+
+def test_the_full_job_goes_live_once_it_has_caught_up(spark, specs, settings, tmp_path):
+    add_file(tmp_path, "sensor_messages", [sent(0), sent(50)])
+    topic, sinks = FolderTopic(f"{tmp_path}/sensor_messages.parquet"), ingest.Sinks.under(str(tmp_path))
+    live_settings = replace(settings, live=True, commit_interval=timedelta(milliseconds=200))
+    *catching_up, following = ingest.feed_all_sinks(topic, specs, sinks, live_settings)
+    run_stages(catching_up)
+    with running(following) as queries:
+        add_file(tmp_path, "sensor_messages", [sent(59), sent(90)])
+        for name in ("landing", "aggregates"):
+            queries[name].processAllAvailable()
+    run_stages(ingest.feed_all_sinks(topic, specs, sinks, settings))
+    totals = ingest.sink_totals(spark, sinks).collect()
+    assert {(row.sink, row.message_count) for row in totals} == {("raw", 4), ("minute_aggregates", 3)}
+
+
+def test_deduplication_state_follows_the_horizon_and_not_the_backlog(spark, data, deliver, settings, tmp_path):
+    rows = [reading(600 * n) for n in range(2000)]
+    deliver(*rows[::-1])
+    deliver(*({**row, "arrival_time": row["arrival_time"] + timedelta(hours=2), "value": 0.0} for row in rows[::2]))
+    source, small, path = data.reading_stream, replace(settings, batch_bytes=25_000), f"{tmp_path}/table"
+    ordering, job = in_arrival_order(source, small, "job", lambda new: start_deduplication(new, path, small))
+    run_stages([ordering])
+    with running(job) as queries:
+        queries["job"].awaitTermination()
+    states = [progress.stateOperators[0] for progress in queries["job"].recentProgress]
+    assert max(state.numRowsTotal + state.numRowsRemoved for state in states) < len(rows) / 2
+    assert_same_rows(Table(spark, path).read(), data.readings.where("value = 20").select(*schemas.READING_COLUMNS))
+
+
+def test_messages_without_a_position_are_refused(spark, data, settings, tmp_path):
+    add_file(tmp_path, "sensor_messages", [message(payload_of(reading()), None)])
+    with pytest.raises(StreamingQueryException, match="lacks its partition, offset or arrival time"):
+        await_all(append_stream(data.topic_stream, f"{tmp_path}/table", settings))
 
 
 def test_kafka_records_get_the_message_columns(spark):
@@ -232,6 +313,8 @@ def test_kafka_records_get_the_message_columns(spark):
     options = KafkaTopic("broker:9092", options={"minPartitions": "64"}).source_options(8)
     assert options.items() >= {"subscribe": "sensor-readings", "startingOffsets": "earliest"}.items()
     assert options["minPartitions"] == "64"
+    capped = KafkaTopic("broker:9092", options={"maxOffsetsPerTrigger": "10"})
+    assert [capped.source_options(8, cut).get("maxOffsetsPerTrigger") for cut in (True, False)] == ["10", None]
 
 
 def test_iceberg_settings_and_table_statement(spark):

@@ -1,6 +1,5 @@
-"""Committed tables, keyed tables and shared storage."""
+"""Catalog tables and shared storage."""
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,21 +7,32 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gaugewell.sources.keyed import KeyedTable
-from gaugewell.sources.storage import Storage, materialize, shared_folder
-from gaugewell.sources.table import CommitConflict, Stamp, Table, ensure_table, scan_lake
+from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.catalog import CATALOG, database_in
+from gaugewell.sources.storage import Storage, materialize, shared_folder, small_frame
+from gaugewell.sources.table import RewriteConflict, Table, ensure_table, save_table, scan_lake
+from tests.builders import Crash, crash_at
 
 LAYOUT = "n bigint, day string"
 
 
 def rows_of(spark, *pairs):
-    return spark.createDataFrame(list(pairs), LAYOUT)
+    return small_frame(spark, [{"n": n, "day": day} for n, day in pairs], LAYOUT)
 
 
 def content(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect()))
 
 
+def numbers(table: Table) -> list[int]:
+    """Read as a user would who has only SQL."""
+    return [row.n for row in table.spark.newSession().sql(f"SELECT n FROM {table.name} ORDER BY n").collect()]
+
+
+def times_ten(rows):
+    return rows.withColumn("n", F.col("n") * 10)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = ensure_table(spark, f"{tmp_path}/a table", LAYOUT, "day")
@@ -40,20 +50,44 @@ def test_a_stamped_batch_is_applied_once(spark, table):
     assert table.read(["2024-03-09"]).count() == 2
 
 
+def test_an_append_that_stops_between_two_days_is_finished_by_its_repeat(spark, table):
+    rows = rows_of(spark, (3, "2024-03-02"), (4, "2024-03-03"))
+    with crash_at(Storage, "move", after=1), pytest.raises(Crash):
+        table.append(rows, Stamp("writer", 0))
+    Table(spark, table.location).append(rows, Stamp("writer", 0))
+    assert numbers(table) == [1, 2, 3, 4]
+
+
+def test_a_rewrite_that_stops_between_two_days_leaves_both_whole_and_is_applied_once(spark, table):
+    with crash_at(Table, "_switch", after=1), pytest.raises(Crash):
+        table.rewrite(times_ten, stamp=Stamp("writer", 0))
+    table.append(rows_of(spark, (3, "2024-03-01"), (4, "2024-03-02")))
+    assert numbers(table) == [2, 3, 4, 10]
+    for _ in range(2):
+        Table(spark, table.location).rewrite(times_ten, stamp=Stamp("writer", 0))
+    assert numbers(table) == [3, 4, 10, 20]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     failing = spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("boom")).alias("n"))
     with pytest.raises(Exception, match="boom"):
         table.replace(failing.withColumn("day", F.lit("2024-03-01")))
-    assert content(table.read()) == [(1, "2024-03-01"), (2, "2024-03-02")]
+    assert numbers(table) == [1, 2]
 
 
 def test_a_rewrite_keeps_rows_appended_meanwhile_but_conflicts_with_another_rewrite(spark, table):
-    version = table.snapshot().version
-    Table(spark, table.path).append(rows_of(spark, (3, "2024-03-01")))
-    table.replace(rows_of(spark, (10, "2024-03-01")), ["2024-03-01"], version)
-    with pytest.raises(CommitConflict):
-        table.replace(rows_of(spark, (11, "2024-03-01")), ["2024-03-01"], version)
-    assert [n for n, _ in content(table.read())] == [2, 3, 10]
+    def beside(other_job):
+        def change(rows):
+            other_job(Table(spark, table.location), rows_of(spark, (3, "2024-03-01")))
+            return times_ten(rows)
+
+        return change
+
+    table.rewrite(beside(Table.append), ["2024-03-01"])
+    assert numbers(table) == [2, 3, 10]
+    with pytest.raises(RewriteConflict):
+        table.rewrite(beside(Table.replace), ["2024-03-01"])
+    assert numbers(table) == [3]
 
 
 def test_concurrent_appends_all_land(spark, table):
@@ -62,26 +96,23 @@ def test_concurrent_appends_all_land(spark, table):
     assert [n for n, _ in content(table.read(["2024-03-03"]))] == list(range(16))
 
 
-def test_earlier_versions_can_be_read_until_they_expire(spark, table):
-    table.overwrite_partitions(rows_of(spark, (5, "2024-03-02")))
-    assert [n for n, _ in content(table.read(version=1))] == [1, 2]
-    assert content(table.read_written(after=1)) == [(5, "2024-03-02")]
-    table.expire_before(2)
-    with pytest.raises(LookupError):
-        table.read(version=1)
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_a_catalog_that_has_forgotten_a_named_table_gets_it_back(spark, tmp_path, partition_by):
+    location = f"{CATALOG}{database_in(spark, str(tmp_path))}.numbers"
+    table = ensure_table(spark, location, LAYOUT, partition_by)
+    table.append(rows_of(spark, (1, "a"), (2, "b")))
+    table.rewrite(lambda rows: times_ten(rows).where("day = 'a'"))
+    spark.sql(f"INSERT INTO {table.name} VALUES (3, 'a'), (4, 'c')")
+    Table(spark, location).add_columns("note string")
+    spark.sql(f"DROP TABLE {table.name}")
+    assert "note" in Table(spark, location).schema.names and numbers(table) == [3, 4, 10]
 
 
-def test_commit_files_stay_small_and_a_new_handle_pieces_them_together(spark, table, monkeypatch):
-    monkeypatch.setattr("gaugewell.sources.table._FULL_LISTING_EVERY", 4)
-    for n in range(3, 7):
-        table.append(rows_of(spark, (n, "2024-03-03")))
-    table.overwrite_partitions(rows_of(spark, (7, "2024-03-01")))
-    listed = [json.loads(Path(f"{table.path}/commits/{version}.json").read_text())["folders"] for version in range(7)]
-    assert list(map(len, listed)) == [0, 2, 1, 1, 5, 1, 1]
-    reopened = Table(spark, table.path)
-    assert reopened.snapshot() == table.snapshot()
-    assert [n for n, _ in content(reopened.read())] == [2, 3, 4, 5, 6, 7]
-    assert [n for n, _ in content(reopened.read(version=3))] == [1, 2, 3, 4]
+def test_the_folder_reads_as_plain_parquet_until_it_is_outdated(spark, table):
+    assert spark.read.parquet(table.path).count() == 2
+    table.rewrite(times_ten)
+    with pytest.raises(Exception, match="read-this-table-by-name"):
+        spark.read.parquet(table.path).collect()
 
 
 def test_a_scan_lists_only_the_chosen_days(table):
@@ -98,35 +129,42 @@ def test_new_columns_leave_old_files_alone_and_unknown_ones_are_refused(spark, t
     table.add_columns("note string")
     table.append(wider)
     assert old_files < set(table.read().inputFiles())
-    assert [note for _, _, note in content(table.read())] == [None, None, "new"]
+    assert [note for _, note, _ in content(table.read())] == [None, None, "new"]
 
 
 def test_partition_values_may_need_escaping(spark, table):
-    values = ["a/b", "50% *", "x=[y]", "07", ""]
+    values = ["a/b", "50% *", "x=[y]", "07", "", "it's"]
     table.replace(rows_of(spark, *enumerate(values)))
+    table.rewrite(lambda rows: rows)
     assert [content(table.read([value])) for value in values] == [[pair] for pair in enumerate(values)]
 
 
-def test_keyed_table_keeps_the_newest_revision_and_folds_crowded_partitions(spark, tmp_path):
+def test_a_merge_replaces_its_keys_and_leaves_other_days_alone(spark, tmp_path):
     def revision(value: int, *keys: tuple):
         return rows_of(spark, *keys).withColumn("value", F.lit(value))
 
-    keyed = KeyedTable(spark, str(tmp_path), fold_after=3).create_if_absent(revision(0).schema, ["n"], "day")
-    keyed.upsert(revision(9, (1, "a"), (2, "a"), (3, "b")))
-    untouched = keyed.table.read(["b"]).inputFiles()
-    for value in (8, 7, 6):
-        keyed.upsert(revision(value, (1, "a")))
-        assert content(KeyedTable(spark, str(tmp_path)).read()) == [(1, "a", value), (2, "a", 9), (3, "b", 9)]
-        assert len(keyed.table.snapshot().folders_of(["a"])) < 3
-    assert keyed.table.read(["b"]).inputFiles() == untouched
-
-
-def test_a_keyed_table_does_not_pile_up_superseded_files(spark, tmp_path):
-    rows = rows_of(spark, (1, "a"))
-    keyed = KeyedTable(spark, str(tmp_path), fold_after=2).create_if_absent(rows.schema, ["n"])
-    for _ in range(6):
-        keyed.upsert(rows)
-    assert len(list((tmp_path / "data").iterdir())) == 3 and content(keyed.read()) == [(1, "a")]
+    table = ensure_table(spark, str(tmp_path), revision(0).schema, "day")
+    table.merge(revision(9, (1, "a"), (2, "a"), (3, "b")), ["n"])
+    untouched = table.read(["b"]).inputFiles()
+    table.merge(revision(8, (1, "a"), (4, "c")), ["n"])
+    assert content(table.read()) == [(1, 8, "a"), (2, 9, "a"), (3, 9, "b"), (4, 8, "c")]
+    assert table.read(["b"]).inputFiles() == untouched
+
+
+def test_a_run_removes_only_its_own_superseded_rewrites(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugewell.sources.table._REWRITES_KEPT", 1)
+    Table(spark, table.location).rewrite(times_ten, ["2024-03-01"])
+    table.rewrite(times_ten)
+    for _ in range(4):
+        table.rewrite(lambda rows: rows, ["2024-03-01"])
+    assert len(list((tmp_path / "a table/_rewrites").iterdir())) == 4 and numbers(table) == [20, 100]
+
+
+def test_a_result_is_plain_parquet_and_can_be_saved_again(spark, tmp_path):
+    path = f"{tmp_path}/result"
+    save_table(rows_of(spark, (1, "a")), path)
+    assert content(spark.read.parquet(path)) == [(1, "a")]
+    assert content(save_table(rows_of(spark, (2, "b")), path)) == content(Table(spark, path).read()) == [(2, "b")]
 
 
 def test_published_text_is_replaced_only_on_request(spark, tmp_path):
