@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugewell.functions.clock import HOUR, MINUTE, from_epoch_micros, micros, window_start
 from gaugewell.functions.values import MIN_SPAN, hundredths, is_finite, share_of_range
 from gaugewell.operators.aggregates import at_known_sites
-from gaugewell.operators.copies import deduplicate, distinct_in_slices
+from gaugewell.operators.copies import deduplicate, distinct_in_slices, with_findings_per_instant
 from gaugewell.operators.group_sizes import by_group_size
 from gaugewell.operators.joins import FEW_SALTS, lookup_join, salted_join
 from gaugewell.operators.medians import exact_medians
@@ -27,7 +27,7 @@ from gaugewell.operators.ordering import (
     with_time,
     with_trailing_parts,
 )
-from gaugewell.operators.recurrence import Rule, Splitting, walk_series
+from gaugewell.operators.recurrence import Guessing, Rule, Splitting, walk_series
 from gaugewell.schemas import MAX_PAUSE, MEASUREMENT, SERIES
 from gaugewell.sources.storage import materialize
 
@@ -39,38 +39,75 @@ _SLICES_PER_RANGE = 1024
 _DAILY_SERIES = (*SERIES, "day")
 
 
-def rolling_zscore_anomalies(
-    readings: DataFrame, lookback: timedelta = MINUTE, min_baseline: int = 10, threshold: float = 4.0
-) -> DataFrame:
-    """Readings more than ``threshold`` standard deviations from their series' preceding ``lookback``.
+def _moments_per_instant(readings: DataFrame) -> DataFrame:
+    """One row for the readings at each time: their mean ``value``, number, squared deviations and extremes."""
+    return readings.groupBy(*SERIES, "event_time").agg(
+        F.avg("value").alias("value"),
+        F.count("*").alias("weight"),
+        (F.var_pop("value") * F.count("*")).alias("squares"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
 
-    The baseline's two parts are merged by their means and variances, so no large sums are subtracted.
+
+def _with_baselines(sliced: DataFrame, lookback: int) -> DataFrame:
+    """Add the count, mean and standard deviation of the preceding ``lookback``; the last is null if nothing varies.
+
+    Rows are readings or ``_moments_per_instant``. Covariances stand in for weighted sums of squares, and the
+    baseline's two parts are merged by their means, so no large sums are subtracted.
     """
-    value = F.col("value")
-    aggregates = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
-    figures = {name: (aggregate, value) for name, aggregate in aggregates.items()}
-    (near, near_mean, near_variance), (far, far_mean, far_variance) = (
-        [F.coalesce(f"{name}_{part}", F.lit(0)) for name in ("count", "mean", "variance")] for part in ("near", "far")
-    )
+    value, weight = F.col("value"), F.col("weight")
+    if "weight" not in sliced.columns:
+        sliced = sliced.withColumns({"weight": F.lit(1), "squares": F.lit(0.0), "min": value, "max": value})
+
+    def co_moment(other: Column) -> Column:
+        return F.regr_sxy(other, value)
+
+    figures = {
+        "count": (F.sum, weight),
+        "total": (F.sum, weight * value),
+        "within": (F.sum, F.col("squares")),
+        "by_total": (co_moment, weight * value),
+        "by_weight": (co_moment, weight),
+        "min": (F.min, F.col("min")),
+        "max": (F.max, F.col("max")),
+    }
+
+    def moments(part: str) -> tuple[Column, Column, Column]:
+        count, total, within, by_total, by_weight = (F.zeroifnull(f"{name}_{part}") for name in list(figures)[:5])
+        mean = F.zeroifnull(F.try_divide(total, count))
+        return count, mean, within + F.greatest(by_total - mean * by_weight, F.lit(0.0))
+
+    (near, near_mean, near_squares), (far, far_mean, far_squares) = moments("near"), moments("far")
     count = near + far
-    mean = F.try_divide(near * near_mean + far * far_mean, count)
-    squares = near * near_variance + far * far_variance + F.try_divide((near_mean - far_mean) ** 2 * near * far, count)
+    squares = near_squares + far_squares + F.try_divide((near_mean - far_mean) ** 2 * near * far, count)
     varies = F.least("min_near", "min_far") < F.greatest("max_near", "max_far")
-    sliced = distinct_in_slices(readings.select(*MEASUREMENT), Order(SERIES), behind=micros(lookback))
+    baseline = {
+        "baseline_count": count,
+        "baseline_avg": F.try_divide(near * near_mean + far * far_mean, count),
+        "baseline_spread": F.when(varies, F.sqrt(F.try_divide(squares, count - 1))),
+    }
     stretches = sliced.withColumnsRenamed({SLICE: "stretch", OWN: "judged"})
+    trailing = with_trailing_parts(stretches, [*SERIES, "stretch"], TIME, lookback, figures, strict=True)
+    return trailing.where("judged").withColumns(baseline)
+
+
+def rolling_zscore_anomalies(
+    readings: DataFrame, lookback: timedelta = MINUTE, min_baseline: int = 10, threshold: float = 4.0
+) -> DataFrame:
+    """Readings more than ``threshold`` standard deviations from their series' preceding ``lookback``."""
+    judged = with_findings_per_instant(
+        readings.select(*MEASUREMENT),
+        Order(SERIES),
+        lambda sliced: _with_baselines(sliced, micros(lookback)),
+        ["baseline_count", "baseline_avg", "baseline_spread"],
+        _moments_per_instant,
+        behind=micros(lookback),
+    )
     return (
-        with_trailing_parts(stretches, [*SERIES, "stretch"], TIME, micros(lookback), figures, strict=True)
-        .where(F.col("judged") & (count >= min_baseline) & varies)
-        .select(
-            "reading_id",
-            *SERIES,
-            from_epoch_micros(TIME).alias("event_time"),
-            "value",
-            count.alias("baseline_count"),
-            mean.alias("baseline_avg"),
-            F.try_divide(value - mean, F.sqrt(F.try_divide(squares, count - 1))).alias("z_score"),
-        )
-        .where(F.abs("z_score") > threshold)
+        judged.withColumn("z_score", F.try_divide(F.col("value") - F.col("baseline_avg"), "baseline_spread"))
+        .where((F.col("baseline_count") >= min_baseline) & (F.abs("z_score") > threshold))
+        .select("reading_id", *SERIES, "event_time", "value", "baseline_count", "baseline_avg", "z_score")
     )
 
 
@@ -140,11 +177,11 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = 8, max_pause: timed
 def _cusum_rule(warmup: int, max_pause: int, slack_percent: int, limit_percent: int) -> Rule:
     """Sums are kept in units of ``1 / (100 * warmup)`` hundredths, in which every term is a whole number."""
 
-    def step(state, times, levels, ranges):
-        previous, seen, total, up, down = state or (times[0], 0, 0, 0, 0)
-        directions, totals = [None] * len(times), [None] * len(times)
-        for index, (time, level, extent) in enumerate(zip(times, levels, ranges)):
-            if time - previous > max_pause:
+    def step(state, rows):
+        previous, seen, total, up, down = state or (None, 0, 0, 0, 0)
+        alarms = []
+        for index, (time, level, extent) in enumerate(rows):
+            if previous is None or time - previous > max_pause:
                 seen = total = up = down = 0
             previous = time
             if seen < warmup:
@@ -154,11 +191,15 @@ def _cusum_rule(warmup: int, max_pause: int, slack_percent: int, limit_percent:
             up, down = max(0, up + excess - slack), max(0, down - excess - slack)
             limit = warmup * limit_percent * extent
             if up > limit or down > limit:
-                directions[index], totals[index] = "up" if up > limit else "down", total
+                alarms.append((index, "up" if up > limit else "down", total))
                 seen = total = up = down = 0
-        return [previous, seen, total, up, down], (directions, totals)
+        return [previous, seen, total, up, down], alarms
+
+    def same_baseline(known: list, rough: list) -> list:
+        (_, seen, total, _, _), (previous, *_) = known, rough
+        return [previous, seen, total, 0, 0]
 
-    return Rule(step, [TIME, "level", "extent"], "direction string, warmup_total bigint")
+    return Rule(step, [TIME, "level", "extent"], "direction string, warmup_total bigint", Guessing(same_baseline))
 
 
 def cusum_level_shifts(
@@ -185,7 +226,6 @@ def cusum_level_shifts(
     rule = _cusum_rule(warmup, micros(max_pause), slack_percent, limit_percent)
     return (
         walk_series(levels, SERIES, [TIME, "reading_id"], rule, splitting)
-        .where(F.col("direction").isNotNull())
         .select(
             "reading_id",
             *SERIES,

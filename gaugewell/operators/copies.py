@@ -1,16 +1,23 @@
 """Counting each reading of the lake once. Rows with the same ``reading_id`` are copies, equal in every column."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.clock import window_start
-from gaugewell.operators.group_sizes import Transformation, by_group_size
+from gaugewell.functions.clock import round_down, window_start
+from gaugewell.operators import group_sizes
+from gaugewell.operators.group_sizes import LargeGroups, Transformation, find_large_groups
+from gaugewell.operators.joins import FEW_SALTS, salted_join
+from gaugewell.operators.numbering import with_row_numbers
 from gaugewell.operators.ordering import SLICE, SLICE_WIDTH, Order, with_overlap, with_time
+from gaugewell.schemas import SERIES
+from gaugewell.sources.storage import materialize
 
-# How many times narrower the time slices of a flooding device are.
-_NARROWING = 20
+# The time slices of a flooding device are narrowed in step with its load, and at least so many times.
+_LEAST_NARROWING = 20
 
 
 def deduplicate(lake_rows: DataFrame, *also: str) -> DataFrame:
@@ -22,9 +29,13 @@ def deduplicate(lake_rows: DataFrame, *also: str) -> DataFrame:
     return lake_rows.dropDuplicates([name for name, kind in lake_rows.dtypes if kind == "string" or name in also])
 
 
+def _flooding_devices(lake_rows: DataFrame) -> LargeGroups:
+    return find_large_groups(lake_rows, ["device_id"], per=_time_slice())
+
+
 def by_device_load(lake_rows: DataFrame, for_ordinary: Transformation, for_flooding: Transformation) -> DataFrame:
     """Treat the devices apart that put more rows into some time slice than one task should get."""
-    return by_group_size(lake_rows, ["device_id"], for_ordinary, for_flooding, per=_time_slice())
+    return _flooding_devices(lake_rows).route(lake_rows, for_ordinary, for_flooding)
 
 
 def _time_slice() -> Column:
@@ -43,26 +54,78 @@ def distinct_readings(lake_rows: DataFrame) -> DataFrame:
     return by_device_load(lake_rows, slice_by_slice, deduplicate)
 
 
+def _in_narrow_slices(rows: DataFrame, flood: LargeGroups, order: Order, behind: int, ahead: int) -> DataFrame:
+    narrow = order.slice_width // max(math.ceil(flood.overload), _LEAST_NARROWING)
+    width = min(order.slice_width, max(narrow, behind + ahead, 1))
+    return with_overlap(with_time(rows), replace(order, slice_width=width), behind, ahead)
+
+
+def _with_copy_mark(sliced: DataFrame, order: Order) -> DataFrame:
+    before = F.lag("reading_id").over(replace(order, ties=["reading_id"]).in_slice())
+    return sliced.withColumn("is_copy", before.eqNullSafe(F.col("reading_id")))
+
+
+def without_copies(marked: DataFrame) -> DataFrame:
+    """The rows of ``mark_copies`` that are no copies: each reading once in every slice that sees it."""
+    return marked.where(~F.col("is_copy")).drop("is_copy")
+
+
 def mark_copies(
-    lake_rows: DataFrame, order: Order, behind: int = 0, ahead: int = 0, collapse: Transformation = deduplicate
+    lake_rows: DataFrame, order: Order, collapse: Transformation, behind: int = 0, ahead: int = 0
 ) -> DataFrame:
     """Slice lake rows by event time like ``with_overlap``, and add ``is_copy``: false for one row of each reading.
 
     Sorting a slice puts copies side by side, so finding them shares a shuffle and a sort with the windows that
-    follow. A flooding device's rows go through ``collapse`` first, and its slices are narrower.
+    follow. A flooding device's slices are narrower, and ``collapse`` first makes one row of each of its instants.
     """
-    narrow_width = min(order.slice_width, max(order.slice_width // _NARROWING, behind + ahead, 1))
-    sliced = by_device_load(
+    flood = _flooding_devices(lake_rows)
+    sliced = flood.route(
         lake_rows,
         lambda rows: with_overlap(with_time(rows), order, behind, ahead),
-        lambda rows: with_overlap(with_time(collapse(rows)), replace(order, slice_width=narrow_width), behind, ahead),
+        lambda rows: _in_narrow_slices(collapse(rows), flood, order, behind, ahead),
     )
-    before = F.lag("reading_id").over(replace(order, ties=["reading_id"]).in_slice())
-    return sliced.withColumn("is_copy", before.eqNullSafe(F.col("reading_id")))
+    return _with_copy_mark(sliced, order)
 
 
-def distinct_in_slices(
-    lake_rows: DataFrame, order: Order, behind: int = 0, ahead: int = 0, collapse: Transformation = deduplicate
+def distinct_in_slices(lake_rows: DataFrame, order: Order) -> DataFrame:
+    """Each reading once, in slices that follow time and then ``reading_id``.
+
+    A flooding device is cut after every so many readings, also in the midst of an instant.
+    """
+
+    def by_time(rows: DataFrame) -> DataFrame:
+        return without_copies(_with_copy_mark(order.sliced(with_time(rows)), order))
+
+    def by_count(rows: DataFrame) -> DataFrame:
+        numbered = with_row_numbers(with_time(deduplicate(rows)), order.keys, [order.position, "reading_id"], SLICE)
+        return numbered.withColumn(SLICE, round_down(SLICE, group_sizes.SMALL_GROUP_ROWS))
+
+    return by_device_load(lake_rows, by_time, by_count)
+
+
+def with_findings_per_instant(
+    lake_rows: DataFrame,
+    order: Order,
+    analyse: Transformation,
+    findings: Sequence[str],
+    summarise: Transformation,
+    behind: int = 0,
+    ahead: int = 0,
 ) -> DataFrame:
-    """``mark_copies`` with the copies dropped: each reading once in every slice that sees it."""
-    return mark_copies(lake_rows, order, behind, ahead, collapse).where(~F.col("is_copy")).drop("is_copy")
+    """Each reading once, with the ``findings`` that ``analyse`` adds to the own rows of overlapping slices.
+
+    All readings of one series and time must get the same findings. A stopped clock can put any number there, so a
+    flooding device's are first reduced to one row by ``summarise``, and that row's findings are joined back to them.
+    """
+    instant, flood = [*SERIES, "event_time"], _flooding_devices(lake_rows)
+
+    def directly(rows: DataFrame) -> DataFrame:
+        sliced = with_overlap(with_time(rows), order, behind, ahead)
+        return analyse(without_copies(_with_copy_mark(sliced, order))).select(*rows.columns, *findings)
+
+    def through_summaries(rows: DataFrame) -> DataFrame:
+        readings = materialize(deduplicate(rows))
+        found = analyse(_in_narrow_slices(summarise(readings), flood, order, behind, ahead))
+        return salted_join(readings, found.select(*instant, *findings), instant, salts=FEW_SALTS)
+
+    return flood.route(lake_rows, directly, through_summaries)

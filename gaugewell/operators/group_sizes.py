@@ -1,6 +1,7 @@
 """Treating the few very large groups of a table apart from the many ordinary ones."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,44 @@ _MAX_LISTED_GROUPS = 1000
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def _large_groups(rows: DataFrame, group: Column, per: Column | None, small_rows: int | None) -> list[int]:
-    """The hashes of the groups that are too large for one task; at most one more than may be listed."""
+@dataclass(frozen=True)
+class LargeGroups:
+    """The ``hashes`` of the groups that are too large for one task, and how many times too large the largest is."""
+
+    keys: Sequence[str]
+    hashes: list[int]
+    overload: float
+
+    def route(self, rows: DataFrame, for_small: Transformation, for_any_size: Transformation) -> DataFrame:
+        """If the large groups are too many to list, all groups are treated as large."""
+        if not self.hashes:
+            return for_small(rows)
+        if len(self.hashes) > _MAX_LISTED_GROUPS:
+            return for_any_size(rows)
+        is_large = F.xxhash64(*self.keys).isin(self.hashes)
+        return for_small(rows.where(~is_large)).unionByName(for_any_size(rows.where(is_large)))
+
+
+def find_large_groups(
+    rows: DataFrame, keys: Sequence[str], small_rows: int | None = None, per: Column | None = None
+) -> LargeGroups:
+    """Count the groups, in one scan of the key columns.
+
+    Small means at most ``small_rows`` rows, in all or ``per`` value of an expression. By default that is what
+    each shuffle partition gets anyway, kept between ``SMALL_GROUP_ROWS`` and ``HUGE_GROUP_ROWS``.
+    """
     limit = SMALL_GROUP_ROWS if small_rows is None else small_rows
-    parts = rows.groupBy(group.alias("group"), *([] if per is None else [per])).count().where(F.col("count") > limit)
-    sizes = parts.groupBy("group").agg(F.max("count").alias("size"))
-    largest = sizes.orderBy(F.desc("size")).take(_MAX_LISTED_GROUPS + 1)
-    if largest and small_rows is None:
-        fair_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = min(fair_share, HUGE_GROUP_ROWS)
-    return [row.group for row in largest if row.size > limit]
+    parts = rows.groupBy(F.xxhash64(*keys).alias("group"), *([] if per is None else [per])).count()
+    # All small parts become one row with a null group, which completes the total.
+    sizes = parts.groupBy(F.when(F.col("count") > limit, F.col("group")).alias("group")).agg(
+        F.max("count").alias("size"), F.sum("count").alias("rows")
+    )
+    largest = sizes.orderBy(F.isnotnull("group"), F.desc("size")).take(_MAX_LISTED_GROUPS + 2)
+    if small_rows is None:
+        fair_share = sum(row.rows for row in largest) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(limit, min(fair_share, HUGE_GROUP_ROWS))
+    large = [row for row in largest if row.size > limit]
+    return LargeGroups(keys, [row.group for row in large], large[0].size / max(limit, 1) if large else 1)
 
 
 def by_group_size(
@@ -32,22 +61,10 @@ def by_group_size(
     for_small: Transformation,
     for_any_size: Transformation,
     small_rows: int | None = None,
-    per: Column | None = None,
 ) -> DataFrame:
-    """Apply ``for_small`` to the groups counted to be small, and ``for_any_size`` to the rest.
+    """Apply ``for_small`` to the groups that ``find_large_groups`` counts as small, and ``for_any_size`` to the rest.
 
     The first may put a whole group in one task, which usually takes a single shuffle; the second has to spread
-    a group out, at the price of further passes. Counting is one job over the key columns. If the large groups
-    are too many to list, all groups are treated as large.
-
-    Small means at most ``small_rows`` rows, in all or ``per`` value of an expression. By default that is what
-    each shuffle partition gets anyway, kept between ``SMALL_GROUP_ROWS`` and ``HUGE_GROUP_ROWS``.
+    a group out, at the price of further passes.
     """
-    group = F.xxhash64(*keys)
-    large = _large_groups(rows, group, per, small_rows)
-    if not large:
-        return for_small(rows)
-    if len(large) > _MAX_LISTED_GROUPS:
-        return for_any_size(rows)
-    is_large = group.isin(large)
-    return for_small(rows.where(~is_large)).unionByName(for_any_size(rows.where(is_large)))
+    return find_large_groups(rows, keys, small_rows).route(rows, for_small, for_any_size)

@@ -2,16 +2,15 @@
 
 Such a rule cannot be written as a window. An ordinary series is sorted and walked inside one task, but one
 series may be far too long for that. Long series are range-partitioned by their order, which balances the
-tasks whatever the skew, and a state is handed over at each partition boundary. Each partition first guesses
-that it starts afresh; guesses are then corrected from the partition before until none changes. Rules that
-forget their past, as they do at every alarm or stored sample, settle after one or two corrections. A rule
-that never forgets needs one per partition of its longest series. The result is that of one sequential walk.
+tasks whatever the skew. The state in which each partition begins is then found for all of them together, in one of
+two ways: by ``Guessing`` or through ``Shortcuts``. The result is that of one sequential walk.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +24,48 @@ from gaugewell.operators.group_sizes import by_group_size
 from gaugewell.sources.storage import freeze_partitions
 
 _PARTITION = "_partition"
-_EDGE = "partition int, first_key string, last_key string, state string"
+_AFRESH = json.dumps(None)
+_ROWS_PER_BATCH = 10_000
+# Guesses reach so many times as far ahead as the last two jobs got, which bounds the work wasted on wrong ones.
+_BOLDNESS = 8
 
-# For a partition that continues a series: the ``_EDGE`` row of the partition before it.
-_Handovers = Mapping[int, Row]
+# The state, as JSON, in which a partition takes up a series, by the partition's number and the series' key.
+_Handovers = Mapping[tuple[int, str], str]
+
+
+@dataclass(frozen=True)
+class Guessing:
+    """For a rule whose state is partly soon forgotten and partly seldom changed.
+
+    ``guess(known, rough)`` combines the lasting part of a true state from further back with the rest of a state that
+    may be wrong. Every partition tries such a guess at once, so a series takes about two jobs per lasting change.
+    """
+
+    guess: Callable[[list, list], list]
+
+
+@dataclass(frozen=True)
+class Shortcuts:
+    """For a rule whose state changes only when it picks a row, and then depends on that row alone.
+
+    ``exits(rows)`` gives, in order, each row that might be the first picked, with the state that the walk then ends
+    in. One task follows a series through these few rows, so the number of jobs is fixed.
+    """
+
+    exits: Callable[[Iterator[tuple]], Iterable[tuple[tuple, list]]]
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``step(state, *input_lists)`` returns the next state and one list per output column.
+    """``step(state, rows)`` returns the next state and the rows that it picks, each as its index and ``outputs``.
 
-    The state is ``None`` at the start of a series and otherwise a small list that JSON can hold.
+    A row is a tuple of the ``inputs``. The state is ``None`` at the start of a series, and else a list fit for JSON.
     """
 
-    step: Callable[..., tuple[list, Sequence[list]]]
+    step: Callable[[list | None, Iterable[tuple]], tuple[list, list[Sequence]]]
     inputs: Sequence[str]
     outputs: str
+    handover: Guessing | Shortcuts
 
 
 @dataclass(frozen=True)
@@ -51,96 +76,118 @@ class Splitting:
     partitions: int | None = None
 
 
-def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut a sorted batch into the stretches that belong to one series each."""
+def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple[int, str], int, pa.RecordBatch]]:
+    """Cut a sorted batch by series: the partition and key, first row and rows of each stretch."""
     changes = np.zeros(batch.num_rows - 1, bool)
     for name in keys:
         changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
     for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), batch.num_rows]):
-        yield json.dumps([batch[name][start].as_py() for name in keys]), batch[start:end]
+        key = json.dumps([batch[name][start].as_py() for name in keys])
+        yield (batch[_PARTITION][0].as_py(), key), start, batch[start:end]
 
 
-class _Walk:
-    """Applies a rule to the stretches of one partition, starting from the state handed over to it."""
+def _rows(stretch: pa.RecordBatch, rule: Rule) -> Iterator[tuple]:
+    return zip(*(stretch[name].to_numpy(zero_copy_only=False).tolist() for name in rule.inputs))
 
-    def __init__(self, rule: Rule, handovers: _Handovers):
-        self._rule, self._handovers = rule, handovers
-        self.partition = self.first_key = self.key = self.state = None
 
-    def enter(self, key: str, stretch: pa.RecordBatch) -> None:
-        if self.partition is None:
-            self.partition, self.first_key = stretch[_PARTITION][0].as_py(), key
-            if edge := self._handovers.get(self.partition):
-                self.key, self.state = edge.last_key, json.loads(edge.state)
-        if key != self.key:
-            self.key, self.state = key, None
+def _map_to_rows(source: DataFrame, produce: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def step(self, stretch: pa.RecordBatch) -> Sequence[list]:
-        inputs = (stretch[name].to_numpy(zero_copy_only=False).tolist() for name in self._rule.inputs)
-        self.state, outputs = self._rule.step(self.state, *inputs)
-        return outputs
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = produce(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
+    return source.mapInArrow(in_batches, schema)
 
-def _final_states(parts: DataFrame, keys: Sequence[str], rule: Rule, handovers: _Handovers) -> dict[int, Row]:
-    """One row per partition: its first and last series and the state that the last one ends in."""
 
-    def walk_to_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _Walk(rule, handovers)
-        for batch in batches:
-            for key, stretch in _stretches(batch, keys):
-                walk.enter(key, stretch)
-            # Only a batch's last series can reach the end of the partition.
-            walk.step(stretch)
-        if walk.partition is not None:
-            texts = [[walk.first_key], [walk.key], [json.dumps(walk.state)]]
-            names = ["partition", "first_key", "last_key", "state"]
-            yield pa.record_batch([pa.array([walk.partition], pa.int32()), *texts], names=names)
-
-    needed = parts.select(*dict.fromkeys([_PARTITION, *keys, *rule.inputs]))
-    return {edge.partition: edge for edge in needed.mapInArrow(walk_to_end, _EDGE).collect()}
-
-
-def _settle_handovers(parts: DataFrame, keys: Sequence[str], rule: Rule) -> _Handovers:
-    """For each partition that continues a series, the true final state of the partition before it."""
-    assumed: dict[int, Row] = {}
-    edges = _final_states(parts, keys, rule, assumed)
-    passing_through = {number for number, edge in edges.items() if edge.first_key == edge.last_key}
+def _try_entries(
+    parts: DataFrame, keys: Sequence[str], rule: Rule, entries: Mapping[tuple[int, str], Collection[str]] | None
+) -> list[Row]:
+    """The state in which each partition leaves each series, for the given entry states or else starting afresh."""
+
+    def walk_to_end(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for place, stretches in groupby((cut for batch in batches for cut in _stretches(batch, keys)), itemgetter(0)):
+            states = {entry: json.loads(entry) for entry in ([_AFRESH] if entries is None else entries.get(place, ()))}
+            for _, _, stretch in stretches:
+                states = {entry: rule.step(state, _rows(stretch, rule))[0] for entry, state in states.items()}
+            yield from ((*place, entry, json.dumps(state)) for entry, state in states.items())
+
+    chosen = parts if entries is None else parts.where(F.col(_PARTITION).isin({number for number, _ in entries}))
+    return _map_to_rows(chosen, walk_to_end, "number int, key string, entry string, exit string").collect()
+
+
+def _by_guessing(parts: DataFrame, keys: Sequence[str], rule: Rule) -> _Handovers:
+    exits = {(row.number, row.key): {_AFRESH: row.exit} for row in _try_entries(parts, keys, rule, None)}
+    series = [list(places) for _, places in groupby(sorted(exits, key=itemgetter(1, 0)), itemgetter(1))]
+    settled_counts: list[int] = []
     while True:
-        neighbours = pairwise(edges[number] for number in sorted(edges))
-        handovers = {after.partition: before for before, after in neighbours if before.last_key == after.first_key}
-        stale = {number for number in passing_through if handovers.get(number) != assumed.get(number)}
-        if not stale:
+        handovers, wanted = {}, {}
+        recent = settled_counts[-1] - settled_counts[-3] if len(settled_counts) > 2 else len(exits)
+        for places in series:
+            state, settled = _AFRESH, 0
+            while settled + 1 < len(places) and state in exits[places[settled]]:
+                state, settled = exits[places[settled]][state], settled + 1
+                handovers[places[settled]] = state
+            known = json.loads(state)
+            for place in places[settled:-1][: _BOLDNESS * recent]:
+                tried, guess = exits[place], json.dumps(rule.handover.guess(known, json.loads(state)))
+                wanted[place] = {state, guess}.difference(tried)
+                state = tried.get(state) or tried.get(guess) or tried[next(reversed(tried))]
+        if not wanted:
             return handovers
-        if assumed:
-            # Where one correction has not sufficed, a partition waits for the one before instead of guessing on.
-            stale = {number for number in stale if handovers[number].partition not in stale}
-        assumed |= {number: handovers[number] for number in stale}
-        edges |= _final_states(parts.where(F.col(_PARTITION).isin(stale)), keys, rule, assumed)
+        settled_counts.append(len(handovers))
+        for row in _try_entries(parts, keys, rule, {place: entries for place, entries in wanted.items() if entries}):
+            exits[row.number, row.key][row.entry] = row.exit
+
+
+def _by_shortcuts(parts: DataFrame, keys: Sequence[str], rule: Rule) -> _Handovers:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for place, stretches in groupby((cut for batch in batches for cut in _stretches(batch, keys)), itemgetter(0)):
+            rows = chain.from_iterable(_rows(stretch, rule) for _, _, stretch in stretches)
+            yield from ((*place, order, json.dumps(found)) for order, found in enumerate(rule.handover.exits(rows)))
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("key")):
+            state = None
+            for number, found in groupby(own, itemgetter("number")):
+                yield number, key, json.dumps(state)
+                choices = (json.loads(shortcut["shortcut"]) for shortcut in found)
+                state = next((end for row, end in choices if rule.step(state, [row])[0] != state), state)
+
+    shortcuts = _map_to_rows(parts, find, "number int, key string, order int, shortcut string")
+    in_order = shortcuts.repartition("key").sortWithinPartitions("key", "number", "order")
+    entries = _map_to_rows(in_order, follow, "number int, key string, entry string").collect()
+    return {(row.number, row.key): row.entry for row in entries}
 
 
 def _apply_rule(parts: DataFrame, keys: Sequence[str], rule: Rule, handovers: _Handovers) -> DataFrame:
     added = StructType.fromDDL(rule.outputs)
     arrow_fields = to_arrow_schema(added)
 
-    def add_outputs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _Walk(rule, handovers)
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = state = None
         for batch in batches:
-            columns = [[] for _ in arrow_fields]
-            for key, stretch in _stretches(batch, keys):
-                walk.enter(key, stretch)
-                for column, values in zip(columns, walk.step(stretch)):
-                    column.extend(values)
-            for field, values in zip(arrow_fields, columns):
-                batch = batch.append_column(field, pa.array(values, field.type))
-            yield batch.drop_columns(_PARTITION)
-
-    return parts.mapInArrow(add_outputs, StructType([*parts.drop(_PARTITION).schema, *added]))
+            picked = []
+            for place, start, stretch in _stretches(batch, keys):
+                if place != current:
+                    current, state = place, json.loads(handovers.get(place, _AFRESH))
+                state, found = rule.step(state, _rows(stretch, rule))
+                picked += ((start + index, *outputs) for index, *outputs in found)
+            if picked:
+                indexes, *columns = zip(*picked)
+                batch = batch.take(list(indexes)).drop_columns(_PARTITION)
+                for field, values in zip(arrow_fields, columns):
+                    batch = batch.append_column(field, pa.array(values, field.type))
+                yield batch
+
+    return parts.mapInArrow(pick, StructType([*parts.drop(_PARTITION).schema, *added]))
 
 
 def walk_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Rule, splitting: Splitting = Splitting()
 ) -> DataFrame:
-    """Add the rule's output columns to ``rows``, whose keys must not be null.
+    """Those of ``rows`` that the rule picks, with its output columns. Keys must not be null.
 
     Rows that are equal in ``keys`` and ``order`` are taken to be copies, and only one of them is kept.
     """
@@ -155,6 +202,8 @@ def walk_series(
     def walk_in_ranges(series: DataFrame) -> DataFrame:
         count = [splitting.partitions] if splitting.partitions else []
         parts = freeze_partitions(in_order(series.dropDuplicates(sort_key).repartitionByRange(*count, *sort_key)))
-        return _apply_rule(parts, keys, rule, _settle_handovers(parts, keys, rule))
+        settle = _by_guessing if isinstance(rule.handover, Guessing) else _by_shortcuts
+        needed = parts.select(*dict.fromkeys([_PARTITION, *keys, *rule.inputs]))
+        return _apply_rule(parts, keys, rule, settle(needed, keys, rule))
 
     return by_group_size(rows, keys, walk_whole, walk_in_ranges, splitting.above_rows)

@@ -19,19 +19,25 @@ from gaugewell.functions.clock import (
     seconds_between,
     window_start,
 )
-from gaugewell.functions.values import hundredths
-from gaugewell.operators.copies import deduplicate, distinct_in_slices
-from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, find_runs, with_running, with_time
+from gaugewell.functions.values import first_by, hundredths, last_by
+from gaugewell.operators.copies import (
+    deduplicate,
+    distinct_in_slices,
+    mark_copies,
+    with_findings_per_instant,
+    without_copies,
+)
+from gaugewell.operators.deadband import STORE_REASONS, deadband_rule
+from gaugewell.operators.numbering import with_row_numbers
+from gaugewell.operators.ordering import OWN, SLICE, TIME, Order, find_runs, with_time
 from gaugewell.operators.presence import split_spans
-from gaugewell.operators.recurrence import Rule, Splitting, walk_series
+from gaugewell.operators.recurrence import Splitting, walk_series
 from gaugewell.operators.validation import has_known_metric, with_metric_specs
 from gaugewell.schemas import MAX_PAUSE, MEASUREMENT, METRICS, SAMPLING_INTERVAL, SERIES
-from gaugewell.sources.storage import materialize
 
 # A weight that has halved this often is exactly zero as a double.
 _HALVINGS_TO_ZERO = 1075
 _HALVINGS_PER_SLICE = 20
-_STORE_REASONS = ("first", "change", "heartbeat")
 
 
 def _mean_per_time(readings: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def series_points(readings: DataFrame, order: Order, ahead: int = 0) -> DataFram
     in_slice = order.in_slice()
     figures = {"value": F.avg("value").over(in_slice.rangeBetween(0, 0)), "next_time": F.lead(TIME).over(in_slice)}
     return (
-        distinct_in_slices(readings.select(*MEASUREMENT), order, ahead=ahead, collapse=_mean_per_time)
+        without_copies(mark_copies(readings.select(*MEASUREMENT), order, _mean_per_time, ahead=ahead))
         .withColumns(figures)
         .where(~F.col("next_time").eqNullSafe(F.col(TIME)))
         .select(*SERIES, SLICE, OWN, TIME, "value")
@@ -106,24 +112,28 @@ def time_weighted_averages(readings: DataFrame, max_hold: timedelta = MAX_PAUSE)
 def fill_missing_values(lake_rows: DataFrame, specs: DataFrame, max_age: timedelta = MAX_PAUSE) -> DataFrame:
     """Replace null and out-of-range values by the series' last good one, if that is at most ``max_age`` old."""
     known = with_metric_specs(lake_rows, specs).where(has_known_metric())
-    good = F.when(F.col("in_range"), F.col("value")).alias("good")
+    rows = known.select("reading_id", *SERIES, "event_time", F.when(F.col("in_range"), F.col("value")).alias("good"))
     order = Order(SERIES, ties=["_needs_value", "reading_id"])
-    source = F.when(~F.col("_needs_value"), F.struct(TIME, "good"))
-    so_far = order.in_slice().rowsBetween(Window.unboundedPreceding, 0)
-    recent = F.col(TIME) - F.col("_source")[TIME] <= micros(max_age)
-    return (
-        distinct_in_slices(known.select("reading_id", *SERIES, "event_time", good), order, behind=micros(max_age))
-        .withColumn("_needs_value", F.col("good").isNull())
-        .withColumn("_source", F.last(source, ignorenulls=True).over(so_far))
-        .where(OWN)
-        .select(
-            "reading_id",
-            *SERIES,
-            "event_time",
-            F.when(recent, F.col("_source.good")).alias("clean_value"),
-            F.when(~F.col("_needs_value"), "measured").when(recent, "carried").otherwise("missing").alias("origin"),
+
+    def with_last_good(sliced: DataFrame) -> DataFrame:
+        source = F.when(~F.col("_needs_value"), F.struct(TIME, "good"))
+        recent = F.col(TIME) - F.col("_source")[TIME] <= micros(max_age)
+        so_far = order.in_slice().rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            sliced.withColumn("_needs_value", F.isnull("good"))
+            .withColumn("_source", F.last(source, ignorenulls=True).over(so_far))
+            .where(OWN)
+            .withColumn("last_good", F.when(recent, F.col("_source.good")))
         )
-    )
+
+    def last_good_per_instant(readings: DataFrame) -> DataFrame:
+        instants = readings.withColumn("usable", F.isnotnull("good")).groupBy(*SERIES, "event_time")
+        return instants.agg(last_by(["usable", "reading_id"], ["good"]).alias("last")).select("*", "last.*")
+
+    origin = F.when(F.isnotnull("good"), "measured").when(F.isnotnull("last_good"), "carried").otherwise("missing")
+    return with_findings_per_instant(
+        rows, order, with_last_good, ["last_good"], last_good_per_instant, behind=micros(max_age)
+    ).select(*rows.columns[:-1], F.coalesce("good", "last_good").alias("clean_value"), origin.alias("origin"))
 
 
 def align_metrics(
@@ -154,12 +164,17 @@ def align_metrics(
         value = F.when(since <= F.least(until, F.lit(reach)), before["value"]).when(until <= reach, after["value"])
         return value.alias(metric.lower())
 
-    return (
-        distinct_in_slices(chosen, Order(["device_id"]), reach, reach)
-        .withColumns(candidates)
-        .where(F.col(OWN) & is_anchor)
-        .select("reading_id", "device_id", "event_time", F.col("value").alias(anchor.lower()), *map(nearest, others))
-    )
+    def with_nearest(sliced: DataFrame) -> DataFrame:
+        return sliced.withColumns(candidates).where(F.col(OWN) & is_anchor).select(*MEASUREMENT, *map(nearest, others))
+
+    def first_per_instant(rows: DataFrame) -> DataFrame:
+        first = first_by(["reading_id"], ["value"]).alias("first")
+        return rows.groupBy(*SERIES, "event_time").agg(first).select(*SERIES, "event_time", "first.*")
+
+    names = [metric.lower() for metric in others]
+    return with_findings_per_instant(
+        chosen, Order(["device_id"]), with_nearest, names, first_per_instant, behind=reach, ahead=reach
+    ).select("reading_id", "device_id", "event_time", F.col("value").alias(anchor.lower()), *names)
 
 
 def chart_downsample(readings: DataFrame, width: timedelta = MINUTE) -> DataFrame:
@@ -254,29 +269,6 @@ def smooth_series(
     )
 
 
-def _deadband_rule(heartbeat: int) -> Rule:
-    """Gives each reading the id of the stored one that stands for it, and a stored one its ``_STORE_REASONS`` index."""
-    first, change, overdue = range(len(_STORE_REASONS))
-
-    def step(stored, reading_ids, times, levels, bands):
-        stored_id, stored_time, stored_level = stored or (None, None, None)
-        reasons, stand_ins = [], []
-        for reading_id, time, level, band in zip(reading_ids, times, levels, bands):
-            if stored_id is None:
-                reason = first
-            elif abs(level - stored_level) > band:
-                reason = change
-            else:
-                reason = overdue if time - stored_time >= heartbeat else None
-            if reason is not None:
-                stored_id, stored_time, stored_level = reading_id, time, level
-            reasons.append(reason)
-            stand_ins.append(stored_id)
-        return [stored_id, stored_time, stored_level], (reasons, stand_ins)
-
-    return Rule(step, ["reading_id", TIME, "level", "band"], "reason int, stored_id string")
-
-
 def deadband_compress(
     readings: DataFrame, band_percent: float = 1.0, heartbeat: timedelta = MINUTE, splitting: Splitting = Splitting()
 ) -> DataFrame:
@@ -293,13 +285,13 @@ def deadband_compress(
         ((F.col("hi") - F.col("lo")) * band_percent).alias("band"),
     )
     return (
-        walk_series(levels, SERIES, [TIME, "reading_id"], _deadband_rule(micros(heartbeat)), splitting)
+        walk_series(levels, SERIES, [TIME, "reading_id"], deadband_rule(micros(heartbeat)), splitting)
         .groupBy(F.col("stored_id").alias("reading_id"), *SERIES)
         .agg(
             from_epoch_micros(F.min(TIME)).alias("event_time"),
             F.max(F.when(F.col("reason").isNotNull(), F.col("value"))).alias("value"),
-            F.lit(list(_STORE_REASONS))[F.max("reason")].alias("reason"),
-            F.count("*").alias("represented_count"),
+            F.lit(list(STORE_REASONS))[F.max("reason")].alias("reason"),
+            F.sum("represented").alias("represented_count"),
         )
     )
 
@@ -321,9 +313,9 @@ def battery_discharge_cycles(lake_rows: DataFrame, recharge_jump: float = 10.0)
         F.col("length").alias("reading_count"),
     )
     hours = (F.col("end") - F.col(TIME)) / micros(HOUR)
-    return with_running(materialize(cycles), order, {"cycle_number": (F.sum, F.lit(1))}).select(
+    return with_row_numbers(cycles, order.keys, [TIME, "reading_id"], "earlier_cycles").select(
         "device_id",
-        "cycle_number",
+        (F.col("earlier_cycles") + 1).alias("cycle_number"),
         from_epoch_micros(TIME).alias("start_time"),
         from_epoch_micros("end").alias("end_time"),
         F.col("value").alias("start_value"),

@@ -13,6 +13,7 @@ from gaugewell.functions import clock
 from gaugewell.operators.components import connected_components
 from gaugewell.operators.joins import lookup_join
 from gaugewell.operators.medians import exact_medians
+from gaugewell.operators.numbering import with_row_numbers
 from gaugewell.operators.ordering import (
     OWN,
     Order,
@@ -22,7 +23,7 @@ from gaugewell.operators.ordering import (
     with_running,
     with_trailing_parts,
 )
-from gaugewell.operators.recurrence import Rule, Splitting, walk_series
+from gaugewell.operators.recurrence import Guessing, Rule, Splitting, walk_series
 from tests.compare import assert_same_rows
 
 RNG = random.Random(11)
@@ -43,6 +44,13 @@ def rows(spark):
     return spark.createDataFrame(shuffled, "key string, position bigint, serial bigint, value bigint")
 
 
+def test_rows_are_numbered_across_tasks(spark, rows):
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbered = with_row_numbers(scattered.createDataFrame(ROWS, rows.schema), ["key"], ["position", "serial"], "n")
+    assert_same_rows(numbered, rows.withColumn("n", F.row_number().over(unsliced()).cast("bigint") - 1))
+
+
 def test_previous_row_is_found_across_empty_slices(rows):
     expected = rows.withColumn("previous", F.lag("serial").over(unsliced()))
     assert_same_rows(with_previous(rows, SLICED).withColumn("previous", F.col("previous.serial")), expected)
@@ -85,11 +93,12 @@ def test_runs_continue_across_slices(rows, min_length):
 
 @pytest.mark.parametrize("splitting", [Splitting(), Splitting(0, 1), Splitting(0, 9), Splitting(200, 9)])
 def test_a_rule_that_never_forgets_still_gets_the_sequential_result(rows, splitting):
-    def add_up(state, values):
-        totals = list(accumulate(values, initial=state[0] if state else 0))[1:]
-        return totals[-1:], [totals]
+    def add_up(state, inputs):
+        totals = list(accumulate((value for (value,) in inputs), initial=state[0] if state else 0))[1:]
+        return totals[-1:], list(enumerate(totals))
 
-    walked = walk_series(rows, ["key"], ["position", "serial"], Rule(add_up, ["value"], "total bigint"), splitting)
+    rule = Rule(add_up, ["value"], "total bigint", Guessing(lambda known, rough: known))
+    walked = walk_series(rows, ["key"], ["position", "serial"], rule, splitting)
     assert_same_rows(walked, rows.withColumn("total", F.sum("value").over(unsliced())))
 
 

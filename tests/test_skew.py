@@ -1,14 +1,18 @@
 """Operators take another route for a device that floods the lake. The results must not change."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from gaugewell.operators import anomalies, copies, group_sizes
-from gaugewell.operators.ordering import SLICE, Order
+from gaugewell.operators import anomalies, copies, group_sizes, series
+from gaugewell.operators.ordering import SLICE, Order, with_overlap
+from gaugewell.operators.recurrence import Splitting
+from gaugewell.operators.validation import in_range_readings
 from gaugewell.plans.registry import all_queries
 from gaugewell.schemas import SERIES
 from gaugewell.sources.datasets import Dataset
-from tests.builders import lake_frame, reading
+from tests.builders import SPECS, lake_frame, lake_row, reading, write_dataset
 from tests.compare import assert_matches_sql, side_by_side
 
 QUERIES = all_queries()
@@ -26,6 +30,14 @@ SIZE_AWARE = [
     "time_weighted_averages",
     "wide_minute_table",
 ]
+BY_INSTANT = [
+    "align_metrics",
+    "battery_discharge_cycles",
+    "battery_runout",
+    "fill_missing_values",
+    "rolling_zscore_anomalies",
+    "stuck_sensor_runs",
+]
 FLOOD = 100
 
 
@@ -47,6 +59,50 @@ def test_flooding_devices_get_the_same_result(flooded, awkward, name):
     assert_matches_sql(QUERIES[name], awkward, flooded[name].result())
 
 
+@pytest.fixture(scope="module")
+def stopped_clock(spark, tmp_path_factory):
+    """A lake in which half of all rows are distinct readings at one instant, and the largest slices that it gave."""
+    draw, rows, slices = random.Random(0), [], []
+    for spec in SPECS:
+        for seconds in [*range(-400, 400, 2), *[0] * 400]:
+            share = draw.choice([0.5] * 12 + [0.51, 0.52, 0.95, 2])
+            rows.append(lake_row(reading(seconds, spec["lo"] + share * (spec["hi"] - spec["lo"]), **spec)))
+    folder = write_dataset(tmp_path_factory.mktemp("stopped"), {"sensor_readings_raw": rows, "metric_specs": SPECS})
+
+    def noting(rows, order, *reach):
+        slices.append(with_overlap(rows, order, *reach).groupBy(*order.keys, SLICE).count())
+        return with_overlap(rows, order, *reach)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(copies, "with_overlap", noting)
+        return folder, side_by_side(lambda name: QUERIES[name](spark, folder).toArrow(), BY_INSTANT), slices
+
+
+@pytest.mark.parametrize("name", BY_INSTANT)
+def test_a_stopped_clock_gets_the_same_result(stopped_clock, name):
+    folder, results, _ = stopped_clock
+    assert_matches_sql(QUERIES[name], folder, results[name].result())
+
+
+def test_no_slice_holds_the_readings_of_a_stopped_clock(spark, stopped_clock):
+    folder, _, slices = stopped_clock
+    by_count = copies.distinct_in_slices(Dataset(spark, folder).lake, Order(SERIES)).groupBy(*SERIES, SLICE).count()
+    assert slices and all(sizes.where(F.col("count") > FLOOD).isEmpty() for sizes in [*slices, by_count])
+
+
+@pytest.mark.parametrize("walk", [series.deadband_compress, anomalies.cusum_level_shifts])
+def test_a_steady_series_takes_no_more_jobs_on_more_partitions(spark, specs, tmp_path, walk):
+    draw = random.Random(1)
+    steady = [lake_row(reading(1.7 * n, round(draw.uniform(20, 20.1), 2))) for n in range(2500)]
+    folder, jobs = write_dataset(tmp_path, {"sensor_readings_raw": steady, "metric_specs": SPECS}), []
+    for partitions in (5, 25):
+        spark.sparkContext.setJobGroup(group := f"{walk.__name__}-{partitions}", "")
+        result = walk(in_range_readings(Dataset(spark, folder).lake, specs), splitting=Splitting(0, partitions))
+        assert_matches_sql(QUERIES[walk.__name__], folder, result.toArrow())
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[1] <= jobs[0] + 1
+
+
 def test_large_groups_get_the_same_medians(spark, awkward):
     outliers = anomalies.robust_outliers(Dataset(spark, awkward).lake, small_rows=FLOOD)
     assert_matches_sql(QUERIES["robust_outliers"], awkward, outliers.toArrow())
@@ -56,7 +112,7 @@ def test_no_slice_holds_a_flood_of_copies_or_of_one_device(spark):
     repeated = [reading(0, device_id="echo")] * 1000
     dense = [reading(n / 2, device_id="busy") for n in range(1000)]
     ordinary = [reading(n * 6) for n in range(FLOOD)]
-    sliced = copies.mark_copies(lake_frame(spark, repeated + dense + ordinary), Order(SERIES))
+    sliced = copies.mark_copies(lake_frame(spark, repeated + dense + ordinary), Order(SERIES), copies.deduplicate)
     largest = sliced.groupBy("device_id", SLICE).count().groupBy("device_id").agg(F.max("count"))
     assert dict(largest.collect()) == {"echo": 1, "busy": 60, "d1": FLOOD}
 
