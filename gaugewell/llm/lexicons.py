@@ -1,20 +1,21 @@
 """Lexicons of words and word stems: finding their terms in texts, and mining new ones from labelled texts.
 
 A term is the hash of a lower-cased word or of its first few bytes. Its lowest bit says which of the two it is.
+A *sample* is a table of distinct rows with a ``text`` and its ``label``, from 0 for clean to 1 for toxic.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.llm.arrays import GOLDEN, offsets_of, reduce_runs, run_numbers, value_counts
 from gaugewell.llm.batches import SLAB_ROW_BITS, Columns, map_slabs
+from gaugewell.llm.steps import finish_step
 from gaugewell.llm.words import Words, shorten, split_terms
+from gaugewell.sources.storage import small_frame
 
 MAX_CANDIDATES = 20_000
 
@@ -30,24 +31,18 @@ _MIN_VARIETY = 0.25
 _CONVINCING = 8
 _STRONGEST_FEW = 2
 
-# How toxic each text of a slab is, from 0 to 1.
-Labeller = Callable[[pa.RecordBatch], np.ndarray]
-
 
 class Hits(NamedTuple):
-    """The text, term and a hash of the neighbouring words of each occurrence; and every text's number of words."""
+    """How often which text holds which term, in order of text; and every text's number of words."""
 
     texts: np.ndarray
     terms: np.ndarray
-    contexts: np.ndarray
+    counts: np.ndarray
     n_words: np.ndarray
 
-    def only(self, lexicon: np.ndarray) -> Self:
-        listed = np.isin(self.terms, lexicon, kind="sort")
-        return Hits(self.texts[listed], self.terms[listed], self.contexts[listed], self.n_words)
-
-    def per_text(self) -> np.ndarray:
-        return np.bincount(self.texts, minlength=len(self.n_words))
+    def per_text(self, lexicon: np.ndarray) -> np.ndarray:
+        """How often each text holds any term of a lexicon."""
+        return np.bincount(self.texts, self.counts * np.isin(self.terms, lexicon), len(self.n_words))
 
 
 class Mined(NamedTuple):
@@ -73,40 +68,45 @@ def _terms(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return terms, at
 
 
-def find_terms(texts: pa.Array, lexicon: np.ndarray) -> Hits:
-    """All hits of a lexicon in a slab of whole texts, in order of text."""
-    words = split_terms(texts)
-    hashes = words.hashes()
+def _occurrences(words: Words, hashes: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, term and word number of each occurrence of a lexicon's terms."""
     terms, at = _terms(words, hashes)
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
     sieve[lexicon & _SIEVE_MASK] = True
     likely = np.flatnonzero(sieve[terms & _SIEVE_MASK])
-    likely = likely[np.argsort(at[likely], kind="stable")]
-    at = at[likely]
-    text = np.searchsorted(words.offsets, at, "right") - 1
-    before = hashes.take(at - 1, mode="clip") * (at > words.offsets[text])
-    after = hashes.take(at + 1, mode="clip") * (at + 1 < words.offsets[text + 1])
-    return Hits(text, terms[likely], shorten(before * GOLDEN + after), words.counts).only(lexicon)
+    found = likely[np.isin(terms[likely], lexicon)]
+    return np.searchsorted(words.offsets, at[found], "right") - 1, terms[found], at[found]
 
 
-def collect_hits(sample: DataFrame, lexicon: np.ndarray, labeller: Labeller) -> tuple[Hits, np.ndarray]:
+def find_terms(texts: pa.Array, lexicon: np.ndarray) -> Hits:
+    """All hits of a lexicon in a slab of whole texts."""
+    words = split_terms(texts)
+    text, term, _ = _occurrences(words, words.hashes(), lexicon)
+    pairs, counts = np.unique(np.stack([text, term]), axis=1, return_counts=True)
+    return Hits(*pairs, counts, words.counts)
+
+
+def collect_hits(sample: DataFrame, lexicon: np.ndarray) -> tuple[Hits, np.ndarray]:
     """A lexicon's hits in a bounded sample of texts, and the texts' labels, in an order that is always the same."""
 
     def describe(slab: pa.RecordBatch) -> Columns:
         hits = find_terms(slab["text"], lexicon)
-        offsets = offsets_of(hits.per_text()).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(offsets, getattr(hits, name)) for name in ("terms", "contexts")}
-        return {"key": slab["key"], "label": labeller(slab), "n_words": hits.n_words, **lists}
-
-    schema = "key bigint, label double, n_words bigint, terms array<bigint>, contexts array<bigint>"
-    rows = map_slabs(sample.withColumn("key", F.xxhash64("text")), describe, schema).toArrow()
-    rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
-    terms, contexts = (rows[name].combine_chunks() for name in ("terms", "contexts"))
-    columns = (terms.value_parent_indices(), terms.flatten(), contexts.flatten(), rows["n_words"])
+        offsets = np.searchsorted(hits.texts, np.arange(len(slab) + 1)).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(offsets, getattr(hits, name)) for name in ("terms", "counts")}
+        return {"key": slab["key"], "label": slab["label"], "n_words": hits.n_words, **lists}
+
+    schema = "key bigint, label double, n_words bigint, terms array<bigint>, counts array<bigint>"
+    rows = map_slabs(_keyed(sample), describe, schema).toArrow().sort_by("key")
+    terms, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
+    columns = (terms.value_parent_indices(), terms.flatten(), counts.flatten(), rows["n_words"])
     return Hits(*(column.to_numpy() for column in columns)), rows["label"].to_numpy()
 
 
-def _candidates(sample: DataFrame, labeller: Labeller) -> np.ndarray:
+def _keyed(sample: DataFrame) -> DataFrame:
+    return sample.select("text", "label", F.xxhash64("text", "label").alias("key"))
+
+
+def _candidates(sample: DataFrame) -> np.ndarray:
     """The terms that occur mostly in toxic texts; the ``MAX_CANDIDATES`` commonest if there are more."""
 
     def tally(slab: pa.RecordBatch) -> Columns:
@@ -114,7 +114,7 @@ def _candidates(sample: DataFrame, labeller: Labeller) -> np.ndarray:
         terms, at = _terms(words, words.hashes())
         pairs, _ = value_counts(terms.view(np.uint64) << SLAB_ROW_BITS | run_numbers(words.counts).view(np.uint64)[at])
         terms, texts = value_counts(shorten(pairs))
-        labels = labeller(slab)[(pairs & (1 << SLAB_ROW_BITS) - 1).view(np.int64)]
+        labels = slab["label"].to_numpy()[(pairs & (1 << SLAB_ROW_BITS) - 1).view(np.int64)]
         return {"term": terms, "texts": texts, "toxic": reduce_runs(np.add, labels, offsets_of(texts), np.float64)}
 
     totals = (
@@ -126,32 +126,52 @@ def _candidates(sample: DataFrame, labeller: Labeller) -> np.ndarray:
     return np.array([row.term for row in totals.orderBy(F.desc("toxic"), "term").take(MAX_CANDIDATES)], np.int64)
 
 
-def _evidence(toxic: pd.Series, clean: pd.Series, base_rate: float) -> pd.Series:
-    """The log-likelihood ratio of each term's own share of toxic texts against the share among all texts."""
-    own = (toxic / (toxic + clean)).clip(1e-9, 1 - 1e-9)
-    return toxic * np.log(own / base_rate) + clean * np.log((1 - own) / (1 - base_rate))
+def _mentions(sample: DataFrame, lexicon: np.ndarray) -> DataFrame:
+    """One row for each text and term in it, with a hash of the words around its first occurrence as ``context``."""
+
+    def find(slab: pa.RecordBatch) -> Columns:
+        words = split_terms(slab["text"])
+        hashes = words.hashes()
+        text, term, at = _occurrences(words, hashes, lexicon)
+        (text, term), first = np.unique(np.stack([text, term]), axis=1, return_index=True)
+        before = hashes.take(at[first] - 1, mode="clip") * (at[first] > words.offsets[text])
+        after = hashes.take(at[first] + 1, mode="clip") * (at[first] + 1 < words.offsets[text + 1])
+        context = shorten(before * GOLDEN + after)
+        return {"key": slab["key"].take(text), "label": slab["label"].take(text), "term": term, "context": context}
+
+    return map_slabs(_keyed(sample), find, "key bigint, label double, term bigint, context bigint")
+
+
+def _evidence(toxic: Column, clean: Column, base_rate: float) -> Column:
+    """The log-likelihood ratio of a term's own share of toxic texts against that of all; null unless it is higher."""
+    own = F.try_divide(toxic, toxic + clean)
+    ratio = toxic * F.log(own / base_rate) + F.zeroifnull(clean * F.log((1 - own) / (1 - base_rate)))
+    return F.when((own >= _MIN_PRECISION) & (own > base_rate), ratio)
 
 
-def mine_lexicons(sample: DataFrame, labeller: Labeller, suspected: np.ndarray) -> Mined:
-    """The terms that explain why texts of a bounded sample are toxic, and those ``suspected`` that mostly do not.
+def mine_lexicons(sample: DataFrame, suspected: np.ndarray) -> Mined:
+    """The terms that explain why texts of a sample are toxic, and those ``suspected`` that mostly do not.
 
     Every rare word of a much-copied toxic text looks toxic. Such bystanders always stand between the same
     neighbours, so a term is credited with no more toxic texts than it has different contexts in them.
     """
-    hits, labels = collect_hits(sample, np.union1d(_candidates(sample, labeller), suspected), labeller)
-    found = pd.DataFrame({"text": hits.texts, "term": hits.terms, "context": hits.contexts})
-    found["toxic"] = labels[hits.texts]
-    in_toxic = found[found["toxic"] >= 0.5]
-    terms = found.drop_duplicates(["text", "term"]).groupby("term")["toxic"].agg(toxic="sum", texts="count")
-    clean = terms["texts"] - terms["toxic"]
-    varied = terms["toxic"].clip(upper=in_toxic.groupby("term")["context"].nunique().reindex(terms.index, fill_value=0))
-    plausible = (varied >= _MIN_TOXIC_TEXTS) & (varied >= _MIN_VARIETY * terms["toxic"])
-    plausible &= varied >= _MIN_PRECISION * (varied + clean)
-    evidence = _evidence(varied, clean, (labels.sum() + 1) / (len(labels) + 2))[plausible]
-
-    ranked = in_toxic.drop_duplicates(["text", "term"]).merge(evidence.rename("evidence").reset_index(), on="term")
-    ranked = ranked.assign(is_stem=ranked["term"] % 2).sort_values(["evidence", "term"], ascending=False)
-    credits = ranked.groupby(["text", "is_stem"]).head(_STRONGEST_FEW)["term"].value_counts()
-    chosen = np.union1d(evidence.index[evidence >= _CONVINCING], credits.index[credits > 1]).astype(np.int64)
-    refuted = np.intersect1d(terms.index[clean > terms["toxic"]], suspected)
+    mentions = finish_step(_mentions(sample, np.union1d(_candidates(sample), suspected)))
+    base_rate = sample.agg((F.zeroifnull(F.sum("label")) + 1) / (F.count("*") + 2)).first()[0]
+    is_toxic, toxic, clean = F.col("label") >= 0.5, F.round(F.sum("label"), 1), F.round(F.sum(1 - F.col("label")), 1)
+    varied = F.least(toxic, F.count_distinct(F.when(is_toxic, F.col("context"))))
+    plausible = (varied >= _MIN_TOXIC_TEXTS) & (varied >= _MIN_VARIETY * toxic)
+    evidence = F.when(plausible, _evidence(varied, clean, base_rate)).alias("evidence")
+    judged = mentions.groupBy("term").agg(evidence, (clean > toxic).alias("mostly_clean")).collect()
+
+    ranked = [{"term": row.term, "evidence": row.evidence} for row in judged if row.evidence is not None]
+    within_text = Window.partitionBy("key", F.col("term") % 2).orderBy(F.desc("evidence"), F.desc("term"))
+    strongest = (
+        mentions.where(is_toxic)
+        .join(F.broadcast(small_frame(sample.sparkSession, ranked, "term bigint, evidence double")), "term")
+        .withColumn("among_strongest", F.row_number().over(within_text) <= _STRONGEST_FEW)
+        .groupBy("term")
+        .agg(((F.count_if("among_strongest") > 1) | (F.max("evidence") >= _CONVINCING)).alias("chosen"))
+    )
+    chosen = np.array(sorted(row.term for row in strongest.where("chosen").collect()), np.int64)
+    refuted = np.intersect1d(np.array([row.term for row in judged if row.mostly_clean], np.int64), suspected)
     return Mined(chosen[chosen % 2 == 0], chosen[chosen % 2 == 1], refuted)

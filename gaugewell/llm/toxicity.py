@@ -28,16 +28,11 @@ _TERM_PENALTY = 0.5
 
 def _lexicon_features(hits: Hits, lexicons: Mapping[str, np.ndarray]) -> np.ndarray:
     """A constant, and for each lexicon whether, how often and how densely it is hit."""
-    found = np.column_stack([hits.only(lexicon).per_text() for lexicon in lexicons.values()])
+    found = np.column_stack([hits.per_text(lexicon) for lexicon in lexicons.values()])
     percent = 100 * found / hits.n_words.clip(1)[:, None]
     return np.column_stack([np.ones(len(found)), found > 0, np.log1p(found), np.log1p(percent)])
 
 
-def _term_features(hits: Hits, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text that holds one of the sorted ``terms``, once, with that term's position."""
-    return np.unique(np.stack([hits.texts, np.searchsorted(terms, hits.terms)]), axis=1)
-
-
 @dataclass(frozen=True)
 class LinearClassifier:
     """Logistic regression on the hits of whole ``lexicons`` and on the presence of each of their sorted ``terms``."""
@@ -49,8 +44,7 @@ class LinearClassifier:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         hits = find_terms(texts, self.terms)
-        text, term = _term_features(hits, self.terms)
-        by_terms = np.bincount(text, self.term_weights[term], len(texts))
+        by_terms = np.bincount(hits.texts, self.term_weights[np.searchsorted(self.terms, hits.terms)], len(texts))
         by_lexicons = (_lexicon_features(hits, self.lexicons) * self.lexicon_weights).sum(axis=1)
         return pa.array(logistic(by_lexicons + by_terms))
 
@@ -76,9 +70,9 @@ class ToxicityModel:
 def _fit_classifier(lexicons: Mapping[str, np.ndarray], hits: Hits, targets: np.ndarray) -> LinearClassifier:
     """Minimise the cross-entropy to soft targets by RMSProp. All texts without a hit are one weighted row."""
     terms = np.unique(np.concatenate(list(lexicons.values())))
-    hit_texts, rows = np.unique(hits.texts, return_inverse=True)
-    hits = hits._replace(texts=rows, n_words=np.append(hits.n_words[hit_texts], 0))
-    features, (row, term) = _lexicon_features(hits, lexicons), _term_features(hits, terms)
+    term = np.searchsorted(terms, hits.terms)
+    hit_texts, row = np.unique(hits.texts, return_inverse=True)
+    features = _lexicon_features(hits._replace(texts=row, n_words=np.append(hits.n_words[hit_texts], 0)), lexicons)
     # One made-up clean text keeps the constant defined when every text has a hit or there is none.
     texts = np.append(np.ones(len(hit_texts)), len(targets) - len(hit_texts) + 1)
     toxic = np.append(targets[hit_texts], np.delete(targets, hit_texts).sum())
@@ -144,22 +138,16 @@ def train_toxicity(
     known = F.broadcast(_known_labels(labels, sample_size))
     texts = documents.select("doc_id", whole_text().alias("text")).join(known, "doc_id", "left").drop("doc_id")
     sample = _sample(texts, sample_size)
-
-    def given(slab: pa.RecordBatch) -> np.ndarray:
-        return slab["label"].to_numpy(zero_copy_only=False)
-
-    lexicons = {name: lexicon_of(words) for name, words in abusive_words.items()}
-    mined = mine_lexicons(sample.where(F.col("label").isNotNull()), given, lexicon_of(" ".join(abusive_words.values())))
-    lexicons = {name: np.setdiff1d(lexicon, mined.refuted) for name, lexicon in lexicons.items()}
+    mined = mine_lexicons(sample.where(F.col("label").isNotNull()), lexicon_of(" ".join(abusive_words.values())))
+    lexicons = {name: np.setdiff1d(lexicon_of(words), mined.refuted) for name, words in abusive_words.items()}
     panel = Panel(lexicons | {"mined words": mined.words, "mined stems": mined.stems})
     label_model = _fit_to_votes(texts, panel)
 
-    def posterior(slab: pa.RecordBatch) -> np.ndarray:
-        return np.where(np.isnan(given(slab)), label_model.posterior(panel.votes(slab["text"])), given(slab))
-
-    inferred = mine_lexicons(sample, posterior, lexicon_of(""))
+    posterior = apply_to_slabs(F.col("text"), lambda slab: pa.array(label_model.posterior(panel.votes(slab))), "double")
+    taught = finish_step(sample.withColumn("label", F.coalesce("label", posterior)))
+    inferred = mine_lexicons(taught, lexicon_of(""))
     lexicons = {**panel.lexicons, "inferred words": inferred.words, "inferred stems": inferred.stems}
-    hits, targets = collect_hits(sample, np.concatenate(list(lexicons.values())), posterior)
+    hits, targets = collect_hits(taught, np.concatenate(list(lexicons.values())))
     return ToxicityModel(panel, label_model, _fit_classifier(lexicons, hits, targets))
 
 

@@ -37,10 +37,11 @@ class Panel:
     lexicons: Mapping[str, np.ndarray]
 
     def _ballots(self, texts: pa.Array) -> Iterator[tuple[str, bool, np.ndarray]]:
-        hits = find_terms(texts, np.concatenate(list(self.lexicons.values())))
-        yield "no listed term", False, hits.per_text() == 0
+        listed = np.concatenate(list(self.lexicons.values()))
+        hits = find_terms(texts, listed)
+        yield "no listed term", False, hits.per_text(listed) == 0
         for name, lexicon in self.lexicons.items():
-            found = hits.only(lexicon).per_text()
+            found = hits.per_text(lexicon)
             yield f"{name}: mentioned", True, found > 0
             yield f"{name}: repeated", True, found > 1
             yield f"{name}: dense", True, found > _DENSE_SHARE * hits.n_words
