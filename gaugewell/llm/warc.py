@@ -26,6 +26,7 @@ ARCHIVE_BYTES = 256 * 1024 * 1024
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 _SUFFIX = ".warc.gz"
+_ARCHIVE = "path string, records bigint, bytes bigint"
 _BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_RECORDS = 2000
 _PAGE_ID = "X-Page-ID"
@@ -90,16 +91,22 @@ def _member(record: dict, date: str) -> bytes:
     return compress_record(headers, f"{http}\r\n\r\n".encode() + record["payload"])
 
 
-def _write_archive(path: str, first: bytes, members: Iterator[bytes], archive_bytes: int) -> Columns:
-    """Take members until the archive is full. It gets its name only when whole, in place of any earlier attempt's."""
-    system, target = _locate(path)
-    draft = f"{target.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
+def _write_draft(draft: str, first: bytes, members: Iterator[bytes], archive_bytes: int) -> Columns:
+    """Take members until the archive is full."""
+    system, target = _locate(draft)
+    with system.open_output_stream(target, compression=None) as stream:
         records, size = 1, stream.write(first)
         while size < archive_bytes and (member := next(members, None)):
             records, size = records + 1, size + stream.write(member)
-    system.move(draft, target)
-    return {"path": [path], "records": [records], "bytes": [size]}
+    return {"draft": [draft], "records": [records], "bytes": [size]}
+
+
+def _publish_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for archive in (archive for batch in batches for archive in batch.to_pylist()):
+        (system, draft), (_, target) = _locate(archive["draft"]), _locate(archive["path"])
+        if not system.get_file_info(target).is_file:
+            system.move(draft, target)
+        yield {name: [value] for name, value in archive.items()}
 
 
 def write_archives(
@@ -107,8 +114,8 @@ def write_archives(
 ) -> DataFrame:
     """Write the result of ``plan_records`` into a new folder, and list each archive's ``path``, ``records``, ``bytes``.
 
-    Spark commits that list, so it names every record once even if tasks are lost and repeated. A null URL is written
-    as ``about:blank``, and characters that no URL may hold are percent-encoded.
+    Tasks write hidden drafts, and only those of the attempts that Spark commits get their names, so a lost or repeated
+    task doubles no record. A null URL becomes ``about:blank``, and characters unfit for a URL are percent-encoded.
     """
     storage = Storage(records.sparkSession, folder)
     if storage.names(folder):
@@ -122,9 +129,10 @@ def write_archives(
         members = (_member(row, date) for row in rows)
         for number, first in enumerate(members):
             path = f"{folder}/pages-{TaskContext.get().partitionId():06}-{number:04}{_SUFFIX}"
-            yield _write_archive(path, first, members, archive_bytes)
+            yield {"path": [path]} | _write_draft(f"{folder}/.draft-{uuid.uuid4().hex}", first, members, archive_bytes)
 
-    return materialize(map_batches(records, write, "path string, records bigint, bytes bigint"))
+    drafts = materialize(map_batches(records, write, f"draft string, {_ARCHIVE}"))
+    return materialize(map_batches(drafts, _publish_drafts, _ARCHIVE))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,14 @@ def test_damage_is_reported_and_costs_no_other_record():
     assert records[-1].error == "broken gzip member"
 
 
+def test_a_write_that_fails_half_way_leaves_no_archive(spark, tmp_path):
+    url = "if(id < 3, 'http://example.org/', raise_error('made-up outage')) AS url"
+    pages = spark.range(4, numPartitions=4).selectExpr("id AS page_id", url, "'page' AS html")
+    with pytest.raises(Exception, match="made-up outage"):
+        warc.write_archives(warc.plan_records(pages), str(tmp_path))
+    assert warc.list_archives(spark, str(tmp_path)).isEmpty()
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     archives = warc.write_archives(warc.plan_records(frame(spark, [], PAGES)), str(tmp_path))
     assert archives.isEmpty() and warc.read_archives(archives).isEmpty()
