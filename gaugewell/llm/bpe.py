@@ -23,7 +23,7 @@ def _cut_into_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFr
     strides = texts.select(
         "doc_id",
         F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "text"), 256).alias("key"),
-        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}"), 0).alias("strides"),
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0).alias("strides"),
     )
     chunks = F.transform("strides", lambda own, n: F.concat_ws("", own, F.get("strides", n + 1).substr(1, overlap)))
     return (

@@ -35,7 +35,7 @@ def odd_rows(first_id: int = 9000) -> list[Row]:
         "nul\x00byte nul\x00 nul and\u00a0no-break\u2003spaces \u00a0x \u2028 y\x1c z \x85",
         "Ünïcödé İ ß 漢字かな 🙂👩‍👩‍👧 e\u0301 it's we'll <|endoftext|>",
         "a a a a a a\na a a a a a\n\n  \n\na a a a a a\r\n  ",
-        "w" * 70_000,
+        "w" * 70_000 + " " + "🙂-" * 20_000,
         " " * 40_000 + "end",
         prose(1, 110_000),
     ]
