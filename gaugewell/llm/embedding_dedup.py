@@ -232,8 +232,8 @@ def near_duplicate_vectors(
     nodes = finish_step(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     passes = range(passes_for(nodes.count(), threshold, window, recall))
-    rounds = (passes[first : first + _PASSES_AT_ONCE] for first in passes[::_PASSES_AT_ONCE])
-    links = reduce(DataFrame.union, (_links_of_passes(nodes, some, window, threshold) for some in rounds))
+    groups = (passes[first : first + _PASSES_AT_ONCE] for first in passes[::_PASSES_AT_ONCE])
+    links = reduce(DataFrame.union, (_links_of_passes(nodes, some, window, threshold) for some in groups))
     facts = _component_facts(finish_step(_members(nodes, links, threshold)), threshold, block_vectors)
     per_content = nodes.join(facts, "node", "left").select(
         "content",

@@ -129,7 +129,8 @@ def _measure(texts: pa.Array) -> pa.Array:
 def build_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each ``doc_id`` with the ``MEASUREMENTS`` of its whole text, its ``failure_bits`` and the ``evaluated_bits``.
 
-    Words are parted by ASCII white space and lines by line feeds. There is one pass and no shuffle.
+    Words are parted by ASCII white space and lines by line feeds. Windows of words are compared by 64-bit hashes.
+    There is one pass and no shuffle.
 
     Every row gives one row, also if it is repeated or its id is null. A null text measures as an empty one: all
     zeros. A rule whose condition is null does not fail. Other columns are ignored, and no rows give no rows.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.operators.components import connected_components
 from gaugewell.operators.joins import FEW_SALTS, lookup_join, salted_join
-from gaugewell.sources.storage import materialize, small_frame
+from gaugewell.sources.storage import materialize
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -73,8 +73,9 @@ def declared_links(pages: DataFrame) -> DataFrame:
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A table for ``judge_urls`` from a few rules, each a verdict, a host and a path."""
-    names = ("verdict", "host", "path")
-    return small_frame(spark, [dict(zip(names, rule)) for rule in rules], "verdict string, host string, path string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    layout = "array<struct<verdict: string, host: string, path: string>>"
+    return spark.range(1, numPartitions=1).select(F.inline(listed.cast(layout)))
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

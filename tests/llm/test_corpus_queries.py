@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gaugewell.llm import queries
 from gaugewell.llm.corpus import read_table
+from gaugewell.llm.url_filters import judge_urls, rule_table
 from gaugewell.plans.sql import expected_result_sql
 from tests.compare import assert_same_rows
 from tests.llm.texts import frame, odd_rows, prose
@@ -41,6 +42,28 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_roo
     assert flagged[1] > 0.85 and flagged[0] < 0.01
 
 
+def test_blocks_follow_the_sample_pages_that_moved_to_a_blocked_site(spark, sample):
+    pages = read_table(spark, sample, "pages")
+    # A made-up redirect log: every page under .net has moved to .com, by way of a link shortener.
+    short, moved = F.concat(F.lit("http://short.example/"), "page_id"), F.regexp_replace("url", r"\.net/", ".com/")
+    moving = pages.where(F.col("url") != moved)
+    redirects = moving.select("url", short).union(moving.select(short, moved)).toDF("source", "target")
+    verdicts = judge_urls(pages, rule_table(spark, queries.URL_RULES), redirects)
+    changed = verdicts.subtract(queries.url_verdicts(spark, sample)).where("verdict = 'block'").select("page_id")
+    assert_same_rows(changed, pages.where(F.col("url").contains(".net/de/")).select("page_id"))
+    assert not changed.isEmpty()
+
+
+def test_the_three_tokenising_queries_agree_on_every_document(spark, sample):
+    documents, coded = read_table(spark, sample, "documents"), queries.bpe_round_trip(spark, sample).toArrow()
+    digests = documents.select("doc_id", F.sha2("text", 256).alias("decoded_sha256"))
+    assert_same_rows(digests, coded.select(["doc_id", "decoded_sha256"]))
+    by_section = queries.section_token_counts(spark, sample).groupBy("doc_id").agg(F.sum("n_tokens"))
+    by_piece = queries.packed_pieces(spark, sample).groupBy("doc_id").agg(F.sum("length") - 1)
+    for counts in (by_section, by_piece):
+        assert_same_rows(counts.toDF("doc_id", "n_tokens"), coded.select(["doc_id", "n_tokens"]))
+
+
 def test_each_stage_drops_what_it_should_and_the_rest_is_packed(spark, tmp_path):
     clean = [(key, prose(key, 120), "xx") for key in range(10, 90)]
     # The insults are made up for the test.
