@@ -58,13 +58,15 @@ class InvertedIndex:
         list_lengths = np.diff(list_starts, append=len(terms))
         list_of = np.empty(len(terms), np.int64)
         list_of[by_term] = run_numbers(list_lengths)
-        self._offsets = offsets
-        self._starts, self._lengths = list_starts[list_of], list_lengths[list_of]
+        # A term that no other document has cannot find one.
+        shared = np.flatnonzero(list_lengths[list_of] > 1)
+        self._offsets = np.searchsorted(shared, offsets).tolist()
+        self._starts, self._lengths = list_starts[list_of[shared]], list_lengths[list_of[shared]]
         self._documents = run_numbers(np.diff(offsets))[by_term]
         self._weights = weights[by_term].astype(np.float64)
 
     def scores(self, query: int) -> np.ndarray:
-        """Every document's score for a query made of all the terms of document number ``query``."""
+        """The other documents' scores for a query made of all the terms of document number ``query``."""
         terms = slice(self._offsets[query], self._offsets[query + 1])
         postings = ranges(self._starts[terms], self._lengths[terms])
         return np.bincount(self._documents[postings], self._weights[postings], len(self._offsets) - 1)
@@ -80,52 +82,52 @@ def _analyse(texts: pa.Array) -> _Analysis:
     return _Analysis(to_bags(hashes, words.counts), words.counts, topics.view(np.int64), loads)
 
 
+def _counters() -> tuple[np.ndarray, list[np.ndarray]]:
+    """One array of zeros, and its parts: documents per term, bytes per topic, all documents, and all words."""
+    counters = np.zeros(2 * BUCKETS + 2, np.int64)
+    return counters, np.split(counters, [BUCKETS, 2 * BUCKETS, 2 * BUCKETS + 1])
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per bucket: the documents with such a term, and the documents, words and bytes of such a topic."""
-    tallies = {name: np.zeros(BUCKETS, np.int64) for name in ("frequency", "documents", "words", "load")}
+    counters, (frequency, load, documents, words) = _counters()
     for texts in (batch["text"] for batch in batches):
         for found in (_analyse(texts[slab]) for slab in slabs(texts)):
-            np.add.at(tallies["frequency"], found.terms.hashes & BUCKETS - 1, 1)
-            np.add.at(tallies["documents"], found.topics, 1)
-            np.add.at(tallies["words"], found.topics, found.lengths)
-            np.add.at(tallies["load"], found.topics, found.loads)
-    used = np.flatnonzero(tallies["frequency"] | tallies["documents"])
-    yield {"bucket": used} | {name: tally[used] for name, tally in tallies.items()}
+            np.add.at(frequency, found.terms.hashes & BUCKETS - 1, 1)
+            np.add.at(load, found.topics, found.loads)
+            documents += len(found.lengths)
+            words += found.lengths.sum()
+    used = np.flatnonzero(counters)
+    yield {"counter": used, "amount": counters[used]}
 
 
 def _corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
     """The terms' inverse document frequencies, the mean word count, and the topics' offsets when laid end to end."""
-    names = ("frequency", "documents", "words", "load")
-    tallies = map_batches(texts.select("text"), _tally, ", ".join(f"{name} bigint" for name in ("bucket", *names)))
-    totals = tallies.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    frequency, documents, words, load = dense = np.zeros((len(names), BUCKETS), np.int64)
-    dense[:, totals["bucket"].to_numpy()] = [totals[name].to_numpy() for name in names]
-    odds = (documents.sum() - frequency + 0.5) / (frequency + 0.5)
-    return np.log(odds.clip(1)).astype(np.float32), max(words.sum(), 1) / max(documents.sum(), 1), offsets_of(load)
+    tallies = map_batches(texts.select("text"), _tally, "counter int, amount bigint")
+    totals = tallies.groupBy("counter").agg(F.sum("amount").alias("amount")).toArrow()
+    counters, (frequency, load, documents, words) = _counters()
+    counters[totals["counter"].to_numpy()] = totals["amount"].to_numpy()
+    odds = (documents - frequency + 0.5) / (frequency + 0.5)
+    return np.log(odds.clip(1)).astype(np.float32), max(words.item(), 1) / max(documents.item(), 1), offsets_of(load)
 
 
 def _fill_windows(sizes: list[int], index: InvertedIndex, window: int) -> Iterator[_Piece]:
     """Fill each window from its seed's best unused neighbours. The document that overflows seeds the next one."""
-    unused = np.ones(len(sizes), bool)
+    barred = np.zeros(len(sizes))
     position = seed = 0
-    neighbours: list[tuple[int, float]] = []
+    scores = None
     for _ in sizes:
         if position % window == 0:
-            document, relevance = int(unused.argmax()), 0.0
-        else:
-            if not neighbours:
-                candidates = np.flatnonzero(unused)
-                scores = index.scores(seed)[candidates]
-                # Every document has a token, so the window cannot take more of them than it has room left.
-                best_last = np.argsort(-scores, kind="stable")[: window - position % window][::-1]
-                neighbours = list(zip(candidates[best_last].tolist(), scores[best_last].tolist()))
-            document, relevance = neighbours.pop()
-        unused[document] = False
+            scores = barred
+        elif scores is None:
+            scores = index.scores(seed) + barred
+        document = int(scores.argmax())
+        relevance = scores[document]
+        scores[document] = barred[document] = -np.inf
         start = 0
         while start < sizes[document]:
             sequence, offset = divmod(position, window)
             if offset == 0:
-                seed, neighbours = document, []
+                seed, scores = document, None
             length = min(sizes[document] - start, window - offset)
             yield _Piece(document, start, length, sequence, offset, relevance)
             start, position = start + length, position + length
@@ -203,7 +205,7 @@ def pack_documents(
         f"{doc_id}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "
         "relevance double"
     )
-    shards = map_slabs(texts, prepare, prepared, ENCODING_SLAB_BYTES).groupBy("shard")
+    shards = map_slabs(texts, prepare, prepared, 2 * ENCODING_SLAB_BYTES).groupBy("shard")
     return shards.applyInArrow(lambda shard: _pack_shard(shard, window, end_id, stored_id), packed)
 
 
