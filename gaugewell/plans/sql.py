@@ -1,7 +1,8 @@
 """The plain SQL (DuckDB dialect) that says what a query returns, for checking the query against it."""
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 # Relations that several statements build on; a later one may use an earlier one.
 _SHARED = ("decoded_messages", "judged_messages", "good_readings", "series_points", "stream_times", "faulty_readings")
@@ -9,13 +10,12 @@ _SHARED = ("decoded_messages", "judged_messages", "good_readings", "series_point
 
 def expected_result_sql(query: Callable) -> str | None:
     """One statement over the dataset's tables, or None if the query's result cannot be stated in SQL."""
-    package = query.__module__.rpartition(".")[0]
-    source = files(package) / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not source.is_file():
         return None
     statement = source.read_text(encoding="utf-8")
     for name in reversed(_SHARED):
         if name in statement:
-            definition = (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+            definition = Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
             statement = f"WITH {name} AS (\n{definition})\nSELECT * FROM (\n{statement})\n"
     return statement

@@ -25,6 +25,7 @@ _DEFINITION = "_table.sql"
 # Left in a partition's first folder to say where it is now. Readers that bypass the catalog fail on it, rather
 # than return outdated rows.
 _MOVED = "MOVED-read-this-table-by-name"
+_FILE_FORMATS = ("parquet", "orc", "json")
 _APPENDED = "appended-"
 _REWRITES = "_rewrites"
 # Readers have so many further rewrites to finish with the files of one that this run made.
@@ -52,8 +53,9 @@ def _value_of(part: str) -> str:
 class Table(BatchFolder):
     """The table at ``location``, which is ``catalog:NAME`` or else a folder, after which the table is then named.
 
-    ``ensure_table`` creates one. A partition column is text and never null. Within this class, a *part* is the name
-    of a partition's folder, such as ``day=2024-03-01``; an unpartitioned table has one, the empty name.
+    ``ensure_table`` creates one. A partition column is text and never null, and nobody else may set a partition's
+    location. Within this class, a *part* is the name of a partition's folder, such as ``day=2024-03-01``; an
+    unpartitioned table has one, the empty name.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -86,7 +88,7 @@ class Table(BatchFolder):
                 raise FileNotFoundError(f"there is no table at {self.location}")
             definition = self.storage.read_text(f"{self.path}/{_DEFINITION}")
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {sql_text(self.path)}")
-            self._set_locations({part: self._folder(part) for part in self._parts()})
+            self.refresh()
 
     @cached_property
     def _details(self) -> dict[str, str]:
@@ -117,15 +119,21 @@ class Table(BatchFolder):
         return [name for name in self.storage.visible_names(folder) if name != _MOVED]
 
     def _set_locations(self, folders: dict[str, str]) -> None:
-        rewritten = self.was_rewritten()
-        for part, folder in folders.items():
-            clause = f"PARTITION ({self.partition_by} = {sql_text(unquote(part.partition('=')[2]))})" if part else ""
-            if part:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clause}")
-            if rewritten:
-                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET LOCATION {sql_text(folder)}")
+        clauses = {
+            part: f"PARTITION ({self.partition_by} = {sql_text(unquote(part.partition('=')[2]))})" if part else ""
+            for part in folders
+        }
+        if any(clauses.values()):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses.values())}")
+        if self.was_rewritten():
+            for part, folder in folders.items():
+                self.spark.sql(f"ALTER TABLE {self.name} {clauses[part]} SET LOCATION {sql_text(folder)}")
         self.spark.catalog.refreshTable(self.name)
 
+    def refresh(self, partitions: Collection[str] | None = None) -> None:
+        """Enter the partitions that a process with a catalog of its own may have added or moved."""
+        self._set_locations({part: self._folder(part) for part in self._parts(partitions)})
+
     def was_rewritten(self) -> bool:
         """Whether anything but appends has ever changed the table."""
         return self.storage.exists(f"{self.path}/{_REWRITES}")
@@ -159,6 +167,11 @@ class Table(BatchFolder):
         own = f"concat(coalesce({self.partition_by or 'NULL'}, ''), '/', _metadata.file_name)"
         return F.expr(f"{own} IN ({', '.join(map(sql_text, listed))})") if files else F.lit(False)
 
+    def _require_plain_files(self) -> None:
+        has_sink_log = self.storage.exists(f"{self.path}/_spark_metadata")
+        if has_sink_log or self._details["Provider"].lower() not in _FILE_FORMATS:
+            raise ValueError(f"{self.location} keeps its own list of files, so only its format's writer can change it")
+
     def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
         """Unless the caller has ``arranged`` the rows, a small day becomes one file and a large one many."""
         schema, column = self.schema, self.partition_by
@@ -174,14 +187,16 @@ class Table(BatchFolder):
         """Add rows, unless the batch with this ``stamp`` was added before. Missing columns become null."""
         if self.has(stamp):
             return
+        self._require_plain_files()
         with self.incoming(self._writer(rows, arranged), stamp) as written:
-            for part in self._parts_in(written):
-                source, names = f"{written}/{part}", self._files(f"{written}/{part}")
-                # A rewrite may move the partition meanwhile, and the files then follow it.
-                while (target := self._folder(part)) != source:
-                    names = self._hand_over(names, source, target, self.storage.move)
-                    self._set_locations({part: target})
-                    source = target
+            places = {part: f"{written}/{part}" for part in self._parts_in(written)}
+            names = {part: self._files(folder) for part, folder in places.items()}
+            # A rewrite may move a partition meanwhile, and the files then follow it.
+            while (targets := {part: self._folder(part) for part in places}) != places:
+                for part, target in targets.items():
+                    names[part] = self._hand_over(names[part], places[part], target, self.storage.move)
+                self._set_locations(targets)
+                places = targets
 
     def _hand_over(self, names: Sequence[str], source: str, target: str, transfer: Callable) -> list[str]:
         self.storage.make_folder(target)
@@ -206,13 +221,14 @@ class Table(BatchFolder):
         """
         if self.has(stamp):
             return set()
+        self._require_plain_files()
 
         def files_of(parts: Collection[str]) -> list[str]:
             return [f"{part}/{name}" for part in parts for name in self._files(self._folder(part))]
 
         def write(folder: str) -> list[str]:
             parts = self._parts(partitions)
-            self._set_locations({part: self._folder(part) for part in parts})
+            self.refresh(partitions)
             replaced = files_of(parts)
             self._writer(change(self.read(partitions).where(self._in_files(replaced))), arranged).save(folder)
             for part in parts:

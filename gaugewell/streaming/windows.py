@@ -5,7 +5,7 @@ results do not depend on where batches are cut. Each window is written once, whe
 end, and its state is then released. Rows are combined before the shuffle, so a busy device is harmless.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from gaugewell.operators.validation import accepted_readings, in_range_readings
 from gaugewell.schemas import ALLOWED_DISORDER, MAX_PAUSE, MINUTE_AGGREGATE, SERIES
 from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import cached
-from gaugewell.sources.table import ensure_table, scan_lake
+from gaugewell.sources.table import ensure_table
 from gaugewell.streaming.runtime import (
     EVENT_INSTANT,
     StreamSettings,
@@ -47,9 +47,10 @@ def start_minute_aggregates(
             table.append(closed, stamp)
             return
         with cached(closed):
-            since, first_day = closed.agg(F.min("window_start"), F.min("day")).first()
-            recent = F.col("window_start") >= time_literal(since) if since else F.lit(False)
-            table.append(closed.join(scan_lake(table, first_day).where(recent), list(WINDOW_KEY), "left_anti"), stamp)
+            since, days = closed.agg(F.min("window_start"), F.collect_set("day")).first()
+            table.refresh(days)
+            stored = table.read(days).where(F.col("window_start") >= time_literal(since or datetime.min))
+            table.append(closed.join(stored, list(WINDOW_KEY), "left_anti"), stamp)
 
     return checkpointed_write(minute_aggregates(counted, EVENT_INSTANT), write_batch, [table], settings)
 

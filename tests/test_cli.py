@@ -120,6 +120,8 @@ def test_a_catalog_table_can_be_filled_and_audited(spark, run, tmp_path):
     run(f"ingest-catalog SOURCE {sink} --undecodable ~/aside --checkpoint ~/progress --once")
     run("publish-audited --lake catalog:audited_lake SPECS --output ~/out --last-day 2024-03-06")
     assert [Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("published", "quarantine")] == [10, 1]
+    with pytest.raises(ValueError, match="its own list of files"):
+        run("purge-retired --table catalog:audited_lake ROSTER")
 
 
 @pytest.mark.parametrize("job", ["ingest --table ~/lake", "ingest-all SPECS --output ~/out --state-partitions 1"])
