@@ -25,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_SLAB_BYTES = 4 * 1024 * 1024
 
 _ANY_TEXT = r"[\s\S]+"
-_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_PIECES = 1 << 17
 # The pattern matcher inside tiktoken gives up on runs of white space that are far longer than this.
 _LONGEST_JOINED_WORD = 10_000
 # UTF-8 bytes that cannot begin white space; the four left out begin U+0085, U+00A0, U+1680, U+20xx and U+3000.
@@ -46,13 +46,13 @@ class Vocabulary:
         self.size = max(ranks.values()) + 1
         self._pattern = regex.compile(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
-        splits = {"merger": _ANY_TEXT, "encoder": pattern}
-        shared = {
-            name: tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
-            for name, split in splits.items()
-        }
-        shared["tokens"] = pa.array([by_id.get(rank, b"") for rank in range(self.size)], pa.large_binary())
-        self._shared = spark.sparkContext.broadcast(shared)
+        # Each is shared on its own, so that a worker loads only those that it uses.
+        share = spark.sparkContext.broadcast
+        self._tokens = share(pa.array([by_id.get(rank, b"") for rank in range(self.size)], pa.large_binary()))
+        self._merger, self._encoder = (
+            share(tiktoken.Encoding("own", pat_str=split, mergeable_ranks=ranks, special_tokens={}))
+            for split in (_ANY_TEXT, pattern)
+        )
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str, pattern: str = BYTE_LEVEL_PATTERN) -> Self:
@@ -80,7 +80,7 @@ class Vocabulary:
 
     def piece_encoder(self) -> Callable[[Iterable[str]], bytes]:
         """A function from pre-tokens to their ids, which remembers a bounded number of pieces."""
-        merge = self._shared.value["merger"].encode_ordinary
+        merge = self._merger.value.encode_ordinary
 
         @lru_cache(_REMEMBERED_PIECES)
         def encode_piece(piece: str) -> bytes:
@@ -90,12 +90,12 @@ class Vocabulary:
 
     def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token begins in the bytes that ``ids`` decode to, and then where the last one ends."""
-        return offsets_of(np.diff(byte_view(self._shared.value["tokens"])[1])[ids])
+        return offsets_of(np.diff(byte_view(self._tokens.value)[1])[ids])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The tokens' bytes end to end, for each binary list of ids. An id beyond the vocabulary raises."""
         ids, offsets = byte_view(id_lists)
-        data, token_offsets = byte_view(self._shared.value["tokens"].take(ids.view(ID_TYPE)))
+        data, token_offsets = byte_view(self._tokens.value.take(ids.view(ID_TYPE)))
         return binary_runs(data, token_offsets[offsets // ID_TYPE.itemsize])
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +123,7 @@ class Vocabulary:
         joinable = (lengths > 1) & (lengths <= _LONGEST_JOINED_WORD) & (data[starts] == ord(" "))
         joinable &= _BEGINS_VISIBLE[data.take(starts + 1, mode="clip")]
         joined, joined_offsets = byte_view(words.filter(joinable))
-        ids = self._shared.value["encoder"].encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+        ids = self._encoder.value.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
         together = binary_runs(ids, np.searchsorted(self.byte_offsets(ids), joined_offsets))
         encode = self.piece_encoder()
         alone = [encode(self.pre_tokens(word.decode())) for word in words.filter(~joinable).to_pylist()]
