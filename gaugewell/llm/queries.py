@@ -42,10 +42,8 @@ def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) ->
     path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     vocabulary = Vocabulary.from_tokenizer_json(documents.sparkSession, path)
     pieces = pack_documents(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.select(
-        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
-        *("doc_tokens", "sequence_id", "offset", "relevance", "ids"),
-    )
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset", "relevance", "ids")
 
 
 def _ranked_vocabulary(spark: SparkSession, tokenizer_dir: str | None) -> Vocabulary:
@@ -58,11 +56,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str, output: str | None = None
     ledger = quality_rules.store_ledger(read_table(spark, sf_dir, "documents"), f"{folder}/ledger")
     policies = (quality_rules.BASE_POLICY, quality_rules.PROSE_POLICY, quality_rules.STRICT_POLICY)
     quality_rules.ablations(ledger, policies).write.parquet(f"{folder}/ablations")
-    base_failed = ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits"))
-    return quality_rules.apply_policy(ledger, quality_rules.PROSE_POLICY).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *(base_failed.alias("base_failed"), "kept", "failure_bits", "policy"),
-    )
+    base_failed = (~quality_rules.BASE_POLICY.keeps(F.col("failure_bits"))).alias("base_failed")
+    reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.apply_policy(ledger, quality_rules.PROSE_POLICY)
+    return judged.select("doc_id", *reported, base_failed, "kept", "failure_bits", "policy")
 
 
 def section_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
