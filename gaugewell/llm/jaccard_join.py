@@ -8,8 +8,9 @@
 """
 
 from collections.abc import Iterator
-from itertools import combinations, product
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +24,12 @@ from gaugewell.operators.joins import FEW_SALTS, lookup_join, salted_join
 BLOCK_TEXTS = 256
 
 _BLOCK_BYTES = 512 * 1024
+# Two blocks must fit in one slab.
+_MOST_BLOCK_TEXTS = 1024
 # A set's id begins with how much of it is its own, so the least id in a list is its most typical member.
 _ODDNESS_LEVELS = 127
 _ODDNESS_SHIFT = 56
 
-# A set's id and the UTF-8 bytes of its text.
-_Member = dict[str, int | bytes]
-
 
 def _undecided(texts: DataFrame, sized: DataFrame, holes: Pigeonholes) -> DataFrame:
     """The ``fingerprint`` and ``oddness`` of the texts that cannot put all their units on lists of their own."""
@@ -99,33 +99,36 @@ def _allocate(entries: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_links(left: list[_Member], right: list[_Member], holes: Pigeonholes) -> Iterator[tuple[int, int]]:
+def _spanning_links(left: pa.StructArray, right: pa.StructArray, holes: Pigeonholes) -> Iterator[tuple[int, int]]:
     """Links that connect all similar pairs between two blocks, or within ``left`` if ``right`` is empty.
 
-    The shingles themselves are compared, not hashes. A pair that is connected already is passed over.
+    Hashes only rule pairs out; a link is verified on the shingles themselves, unless its ends are connected already.
     """
-    known: dict[tuple, tuple] = {}
-    sets, classes = {}, {}
-    for member in left + right:
-        words = member["text"].lower().split()
-        found = zip(*(words[shift:] for shift in range(min(holes.width, len(words)))))
-        sets[member["set_id"]] = {known.setdefault(shingle, shingle) for shingle in found}
-        classes[member["set_id"]] = [member["set_id"]]
-    ids = list(sets)
-    for one, other in product(ids[: len(left)], ids[len(left) :]) if right else combinations(ids, 2):
-        if classes[one] is not classes[other]:
-            shared = len(sets[one] & sets[other])
-            if 100 * shared >= holes.percent * (len(sets[one]) + len(sets[other]) - shared):
-                merged = classes[one] + classes[other]
-                classes.update(dict.fromkeys(merged, merged))
-                yield one, other
+    ids, texts = pa.concat_arrays([left, right]).flatten()
+
+    @cache
+    def shingles(member: int) -> set[tuple[bytes, ...]]:
+        words = texts[member].as_py().encode().lower().split()
+        return set(zip(*(words[shift:] for shift in range(min(holes.width, len(words))))))
+
+    likely = np.triu(holes.look_similar(texts) if len(texts) > 2 else np.ones((len(texts),) * 2, bool), 1)
+    if len(right):
+        likely[len(left) :] = likely[:, : len(left)] = False
+    classes = np.arange(len(texts))
+    for one in np.flatnonzero(likely.any(axis=1)).tolist():
+        for other in np.flatnonzero(likely[one] & (classes != classes[one])).tolist():
+            if classes[one] != classes[other]:
+                shared, union = len(shingles(one) & shingles(other)), len(shingles(one) | shingles(other))
+                if 100 * shared >= holes.percent * union:
+                    classes[classes == classes[other]] = classes[one]
+                    yield ids[one].as_py(), ids[other].as_py()
 
 
 def _verify(block_pairs: DataFrame, holes: Pigeonholes) -> DataFrame:
     def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             blocks = zip(batch["left"], batch["right"])
-            links = [link for left, right in blocks for link in _spanning_links(left.as_py(), right.as_py(), holes)]
+            links = [link for left, right in blocks for link in _spanning_links(left.values, right.values, holes)]
             yield {"set_id": [one for one, _ in links], "other": [other for _, other in links]}
 
     return map_batches(block_pairs.select("left", "right"), verify_all, "set_id bigint, other bigint")
@@ -159,7 +162,7 @@ def _links(sets: DataFrame, holes: Pigeonholes, block_texts: int) -> DataFrame:
     """
     entries = finish_step(_shared_entries(sets, holes))
     probes = finish_step(_allocate(entries))
-    members = sets.select("set_id", F.col("text").cast("binary"))
+    members = sets.select("set_id", "text")
     hubs = probes.groupBy("set_id").agg(F.min("hub").alias("hub"))
     linked = F.coalesce("other", "set_id") == F.col("hub")
     cell = F.when(linked, F.col("hub")).otherwise(F.bitwise_not("hub")).alias("cell")
@@ -167,7 +170,7 @@ def _links(sets: DataFrame, holes: Pigeonholes, block_texts: int) -> DataFrame:
 
     pairs = finish_step(_cell_pairs(cells, probes, entries))
     compared = lookup_join(cells, pairs.select(F.explode(F.array("low", "high")).alias("cell")).distinct(), ["cell"])
-    share = F.greatest(F.length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
+    share = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / min(block_texts, _MOST_BLOCK_TEXTS)))
     blocks = deal_into_blocks(finish_step(members.join(compared, "set_id")), ["cell"], share)
     same_cell = F.col("low") == F.col("high")
     same_block = same_cell & (F.col("part") == F.col("other_part"))

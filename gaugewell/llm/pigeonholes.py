@@ -28,6 +28,7 @@ _BAND_TOPS = np.ceil(16 * 1.5 ** np.arange(48)).astype(np.int64)
 # Segments beyond the least number needed let a set pass over those that are empty or hold only boilerplate.
 _EXTRA_PERCENT = 15
 _EXTRA_SEGMENTS = 3
+_SHINGLES_PER_PRODUCT = 4096
 
 
 class _Places(NamedTuple):
@@ -121,3 +122,17 @@ class Pigeonholes:
             "deleted": np.arange(len(segment)) >= len(segments.size),
             "signature": np.concatenate([segments.signature, segments.signature[shortened] - segments.members]),
         }
+
+    def look_similar(self, texts: pa.Array) -> np.ndarray:
+        """For all pairs of a slab's texts, whether the hashes of their shingles reach the threshold."""
+        hashes, sizes = self._sets(texts)
+        _, kinds, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = holders[kinds] > 1
+        rows, columns = run_numbers(sizes)[common], np.cumsum(holders > 1)[kinds[common]] - 1
+        shared = np.zeros((len(texts), len(texts)))
+        for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
+            inside = (columns >= first) & (columns < first + _SHINGLES_PER_PRODUCT)
+            holds = np.zeros((len(texts), columns[inside].max() - first + 1), np.float32)
+            holds[rows[inside], columns[inside] - first] = 1
+            shared += holds @ holds.T
+        return (100 + self.percent) * shared >= self.percent * np.add.outer(sizes, sizes)
