@@ -25,34 +25,40 @@ def _set_up(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Dat
 
 
 def _run_ordered(
-    data: Dataset, output: str | None, job: Callable[..., StreamingQuery], *inputs: DataFrame
+    readings: DataFrame, output: str | None, job: Callable[..., StreamingQuery], *inputs: DataFrame
 ) -> DataFrame:
-    """Feed the readings to a job with a watermark or clock, in bounded batches by arrival, and return its table."""
-    _, path, settings = _set_up(data.spark, data.folder, output)
-    run_stages(in_arrival_order(data.reading_stream, settings, "job", lambda rows: job(rows, *inputs, path, settings)))
-    return Table(data.spark, path).read()
+    """Feed a stream to a job with a watermark or clock, in bounded batches by arrival, and return its table."""
+    folder = output_folder(readings.sparkSession, output)
+    path, settings = f"{folder}/table", StreamSettings(f"{folder}/checkpoint")
+    run_stages(in_arrival_order(readings, settings, "job", lambda ordered: job(ordered, *inputs, path, settings)))
+    return Table(readings.sparkSession, path).read()
+
+
+def _without_ids(data: Dataset) -> DataFrame:
+    """The readings' stream less the text that makes up most of it, which then need not be sorted."""
+    return data.reading_stream.drop("reading_id", "unit")
 
 
 def stream_minute_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The closed one-minute windows of every series."""
     data = Dataset(spark, data_dir)
-    return _run_ordered(data, output, windows.start_minute_aggregates, data.specs)
+    return _run_ordered(_without_ids(data), output, windows.start_minute_aggregates, data.specs)
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Closed five-minute statistics per site and metric, one for every minute."""
     data = Dataset(spark, data_dir)
-    return _run_ordered(data, output, windows.start_sliding_statistics, data.specs, data.roster)
+    return _run_ordered(_without_ids(data), output, windows.start_sliding_statistics, data.specs, data.roster)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A summary of every wake session that has ended."""
-    return _run_ordered(Dataset(spark, data_dir), output, windows.start_device_sessions)
+    return _run_ordered(_without_ids(Dataset(spark, data_dir)), output, windows.start_device_sessions)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each reading once, however often it was delivered within two hours of its timestamp."""
-    return _run_ordered(Dataset(spark, data_dir), output, start_deduplication)
+    return _run_ordered(Dataset(spark, data_dir).reading_stream, output, start_deduplication)
 
 
 def late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,19 +70,19 @@ def late_readings(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert whenever a series falls silent for over 10 seconds, and another when it recovers."""
-    return _run_ordered(Dataset(spark, data_dir), output, alerts.start_silence_alerts)
+    return _run_ordered(_without_ids(Dataset(spark, data_dir)), output, alerts.start_silence_alerts)
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The open and closed alerts for series that stayed out of range; single spikes raise none."""
     data = Dataset(spark, data_dir)
-    return _run_ordered(data, output, alerts.start_range_alerts, data.specs).drop("day")
+    return _run_ordered(_without_ids(data), output, alerts.start_range_alerts, data.specs).drop("day")
 
 
 def stream_join_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every excessive vibration with the same device's temperatures in the next 30 seconds."""
     data = Dataset(spark, data_dir)
-    return _run_ordered(data, output, start_shock_temperatures, data.specs).drop("day")
+    return _run_ordered(data.reading_stream, output, start_shock_temperatures, data.specs).drop("day")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,7 +95,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str, output: str | Non
 def stream_corrected_aggregates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One-minute aggregates that count each reading once and include those up to two hours late."""
     data = Dataset(spark, data_dir)
-    return _run_ordered(data, output, upserts.start_corrected_aggregates, data.specs)
+    return _run_ordered(data.reading_stream, output, upserts.start_corrected_aggregates, data.specs)
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

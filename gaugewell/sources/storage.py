@@ -2,7 +2,6 @@
 
 import posixpath
 import tempfile
-import threading
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -10,14 +9,11 @@ from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _LINES_PER_WRITE = 1000
-# Only HDFS checks for an existing target and renames in one step. Elsewhere, threads at least take turns.
-_RENAMING = threading.Lock()
 
 
 def _draft_beside(path: str) -> str:
@@ -32,6 +28,9 @@ class Storage:
         self._path = self._hadoop.Path
         self._configuration = spark._jsc.hadoopConfiguration()
         self._system = self._path(root).getFileSystem(self._configuration)
+        self._is_local = self._system.getUri().getScheme() == "file"
+        # On a local disk Hadoop keeps a checksum file beside each file, and could not replace both in one step.
+        self._text_system = self._system.getRawFileSystem() if self._is_local else self._system
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -71,7 +70,7 @@ class Storage:
         self.move(draft, target)
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+        stream = self._text_system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -82,29 +81,28 @@ class Storage:
 
         Raises ``FileExistsError`` if the file is already there and ``replace`` is not set.
         """
-        draft = self._path(_draft_beside(path))
-        stream = self._system.create(draft, False)
+        present = self.exists(path)
+        if present and not replace:
+            raise FileExistsError(path)
+        draft = _draft_beside(path)
+        stream = self._text_system.create(self._path(draft), False)
         try:
             lines = iter(lines)
             while chunk := list(islice(lines, _LINES_PER_WRITE)):
                 stream.write("".join(f"{line}\n" for line in chunk).encode())
         finally:
             stream.close()
-        try:
-            self._rename(draft, self._path(path), "OVERWRITE" if replace else "NONE")
-        except Py4JJavaError as error:
-            self._system.delete(draft, False)
-            if not replace and self.exists(path):
-                raise FileExistsError(path) from error
-            raise
-
-    def _rename(self, source, target, mode: str) -> None:
-        # FileSystem.rename overwrites on some systems and refuses on others; FileContext does as it is told.
+        if present and not self._is_local:
+            self._move_over(draft, path)
+        elif not self._text_system.rename(self._path(draft), self._path(path)):
+            raise OSError(f"cannot write {path}")
+
+    def _move_over(self, source: str, target: str) -> None:
+        # FileSystem.rename overwrites only on a local disk; FileContext does as it is told.
         options = self._hadoop.Options.Rename.values()[:1]
-        options[0] = self._hadoop.Options.Rename.valueOf(mode)
+        options[0] = self._hadoop.Options.Rename.valueOf("OVERWRITE")
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._configuration)
-        with _RENAMING:
-            context.rename(source, target, options)
+        context.rename(self._path(source), self._path(target), options)
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         return OwnFolder(self._system, self._path, f"{parent}/{prefix}{uuid.uuid4().hex}")

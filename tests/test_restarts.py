@@ -1,6 +1,7 @@
 """Streams give the result of one uninterrupted run however they are cut, stopped and repeated."""
 
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from gaugewell.plans.ingestion import queries as ingestion
 from gaugewell.plans.live import queries as live
 from gaugewell.plans.registry import all_queries
 from gaugewell.plans.sql import expected_result_sql
+from gaugewell.streaming.runtime import StreamSettings
 from tests.builders import add_file, awkward_tables, write_dataset
 from tests.compare import assert_matches_sql, assert_same_rows, side_by_side
 
@@ -19,6 +21,16 @@ STREAMS = [
     *(query.__name__ for query in (ingestion.stream_to_lake, ingestion.stream_to_catalog_table)),
     *(query.__name__ for query in (ingestion.stream_to_three_sinks, ingestion.route_dead_letters)),
 ]
+ORDERED = [
+    "stream_minute_aggregates",
+    "stream_sliding_stats",
+    "stream_device_sessions",
+    "stream_deduplicate",
+    "stream_silence_alerts",
+    "stream_range_alerts",
+    "stream_join_metrics",
+    "stream_corrected_aggregates",
+]
 REPEATABLE = [
     "replay_without_checkpoint",
     "restart_from_checkpoint",
@@ -69,6 +81,27 @@ def test_restarted_stream_equals_one_run(interrupted, name):
     assert_matches_sql(QUERIES[name], data, runs[name].result())
 
 
+@pytest.fixture(scope="module")
+def in_small_batches(spark, tmp_path_factory):
+    """The backlog lies in one file per topic partition, and is several times as large as a batch."""
+    data, outputs, tables = tmp_path_factory.mktemp("backlog"), tmp_path_factory.mktemp("sliced"), awkward_tables()
+    readings = tables.pop("sensor_readings")
+    write_dataset(data, tables)
+    for partition in {row["partition_id"] for row in readings}:
+        add_file(data, "sensor_readings", [row for row in readings if row["partition_id"] == partition])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(live, "StreamSettings", partial(StreamSettings, batch_bytes=32_000))
+        runs = side_by_side(lambda name: QUERIES[name](spark, str(data), f"{outputs}/{name}").toArrow(), ORDERED)
+    return data, outputs, runs
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_a_backlog_in_small_batches_equals_one_run(in_small_batches, name):
+    data, outputs, runs = in_small_batches
+    assert_matches_sql(QUERIES[name], data, runs[name].result())
+    assert (outputs / name / "checkpoint/commits/2").exists()
+
+
 @pytest.fixture(scope="module")
 def repeated(spark, awkward, tmp_path_factory):
     outputs = tmp_path_factory.mktemp("repeated")
