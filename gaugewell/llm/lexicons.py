@@ -157,11 +157,15 @@ def mine_lexicons(sample: DataFrame, suspected: np.ndarray) -> Mined:
     """
     mentions = finish_step(_mentions(sample, np.union1d(_candidates(sample), suspected)))
     base_rate = sample.agg((F.zeroifnull(F.sum("label")) + 1) / (F.count("*") + 2)).first()[0]
-    is_toxic, toxic, clean = F.col("label") >= 0.5, F.round(F.sum("label"), 1), F.round(F.sum(1 - F.col("label")), 1)
-    varied = F.least(toxic, F.count_distinct(F.when(is_toxic, F.col("context"))))
+    is_toxic = F.col("label") >= 0.5
+    contexts = mentions.groupBy("term", F.when(is_toxic, F.col("context")).alias("context")).agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    )
+    toxic, clean = (F.round(F.sum(name), 1) for name in ("toxic", "clean"))
+    varied = F.least(toxic, F.count("context"))
     plausible = (varied >= _MIN_TOXIC_TEXTS) & (varied >= _MIN_VARIETY * toxic)
     evidence = F.when(plausible, _evidence(varied, clean, base_rate)).alias("evidence")
-    judged = mentions.groupBy("term").agg(evidence, (clean > toxic).alias("mostly_clean")).collect()
+    judged = contexts.groupBy("term").agg(evidence, (clean > toxic).alias("mostly_clean")).collect()
 
     ranked = [{"term": row.term, "evidence": row.evidence} for row in judged if row.evidence is not None]
     within_text = Window.partitionBy("key", F.col("term") % 2).orderBy(F.desc("evidence"), F.desc("term"))
