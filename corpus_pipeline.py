@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewell.llm.batches import use_small_batches
 from gaugewell.llm.corpus import read_table
 from gaugewell.llm.jaccard_join import keep_one_of_each_class
 from gaugewell.llm.language_id import train_filters
@@ -21,6 +22,7 @@ MIN_LANGUAGE_SCORE = 0.25
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold. Null and empty texts and repeated rows stay."""
+    use_small_batches(spark)
     return docs.where(fit_toxicity_model(docs, sf_dir).score() < TOXIC_FROM)
 
 
@@ -29,6 +31,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that are null or have no letter go. If no document names a language, all others stay.
     """
+    use_small_batches(spark)
     filters = train_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -37,11 +40,13 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of every group connected by 80% of their five-word shingles, and one of repeated rows."""
+    use_small_batches(spark)
     return keep_one_of_each_class(docs, width=5, percent=80)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document in a sequence, with its token ids. A null text is an empty one."""
+    use_small_batches(spark)
     return pack_for_training(docs)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,9 +16,20 @@ SLAB_BYTES = 512 * 1024
 # A row's number within its slab fits in so many bits.
 SLAB_ROW_BITS = 12
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, object]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4000k")
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -67,6 +78,8 @@ def map_batches(
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and would keep the memory through later stages that need it for something else.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert, schema)
 
