@@ -10,12 +10,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import SparkSession
 
 from gaugewell.llm.arrays import offsets_of
 from gaugewell.llm.batches import binary_runs, byte_view
+from gaugewell.llm.splitter import Splitter
 
 # The pre-tokens of byte-level BPE: contractions, and runs of letters, digits, other signs or white space.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +44,7 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = BYTE_LEVEL_PATTERN):
         self.size = max(ranks.values()) + 1
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         # Each is shared on its own, so that a worker loads only those that it uses.
         share = spark.sparkContext.broadcast
@@ -76,7 +76,7 @@ class Vocabulary:
 
     def pre_tokens(self, text: str, start: int = 0) -> list[str]:
         """Split a text, from the character at ``start`` on, into the pieces that no token crosses."""
-        return self._pattern.findall(text, start)
+        return self._splitter.split(text, start)
 
     def piece_encoder(self) -> Callable[[Iterable[str]], bytes]:
         """A function from pre-tokens to their ids, which remembers a bounded number of pieces."""
@@ -104,7 +104,7 @@ class Vocabulary:
         A space before a visible character always begins a pre-token. The texts are cut there, and each distinct
         word is encoded once, which gives the same ids several times faster.
         """
-        if self._pattern.pattern != BYTE_LEVEL_PATTERN:
+        if self._splitter.pattern != BYTE_LEVEL_PATTERN:
             raise ValueError("only the byte-level pattern is known to split before every word")
         data, text_offsets = byte_view(texts)
         spaces = np.flatnonzero(data[:-1] == ord(" "))

@@ -14,8 +14,8 @@ from gaugewell.llm import bpe
 from gaugewell.llm.vocabulary import ID_TYPE, Vocabulary, tokenizer_file
 from tests.llm.texts import frame, odd_rows
 
-# Fragments whose splitting depends on what stands before and after them.
-FRAGMENTS = (*"'ls \n\té1!🙂\u00a0€", "'ll", "re", "  ", "\n\n", "word", "234")
+# Fragments whose splitting depends on what stands before and after them, or on the version of Unicode.
+FRAGMENTS = (*"'ls \n\té1!🙂\u00a0€\U000323b0\U00011de0", "'ll", "re", "  ", "\n\n", "word", "234")
 
 
 def tricky_rows() -> list[tuple[int, str]]:
@@ -45,6 +45,13 @@ def test_chunk_sizes_do_not_change_the_ids(spark, vocabulary, whole_text_encoder
     assert result == expected(rows, whole_text_encoder)
 
 
+def test_every_character_is_split_as_in_a_whole_text(spark, vocabulary, whole_text_encoder):
+    """A contraction is one token after a letter or digit, and two after any other sign."""
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    rows = [(key, "".join(f"{chr(point)}'s" for point in points[key::50])) for key in range(50)]
+    assert encoded(spark, rows, vocabulary) == expected(rows, whole_text_encoder)
+
+
 def test_chunks_that_never_fall_into_step_are_encoded_together(spark, ranks):
     digits_in_threes = r"\p{N}{1,3}|[^\p{N}]+"
     rows = [(1, "x" + "1234567890" * 20), (2, "ab 12 cd 34 ef 56 gh " + "9876543210" * 9 + " tail")]
