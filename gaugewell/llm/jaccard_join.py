@@ -57,7 +57,7 @@ def _distinct_sets(texts: DataFrame, undecided: DataFrame) -> DataFrame:
     return (
         lookup_join(texts, undecided, ["fingerprint"])
         .groupBy("digest", "text", "oddness")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("set_id", F.shiftleft(level, _ODDNESS_SHIFT) + F.monotonically_increasing_id())
     )
 
@@ -108,8 +108,7 @@ def _spanning_links(left: pa.StructArray, right: pa.StructArray, holes: Pigeonho
 
     @cache
     def shingles(member: int) -> set[tuple[bytes, ...]]:
-        words = texts[member].as_py().encode().lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(holes.width, len(words))))))
+        return holes.shingle_set(texts[member].as_py())
 
     likely = np.triu(holes.look_similar(texts) if len(texts) > 2 else np.ones((len(texts),) * 2, bool), 1)
     if len(right):
@@ -134,8 +133,8 @@ def _verify(block_pairs: DataFrame, holes: Pigeonholes) -> DataFrame:
     return map_batches(block_pairs.select("left", "right"), verify_all, "set_id bigint, other bigint")
 
 
-def _links_to_hubs(hubs: DataFrame, members: DataFrame, holes: Pigeonholes) -> DataFrame:
-    alone = members.select("set_id", F.array(F.struct("set_id", "text")))
+def _links_to_hubs(hubs: DataFrame, sets: DataFrame, holes: Pigeonholes) -> DataFrame:
+    alone = sets.select("set_id", F.array(F.struct("set_id", "text")))
     followers = hubs.where(F.col("set_id") != F.col("hub"))
     chosen = alone.toDF("hub", "right").join(followers.select("hub").distinct(), "hub")
     pairs = salted_join(followers.join(alone.toDF("set_id", "left"), "set_id"), chosen, ["hub"], salts=FEW_SALTS)
@@ -152,38 +151,62 @@ def _cell_pairs(cells: DataFrame, probes: DataFrame, entries: DataFrame) -> Data
         .groupBy(F.least("cell", "found").alias("low"), F.greatest("cell", "found").alias("high"))
         .agg((F.some(F.col("cell") <= F.col("found")) & F.some(F.col("cell") >= F.col("found"))).alias("mutual"))
         .where("mutual")
+        .drop("mutual")
     )
 
 
-def _links(sets: DataFrame, holes: Pigeonholes, block_texts: int) -> DataFrame:
-    """Verified links that connect every similar pair of ``sets``.
+def _find_cells(sets: DataFrame, holes: Pigeonholes) -> tuple[DataFrame, DataFrame]:
+    """The ``cell`` of each set that has candidates, and the pairs of cells, ``low`` and ``high``, left to compare.
 
     A hub's *cell* holds the sets that link with it. Those that chose it in vain form a cell with a negative number.
     """
     entries = finish_step(_shared_entries(sets, holes))
     probes = finish_step(_allocate(entries))
-    members = sets.select("set_id", "text")
     hubs = probes.groupBy("set_id").agg(F.min("hub").alias("hub"))
     linked = F.coalesce("other", "set_id") == F.col("hub")
     cell = F.when(linked, F.col("hub")).otherwise(F.bitwise_not("hub")).alias("cell")
-    cells = finish_step(hubs.join(_links_to_hubs(hubs, members, holes), "set_id", "left").select("set_id", cell))
+    cells = finish_step(hubs.join(_links_to_hubs(hubs, sets, holes), "set_id", "left").select("set_id", cell))
+    return cells, finish_step(_cell_pairs(cells, probes, entries))
 
-    pairs = finish_step(_cell_pairs(cells, probes, entries))
+
+def _block_pairs(members: DataFrame, cells: DataFrame, pairs: DataFrame, block_texts: int) -> DataFrame:
+    """The ``members`` of those pairs of cells, as blocks ``left`` and ``right``. A block meets itself as ``left``."""
     compared = lookup_join(cells, pairs.select(F.explode(F.array("low", "high")).alias("cell")).distinct(), ["cell"])
     share = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / min(block_texts, _MOST_BLOCK_TEXTS)))
     blocks = deal_into_blocks(finish_step(members.join(compared, "set_id")), ["cell"], share)
     same_cell = F.col("low") == F.col("high")
     same_block = same_cell & (F.col("part") == F.col("other_part"))
-    block_pairs = (
+    return (
         pairs.join(blocks.toDF("low", "part", "left"), "low")
         .join(blocks.toDF("high", "other_part", "right"), "high")
         .where(~same_cell | (F.col("part") <= F.col("other_part")))
         .withColumn("right", F.when(same_block, F.array()).otherwise(F.col("right")))
         .repartition("low", "high", "part", "other_part")
     )
+
+
+def _links(sets: DataFrame, cells: DataFrame, pairs: DataFrame, holes: Pigeonholes, block_texts: int) -> DataFrame:
+    """Verified links that connect every similar pair of ``sets``."""
+    block_pairs = _block_pairs(sets.select("set_id", "text"), cells, pairs, block_texts)
     return cells.where(F.col("cell") >= 0).union(_verify(block_pairs, holes))
 
 
+def _matches(sets: DataFrame, cells: DataFrame, pairs: DataFrame, holes: Pigeonholes, block_texts: int) -> DataFrame:
+    """For the ``digest`` of each set that has candidates, the rows with other texts that it ``matches``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for left, right in (blocks for batch in batches for blocks in zip(*batch.columns)):
+            ids, text, copies = pa.concat_arrays([left.values, right.values]).flatten()
+            side = np.arange(len(ids)) < len(left) if len(right) else np.arange(len(ids))
+            yield {"set_id": ids, "matches": (holes.are_similar(text) & (side[:, None] != side)) @ copies.to_numpy()}
+
+    within_cells = cells.where(F.col("cell") >= 0).select("cell", "cell").distinct()
+    block_pairs = _block_pairs(sets.select("set_id", "text", "copies"), cells, pairs.union(within_cells), block_texts)
+    counted = map_batches(block_pairs.select("left", "right"), count, "set_id bigint, matches bigint")
+    totals = counted.groupBy("set_id").agg(F.sum("matches").alias("matches"))
+    return totals.join(sets, "set_id").select("digest", "matches")
+
+
 def _leaders(sized: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """Each text's ``digest`` with its ``leader``: the least id, and then digest, among all that it is connected to."""
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader")
@@ -198,33 +221,42 @@ def _digest() -> Column:
     return F.unhex(F.left(F.sha2(whole_text(), 256), F.lit(32))).alias("digest")
 
 
-def _classify(documents: DataFrame, holes: Pigeonholes, block_texts: int) -> DataFrame:
+def _classify(documents: DataFrame, holes: Pigeonholes, block_texts: int, count_links: bool = False) -> DataFrame:
     """Each row's ``doc_id``, ``digest`` and ``n_shingles``, with the id and digest of its class's ``leader``."""
     texts = documents.select("doc_id", whole_text().alias("text"), _digest())
     texts = texts.withColumn("fingerprint", F.xxhash64("text"))
     sized = texts.withColumn("set", apply_to_slabs(F.col("text"), holes.needs, NEEDS))
     sized = finish_step(sized.select("doc_id", "digest", "fingerprint", "set.*"))
     sets = finish_step(_distinct_sets(texts, finish_step(_undecided(texts, sized, holes))))
-    leaders = _leaders(sized, sets, _links(sets, holes, block_texts))
-    rows = salted_join(sized.select("doc_id", "digest", "n_shingles"), leaders, ["digest"], salts=FEW_SALTS)
+    cells, pairs = _find_cells(sets, holes)
+    per_text = _leaders(sized, sets, _links(sets, cells, pairs, holes, block_texts))
+    if count_links:
+        own = sized.select("digest", (F.col("n_shingles") > 0).cast("bigint").alias("matches"))
+        matches = own.union(_matches(sets, cells, pairs, holes, block_texts)).groupBy("digest")
+        per_text = per_text.join(matches.agg(F.greatest(F.sum("matches") - 1, F.lit(0)).alias("n_links")), "digest")
+    rows = salted_join(sized.select("doc_id", "digest", "n_shingles"), per_text, ["digest"], salts=FEW_SALTS)
     found, itself = F.struct("leader.doc_id", "leader.digest"), F.struct("doc_id", "digest")
     return rows.withColumn("leader", F.when(F.col("n_shingles") > 0, found).otherwise(itself))
 
 
 def similarity_classes(
-    documents: DataFrame, width: int = 5, percent: int = 80, block_texts: int = BLOCK_TEXTS
+    documents: DataFrame, width: int = 5, percent: int = 80, block_texts: int = BLOCK_TEXTS, count_links: bool = False
 ) -> DataFrame:
     """Each ``doc_id`` with the size of its set, ``n_shingles``, and the least id connected to it, ``component_id``.
 
     Words are parted by ASCII white space, with A to Z in lower case. A text's set has its distinct runs of ``width``
     words, or all its words as one if it has fewer. Two texts link if ``percent`` or more of their union is shared.
 
+    ``count_links`` adds ``n_links``, the other rows that a row links with directly. Texts that are known to be
+    connected must then be compared too, so the work on a mass of near copies grows with the square of its size.
+
     Every row gives one row. A null text or one without words has an empty set and links with nothing. Rows that
     share an id are still separate documents. A null id links like any other but comes after all ids. Other columns
     are ignored, and no rows give no rows. The result does not depend on ``block_texts``.
     """
-    classified = _classify(documents, Pigeonholes(width, percent), block_texts)
-    return classified.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    classified = _classify(documents, Pigeonholes(width, percent), block_texts, count_links)
+    counts = ["n_links"] if count_links else []
+    return classified.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), *counts)
 
 
 def keep_one_of_each_class(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

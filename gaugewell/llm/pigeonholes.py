@@ -123,16 +123,29 @@ class Pigeonholes:
             "signature": np.concatenate([segments.signature, segments.signature[shortened] - segments.members]),
         }
 
+    def shingle_set(self, text: str) -> set[tuple[bytes, ...]]:
+        """A text's shingles themselves, for verifying what their hashes suggest."""
+        words = text.encode().lower().split()
+        return set(zip(*(words[shift:] for shift in range(min(self.width, len(words))))))
+
     def look_similar(self, texts: pa.Array) -> np.ndarray:
         """For all pairs of a slab's texts, whether the hashes of their shingles reach the threshold."""
-        hashes, sizes = self._sets(texts)
-        _, kinds, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        return self._reach_threshold(*self._sets(texts))
+
+    def are_similar(self, texts: pa.Array) -> np.ndarray:
+        """For all pairs of a slab's texts, whether their shingles themselves reach the threshold."""
+        numbers = {}
+        sets = [[numbers.setdefault(one, len(numbers)) for one in self.shingle_set(text)] for text in texts.to_pylist()]
+        return self._reach_threshold(np.concatenate(sets), np.array([len(members) for members in sets]))
+
+    def _reach_threshold(self, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        _, kinds, holders = np.unique(members, return_inverse=True, return_counts=True)
         common = holders[kinds] > 1
         rows, columns = run_numbers(sizes)[common], np.cumsum(holders > 1)[kinds[common]] - 1
-        shared = np.zeros((len(texts), len(texts)))
+        shared = np.zeros((len(sizes), len(sizes)))
         for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
             inside = (columns >= first) & (columns < first + _SHINGLES_PER_PRODUCT)
-            holds = np.zeros((len(texts), columns[inside].max() - first + 1), np.float32)
+            holds = np.zeros((len(sizes), columns[inside].max() - first + 1), np.float32)
             holds[rows[inside], columns[inside] - first] = 1
             shared += holds @ holds.T
         return (100 + self.percent) * shared >= self.percent * np.add.outer(sizes, sizes)

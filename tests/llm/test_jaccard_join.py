@@ -15,13 +15,15 @@ def brute_force(rows: list[Row], width: int, percent: int) -> Counter:
     for _, text in rows:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))})
-    links = (
+    links = [
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared)
+    ]
+    classes, degrees = classes_of(len(rows), links), Counter(end for link in links for end in link)
+    return Counter(
+        (key, len(sets[n]), least_id(rows[m][0] for m in classes[n]), degrees[n]) for n, (key, _) in enumerate(rows)
     )
-    classes = classes_of(len(rows), links)
-    return Counter((key, len(sets[n]), least_id(rows[m][0] for m in classes[n])) for n, (key, _) in enumerate(rows))
 
 
 def edited_families(seed: int) -> list[Row]:
@@ -59,8 +61,8 @@ def at_the_threshold(percent: int) -> list[Row]:
     ],
     ids=["odd rows", "five words", "at the threshold"],
 )
-def test_classes_equal_those_of_all_pairs(spark, rows, width, percent):
-    classes = similarity_classes(frame(spark, rows), width, percent, block_texts=4)
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, rows, width, percent):
+    classes = similarity_classes(frame(spark, rows), width, percent, block_texts=4, count_links=True)
     assert Counter(map(tuple, classes.collect())) == brute_force(rows, width, percent)
 
 
@@ -73,5 +75,6 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 7, 8, 10, 11, 12, None])
 
 
-def test_no_documents_give_no_rows(spark):
-    assert similarity_classes(frame(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_give_no_rows(spark, count_links):
+    assert similarity_classes(frame(spark, []), count_links=count_links).isEmpty()
