@@ -1,6 +1,6 @@
 """Treating the few very large groups of a table apart from the many ordinary ones."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,14 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The ``hashes`` of the groups that are too large for one task, and how many times too large the largest is."""
+    """The ``hashes`` of the groups that are too large for one task, and how many times too large the largest is.
+
+    ``names`` has their values of each text key. Unlike a hash, those let a scan skip the other groups' rows.
+    """
 
     keys: Sequence[str]
     hashes: list[int]
+    names: Mapping[str, list[str | None]]
     overload: float
 
     def route(self, rows: DataFrame, for_small: Transformation, for_any_size: Transformation) -> DataFrame:
@@ -30,6 +34,9 @@ class LargeGroups:
         if len(self.hashes) > _MAX_LISTED_GROUPS:
             return for_any_size(rows)
         is_large = F.xxhash64(*self.keys).isin(self.hashes)
+        for key, values in self.names.items():
+            if None not in values:
+                is_large &= F.col(key).isNotNull() & F.col(key).isin(values)
         return for_small(rows.where(~is_large)).unionByName(for_any_size(rows.where(is_large)))
 
 
@@ -42,9 +49,10 @@ def find_large_groups(
     each shuffle partition gets anyway, kept between ``SMALL_GROUP_ROWS`` and ``HUGE_GROUP_ROWS``.
     """
     limit = SMALL_GROUP_ROWS if small_rows is None else small_rows
-    parts = rows.groupBy(F.xxhash64(*keys).alias("group"), *([] if per is None else [per])).count()
+    text_keys = [name for name, kind in rows.select(*keys).dtypes if kind == "string"]
+    parts = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *text_keys, *([] if per is None else [per])).count()
     # All small parts become one row with a null group, which completes the total.
-    sizes = parts.groupBy(F.when(F.col("count") > limit, F.col("group")).alias("group")).agg(
+    sizes = parts.groupBy(F.when(F.col("count") > limit, F.struct("_hash", *text_keys)).alias("group")).agg(
         F.max("count").alias("size"), F.sum("count").alias("rows")
     )
     largest = sizes.orderBy(F.isnotnull("group"), F.desc("size")).take(_MAX_LISTED_GROUPS + 2)
@@ -52,7 +60,8 @@ def find_large_groups(
         fair_share = sum(row.rows for row in largest) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         limit = max(limit, min(fair_share, HUGE_GROUP_ROWS))
     large = [row for row in largest if row.size > limit]
-    return LargeGroups(keys, [row.group for row in large], large[0].size / max(limit, 1) if large else 1)
+    hashes, *names = ([row.group[name] for row in large] for name in ("_hash", *text_keys))
+    return LargeGroups(keys, hashes, dict(zip(text_keys, names)), large[0].size / max(limit, 1) if large else 1)
 
 
 def by_group_size(

@@ -1,6 +1,7 @@
 """Operators take another route for a device that floods the lake. The results must not change."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,18 @@ def test_no_slice_holds_a_flood_of_copies_or_of_one_device(spark):
     assert dict(largest.collect()) == {"echo": 1, "busy": 60, "d1": FLOOD}
 
 
+@pytest.mark.parametrize("busy", ["busy", None])
+def test_the_name_of_a_large_group_reaches_its_scan_and_null_keys_are_kept(spark, tmp_path, capsys, busy):
+    device = F.when(F.col("id") == 0, None).when(F.col("id") == 1, "quiet").otherwise(busy)
+    spark.range(2 * FLOOD).select(device.alias("device_id")).write.parquet(f"{tmp_path}/rows")
+    routes = [lambda part, large=large: part.withColumn("large", F.lit(large)) for large in (False, True)]
+    routed = group_sizes.by_group_size(spark.read.parquet(f"{tmp_path}/rows"), ["device_id"], *routes)
+    assert routed.count() == 2 * FLOOD
+    assert {row.device_id for row in routed.where("large").collect()} == {busy}
+    routed.explain("formatted")
+    assert bool(re.search(r"PushedFilters: .*EqualTo\(device_id,busy\)", capsys.readouterr().out)) == bool(busy)
+
+
 @pytest.mark.parametrize(("large_groups", "expected"), [(0, (5, 0)), (2, (5, 4)), (1001, (0, 2007))])
 def test_groups_are_routed_by_size_until_they_are_too_many_to_list(spark, large_groups, expected):
     rows = spark.range(-5, large_groups).union(spark.range(large_groups))
