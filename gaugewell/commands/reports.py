@@ -26,7 +26,7 @@ def _quality_report(spark: SparkSession, arguments: Namespace) -> int:
 def _export_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Write consumer lag, daily quality verdicts and job health as a Prometheus text file."""
     gauges = monitoring_gauges(
-        options.topic(arguments, arguments.source).read_retained(spark),
+        options.topic(arguments, arguments.source).offset_bounds(spark),
         options.commits(spark, arguments),
         arguments.group,
         options.lake_rows(spark, arguments),

@@ -69,15 +69,15 @@ def publish_quality_report(
 
 
 def monitoring_gauges(
-    messages: DataFrame,
+    bounds: DataFrame,
     commits: DataFrame,
     group: str,
     lake_rows: DataFrame,
     specs: DataFrame,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """The lag of ``group`` in each partition of one topic, and 1 or 0 for each day's quality checks."""
-    lag = group_lag(messages, commits, group).select(
+    """The lag of ``group`` in each partition of a topic's ``offset_bounds``, and 1 or 0 for each day's quality checks."""
+    lag = group_lag(bounds, commits, group).select(
         F.lit("consumer_lag").alias("gauge"),
         F.col("partition_id").cast("string").alias("subject"),
         F.col("lag").alias("gauge_value"),

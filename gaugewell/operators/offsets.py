@@ -55,9 +55,9 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return _lag_behind(partition_bounds(messages).join(topics, "topic"), commits, "full")
 
 
-def group_lag(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """One group's lag in every partition that has messages, even if the group has never committed."""
-    followed = partition_bounds(messages).withColumn("consumer_group", F.lit(group))
+def group_lag(bounds: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """One group's lag in every partition of ``partition_bounds``, even if the group has never committed."""
+    followed = bounds.withColumn("consumer_group", F.lit(group))
     return _lag_behind(followed, commits.where(F.col("consumer_group") == group), "left")
 
 

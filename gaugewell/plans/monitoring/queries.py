@@ -19,7 +19,7 @@ def export_monitoring_metrics(
 ) -> DataFrame:
     """Ingestion lag and daily quality verdicts as gauges, also written to ``metrics.prom`` for a collector."""
     data = Dataset(spark, data_dir)
-    gauges = monitoring_gauges(data.topic_messages, data.commits, group, data.lake, data.specs)
+    gauges = monitoring_gauges(data.topic.offset_bounds(spark), data.commits, group, data.lake, data.specs)
     return export_gauges(gauges, f"{output_folder(spark, output)}/metrics.prom")
 
 

@@ -10,6 +10,7 @@ a watermark or a clock get their bounded batches from ``streaming.arrivals``.
 import json
 import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from gaugewell.functions.clock import from_instant
 from gaugewell.operators.numbering import with_row_numbers
+from gaugewell.operators.offsets import partition_bounds
 from gaugewell.schemas import DELIVERY_ORDER, MESSAGE, READINGS_TOPIC
 from gaugewell.sources.batch_folder import BatchFolder, Stamp
-from gaugewell.sources.storage import Storage
+from gaugewell.sources.storage import Storage, small_frame
 
 _PORTION_BYTES_PER_CORE = 256 * 1024 * 1024
 _PORTION_MESSAGES_PER_CORE = 4_000_000
+_OFFSET_BOUNDS = "topic string, partition_id bigint, first_offset bigint, end_offset bigint"
 
 
 def stream_parquet(
@@ -89,10 +92,19 @@ class FolderTopic:
         """What the topic holds now, as a table."""
         return spark.read.schema(MESSAGE).parquet(self.path).where(F.col("topic") == self.name)
 
+    def offset_bounds(self, spark: SparkSession) -> DataFrame:
+        """The topic's ``partition_bounds``, from the columns with the positions alone."""
+        return partition_bounds(self.read_retained(spark))
+
     def publisher(self, spark: SparkSession) -> FolderPublisher:
         return FolderPublisher(spark, self)
 
 
+def _kafka_library(spark: SparkSession):
+    """Kafka's Java client, which comes with the connector."""
+    return spark._jvm.org.apache.kafka
+
+
 @dataclass(frozen=True)
 class KafkaPublisher:
     """Sends messages at least once. The broker gives them their position and arrival time."""
@@ -128,6 +140,21 @@ class KafkaTopic:
         options = self.source_options(spark.sparkContext.defaultParallelism)
         return from_kafka_columns(spark.read.load(format="kafka", **options))
 
+    def offset_bounds(self, spark: SparkSession) -> DataFrame:
+        """The topic's ``partition_bounds`` as the brokers state them, empty partitions too. No message is read."""
+        kafka, options = _kafka_library(spark), {"kafka.bootstrap.servers": self.servers, **self.options}
+        settings = {key.removeprefix("kafka."): value for key, value in options.items() if key.startswith("kafka.")}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
+            numbers = [details.partition() for details in consumer.partitionsFor(self.name)]
+            partitions = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        bounds = [
+            {"topic": self.name, "partition_id": number, "first_offset": firsts[one], "end_offset": ends[one]}
+            for number, one in zip(numbers, partitions)
+        ]
+        return small_frame(spark, bounds, _OFFSET_BOUNDS)
+
     def publisher(self, spark: SparkSession) -> KafkaPublisher:
         return KafkaPublisher({"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options})
 

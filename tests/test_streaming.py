@@ -4,18 +4,20 @@ import base64
 import json
 from dataclasses import replace
 from datetime import UTC, timedelta
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugewell import schemas
 from gaugewell.operators import faults
+from gaugewell.operators.offsets import group_lag
 from gaugewell.operators.readings import raw_readings
 from gaugewell.operators.validation import in_range_readings
 from gaugewell.plans.live import queries as live
 from gaugewell.sources import catalog
 from gaugewell.sources.datasets import Dataset
+from gaugewell.sources.storage import small_frame
 from gaugewell.sources.table import Table, ensure_table
 from gaugewell.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from gaugewell.streaming import ingest, windows
@@ -317,6 +319,23 @@ def test_kafka_records_get_the_message_columns(spark):
     assert [capped.source_options(8, cut).get("maxOffsetsPerTrigger") for cut in (True, False)] == ["10", None]
 
 
+def test_lag_on_kafka_comes_from_the_offsets_that_the_brokers_state(spark):
+    topic = KafkaTopic("broker:9092", options={"kafka.security.protocol": "SSL", "minPartitions": "64"})
+    with patch("gaugewell.sources.topics._kafka_library") as library:
+        library().common.TopicPartition = lambda name, number: number
+        connect = library().clients.consumer.KafkaConsumer
+        consumer = connect.return_value
+        consumer.partitionsFor.return_value = [Mock(partition=Mock(return_value=number)) for number in range(3)]
+        consumer.beginningOffsets.return_value = {0: 5, 1: 2**31, 2: 7}
+        consumer.endOffsets.return_value = {0: 50, 1: 2**31 + 4, 2: 7}
+        bounds = topic.offset_bounds(spark)
+    assert connect.call_args.args[0] == {"bootstrap.servers": "broker:9092", "security.protocol": "SSL"}
+    assert consumer.close.called and not consumer.poll.called
+    commit = {"consumer_group": "g", "topic": topic.name, "partition_id": 0, "committed_offset": 40}
+    lag = group_lag(bounds, small_frame(spark, [commit | {"commit_time": NOON}], schemas.OFFSET_COMMIT), "g")
+    assert {row.partition_id: row.lag for row in lag.collect()} == {0: 10, 1: 4, 2: 0}
+
+
 def test_iceberg_settings_and_table_statement(spark):
     # The endpoints and the user name are made up.
     uri, warehouse = "jdbc:postgresql://db/catalog", "s3://warehouse"
