@@ -28,9 +28,9 @@ class Storage:
         self._path = self._hadoop.Path
         self._configuration = spark._jsc.hadoopConfiguration()
         self._system = self._path(root).getFileSystem(self._configuration)
-        self._is_local = self._system.getUri().getScheme() == "file"
+        self.is_local = self._system.getUri().getScheme() == "file"
         # On a local disk Hadoop keeps a checksum file beside each file, and could not replace both in one step.
-        self._text_system = self._system.getRawFileSystem() if self._is_local else self._system
+        self._text_system = self._system.getRawFileSystem() if self.is_local else self._system
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -92,7 +92,7 @@ class Storage:
                 stream.write("".join(f"{line}\n" for line in chunk).encode())
         finally:
             stream.close()
-        if present and not self._is_local:
+        if present and not self.is_local:
             self._move_over(draft, path)
         elif not self._text_system.rename(self._path(draft), self._path(path)):
             raise OSError(f"cannot write {path}")

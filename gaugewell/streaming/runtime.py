@@ -26,6 +26,7 @@ Stages = Iterable[Stage]
 _STREAM_WRITER = "stream-"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _POLL_SECONDS = 0.2
 _STARTING = threading.Lock()
 
@@ -91,6 +92,9 @@ def _query_configuration(spark: SparkSession, settings: StreamSettings) -> dict[
         f"{prefix}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         f"{prefix}.sessionWindow.merge.sessions.in.local.partition": True,
     }
+    if Storage(spark, settings.checkpoint).is_local:
+        # On a local or mounted disk, the default starts several processes for each checkpoint file that it renames.
+        defaults[f"{prefix}.checkpointFileManagerClass"] = _PLAIN_RENAMES
     configuration = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if settings.state_partitions:
         configuration["spark.sql.shuffle.partitions"] = settings.state_partitions
