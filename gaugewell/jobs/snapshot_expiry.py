@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import time_literal
-from gaugewell.operators.joins import lookup_join
+from gaugewell.operators.joins import FEW_SALTS, lookup_join
 from gaugewell.operators.numbering import with_row_numbers
 from gaugewell.operators.ordering import Order, with_previous
 from gaugewell.sources.storage import materialize
@@ -50,7 +50,7 @@ def _numbered_history(snapshots: DataFrame, keep_from: datetime) -> DataFrame:
 def _references(history: DataFrame, changes: DataFrame) -> DataFrame:
     """One row for each stretch of a table's snapshots, from ``number`` until before ``until``, that refer to a file."""
     net = changes.groupBy("snapshot_id", "file_id").agg(F.some(F.col("change_type") == "added").alias("added"))
-    placed = lookup_join(net, history.drop("committed_at", "operation"), ["snapshot_id"])
+    placed = lookup_join(net, history.drop("committed_at", "operation"), ["snapshot_id"], salts=FEW_SALTS)
     newest_first = Order(["table_name", "file_id"], "age", _SNAPSHOTS_PER_SLICE)
     followed = with_previous(placed.withColumn("age", -F.col("number")), newest_first, ["number"])
     until = F.coalesce("previous.number", "end").alias("until")
@@ -69,7 +69,8 @@ def _file_statuses(files: DataFrame, references: DataFrame, orphans_before: date
         .when(F.col("modified_at") < time_literal(orphans_before), "orphan")
         .otherwise("recent")
     )
-    return files.join(uses, "file_id", "left").select(
+    # There is a row for every file, but the references compress so well that Spark would broadcast them.
+    return files.join(uses.hint("merge"), "file_id", "left").select(
         *files.columns,
         F.coalesce("retained", F.lit(0)).alias("retained_snapshots"),
         status.alias("status"),
@@ -101,7 +102,7 @@ def expire_snapshots(
     )
     parts = (
         retained,
-        lookup_join(changes, retained.select("snapshot_id"), ["snapshot_id"]).unionByName(inherited),
+        lookup_join(changes, retained.select("snapshot_id"), ["snapshot_id"], salts=FEW_SALTS).unionByName(inherited),
         statuses.where(~F.col("to_remove")).select(files.columns),
         statuses.where("to_remove").select("file_id", "file_path", "size_bytes", "status"),
         statuses.groupBy("day", "status").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")),

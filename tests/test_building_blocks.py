@@ -129,6 +129,16 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, rows, how):
     assert_same_rows(salted, rows.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_table_that_measures_too_large_is_not_broadcast_for_its_small_files(spark, tmp_path, capsys, how):
+    spark.range(5000).withColumn("name", F.lit("x" * 500)).write.parquet(f"{tmp_path}/names")
+    names = spark.read.parquet(f"{tmp_path}/names")
+    joined = lookup_join(spark.range(100), names, ["id"], how, broadcast_limit=1_000_000)
+    assert len(joined.collect()) == 100
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "moment", [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
 )

@@ -115,6 +115,13 @@ def test_a_second_expiry_finds_the_same_references_and_nothing_to_remove(spark,
     assert second.files_to_remove.isEmpty()
 
 
+def test_expiry_does_not_broadcast_a_row_per_file(spark, awkward, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(snapshot_expiry, "save_table", lambda rows, path: rows)
+    export = Dataset(spark, awkward).catalog_export
+    snapshot_expiry.expire_snapshots(*export, str(tmp_path), datetime(2024, 3, 10)).file_statuses.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_rebuild_and_merge_touch_only_their_days(spark, specs, tmp_path):
     three_days = lake_frame(spark, [reading(-DAY), reading(0), reading(DAY)])
     table = backfill.rebuild_minute_aggregates(three_days, specs, str(tmp_path))
