@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import day_of, in_utc, time_literal
@@ -57,14 +57,19 @@ def files_per_day(table: Table, days: Collection[str] | None = None) -> DataFram
 def _one_task_per_file(rows: DataFrame, day: Column, file_counts: Mapping[str, int], deduplicating: bool) -> DataFrame:
     """Deal each day's rows out to as many tasks as it is to have files, sorted by series.
 
-    Copies meet in their task. Only a flooding device's rows, which may all be copies, are collapsed beforehand.
+    Copies meet in their task, where the file's own sort puts them side by side, so a task holds its rows only once.
+    Only a flooding device's rows, which may all be copies, are collapsed beforehand.
     """
     *first_tasks, task_count = accumulate(file_counts.values(), initial=0)
     task = _by_day(dict(zip(file_counts, first_tasks)), day) + F.pmod(F.hash(*rows.columns), _by_day(file_counts, day))
     thinned = by_device_load(rows, lambda ordinary: ordinary, deduplicate) if deduplicating else rows
     dealt = thinned.withColumn("_task", task).repartitionById(task_count, "_task")
-    kept = deduplicate(dealt, "_task") if deduplicating else dealt
-    return kept.drop("_task").sortWithinPartitions(day, *(name for name in _FILE_ORDER if name in rows.columns))
+    file_order = [day, *(name for name in _FILE_ORDER if name in rows.columns)]
+    if deduplicating:
+        texts = (name for name, kind in rows.dtypes if kind == "string" and name not in _FILE_ORDER)
+        copies = Window.partitionBy(*file_order, *texts, "_task").orderBy("_task")
+        dealt = dealt.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    return dealt.drop("_task", "_copy").sortWithinPartitions(*file_order)
 
 
 def uncompacted_days(table: Table, deduplicating: bool = False) -> set[str]:

@@ -1,6 +1,7 @@
 """What the batch jobs leave on storage, also when they are interrupted or run again."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -38,6 +39,18 @@ def test_compaction_merges_files_and_drops_copies(spark, lake):
     assert_same_rows(lake.read(), lake_frame(spark, rows))
 
 
+def test_compaction_holds_a_files_rows_in_one_sort_and_no_hash_table(spark, lake, monkeypatch, capsys):
+    rows = [reading(n // 4, device_id=f"d{n % 2}") for n in reversed(range(40))]
+    lake.append(lake_frame(spark, rows * 2))
+    writer = lake._writer
+    monkeypatch.setattr(lake, "_writer", lambda written, arranged: written.explain() or writer(written, arranged))
+    maintenance.compact(lake, deduplicating=True)
+    assert re.findall(r"Sort |Aggregate|Exchange ", capsys.readouterr().out) == ["Sort ", "Exchange "]
+    stored = lake.read().select(*schemas.SERIES, "event_time").collect()
+    assert stored == sorted(stored)
+    assert_same_rows(lake.read(), lake_frame(spark, rows))
+
+
 def test_compaction_splits_a_large_day_but_never_adds_files(spark, lake):
     lake.append(lake_frame(spark, [reading(n) for n in range(900)]).repartition(9), arranged=True)
     third = maintenance.files_per_day(lake).first().bytes // 3 + 1
