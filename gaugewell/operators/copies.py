@@ -13,6 +13,7 @@ from gaugewell.operators.group_sizes import LargeGroups, Transformation, find_la
 from gaugewell.operators.joins import FEW_SALTS, salted_join
 from gaugewell.operators.numbering import with_row_numbers
 from gaugewell.operators.ordering import SLICE, SLICE_WIDTH, Order, with_overlap, with_time
+from gaugewell.operators.task_sizes import deal_by_key
 from gaugewell.schemas import SERIES
 from gaugewell.sources.storage import materialize
 
@@ -47,11 +48,13 @@ def distinct_readings(lake_rows: DataFrame) -> DataFrame:
 
     Shuffling by reading id scatters them, so that an aggregate would have to shuffle nearly every row again.
     """
+    flood = _flooding_devices(lake_rows)
 
     def slice_by_slice(rows: DataFrame) -> DataFrame:
-        return deduplicate(rows.withColumn(SLICE, _time_slice()).repartition("device_id", SLICE), SLICE).drop(SLICE)
+        dealt = deal_by_key(rows.withColumn(SLICE, _time_slice()), ["device_id", SLICE], flood.total_rows)
+        return deduplicate(dealt, SLICE).drop(SLICE)
 
-    return by_device_load(lake_rows, slice_by_slice, deduplicate)
+    return flood.route(lake_rows, slice_by_slice, deduplicate)
 
 
 def _in_narrow_slices(rows: DataFrame, flood: LargeGroups, order: Order, behind: int, ahead: int) -> DataFrame:
@@ -60,9 +63,10 @@ def _in_narrow_slices(rows: DataFrame, flood: LargeGroups, order: Order, behind:
     return with_overlap(with_time(rows), replace(order, slice_width=width), behind, ahead)
 
 
-def _with_copy_mark(sliced: DataFrame, order: Order) -> DataFrame:
+def _with_copy_mark(sliced: DataFrame, order: Order, row_count: int) -> DataFrame:
+    dealt = deal_by_key(sliced, [*order.keys, SLICE], row_count)
     before = F.lag("reading_id").over(replace(order, ties=["reading_id"]).in_slice())
-    return sliced.withColumn("is_copy", before.eqNullSafe(F.col("reading_id")))
+    return dealt.withColumn("is_copy", before.eqNullSafe(F.col("reading_id")))
 
 
 def without_copies(marked: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def mark_copies(
         lambda rows: with_overlap(with_time(rows), order, behind, ahead),
         lambda rows: _in_narrow_slices(collapse(rows), flood, order, behind, ahead),
     )
-    return _with_copy_mark(sliced, order)
+    return _with_copy_mark(sliced, order, flood.total_rows)
 
 
 def distinct_in_slices(lake_rows: DataFrame, order: Order) -> DataFrame:
@@ -92,15 +96,16 @@ def distinct_in_slices(lake_rows: DataFrame, order: Order) -> DataFrame:
 
     A flooding device is cut after every so many readings, also in the midst of an instant.
     """
+    flood = _flooding_devices(lake_rows)
 
     def by_time(rows: DataFrame) -> DataFrame:
-        return without_copies(_with_copy_mark(order.sliced(with_time(rows)), order))
+        return without_copies(_with_copy_mark(order.sliced(with_time(rows)), order, flood.total_rows))
 
     def by_count(rows: DataFrame) -> DataFrame:
         numbered = with_row_numbers(with_time(deduplicate(rows)), order.keys, [order.position, "reading_id"], SLICE)
         return numbered.withColumn(SLICE, round_down(SLICE, group_sizes.SMALL_GROUP_ROWS))
 
-    return by_device_load(lake_rows, by_time, by_count)
+    return flood.route(lake_rows, by_time, by_count)
 
 
 def with_findings_per_instant(
@@ -120,12 +125,13 @@ def with_findings_per_instant(
     instant, flood = [*SERIES, "event_time"], _flooding_devices(lake_rows)
 
     def directly(rows: DataFrame) -> DataFrame:
-        sliced = with_overlap(with_time(rows), order, behind, ahead)
-        return analyse(without_copies(_with_copy_mark(sliced, order))).select(*rows.columns, *findings)
+        marked = _with_copy_mark(with_overlap(with_time(rows), order, behind, ahead), order, flood.total_rows)
+        return analyse(without_copies(marked)).select(*rows.columns, *findings)
 
     def through_summaries(rows: DataFrame) -> DataFrame:
         readings = materialize(deduplicate(rows))
-        found = analyse(_in_narrow_slices(summarise(readings), flood, order, behind, ahead))
+        sliced = _in_narrow_slices(summarise(readings), flood, order, behind, ahead)
+        found = analyse(deal_by_key(sliced, [*order.keys, SLICE], readings.count()))
         return salted_join(readings, found.select(*instant, *findings), instant, salts=FEW_SALTS)
 
     return flood.route(lake_rows, directly, through_summaries)

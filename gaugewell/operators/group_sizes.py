@@ -20,12 +20,14 @@ class LargeGroups:
     """The ``hashes`` of the groups that are too large for one task, and how many times too large the largest is.
 
     ``names`` has their values of each text key. Unlike a hash, those let a scan skip the other groups' rows.
+    ``total_rows`` counts the rows of all groups, large or not.
     """
 
     keys: Sequence[str]
     hashes: list[int]
     names: Mapping[str, list[str | None]]
     overload: float
+    total_rows: int
 
     def route(self, rows: DataFrame, for_small: Transformation, for_any_size: Transformation) -> DataFrame:
         """If the large groups are too many to list, all groups are treated as large."""
@@ -56,12 +58,13 @@ def find_large_groups(
         F.max("count").alias("size"), F.sum("count").alias("rows")
     )
     largest = sizes.orderBy(F.isnotnull("group"), F.desc("size")).take(_MAX_LISTED_GROUPS + 2)
+    total = sum(row.rows for row in largest) if len(largest) < _MAX_LISTED_GROUPS + 2 else rows.count()
     if small_rows is None:
-        fair_share = sum(row.rows for row in largest) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fair_share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         limit = max(limit, min(fair_share, HUGE_GROUP_ROWS))
     large = [row for row in largest if row.size > limit]
     hashes, *names = ([row.group[name] for row in large] for name in ("_hash", *text_keys))
-    return LargeGroups(keys, hashes, dict(zip(text_keys, names)), large[0].size / max(limit, 1) if large else 1)
+    return LargeGroups(keys, hashes, dict(zip(text_keys, names)), large[0].size / max(limit, 1) if large else 1, total)
 
 
 def by_group_size(
