@@ -116,10 +116,10 @@ def _deviation() -> Column:
 
 
 def _with_spread_in_one_task(rows: DataFrame) -> DataFrame:
-    """Each reading once, with its group's ``median_value`` and ``mad``; all from one shuffle."""
+    """Each reading once, with its group's ``median_value`` and ``mad``. Each group is in one task already."""
     group = Window.partitionBy(*_DAILY_SERIES)
     return (
-        deduplicate(rows.repartition(*_DAILY_SERIES))
+        deduplicate(rows)
         .withColumns({"size": F.count("*").over(group), "median_value": F.median("value").over(group)})
         .withColumn("mad", F.median(F.abs(_deviation())).over(group))
     )

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugewell.operators.task_sizes import deal_by_key
+
 # Groups that one task finishes in about a second, and in about a minute.
 SMALL_GROUP_ROWS = 100_000
 HUGE_GROUP_ROWS = 10_000_000
@@ -76,7 +78,8 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``for_small`` to the groups that ``find_large_groups`` counts as small, and ``for_any_size`` to the rest.
 
-    The first may put a whole group in one task, which usually takes a single shuffle; the second has to spread
-    a group out, at the price of further passes.
+    The first gets each group whole, in tasks of bounded size, and usually needs no further shuffle; the second has
+    to spread a group out, at the price of further passes.
     """
-    return find_large_groups(rows, keys, small_rows).route(rows, for_small, for_any_size)
+    groups = find_large_groups(rows, keys, small_rows)
+    return groups.route(rows, lambda small: for_small(deal_by_key(small, keys, groups.total_rows)), for_any_size)

@@ -197,7 +197,7 @@ def walk_series(
         return placed.sortWithinPartitions(sort_key).withColumn(_PARTITION, F.spark_partition_id())
 
     def walk_whole(series: DataFrame) -> DataFrame:
-        return _apply_rule(in_order(series.repartition(*keys).dropDuplicates(sort_key)), keys, rule, {})
+        return _apply_rule(in_order(series.dropDuplicates(sort_key)), keys, rule, {})
 
     def walk_in_ranges(series: DataFrame) -> DataFrame:
         count = [splitting.partitions] if splitting.partitions else []

@@ -25,3 +25,8 @@ def assert_spread_out_and_right(spark, folder: str, name: str) -> None:
 @pytest.mark.parametrize("name", ["rolling_zscore_anomalies", "fill_missing_values", "resample_to_grid"])
 def test_windows_along_a_series_get_tasks_in_step_with_their_rows(spark, awkward, name):
     assert_spread_out_and_right(spark, awkward, name)
+
+
+@pytest.mark.parametrize("name", ["robust_outliers", "cusum_level_shifts"])
+def test_whole_groups_get_tasks_in_step_with_their_rows(spark, awkward, name):
+    assert_spread_out_and_right(spark, awkward, name)
