@@ -15,6 +15,8 @@ from gaugewell.streaming.ingest import Sinks, feed_all_sinks
 from gaugewell.streaming.runtime import StreamSettings, run_stages
 
 _INJECTED = {"nulls": NULL_VALUE, "spikes": SPIKE, "late": LATE_EVENT, "duplicates": DUPLICATE}
+# A decoded batch is cached at three times its stored size. The drill's own files are small enough to share out so.
+_PORTION_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def _per_day_and_metric(rows: DataFrame, **counts: Column) -> DataFrame:
@@ -35,7 +37,7 @@ def run_fault_drill(
     The ordinary ingestion reads only the topic. Running the drill again in the same folder adds nothing.
     """
     spark, sinks = lake_rows.sparkSession, Sinks.under(folder)
-    topic = FolderTopic(f"{folder}/topic", partitions=partitions)
+    topic = FolderTopic(f"{folder}/topic", partitions=partitions, bytes_per_core=_PORTION_BYTES_PER_CORE)
     publish_faulty_readings(lake_rows, specs, topic, f"{folder}/fault_log", model, Stamp("drill", 0))
     run_stages(feed_all_sinks(topic, specs, sinks, StreamSettings(f"{folder}/checkpoint", batch_bytes=batch_bytes)))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.operators.copies import deduplicate
+from gaugewell.operators.copies import distinct_readings
 from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults, is_redelivered
 from gaugewell.operators.messages import decode_messages, encode_messages
 from gaugewell.operators.validation import in_range_readings
@@ -29,9 +29,10 @@ def publish_faulty_readings(
     draws depend only on the reading id, so the log comes from a second scan that shuffles just the faulty readings.
     """
     fault_log = ensure_table(lake_rows.sparkSession, fault_log_location, FAULT_LOG)
-    good = deduplicate(in_range_readings(lake_rows.drop("day"), specs)).withColumn("arrival_time", F.col("event_time"))
-    readings = inject_faults(good, model).withColumnRenamed("event_time", "timestamp")
-    write_messages(encode_messages(inject_duplicates(readings, model)), topic, stamp)
+    good = distinct_readings(in_range_readings(lake_rows.drop("day"), specs))
+    arrived = good.withColumn("arrival_time", F.col("event_time"))
+    readings = inject_faults(arrived, model).withColumnRenamed("event_time", "timestamp")
+    write_messages(encode_messages(inject_duplicates(readings, model)), topic, stamp, lake_rows.count())
     faults = F.array_compact(F.array("fault", F.when(is_redelivered(model), DUPLICATE)))
     faulty = readings.where(F.col("fault").isNotNull() | is_redelivered(model))
     logged = faulty.select("reading_id", "device_id", "metric", "timestamp", F.explode(faults).alias("fault"))

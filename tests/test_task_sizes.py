@@ -1,10 +1,16 @@
 """More rows must get more tasks, not larger ones, and the same results."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from gaugewell.operators import task_sizes
+from gaugewell.jobs import drill
+from gaugewell.operators import numbering, task_sizes
 from gaugewell.plans.registry import all_queries
+from gaugewell.sources import batch_folder
 from gaugewell.sources.datasets import Dataset
+from gaugewell.sources.storage import materialize
+from gaugewell.sources.topics import FolderTopic, write_messages
+from tests.builders import messages_frame
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -30,3 +36,19 @@ def test_windows_along_a_series_get_tasks_in_step_with_their_rows(spark, awkward
 @pytest.mark.parametrize("name", ["robust_outliers", "cusum_level_shifts"])
 def test_whole_groups_get_tasks_in_step_with_their_rows(spark, awkward, name):
     assert_spread_out_and_right(spark, awkward, name)
+
+
+def test_a_topic_is_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_folder, "MAX_FILE_ROWS", 10)
+    write_messages(messages_frame(spark, [None] * 25).coalesce(1), FolderTopic(str(tmp_path)))
+    assert sorted(pq.read_metadata(file).num_rows for file in tmp_path.glob("*.parquet")) == [5, 10, 10]
+
+
+def test_a_large_drill_is_published_by_many_tasks_and_landed_in_portions(spark, awkward, tmp_path, monkeypatch):
+    stored_bytes = 30 * Dataset(spark, awkward).lake.count()
+    monkeypatch.setattr(drill, "_PORTION_BYTES_PER_CORE", stored_bytes // spark.sparkContext.defaultParallelism)
+    query, ranges = QUERIES["run_fault_drill"], []
+    monkeypatch.setattr(numbering, "materialize", lambda rows: ranges.append(materialize(rows)) or ranges[-1])
+    assert_matches_sql(query, awkward, query(spark, awkward, str(tmp_path)).toArrow())
+    assert len(ranges[0].inputFiles()) >= TASKS
+    assert (tmp_path / "checkpoint/landing/commits/1").exists()
