@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import day_of, in_utc, time_literal
+from gaugewell.operators import task_sizes
 from gaugewell.operators.aggregates import combined_statistics, hourly_summaries
 from gaugewell.operators.copies import by_device_load, deduplicate
 from gaugewell.operators.joins import fits_broadcast, lookup_join
 from gaugewell.schemas import SERIES
+from gaugewell.session import configured
 from gaugewell.sources.storage import materialize, small_frame
 from gaugewell.sources.table import Table, partition_values, scan_lake
 
@@ -31,6 +33,8 @@ _COMPACTED = {False: "compacted-", True: "compacted-distinct-"}
 _COMPACTION_REPORT = "day string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
 # Compacted files are sorted by those of these columns that the table has.
 _FILE_ORDER = (*SERIES, "event_time", "window_start")
+# A file of so few ranges takes a few hundred MB to sort whole, which saves a shuffle.
+_MOST_RANGES_IN_ONE_SORT = 4
 
 
 def _day(table: Table) -> Column:
@@ -54,22 +58,60 @@ def files_per_day(table: Table, days: Collection[str] | None = None) -> DataFram
     )
 
 
-def _one_task_per_file(rows: DataFrame, day: Column, file_counts: Mapping[str, int], deduplicating: bool) -> DataFrame:
-    """Deal each day's rows out to as many tasks as it is to have files, sorted by series.
+def _with_file(rows: DataFrame, day: Column, file_counts: Mapping[str, int], deduplicating: bool) -> DataFrame:
+    """Number the new files of all days, and add the ``_file`` of each row. Copies get the same one.
 
-    Copies meet in their task, where the file's own sort puts them side by side, so a task holds its rows only once.
     Only a flooding device's rows, which may all be copies, are collapsed beforehand.
     """
-    *first_tasks, task_count = accumulate(file_counts.values(), initial=0)
-    task = _by_day(dict(zip(file_counts, first_tasks)), day) + F.pmod(F.hash(*rows.columns), _by_day(file_counts, day))
+    first_files = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
+    file = _by_day(first_files, day) + F.pmod(F.hash(*rows.columns), _by_day(file_counts, day))
     thinned = by_device_load(rows, lambda ordinary: ordinary, deduplicate) if deduplicating else rows
-    dealt = thinned.withColumn("_task", task).repartitionById(task_count, "_task")
-    file_order = [day, *(name for name in _FILE_ORDER if name in rows.columns)]
+    return thinned.withColumn("_file", file)
+
+
+def _sort_key(rows: DataFrame, deduplicating: bool = False) -> list[str]:
+    """The order of a file; ``deduplicating`` adds the other text columns, which tell readings apart."""
+    texts = [name for name, kind in rows.dtypes if deduplicating and kind == "string" and name not in _FILE_ORDER]
+    return [name for name in _FILE_ORDER if name in rows.columns] + texts
+
+
+def _in_file_order(dealt: DataFrame, day: Column, deduplicating: bool) -> DataFrame:
+    """Sort each task's rows by series. That sort puts copies side by side, so a task holds its rows only once."""
     if deduplicating:
-        texts = (name for name, kind in rows.dtypes if kind == "string" and name not in _FILE_ORDER)
-        copies = Window.partitionBy(*file_order, *texts, "_task").orderBy("_task")
-        dealt = dealt.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
-    return dealt.drop("_task", "_copy").sortWithinPartitions(*file_order)
+        copies = Window.partitionBy(day, *_sort_key(dealt, deduplicating), "_file").orderBy("_file")
+        dealt = dealt.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+    return dealt.sortWithinPartitions(day, *_sort_key(dealt))
+
+
+def _rewrite_sorted(table: Table, file_counts: Mapping[str, int], deduplicating: bool) -> None:
+    """Let one task sort and write each new file."""
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        placed = _with_file(rows, _day(table), file_counts, deduplicating)
+        files = placed.repartitionById(sum(file_counts.values()), "_file")
+        return _in_file_order(files, _day(table), deduplicating).drop("_file")
+
+    table.rewrite(compacted, file_counts, arranged=True, label=_COMPACTED[deduplicating])
+
+
+def _rewrite_in_ranges(table: Table, file_counts: Mapping[str, int], deduplicating: bool, row_count: int) -> None:
+    """Let many tasks each sort a range of a new file, and one stream those ranges into it in the order they arrive.
+
+    No task holds a whole file, however well its rows compress and however few files its day may have.
+    """
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        placed = _with_file(rows, _day(table), file_counts, deduplicating)
+        order = ["_file", *_sort_key(rows, deduplicating)]
+        if not deduplicating:
+            # Equal rows need not meet, so a range may end among them.
+            placed, order = placed.withColumn("_row", F.monotonically_increasing_id()), [*order, "_row"]
+        ranges = _in_file_order(task_sizes.deal_by_range(placed, order, row_count), _day(table), deduplicating)
+        return ranges.repartitionById(sum(file_counts.values()), "_file").drop("_file", "_row")
+
+    # A writer sorts all its rows by day, though it has only one, unless it may keep a second file open.
+    with configured(table.spark, {"spark.sql.maxConcurrentOutputFileWriters": 2}):
+        table.rewrite(compacted, file_counts, arranged=True, label=_COMPACTED[deduplicating])
 
 
 def uncompacted_days(table: Table, deduplicating: bool = False) -> set[str]:
@@ -85,18 +127,20 @@ def compact(
 ) -> DataFrame:
     """Rewrite days of any table into files near ``target_bytes``; ``deduplicating`` a lake keeps each reading once.
 
-    A day gets one task per new file, so a large day is shared by many, and never more files than it had.
+    A day gets one writer per new file, so a large day is shared by many, and never more files than it had.
+    A file is sorted by series; one with too many rows for a single sort consists of sorted ranges.
     Returns the files and rows of each day before and after.
     """
     before = files_per_day(table, days).collect() if days is None or days else []
     if not before:
         return small_frame(table.spark, [], _COMPACTION_REPORT)
     file_counts = {day.day: min(day.files, math.ceil(day.bytes / target_bytes)) for day in before}
-
-    def compacted(rows: DataFrame) -> DataFrame:
-        return _one_task_per_file(rows, _day(table), file_counts, deduplicating)
-
-    table.rewrite(compacted, file_counts, arranged=True, label=_COMPACTED[deduplicating])
+    most_rows = _MOST_RANGES_IN_ONE_SORT * task_sizes.ROWS_PER_TASK
+    large = {day.day: day.rows for day in before if day.rows > most_rows * file_counts[day.day]}
+    if small := {day: count for day, count in file_counts.items() if day not in large}:
+        _rewrite_sorted(table, small, deduplicating)
+    if large:
+        _rewrite_in_ranges(table, {day: file_counts[day] for day in large}, deduplicating, sum(large.values()))
     was = [{"day": day.day, "files_before": day.files, "rows_before": day.rows} for day in before]
     now = files_per_day(table, file_counts).selectExpr("day", "files AS files_after", "rows AS rows_after")
     return small_frame(table.spark, was, _COMPACTION_REPORT).drop("files_after", "rows_after").join(now, "day")

@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gaugewell import schemas
 from gaugewell.jobs import audit, backfill, maintenance, nightly, producer, recovery, reports, snapshot_expiry
 from gaugewell.jobs.evolution import load_evolving_messages
 from gaugewell.jobs.history import CommitHistory
+from gaugewell.operators import task_sizes
 from gaugewell.operators.faults import FaultModel
 from gaugewell.operators.messages import decode_messages
 from gaugewell.operators.validation import split_by_verdict, with_verdict
@@ -51,6 +53,41 @@ def test_compaction_holds_a_files_rows_in_one_sort_and_no_hash_table(spark, lake
     assert_same_rows(lake.read(), lake_frame(spark, rows))
 
 
+@pytest.mark.parametrize("deduplicating", [False, True])
+def test_a_file_of_many_rows_is_sorted_by_many_tasks_and_not_by_its_writer(spark, lake, monkeypatch, deduplicating):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 100)
+    rows = [reading(n // 4, device_id=f"d{n % 2}") for n in reversed(range(1000))]
+    lake.append(lake_frame(spark, rows * 2))
+    writer, plans, settings = lake._writer, [], spark.conf.getAll
+
+    def explained(written, arranged):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {lake.name} BY NAME TABLE {{rows}}", rows=written).first().plan)
+        return writer(written, arranged)
+
+    monkeypatch.setattr(lake, "_writer", explained)
+    assert maintenance.compact(lake, deduplicating=deduplicating).first().files_after == 1
+    assert re.findall(r"Sort |Aggregate|Exchange ", plans[0]) == ["Exchange ", "Sort ", "Exchange "]
+    ranges = int(re.search(r"rangepartitioning\(.*?, (\d+)\)", plans[0])[1])
+    stored = lake.read().select(*schemas.SERIES, "event_time").collect()
+    assert ranges >= 20 and sum(later < earlier for earlier, later in pairwise(stored)) < ranges
+    assert_same_rows(lake.read(), lake_frame(spark, rows if deduplicating else rows * 2))
+    assert spark.conf.getAll == settings
+
+
+def test_days_sorted_in_ranges_keep_the_target_size_and_small_days_their_order(spark, lake, monkeypatch):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 50)
+    stopped_clock = [reading(0, None if n % 2 else 20.0, device_id="d1" if n % 3 else None) for n in range(900)]
+    rows = stopped_clock + [reading(DAY - n) for n in range(90)]
+    lake.append(lake_frame(spark, rows * 2).repartition(6), arranged=True)
+    third = max(day.bytes for day in maintenance.files_per_day(lake).collect()) // 3 + 1
+    report = sorted(map(tuple, maintenance.compact(lake, target_bytes=third, deduplicating=True).collect()))
+    assert report[0] == ("2024-03-06", 6, 1800, 3, 900)
+    for file in lake.read(["2024-03-07"]).select("_metadata.file_path").distinct().collect():
+        times = spark.read.parquet(file.file_path).select("event_time").collect()
+        assert times == sorted(times)
+    assert_same_rows(lake.read(), lake_frame(spark, rows))
+
+
 def test_compaction_splits_a_large_day_but_never_adds_files(spark, lake):
     lake.append(lake_frame(spark, [reading(n) for n in range(900)]).repartition(9), arranged=True)
     third = maintenance.files_per_day(lake).first().bytes // 3 + 1
@@ -104,6 +141,15 @@ def test_any_table_can_be_compacted_and_keeps_its_repeated_rows(spark, tmp_path,
     assert_same_rows(table.read(), rows)
 
 
+def test_a_large_table_without_days_or_series_is_compacted_into_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 10)
+    rows = spark.range(0, 120, numPartitions=4).selectExpr("id % 2 AS n")
+    table = ensure_table(spark, str(tmp_path), rows.schema, None, "json")
+    table.append(rows, arranged=True)
+    assert maintenance.compact(table).first()[1:] == (4, 120, 1, 120)
+    assert_same_rows(table.read(), rows)
+
+
 def test_nightly_upkeep_ends_alike_after_an_interruption_and_expired_minutes_stay(spark, specs, lake, tmp_path):
     kept = [reading(-DAY), reading(-1), reading(0), reading(DAY, device_id="d2")]
     lake.append(lake_frame(spark, kept * 2 + [reading(60), reading(2 * DAY)]))
