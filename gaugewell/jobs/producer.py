@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.operators.copies import distinct_readings
-from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults, is_redelivered
+from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults
 from gaugewell.operators.messages import decode_messages, encode_messages
 from gaugewell.operators.validation import in_range_readings
 from gaugewell.schemas import POSITION
 from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.storage import cached_on_disk
 from gaugewell.sources.table import ensure_table
 from gaugewell.sources.topics import Topic, write_messages
 
@@ -26,17 +27,19 @@ def publish_faulty_readings(
     """Publish each good reading, spoilt and repeated at the model's rates. It arrives at its true event time.
 
     Messages carry no label. Every fault is appended to the log at ``fault_log_location`` as the answer key. The
-    draws depend only on the reading id, so the log comes from a second scan that shuffles just the faulty readings.
+    messages and their log entries are made once and kept meanwhile, since putting them in order reads them twice.
     """
     fault_log = ensure_table(lake_rows.sparkSession, fault_log_location, FAULT_LOG)
     good = distinct_readings(in_range_readings(lake_rows.drop("day"), specs))
     arrived = good.withColumn("arrival_time", F.col("event_time"))
     readings = inject_faults(arrived, model).withColumnRenamed("event_time", "timestamp")
-    write_messages(encode_messages(inject_duplicates(readings, model)), topic, stamp, lake_rows.count())
-    faults = F.array_compact(F.array("fault", F.when(is_redelivered(model), DUPLICATE)))
-    faulty = readings.where(F.col("fault").isNotNull() | is_redelivered(model))
-    logged = faulty.select("reading_id", "device_id", "metric", "timestamp", F.explode(faults).alias("fault"))
-    fault_log.append(logged.withColumn("seed", F.lit(model.seed)), stamp)
+    fault = F.when(F.col("is_copy"), DUPLICATE).otherwise(F.col("fault"))
+    entry = F.when(fault.isNotNull(), F.struct("reading_id", "device_id", "metric", "timestamp", fault.alias("fault")))
+    sent = inject_duplicates(readings, model, mark="is_copy").withColumn("log_entry", entry)
+    with cached_on_disk(encode_messages(sent, extra=["log_entry"])) as messages:
+        write_messages(messages.drop("log_entry"), topic, stamp, lake_rows.count())
+        logged = messages.where(F.col("log_entry").isNotNull()).select("log_entry.*")
+        fault_log.append(logged.withColumn("seed", F.lit(model.seed)), stamp)
 
 
 def published_readings(messages: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def is_redelivered(model: FaultModel) -> Column:
     return repeatable_draw(model.seed, "duplicate") < model.duplicate_rate
 
 
-def inject_duplicates(readings: DataFrame, model: FaultModel = FaultModel()) -> DataFrame:
-    """Repeat a share of the rows exactly; nothing marks the copies."""
+def inject_duplicates(readings: DataFrame, model: FaultModel = FaultModel(), mark: str | None = None) -> DataFrame:
+    """Repeat a share of the rows exactly. Nothing marks the copies, unless ``mark`` names a column to do so."""
     copies = F.when(is_redelivered(model), 2).otherwise(1)
-    return readings.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+    repeated = readings.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    return (repeated.withColumn(mark, F.col("_copy") > 1) if mark else repeated).drop("_copy")
