Count sorted messages once in publish_faulty_readings

Symptom: To give out offsets, publish_faulty_readings read its sorted messages three times.
Evidence: The small table of counts per sort task was computed once to be measured and again to be broadcast, each time with a scan of 2.05 M messages, two shuffles and a window.
Fix: Row numbering stores that table before joining it back. Offsets and task sizes stay as they were.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1128 -> 881 s, shuffle 2.59 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 7.11 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 159 -> 151 MB; at 6 GB of input CPU 5205 -> 3408 s, shuffle 15.53 -> 15.07 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 42.86 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1115 -> 981 s, shuffle 2.61 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 7.18 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -21,7 +21,7 @@ def with_row_numbers(
     ordered = deal_by_range(rows, [*keys, *order], row_count).sortWithinPartitions(*keys, *order)
     placed = materialize(ordered.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     so_far = F.sum("_count").over(Window.partitionBy(*keys).orderBy("_task"))
-    shifts = (
+    shifts = materialize(
         placed.groupBy(*keys, "_task")
         .agg(F.count("*").alias("_count"), F.min("_id").alias("_first"))
         .select(*keys, "_task", (so_far - F.col("_count") - F.col("_first")).alias("_shift"))

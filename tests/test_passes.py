@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.jobs import drill, producer
+from gaugewell.operators import numbering
 from gaugewell.operators.faults import FaultModel
 from gaugewell.operators.messages import encode_messages
 from gaugewell.sources.batch_folder import Stamp
+from gaugewell.sources.storage import materialize, small_frame
 from gaugewell.sources.table import Table
 from gaugewell.sources.topics import FolderTopic
 from tests.builders import NAN, Crash, at, crash_at, lake_frame, reading
@@ -84,3 +86,24 @@ def test_a_restarted_producer_completes_its_log_and_repeats_nothing(spark, specs
     for _ in range(2):
         producer.publish_faulty_readings(*job)
     assert topic.read_retained(spark).count() == Table(spark, f"{tmp_path}/log").read().count() == 2
+
+
+def test_sorted_messages_are_read_once_to_be_counted_and_once_to_be_published(
+    spark, specs, topic, seen, tmp_path, monkeypatch
+):
+    def stored(rows: DataFrame) -> DataFrame:
+        return counted(materialize(rows), seen) if "payload" in rows.columns else materialize(rows)
+
+    monkeypatch.setattr(numbering, "materialize", stored)
+    # Enough rows that the size of their files alone does not show the counts to be small.
+    rows = lake_frame(spark, [reading(n) for n in range(5000)])
+    producer.publish_faulty_readings(rows, specs, topic, f"{tmp_path}/log")
+    assert seen.value == 2 * topic.read_retained(spark).count()
+
+
+@pytest.mark.parametrize("positions", [[], [None, None, 1, 1, 1, 2]])
+def test_null_and_repeated_positions_are_numbered_without_gaps(spark, positions):
+    listed = [{"key": key, "position": position} for position in reversed(positions) for key in ("", "a")]
+    rows = small_frame(spark, listed, "key string, position bigint")
+    numbered = numbering.with_row_numbers(rows, ["key"], ["position"], "n").orderBy("key", "n").collect()
+    assert list(map(tuple, numbered)) == [(key, place, n) for key in ("", "a") for n, place in enumerate(positions)]
