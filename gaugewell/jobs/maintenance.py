@@ -19,7 +19,7 @@ from gaugewell.operators.joins import fits_broadcast, lookup_join
 from gaugewell.schemas import SERIES
 from gaugewell.session import configured
 from gaugewell.sources.storage import materialize, small_frame
-from gaugewell.sources.table import Table, partition_values, scan_lake
+from gaugewell.sources.table import Change, Table, partition_values, scan_lake
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # ``source`` is the folder of raw rows that a summary stands for.
@@ -41,6 +41,10 @@ def _day(table: Table) -> Column:
     return F.col(table.partition_by) if table.partition_by else F.lit("")
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _by_day(values: Mapping[str, object], day: Column) -> Column:
     return F.lit(list(values.values()))[F.array_position(F.lit(list(values)), day) - 1]
 
@@ -83,25 +87,27 @@ def _in_file_order(dealt: DataFrame, day: Column, deduplicating: bool) -> DataFr
     return dealt.sortWithinPartitions(day, *_sort_key(dealt))
 
 
-def _rewrite_sorted(table: Table, file_counts: Mapping[str, int], deduplicating: bool) -> None:
+def _rewrite_sorted(table: Table, file_counts: Mapping[str, int], deduplicating: bool, keep: Change) -> None:
     """Let one task sort and write each new file."""
 
     def compacted(rows: DataFrame) -> DataFrame:
-        placed = _with_file(rows, _day(table), file_counts, deduplicating)
+        placed = _with_file(keep(rows), _day(table), file_counts, deduplicating)
         files = placed.repartitionById(sum(file_counts.values()), "_file")
         return _in_file_order(files, _day(table), deduplicating).drop("_file")
 
     table.rewrite(compacted, file_counts, arranged=True, label=_COMPACTED[deduplicating])
 
 
-def _rewrite_in_ranges(table: Table, file_counts: Mapping[str, int], deduplicating: bool, row_count: int) -> None:
+def _rewrite_in_ranges(
+    table: Table, file_counts: Mapping[str, int], deduplicating: bool, keep: Change, row_count: int
+) -> None:
     """Let many tasks each sort a range of a new file, and one stream those ranges into it in the order they arrive.
 
     No task holds a whole file, however well its rows compress and however few files its day may have.
     """
 
     def compacted(rows: DataFrame) -> DataFrame:
-        placed = _with_file(rows, _day(table), file_counts, deduplicating)
+        placed = _with_file(keep(rows), _day(table), file_counts, deduplicating)
         order = ["_file", *_sort_key(rows, deduplicating)]
         if not deduplicating:
             # Equal rows need not meet, so a range may end among them.
@@ -124,12 +130,13 @@ def compact(
     days: Collection[str] | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
     deduplicating: bool = False,
+    keep: Change = _all_rows,
 ) -> DataFrame:
     """Rewrite days of any table into files near ``target_bytes``; ``deduplicating`` a lake keeps each reading once.
 
     A day gets one writer per new file, so a large day is shared by many, and never more files than it had.
     A file is sorted by series; one with too many rows for a single sort consists of sorted ranges.
-    Returns the files and rows of each day before and after.
+    ``keep`` first picks the rows that stay. Returns the files and rows, before and after, of each day that keeps any.
     """
     before = files_per_day(table, days).collect() if days is None or days else []
     if not before:
@@ -138,37 +145,62 @@ def compact(
     most_rows = _MOST_RANGES_IN_ONE_SORT * task_sizes.ROWS_PER_TASK
     large = {day.day: day.rows for day in before if day.rows > most_rows * file_counts[day.day]}
     if small := {day: count for day, count in file_counts.items() if day not in large}:
-        _rewrite_sorted(table, small, deduplicating)
+        _rewrite_sorted(table, small, deduplicating, keep)
     if large:
-        _rewrite_in_ranges(table, {day: file_counts[day] for day in large}, deduplicating, sum(large.values()))
+        _rewrite_in_ranges(table, {day: file_counts[day] for day in large}, deduplicating, keep, sum(large.values()))
     was = [{"day": day.day, "files_before": day.files, "rows_before": day.rows} for day in before]
     now = files_per_day(table, file_counts).selectExpr("day", "files AS files_after", "rows AS rows_after")
     return small_frame(table.spark, was, _COMPACTION_REPORT).drop("files_after", "rows_after").join(now, "day")
 
 
-def purge_retired_devices(lake: Table, roster: DataFrame) -> DataFrame:
+def _retirements(roster: DataFrame) -> DataFrame:
+    return roster.select("device_id", "retired_at").dropna()
+
+
+def _too_late() -> Column:
+    return F.coalesce(F.col("event_time") >= F.col("retired_at"), F.lit(False))
+
+
+def count_by_retirement(lake: Table, roster: DataFrame, *also: str) -> DataFrame:
+    """The ``count`` of rows per day, columns in ``also`` and ``retired_device``, which is null for rows that stay."""
+    sent = lake.read().select(*dict.fromkeys(["day", "device_id", "event_time", *also]))
+    return (
+        lookup_join(sent, _retirements(roster), ["device_id"], "left")
+        .groupBy("day", *also, F.when(_too_late(), F.col("device_id")).alias("retired_device"))
+        .count()
+    )
+
+
+def purge_retired_devices(
+    lake: Table, roster: DataFrame, counts: DataFrame | None = None, compacting: bool = False
+) -> DataFrame:
     """Delete what devices sent at or after their retirement, rewriting only the days that hold such rows.
 
+    A caller that has the ``counts`` of ``count_by_retirement`` saves the scan for those days. With ``compacting``,
+    they and all uncompacted days are also deduplicated and compacted, if possible by the rewrite that deletes.
     Returns per day the rows before, deleted and after, and the devices affected.
     """
-    retirements = roster.select("device_id", "retired_at").dropna()
-    too_late = F.coalesce(F.col("event_time") >= F.col("retired_at"), F.lit(False))
-    sent = lake.read().select("day", "device_id", "event_time")
+    retirements = _retirements(roster)
+    counts = count_by_retirement(lake, roster) if counts is None else counts
     findings = materialize(
-        lookup_join(sent, retirements, ["device_id"], "left")
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.count_if(too_late).alias("rows_deleted"),
-            F.count_distinct(F.when(too_late, F.col("device_id"))).alias("devices_affected"),
+        counts.groupBy("day").agg(
+            F.sum("count").alias("rows_before"),
+            F.sum(F.when(F.isnotnull("retired_device"), F.col("count")).otherwise(0)).alias("rows_deleted"),
+            F.count_distinct("retired_device").alias("devices_affected"),
         )
     )
 
     def kept(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, retirements, ["device_id"], "left").where(~too_late).drop("retired_at")
-
-    if days := partition_values(findings.where(F.col("rows_deleted") > 0)):
-        lake.rewrite(kept, days, arranged=fits_broadcast(retirements))
+        return lookup_join(rows, retirements, ["device_id"], "left").where(~_too_late()).select(rows.columns)
+
+    days = partition_values(findings.where(F.col("rows_deleted") > 0))
+    by_broadcast = bool(days) and fits_broadcast(retirements)
+    # A compaction reads its rows more than once, so it takes over the deletion only if that needs no shuffle.
+    if days and not (compacting and by_broadcast):
+        lake.rewrite(kept, days, arranged=by_broadcast)
+    if compacting:
+        due = days | uncompacted_days(lake, deduplicating=True)
+        compact(lake, due, deduplicating=True, keep=kept if by_broadcast else _all_rows)
     remaining = lake.read().groupBy("day").agg(F.count("*").alias("rows_after"))
     report = findings.join(remaining, "day", "left").fillna(0, ["rows_after"])
     return report.select("day", "rows_before", "rows_deleted", "rows_after", "devices_affected")

@@ -5,11 +5,11 @@ Every step rewrites whole days and can be repeated, so running the job again fin
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.clock import MINUTE, in_utc, time_literal
-from gaugewell.jobs.maintenance import compact, expire_rows, purge_retired_devices, uncompacted_days
+from gaugewell.jobs.maintenance import compact, count_by_retirement, expire_rows, purge_retired_devices, uncompacted_days
 from gaugewell.operators.aggregates import minute_aggregates
 from gaugewell.operators.validation import accepted_readings
 from gaugewell.schemas import SERIES
@@ -36,8 +36,8 @@ def _match_aggregates(raw: Table, aggregates: Table, specs: DataFrame) -> None:
     compact(aggregates, {day for day in uncompacted_days(aggregates) if day < first_day})
 
 
-def _tally(raw: Table, aggregates: Table, when: str) -> DataFrame:
-    counted = raw.read().groupBy(*_SERIES_DAY).agg(F.count("*").alias(f"raw_{when}"))
+def _tally(raw_rows: DataFrame, raw_count: Column, aggregates: Table, when: str) -> DataFrame:
+    counted = raw_rows.groupBy(*_SERIES_DAY).agg(raw_count.alias(f"raw_{when}"))
     summed = aggregates.read().groupBy(*_SERIES_DAY).agg(
         F.count("*").alias(f"windows_{when}"),
         *(F.sum(name).alias(name) for name in ("reading_count", "value_count")),
@@ -56,13 +56,15 @@ def maintain_tables(raw: Table, aggregates: Table, roster: DataFrame, specs: Dat
     minutes, rest = divmod(in_utc(cutoff) - datetime.min, MINUTE)
     if rest:
         raise ValueError("the cutoff must be a whole minute, so that no window loses only some of its rows")
-    before = materialize(_tally(raw, aggregates, "before").select(*_SERIES_DAY, "raw_before", "windows_before"))
-    purge_retired_devices(raw, roster)
-    compact(raw, uncompacted_days(raw, deduplicating=True), deduplicating=True)
+    raw_counts = materialize(count_by_retirement(raw, roster, *SERIES))
+    before = _tally(raw_counts, F.sum("count"), aggregates, "before")
+    before = materialize(before.select(*_SERIES_DAY, "raw_before", "windows_before"))
+    purge_retired_devices(raw, roster, raw_counts, compacting=True)
     _match_aggregates(raw, aggregates, specs)
     if not aggregates.has(frozen := Stamp(_EXPIRED_BEFORE, minutes)):
         aggregates.record(frozen)
     expire_rows(raw, cutoff)
     counts = ["raw_before", "raw_after", "windows_before", "windows_after", "reading_count", "value_count"]
-    report = before.join(_tally(raw, aggregates, "after"), list(_SERIES_DAY), "left").fillna(0, counts)
+    after = _tally(raw.read(), F.count("*"), aggregates, "after")
+    report = before.join(after, list(_SERIES_DAY), "left").fillna(0, counts)
     return materialize(report.select(*_SERIES_DAY, *counts, "min_value", "max_value"))

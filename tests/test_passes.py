@@ -6,16 +6,19 @@ from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.jobs import drill, producer
-from gaugewell.operators import numbering
+from gaugewell import schemas
+from gaugewell.jobs import backfill, drill, maintenance, nightly, producer
+from gaugewell.operators import group_sizes, joins, numbering, task_sizes
 from gaugewell.operators.faults import FaultModel
 from gaugewell.operators.messages import encode_messages
 from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import materialize, small_frame
-from gaugewell.sources.table import Table
+from gaugewell.sources.table import Table, ensure_lake
 from gaugewell.sources.topics import FolderTopic
-from tests.builders import NAN, Crash, at, crash_at, lake_frame, reading
+from tests.builders import NAN, NOON, Crash, at, crash_at, lake_frame, reading
+from tests.compare import assert_same_rows
 
+DAY = 86_400
 NULLED_AND_REPEATED = FaultModel(null_rate=1, spike_rate=0, late_rate=0, duplicate_rate=1)
 
 
@@ -34,6 +37,17 @@ def topic(tmp_path):
     return FolderTopic(f"{tmp_path}/topic")
 
 
+@pytest.fixture
+def lake(spark, tmp_path):
+    return ensure_lake(spark, f"{tmp_path}/lake")
+
+
+@pytest.fixture
+def roster(spark):
+    entries = [{"device_id": "d1", "retired_at": NOON}, {"device_id": "d2"}, {"retired_at": NOON}]
+    return small_frame(spark, entries, schemas.ROSTER_ENTRY)
+
+
 def test_a_drill_makes_its_messages_and_its_fault_log_in_one_pass(spark, specs, seen, tmp_path, monkeypatch):
     encoded = spark.sparkContext.accumulator(0)
     monkeypatch.setattr(producer, "encode_messages", lambda rows, **how: counted(encode_messages(rows, **how), encoded))
@@ -107,3 +121,44 @@ def test_null_and_repeated_positions_are_numbered_without_gaps(spark, positions)
     rows = small_frame(spark, listed, "key string, position bigint")
     numbered = numbering.with_row_numbers(rows, ["key"], ["position"], "n").orderBy("key", "n").collect()
     assert list(map(tuple, numbered)) == [(key, place, n) for key in ("", "a") for n, place in enumerate(positions)]
+
+
+def test_nightly_purge_needs_no_scan_or_rewrite_of_its_own(spark, specs, lake, roster, tmp_path, monkeypatch):
+    lake.append(lake_frame(spark, [reading(-1), reading(0)] * 2))
+    windows, steps = backfill.rebuild_minute_aggregates(lake.read(), specs, f"{tmp_path}/minutes"), []
+    first_files = set(lake.read().inputFiles())
+    for job in (nightly, maintenance):
+        monkeypatch.setattr(job, "materialize", lambda rows: steps.append(rows.inputFiles()) or materialize(rows))
+    nightly.maintain_tables(lake, windows, roster, specs, at(-DAY))
+    scans = sum(not first_files.isdisjoint(files) for files in steps)
+    assert (scans, len(list(tmp_path.glob("lake/_rewrites/*"))), lake.read().count()) == (1, 1, 1)
+
+
+@pytest.mark.parametrize("case", ["plain", "compacted before", "large days", "flooding device", "large roster"])
+def test_nightly_upkeep_of_null_keys_copies_and_emptied_days(spark, specs, lake, roster, tmp_path, monkeypatch, case):
+    kept = [reading(-1) for _ in range(9)] + [reading(-DAY, None), reading(-2, metric=None)]
+    kept += [reading(5, device_id="d2"), reading(5, device_id=None)]
+    lake.append(lake_frame(spark, (kept + [reading(0), reading(DAY)]) * 2))
+    windows, copies = backfill.rebuild_minute_aggregates(lake.read(), specs, f"{tmp_path}/minutes"), 2
+    if case == "compacted before":
+        maintenance.compact(lake, deduplicating=True)
+        copies = 1
+    elif case == "large days":
+        monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 3)
+    elif case == "flooding device":
+        monkeypatch.setattr(group_sizes, "SMALL_GROUP_ROWS", 5)
+    elif case == "large roster":
+        for module in (joins, maintenance):
+            monkeypatch.setattr(module, "fits_broadcast", lambda *_: False)
+    report = nightly.maintain_tables(lake, windows, roster, specs, at(-2 * DAY)).collect()
+    assert {row[:3]: row[3:7] for row in report if row.raw_before} == {
+        ("2024-03-05", "d1", "TEMPERATURE"): (copies, 1, 1, 1),
+        ("2024-03-06", "d1", "TEMPERATURE"): (10 * copies, 9, 2, 1),
+        ("2024-03-06", "d2", "TEMPERATURE"): (copies, 1, 1, 1),
+        ("2024-03-07", "d1", "TEMPERATURE"): (copies, 0, 1, 0),
+        # Rows with a null key stay in the lake, but the report's other figures do not join to them.
+        ("2024-03-06", "d1", None): (copies, 0, 0, 0),
+        ("2024-03-06", None, "TEMPERATURE"): (copies, 0, 0, 0),
+    }
+    assert_same_rows(lake.read(), lake_frame(spark, kept))
+    assert not maintenance.uncompacted_days(lake, deduplicating=True)
