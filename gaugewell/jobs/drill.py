@@ -19,9 +19,31 @@ _INJECTED = {"nulls": NULL_VALUE, "spikes": SPIKE, "late": LATE_EVENT, "duplicat
 _PORTION_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def _per_day_and_metric(rows: DataFrame, **counts: Column) -> DataFrame:
+def _per_day_and_metric(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """What each row adds to the named counts of its day and metric. A condition adds one where it holds."""
     dated = rows if "day" in rows.columns else rows.withColumn("day", day_of("timestamp"))
-    return dated.groupBy("day", "metric").agg(*(count.alias(name) for name, count in counts.items()))
+    return dated.select("day", "metric", *(amount.cast("bigint").alias(name) for name, amount in amounts.items()))
+
+
+def _report(messages: DataFrame, log: DataFrame, raw: DataFrame, letters: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add up all five tables in one aggregation, for the days and metrics that have messages."""
+    one, rows = F.lit(1), F.count("*")
+    injected = {f"injected_{name}": F.col("fault") == fault for name, fault in _INJECTED.items()}
+    stored = raw.groupBy("day", "metric").agg(
+        rows.alias("raw_rows"),
+        (rows - F.count("value")).alias("null_rows"),
+        (rows - F.count_distinct("reading_id")).alias("surplus_rows"),
+    )
+    tallies = (
+        _per_day_and_metric(published_readings(messages), sent_messages=one),
+        _per_day_and_metric(log, **injected),
+        stored,
+        _per_day_and_metric(published_readings(letters), dead_letters=one),
+        _per_day_and_metric(windows, window_count=one, aggregated_messages=F.col("reading_count")),
+    )
+    amounts = reduce(lambda so_far, tally: so_far.unionByName(tally, allowMissingColumns=True), tallies)
+    sums = (F.sum(name).alias(name) for name in amounts.drop("day", "metric").columns)
+    return amounts.groupBy("day", "metric").agg(*sums).where(F.col("sent_messages") > 0).fillna(0)
 
 
 def run_fault_drill(
@@ -45,15 +67,4 @@ def run_fault_drill(
         Table(spark, location).read()
         for location in (f"{folder}/fault_log", sinks.raw, sinks.dead_letters, sinks.minute_aggregates)
     )
-    rows = F.count("*")
-    injected = {f"injected_{name}": F.count_if(F.col("fault") == fault) for name, fault in _INJECTED.items()}
-    tallies = (
-        _per_day_and_metric(published_readings(topic.read_retained(spark)), sent_messages=rows),
-        _per_day_and_metric(log, **injected),
-        _per_day_and_metric(
-            raw, raw_rows=rows, null_rows=rows - F.count("value"), surplus_rows=rows - F.count_distinct("reading_id")
-        ),
-        _per_day_and_metric(published_readings(letters), dead_letters=rows),
-        _per_day_and_metric(windows, window_count=rows, aggregated_messages=F.sum("reading_count")),
-    )
-    return reduce(lambda report, tally: report.join(tally, ["day", "metric"], "left"), tallies).fillna(0)
+    return _report(topic.read_retained(spark), log, raw, letters, windows)

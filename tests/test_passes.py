@@ -15,7 +15,7 @@ from gaugewell.sources.batch_folder import Stamp
 from gaugewell.sources.storage import materialize, small_frame
 from gaugewell.sources.table import Table, ensure_lake
 from gaugewell.sources.topics import FolderTopic
-from tests.builders import NAN, NOON, Crash, at, crash_at, lake_frame, reading
+from tests.builders import NAN, NOON, Crash, at, crash_at, lake_frame, messages_frame, payload_of, reading
 from tests.compare import assert_same_rows
 
 DAY = 86_400
@@ -58,6 +58,28 @@ def test_a_drill_makes_its_messages_and_its_fault_log_in_one_pass(spark, specs,
     assert (seen.value, encoded.value) == (3 * 100, 200)
 
 
+def test_a_drill_adds_up_its_report_in_three_shuffles_and_without_joins(spark, specs, tmp_path):
+    report = drill.run_fault_drill(lake_frame(spark, []), specs, str(tmp_path))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Join"), report.count()) == (3, 0, 0)
+
+
+def test_a_drill_report_counts_repeated_and_null_ids_and_only_days_with_messages(spark):
+    good, nulled = reading(0), reading(1, None)
+    unsent = [reading(DAY), reading(2, metric=None), reading(3, metric="")]
+    messages = messages_frame(spark, [payload_of(row) for row in (good, good, nulled, reading(-DAY))])
+    raw = lake_frame(spark, [good] * 3 + [nulled] * 2 + [reading(4, reading_id=None)] * 2 + unsent)
+    faults = [(good, "duplicate"), (nulled, "null_value"), (good, None), *((row, "late_event") for row in unsent)]
+    log = small_frame(spark, [{**row, "fault": fault} for row, fault in faults], producer.FAULT_LOG)
+    minutes = [{"day": "2024-03-06", "metric": "TEMPERATURE", "reading_count": count} for count in (3, None)]
+    windows = small_frame(spark, minutes, schemas.MINUTE_AGGREGATE)
+    report = drill._report(messages, log, raw, messages_frame(spark, [payload_of(good)]), windows)
+    assert sorted(map(tuple, report.collect())) == [
+        ("2024-03-05", "TEMPERATURE", 1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        ("2024-03-06", "TEMPERATURE", 3, 1, 0, 0, 1, 7, 2, 5, 1, 2, 3),
+    ]
+
+
 def test_odd_rows_are_not_published_and_a_repeated_reading_is_logged_once(spark, specs, topic, tmp_path):
     good = reading(0.000_25)
     odd = [reading(1, None), reading(2, NAN), reading(3, metric=None), reading(4, metric="")]
