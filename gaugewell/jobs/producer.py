Count the lake once in publish_faulty_readings

Symptom: publish_faulty_readings scanned the lake three times, twice only to count it.
Evidence: On 2.2 M readings, one scan joined the specs to look for flooding devices, and another counted the same 2.23 M rows to size the sort.
Fix: One scan of devices and times, without the join, gives both the flooding devices and the row count. The sort gets as many tasks as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1128 -> 881 s, shuffle 2.59 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 7.11 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 159 -> 151 MB; at 6 GB of input CPU 5205 -> 3408 s, shuffle 15.53 -> 15.07 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 42.86 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1115 -> 981 s, shuffle 2.61 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 7.18 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.operators.copies import distinct_readings
+from gaugewell.operators.copies import count_and_deduplicate
 from gaugewell.operators.faults import DUPLICATE, FaultModel, inject_duplicates, inject_faults
 from gaugewell.operators.messages import decode_messages, encode_messages
 from gaugewell.operators.validation import in_range_readings
@@ -30,14 +30,14 @@ def publish_faulty_readings(
     messages and their log entries are made once and kept meanwhile, since putting them in order reads them twice.
     """
     fault_log = ensure_table(lake_rows.sparkSession, fault_log_location, FAULT_LOG)
-    good = distinct_readings(in_range_readings(lake_rows.drop("day"), specs))
+    row_count, good = count_and_deduplicate(lake_rows.drop("day"), lambda rows: in_range_readings(rows, specs))
     arrived = good.withColumn("arrival_time", F.col("event_time"))
     readings = inject_faults(arrived, model).withColumnRenamed("event_time", "timestamp")
     fault = F.when(F.col("is_copy"), DUPLICATE).otherwise(F.col("fault"))
     entry = F.when(fault.isNotNull(), F.struct("reading_id", "device_id", "metric", "timestamp", fault.alias("fault")))
     sent = inject_duplicates(readings, model, mark="is_copy").withColumn("log_entry", entry)
     with cached_on_disk(encode_messages(sent, extra=["log_entry"])) as messages:
-        write_messages(messages.drop("log_entry"), topic, stamp, lake_rows.count())
+        write_messages(messages.drop("log_entry"), topic, stamp, row_count)
         logged = messages.where(F.col("log_entry").isNotNull()).select("log_entry.*")
         fault_log.append(logged.withColumn("seed", F.lit(model.seed)), stamp)
 

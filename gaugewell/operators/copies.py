@@ -43,12 +43,13 @@ def _time_slice() -> Column:
     return window_start("event_time", SLICE_WIDTH)
 
 
-def distinct_readings(lake_rows: DataFrame) -> DataFrame:
+def distinct_readings(lake_rows: DataFrame, flood: LargeGroups | None = None) -> DataFrame:
     """Like ``deduplicate``, but an ordinary device's readings stay together by time slice.
 
     Shuffling by reading id scatters them, so that an aggregate would have to shuffle nearly every row again.
+    The rows are first counted by device, unless their ``flood`` is known.
     """
-    flood = _flooding_devices(lake_rows)
+    flood = flood or _flooding_devices(lake_rows)
 
     def slice_by_slice(rows: DataFrame) -> DataFrame:
         dealt = deal_by_key(rows.withColumn(SLICE, _time_slice()), ["device_id", SLICE], flood.total_rows)
@@ -57,6 +58,15 @@ def distinct_readings(lake_rows: DataFrame) -> DataFrame:
     return flood.route(lake_rows, slice_by_slice, deduplicate)
 
 
+def count_and_deduplicate(lake_rows: DataFrame, keep: Transformation) -> tuple[int, DataFrame]:
+    """The number of lake rows, and the ``distinct_readings`` among those that ``keep`` picks.
+
+    One scan, of devices and times alone, gives both that number and the flooding devices.
+    """
+    flood = _flooding_devices(lake_rows)
+    return flood.total_rows, distinct_readings(keep(lake_rows), flood)
+
+
 def _in_narrow_slices(rows: DataFrame, flood: LargeGroups, order: Order, behind: int, ahead: int) -> DataFrame:
     narrow = order.slice_width // max(math.ceil(flood.overload), _LEAST_NARROWING)
     width = min(order.slice_width, max(narrow, behind + ahead, 1))

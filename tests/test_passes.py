@@ -54,8 +54,8 @@ def test_a_drill_makes_its_messages_and_its_fault_log_in_one_pass(spark, specs,
     rows = counted(lake_frame(spark, [reading(n) for n in range(100)]), seen)
     report = drill.run_fault_drill(rows, specs, str(tmp_path), NULLED_AND_REPEATED).first()
     assert (report.sent_messages, report.injected_nulls, report.injected_duplicates) == (200, 100, 100)
-    # The lake's other two passes only count it, in all and by device.
-    assert (seen.value, encoded.value) == (3 * 100, 200)
+    # The lake's other pass only counts it.
+    assert (seen.value, encoded.value) == (2 * 100, 200)
 
 
 def test_a_drill_adds_up_its_report_in_three_shuffles_and_without_joins(spark, specs, tmp_path):
@@ -80,6 +80,27 @@ def test_a_drill_report_counts_repeated_and_null_ids_and_only_days_with_messages
     ]
 
 
+def test_one_count_of_the_lake_finds_flooding_devices_and_sizes_the_sort(
+    spark, specs, topic, seen, tmp_path, monkeypatch
+):
+    sizes, write = [], producer.write_messages
+    monkeypatch.setattr(producer, "write_messages", lambda *given: sizes.append(given[-1]) or write(*given))
+    rows = counted(lake_frame(spark, [reading(n, value) for n in range(50) for value in (20.0, None)]), seen)
+    producer.publish_faulty_readings(rows, specs, topic, f"{tmp_path}/log")
+    assert (seen.value, sizes) == (2 * 100, [100])
+
+
+def test_a_flood_of_odd_rows_or_copies_does_not_change_what_is_published(spark, specs, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(group_sizes, "SMALL_GROUP_ROWS", 5)
+    good = [reading(0, device_id=device) for device in ("d1", "d2", "d3")]
+    floods = [reading(1, None), good[1], reading(2, None, device_id=None, reading_id=None)] * 20
+    producer.publish_faulty_readings(
+        lake_frame(spark, good * 2 + floods), specs, topic, f"{tmp_path}/log", NULLED_AND_REPEATED
+    )
+    published = producer.published_readings(topic.read_retained(spark)).collect()
+    assert sorted(row.reading_id for row in published) == sorted(row["reading_id"] for row in good * 2)
+
+
 def test_odd_rows_are_not_published_and_a_repeated_reading_is_logged_once(spark, specs, topic, tmp_path):
     good = reading(0.000_25)
     odd = [reading(1, None), reading(2, NAN), reading(3, metric=None), reading(4, metric="")]
