@@ -19,7 +19,7 @@ from gaugewell.operators.joins import fits_broadcast, lookup_join
 from gaugewell.schemas import SERIES
 from gaugewell.session import configured
 from gaugewell.sources.storage import materialize, small_frame
-from gaugewell.sources.table import Change, Table, partition_values, scan_lake
+from gaugewell.sources.table import Change, Table, partition_values, scan_lake, within_days
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # ``source`` is the folder of raw rows that a summary stands for.
@@ -30,6 +30,7 @@ HOURLY_SUMMARY = (
 
 # The labels of a compaction without and with deduplication. The second counts as the first too.
 _COMPACTED = {False: "compacted-", True: "compacted-distinct-"}
+_FILES_PER_DAY = "day string, files bigint, bytes bigint, rows bigint"
 _COMPACTION_REPORT = "day string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
 # Compacted files are sorted by those of these columns that the table has.
 _FILE_ORDER = (*SERIES, "event_time", "window_start")
@@ -49,8 +50,19 @@ def _by_day(values: Mapping[str, object], day: Column) -> Column:
     return F.lit(list(values.values()))[F.array_position(F.lit(list(values)), day) - 1]
 
 
-def files_per_day(table: Table, days: Collection[str] | None = None) -> DataFrame:
-    """The ``files``, ``bytes`` and ``rows`` of each day. A table without partitions has one day, the empty text."""
+def files_per_day(table: Table, days: Collection[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """The ``files``, ``bytes`` and ``rows`` of each day. A table without partitions has one day, the empty text.
+
+    Given ``counts`` of the rows by ``day``, the files of the counted days are only listed.
+    """
+    if counts is not None:
+        rows = dict(counts.groupBy(_day(table)).sum("count").collect())
+        listed = [
+            {"day": day, "files": files, "bytes": size, "rows": rows[day]}
+            for day, (files, size) in table.file_sizes(days).items()
+            if day in rows
+        ]
+        return small_frame(table.spark, listed, _FILES_PER_DAY)
     piece = {"file": F.input_file_name(), "start": F.input_file_block_start(), "bytes": F.input_file_block_length()}
     return (
         table.read(days)
@@ -62,14 +74,17 @@ def files_per_day(table: Table, days: Collection[str] | None = None) -> DataFram
     )
 
 
-def _with_file(rows: DataFrame, day: Column, file_counts: Mapping[str, int], deduplicating: bool) -> DataFrame:
+def _with_file(
+    rows: DataFrame, day: Column, file_counts: Mapping[str, int], deduplicating: bool, counts: DataFrame | None
+) -> DataFrame:
     """Number the new files of all days, and add the ``_file`` of each row. Copies get the same one.
 
     Only a flooding device's rows, which may all be copies, are collapsed beforehand.
     """
     first_files = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
     file = _by_day(first_files, day) + F.pmod(F.hash(*rows.columns), _by_day(file_counts, day))
-    thinned = by_device_load(rows, lambda ordinary: ordinary, deduplicate) if deduplicating else rows
+    loads = None if counts is None else _staying(counts).where(day.isin(list(file_counts)))
+    thinned = by_device_load(rows, lambda ordinary: ordinary, deduplicate, loads) if deduplicating else rows
     return thinned.withColumn("_file", file)
 
 
@@ -87,11 +102,13 @@ def _in_file_order(dealt: DataFrame, day: Column, deduplicating: bool) -> DataFr
     return dealt.sortWithinPartitions(day, *_sort_key(dealt))
 
 
-def _rewrite_sorted(table: Table, file_counts: Mapping[str, int], deduplicating: bool, keep: Change) -> None:
+def _rewrite_sorted(
+    table: Table, file_counts: Mapping[str, int], deduplicating: bool, keep: Change, counts: DataFrame | None
+) -> None:
     """Let one task sort and write each new file."""
 
     def compacted(rows: DataFrame) -> DataFrame:
-        placed = _with_file(keep(rows), _day(table), file_counts, deduplicating)
+        placed = _with_file(keep(rows), _day(table), file_counts, deduplicating, counts)
         files = placed.repartitionById(sum(file_counts.values()), "_file")
         return _in_file_order(files, _day(table), deduplicating).drop("_file")
 
@@ -99,7 +116,12 @@ def _rewrite_sorted(table: Table, file_counts: Mapping[str, int], deduplicating:
 
 
 def _rewrite_in_ranges(
-    table: Table, file_counts: Mapping[str, int], deduplicating: bool, keep: Change, row_count: int
+    table: Table,
+    file_counts: Mapping[str, int],
+    deduplicating: bool,
+    keep: Change,
+    counts: DataFrame | None,
+    row_count: int,
 ) -> None:
     """Let many tasks each sort a range of a new file, and one stream those ranges into it in the order they arrive.
 
@@ -107,7 +129,7 @@ def _rewrite_in_ranges(
     """
 
     def compacted(rows: DataFrame) -> DataFrame:
-        placed = _with_file(keep(rows), _day(table), file_counts, deduplicating)
+        placed = _with_file(keep(rows), _day(table), file_counts, deduplicating, counts)
         order = ["_file", *_sort_key(rows, deduplicating)]
         if not deduplicating:
             # Equal rows need not meet, so a range may end among them.
@@ -131,23 +153,26 @@ def compact(
     target_bytes: int = TARGET_FILE_BYTES,
     deduplicating: bool = False,
     keep: Change = _all_rows,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Rewrite days of any table into files near ``target_bytes``; ``deduplicating`` a lake keeps each reading once.
 
     A day gets one writer per new file, so a large day is shared by many, and never more files than it had.
     A file is sorted by series; one with too many rows for a single sort consists of sorted ranges.
     ``keep`` first picks the rows that stay. Returns the files and rows, before and after, of each day that keeps any.
+    A purge's ``counts`` by device, from ``count_by_retirement``, save the scans that size the files and tasks.
     """
-    before = files_per_day(table, days).collect() if days is None or days else []
+    before = files_per_day(table, days, counts).collect() if days is None or days else []
     if not before:
         return small_frame(table.spark, [], _COMPACTION_REPORT)
     file_counts = {day.day: min(day.files, math.ceil(day.bytes / target_bytes)) for day in before}
     most_rows = _MOST_RANGES_IN_ONE_SORT * task_sizes.ROWS_PER_TASK
     large = {day.day: day.rows for day in before if day.rows > most_rows * file_counts[day.day]}
     if small := {day: count for day, count in file_counts.items() if day not in large}:
-        _rewrite_sorted(table, small, deduplicating, keep)
+        _rewrite_sorted(table, small, deduplicating, keep, counts)
     if large:
-        _rewrite_in_ranges(table, {day: file_counts[day] for day in large}, deduplicating, keep, sum(large.values()))
+        large_files = {day: file_counts[day] for day in large}
+        _rewrite_in_ranges(table, large_files, deduplicating, keep, counts, sum(large.values()))
     was = [{"day": day.day, "files_before": day.files, "rows_before": day.rows} for day in before]
     now = files_per_day(table, file_counts).selectExpr("day", "files AS files_after", "rows AS rows_after")
     return small_frame(table.spark, was, _COMPACTION_REPORT).drop("files_after", "rows_after").join(now, "day")
@@ -161,13 +186,22 @@ def _too_late() -> Column:
     return F.coalesce(F.col("event_time") >= F.col("retired_at"), F.lit(False))
 
 
+def _staying(counts: DataFrame) -> DataFrame:
+    return counts.where(F.isnull("retired_device"))
+
+
 def count_by_retirement(lake: Table, roster: DataFrame, *also: str) -> DataFrame:
-    """The ``count`` of rows per day, columns in ``also`` and ``retired_device``, which is null for rows that stay."""
+    """The ``count`` of rows per day, columns in ``also`` and ``retired_device``, which is null for rows that stay.
+
+    ``first_time`` and ``last_time`` are the least and greatest event time of those rows.
+    """
     sent = lake.read().select(*dict.fromkeys(["day", "device_id", "event_time", *also]))
     return (
         lookup_join(sent, _retirements(roster), ["device_id"], "left")
         .groupBy("day", *also, F.when(_too_late(), F.col("device_id")).alias("retired_device"))
-        .count()
+        .agg(
+            F.count("*").alias("count"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+        )
     )
 
 
@@ -176,18 +210,16 @@ def purge_retired_devices(
 ) -> DataFrame:
     """Delete what devices sent at or after their retirement, rewriting only the days that hold such rows.
 
-    A caller that has the ``counts`` of ``count_by_retirement`` saves the scan for those days. With ``compacting``,
+    The ``counts`` by device of ``count_by_retirement``, if stored, save the scan for those days. With ``compacting``,
     they and all uncompacted days are also deduplicated and compacted, if possible by the rewrite that deletes.
     Returns per day the rows before, deleted and after, and the devices affected.
     """
     retirements = _retirements(roster)
-    counts = count_by_retirement(lake, roster) if counts is None else counts
-    findings = materialize(
-        counts.groupBy("day").agg(
-            F.sum("count").alias("rows_before"),
-            F.sum(F.when(F.isnotnull("retired_device"), F.col("count")).otherwise(0)).alias("rows_deleted"),
-            F.count_distinct("retired_device").alias("devices_affected"),
-        )
+    counted = materialize(count_by_retirement(lake, roster)) if counts is None else counts
+    findings = counted.groupBy("day").agg(
+        F.sum("count").alias("rows_before"),
+        F.sum(F.when(F.isnotnull("retired_device"), F.col("count")).otherwise(0)).alias("rows_deleted"),
+        F.count_distinct("retired_device").alias("devices_affected"),
     )
 
     def kept(rows: DataFrame) -> DataFrame:
@@ -200,25 +232,44 @@ def purge_retired_devices(
         lake.rewrite(kept, days, arranged=by_broadcast)
     if compacting:
         due = days | uncompacted_days(lake, deduplicating=True)
-        compact(lake, due, deduplicating=True, keep=kept if by_broadcast else _all_rows)
+        compact(lake, due, deduplicating=True, keep=kept if by_broadcast else _all_rows, counts=counts)
     remaining = lake.read().groupBy("day").agg(F.count("*").alias("rows_after"))
     report = findings.join(remaining, "day", "left").fillna(0, ["rows_after"])
     return report.select("day", "rows_before", "rows_deleted", "rows_after", "devices_affected")
 
 
-def _days_with_rows_before(lake: Table, cutoff: datetime) -> set[str]:
-    early = scan_lake(lake, last_day=in_utc(cutoff).date().isoformat())
-    return partition_values(early.where(F.col("event_time") < time_literal(cutoff)))
+def _days_with_rows_before(lake: Table, cutoff: datetime, counts: DataFrame | None) -> tuple[set[str], set[str]]:
+    """Those days, and the ones among them that ``counts`` show to have no later rows.
 
+    The cutoff's own day is never one of the latter, since a stream may have added later rows to it since the count.
+    """
+    last_day, limit = in_utc(cutoff).date().isoformat(), time_literal(cutoff)
+    if counts is None:
+        return partition_values(scan_lake(lake, last_day=last_day).where(F.col("event_time") < limit)), set()
+    spans = within_days(_staying(counts), None, last_day).groupBy("day").agg(
+        (F.min("first_time") < limit).alias("begun"), (F.max("last_time") < limit).alias("ended")
+    )
+    early = spans.where("begun").collect()
+    return {span.day for span in early}, {span.day for span in early if span.ended and span.day != last_day}
 
-def expire_rows(lake: Table, cutoff: datetime, save: Callable[[DataFrame, set[str]], None] | None = None) -> None:
-    """Delete the raw rows before ``cutoff``. ``save`` first gets exactly those rows, and their days."""
-    days, expired = _days_with_rows_before(lake, cutoff), F.col("event_time") < time_literal(cutoff)
+
+def expire_rows(
+    lake: Table,
+    cutoff: datetime,
+    save: Callable[[DataFrame, set[str]], None] | None = None,
+    counts: DataFrame | None = None,
+) -> None:
+    """Delete the raw rows before ``cutoff``. ``save`` first gets exactly those rows, and their days.
+
+    After a purge, its ``counts`` of ``count_by_retirement`` name those days, and days that expire whole are not read.
+    """
+    days, emptied = _days_with_rows_before(lake, cutoff, counts)
+    expired = F.col("event_time") < time_literal(cutoff)
 
     def kept(rows: DataFrame) -> DataFrame:
         if save:
             save(rows.where(expired), days)
-        return rows.where(~expired)
+        return rows.where(~expired & ~F.coalesce(F.col("day").isin(list(emptied)), F.lit(False)))
 
     if days:
         lake.rewrite(kept, days, arranged=True)

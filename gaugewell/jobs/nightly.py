Plan the steps of maintain_catalog_tables from one count

Symptom: maintain_catalog_tables kept scanning the raw table for facts that its first count could give.
Evidence: On 2.2 M readings, sizing the files and looking for flooding devices read 2.23 M rows each, finding expired days 1.44 M, and emptying them 1.06 M to write nothing.
Fix: The first count also keeps first and last times, and the later steps reuse it. File sizes come from listing folders, the flood scan runs only if a device's day is large enough, and days that expire whole are not read. A day that a stream opens during the run waits for the next run.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 890 -> 775 s, shuffle 4.20 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3207 -> 2851 s, shuffle 26.84 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 27.11 -> 18.50 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 672 MB; with hot keys, at 1 GB of input CPU 811 -> 761 s, shuffle 4.23 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -63,7 +63,7 @@ def maintain_tables(raw: Table, aggregates: Table, roster: DataFrame, specs: Dat
     _match_aggregates(raw, aggregates, specs)
     if not aggregates.has(frozen := Stamp(_EXPIRED_BEFORE, minutes)):
         aggregates.record(frozen)
-    expire_rows(raw, cutoff)
+    expire_rows(raw, cutoff, counts=raw_counts)
     counts = ["raw_before", "raw_after", "windows_before", "windows_after", "reading_count", "value_count"]
     after = _tally(raw.read(), F.count("*"), aggregates, "after")
     report = before.join(after, list(_SERIES_DAY), "left").fillna(0, counts)

@@ -34,9 +34,17 @@ def _flooding_devices(lake_rows: DataFrame) -> LargeGroups:
     return find_large_groups(lake_rows, ["device_id"], per=_time_slice())
 
 
-def by_device_load(lake_rows: DataFrame, for_ordinary: Transformation, for_flooding: Transformation) -> DataFrame:
-    """Treat the devices apart that put more rows into some time slice than one task should get."""
-    return _flooding_devices(lake_rows).route(lake_rows, for_ordinary, for_flooding)
+def by_device_load(
+    lake_rows: DataFrame, for_ordinary: Transformation, for_flooding: Transformation, counts: DataFrame | None = None
+) -> DataFrame:
+    """Treat the devices apart that put more rows into some time slice than one task should get.
+
+    ``counts`` of these rows by ``day`` and ``device_id`` save the scan for them if none has that many in a whole day.
+    """
+    flood = None if counts is None else find_large_groups(counts, ["device_id"], per=F.col("day"), weight="count")
+    if flood is None or flood.hashes:
+        flood = _flooding_devices(lake_rows)
+    return flood.route(lake_rows, for_ordinary, for_flooding)
 
 
 def _time_slice() -> Column:

@@ -45,22 +45,28 @@ class LargeGroups:
 
 
 def find_large_groups(
-    rows: DataFrame, keys: Sequence[str], small_rows: int | None = None, per: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    small_rows: int | None = None,
+    per: Column | None = None,
+    weight: str | None = None,
 ) -> LargeGroups:
     """Count the groups, in one scan of the key columns.
 
     Small means at most ``small_rows`` rows, in all or ``per`` value of an expression. By default that is what
     each shuffle partition gets anyway, kept between ``SMALL_GROUP_ROWS`` and ``HUGE_GROUP_ROWS``.
+    In a table of counts, ``weight`` names the column that says how many rows each one stands for.
     """
     limit = SMALL_GROUP_ROWS if small_rows is None else small_rows
     text_keys = [name for name, kind in rows.select(*keys).dtypes if kind == "string"]
-    parts = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *text_keys, *([] if per is None else [per])).count()
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
+    parts = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *text_keys, *([] if per is None else [per])).agg(count)
     # All small parts become one row with a null group, which completes the total.
     sizes = parts.groupBy(F.when(F.col("count") > limit, F.struct("_hash", *text_keys)).alias("group")).agg(
         F.max("count").alias("size"), F.sum("count").alias("rows")
     )
     largest = sizes.orderBy(F.isnotnull("group"), F.desc("size")).take(_MAX_LISTED_GROUPS + 2)
-    total = sum(row.rows for row in largest) if len(largest) < _MAX_LISTED_GROUPS + 2 else rows.count()
+    total = sum(row.rows for row in largest) if len(largest) < _MAX_LISTED_GROUPS + 2 else rows.agg(count).first()[0]
     if small_rows is None:
         fair_share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         limit = max(limit, min(fair_share, HUGE_GROUP_ROWS))

@@ -55,6 +55,11 @@ class Storage:
         """The ``names`` that Spark's readers do not pass over."""
         return [name for name in self.names(folder) if not name.startswith(("_", "."))]
 
+    def visible_sizes(self, folder: str) -> list[tuple[str, int]]:
+        """The ``visible_names`` in a folder that exists, each with its bytes, from one listing."""
+        sizes = ((entry.getPath().getName(), entry.getLen()) for entry in self._system.listStatus(self._path(folder)))
+        return [(name, size) for name, size in sizes if not name.startswith(("_", "."))]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -143,6 +143,14 @@ class Table(BatchFolder):
         folders = {_value_of(part): self._folder(part) for part in self._parts()}
         return {value: folder for value, folder in folders.items() if self._files(folder)}
 
+    def file_sizes(self, partitions: Collection[str] | None = None) -> dict[str, tuple[int, int]]:
+        """The number of files and their bytes in each of these partitions that has any. No file is opened."""
+        totals = {}
+        for part in self._parts(partitions):
+            if sizes := [size for name, size in self.storage.visible_sizes(self._folder(part)) if name != _MOVED]:
+                totals[_value_of(part)] = len(sizes), sum(sizes)
+        return totals
+
     def changed_since(self, label: str) -> set[str]:
         """The partitions that are not just as a rewrite with that ``label`` left them."""
 

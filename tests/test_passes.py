@@ -205,3 +205,53 @@ def test_nightly_upkeep_of_null_keys_copies_and_emptied_days(spark, specs, lake,
     }
     assert_same_rows(lake.read(), lake_frame(spark, kept))
     assert not maintenance.uncompacted_days(lake, deduplicating=True)
+
+
+def test_nightly_upkeep_plans_all_its_steps_from_one_count(spark, specs, lake, roster, seen, tmp_path, monkeypatch):
+    lake.append(lake_frame(spark, [reading(-n) for n in range(1, 101)]))
+    windows, read = backfill.rebuild_minute_aggregates(lake.read(), specs, f"{tmp_path}/minutes"), lake.read
+    monkeypatch.setattr(lake, "read", lambda *days: counted(read(*days), seen))
+    nightly.maintain_tables(lake, windows, roster, specs, at(-600))
+    # The rows are counted, compacted, aggregated, and counted again for the report.
+    assert seen.value == 4 * 100
+
+
+def test_listing_the_counted_days_gives_the_same_files_as_a_scan(spark, lake, roster):
+    rows = lake_frame(spark, [reading(-1), reading(0), reading(DAY, device_id=None)] * 2)
+    lake.append(rows)
+    maintenance.compact(lake, {"2024-03-06"})
+    lake.append(rows.union(rows.withColumn("day", F.lit(None))))
+    counts = maintenance.count_by_retirement(lake, roster)
+    for days in (None, {"", "2024-03-06", "2024-03-09"}):
+        assert_same_rows(maintenance.files_per_day(lake, days, counts), maintenance.files_per_day(lake, days))
+
+
+def test_a_day_that_expires_whole_is_not_read(spark, lake, roster, tmp_path):
+    kept = [reading(-1)]
+    lake.append(lake_frame(spark, [reading(-DAY), reading(-120), *kept]))
+    counts = materialize(maintenance.count_by_retirement(lake, roster))
+    # Damage made up for the test: reading this file would fail.
+    next(tmp_path.glob("lake/day=2024-03-05/*.parquet")).write_bytes(b"not a Parquet file")
+    maintenance.expire_rows(lake, at(-60), counts=counts)
+    assert_same_rows(lake.read(), lake_frame(spark, kept))
+
+
+def test_counts_expire_the_same_null_misfiled_and_newly_added_rows_as_a_scan(spark, roster, tmp_path):
+    times = {
+        None: [at(-DAY), at(0), None],
+        "2024-03-02": [None],
+        "2024-03-03": [at(-3 * DAY), None],
+        "2024-03-04": [at(-2 * DAY), at(0)],
+        "2024-03-06": [at(-1)],
+        "2024-03-07": [at(-1)],
+    }
+    listed, left = [{"day": day, "event_time": time} for day in times for time in times[day]] * 2, []
+    for counting in (False, True):
+        lake = ensure_lake(spark, f"{tmp_path}/{counting}")
+        lake.append(small_frame(spark, listed, schemas.RAW_READING))
+        counts = materialize(maintenance.count_by_retirement(lake, roster)) if counting else None
+        lake.append(lake_frame(spark, [reading(1, reading_id="streamed")]))
+        maintenance.expire_rows(lake, NOON, counts=counts)
+        left.append(lake.read())
+    assert_same_rows(*left)
+    assert left[1].count() == 9
